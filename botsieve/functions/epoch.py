@@ -25,6 +25,8 @@ def as_column(value: Column | str) -> Column:
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division that rounds towards minus infinity and stays exact over all 64 bits."""
     value = as_column(value)
+    if divisor.bit_count() == 1:
+        return F.shiftright(value, divisor.bit_length() - 1)
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 

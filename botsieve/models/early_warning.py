@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import DAY, ceil_seconds, floor_div
-from botsieve.functions.identifiers import text_key
 from botsieve.models import scoring
 from botsieve.models.features import is_other_type
 from botsieve.operators.behaviour import VISIT_GAP_S, visits
@@ -27,7 +26,7 @@ def visit_openings(clicks: DataFrame, rule: WindowRule = WindowRule(), gap_s: in
     bucket_s = gap_s + 1
     rank = F.row_number().over(Window.partitionBy("ip", "bucket").orderBy("event_time", "event_id"))
     leading = (
-        clicks.select("ip", "event_time", "event_id", text_key("url").alias("url"), is_other_type().alias("is_other"))
+        clicks.select("ip", "event_time", "event_id", F.xxhash64("url").alias("url"), is_other_type().alias("is_other"))
         .withColumn("bucket", floor_div("event_time", bucket_s))
         .withColumn("rank", rank)
         .where(F.col("rank") <= OPENING_CLICKS)

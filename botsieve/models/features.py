@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import MINUTE, floor_div
-from botsieve.functions.identifiers import ipv4_subnet, text_key
+from botsieve.functions.identifiers import ipv4_subnet
 from botsieve.operators.joins import skew_join
 from botsieve.operators.rules import WindowRule
 from botsieve.operators.timeline import along_block, clicks_per_second, in_blocks, own_rows
@@ -62,7 +62,7 @@ def behaviour_features(clicks: DataFrame, rule: WindowRule = WindowRule(), **per
         F.count_if(is_steady).alias("steady_steps"),
         F.sum("other_types").alias("other_types"),
     )
-    urls = clicks.withColumns(period).groupBy(*keys).agg(F.count_distinct(text_key("url")).alias("urls"))
+    urls = clicks.withColumns(period).groupBy(*keys).agg(F.count_distinct("url").alias("urls"))
     clicks_sent, active = F.col("click_count"), F.col("seconds")
     return rhythm.join(urls, keys).select(
         *keys,
@@ -83,8 +83,8 @@ def behaviour_features(clicks: DataFrame, rule: WindowRule = WindowRule(), **per
 def crowd_features(clicks: DataFrame) -> DataFrame:
     """The ``CROWD_FEATURES`` per address: how much of its clicking coincides with others on its url or in its subnet."""
     places = F.array(
-        F.struct(F.lit(True).alias("is_url"), text_key("url").alias("place")),
-        F.struct(F.lit(False).alias("is_url"), ipv4_subnet(F.col("ip")).cast("binary").alias("place")),
+        F.struct(F.lit(True).alias("is_url"), F.xxhash64("url").alias("place")),
+        F.struct(F.lit(False).alias("is_url"), F.xxhash64(ipv4_subnet(F.col("ip"))).alias("place")),
     )
     meeting = ("is_url", "place", "minute")
     presence = (

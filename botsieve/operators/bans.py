@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import HOUR, LONG_MAX, MICROS, ceil_seconds
 from botsieve.operators.joins import skew_join
-from botsieve.operators.rules import BurstRule, WindowRule, judge_seconds, labelled_seconds
+from botsieve.operators.rules import BurstRule, WindowRule, judge_seconds, labelled_seconds, with_second_flags
 from botsieve.operators.running import highest, latest_at, lowest_later, running, total, with_chain_start
 from botsieve.operators.timeline import SECOND_KEY, clicks_per_second
 from botsieve.session import cut_lineage
@@ -91,11 +91,17 @@ def human_traffic(
     clicks: DataFrame, bans: DataFrame, window_rule: WindowRule = WindowRule(), burst_rule: BurstRule = BurstRule()
 ) -> DataFrame:
     """The clicks that neither rule flags and no ban covers."""
-    seconds = clicks_per_second(clicks)
-    flagged = judge_seconds(seconds, by_window=window_rule, by_burst=burst_rule).where("by_window OR by_burst")
-    banned = banned_seconds(seconds, cut_lineage(ban_timeline(bans)))
-    removed = flagged.select(*SECOND_KEY).union(banned.select(*SECOND_KEY))
-    return skew_join(clicks, removed, SECOND_KEY, "left_anti").select(*clicks.columns)
+    timeline = cut_lineage(ban_timeline(bans))
+    judged = judge_seconds(clicks_per_second(clicks), by_window=window_rule, by_burst=burst_rule)
+    ever_banned = timeline.select("ip", F.lit(True).alias("has_bans")).distinct()
+    suspect = cut_lineage(
+        skew_join(judged.withColumn("is_removed", F.expr("by_window OR by_burst")), ever_banned, ["ip"], "left")
+        .where("is_removed OR has_bans")
+        .select(*SECOND_KEY, "clicks", "is_removed")
+    )
+    # A second that no rule flags holds too few clicks for their number to matter to the join.
+    banned = banned_seconds(suspect.where("NOT is_removed"), timeline).selectExpr(*SECOND_KEY, "1L", "true")
+    return with_second_flags(clicks, suspect.union(banned), ["is_removed"]).where("NOT is_removed").drop("is_removed")
 
 
 def ban_effect(bans: DataFrame, clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
@@ -113,7 +119,7 @@ def ban_effect(bans: DataFrame, clicks: DataFrame, rule: WindowRule = WindowRule
         "ip", "event_time", "clicks", F.when(F.col("is_bot"), F.col("clicks")).alias("bots")
     )
     points = cut_lineage(
-        seconds.join(bans.select(F.col("bot_ip").alias("ip")), "ip", "left_semi")
+        skew_join(seconds, bans.select(F.col("bot_ip").alias("ip")).distinct(), ["ip"], "left_semi")
         .unionByName(ends.select("ip", "event_time"), allowMissingColumns=True)
         .groupBy("ip", "event_time")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("clicks", "bots")))

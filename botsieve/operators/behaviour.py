@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import DAY, distance, floor_div
-from botsieve.functions.identifiers import text_key
 from botsieve.operators.joins import skew_join
 from botsieve.operators.registry import TTL_S
 from botsieve.operators.rules import WindowRule, labelled_seconds
@@ -30,7 +29,7 @@ def with_gap(seconds: DataFrame) -> DataFrame:
 
 def url_counts(clicks: DataFrame) -> DataFrame:
     """``ip, url_count``: the number of distinct urls of each address, 0 if all are null."""
-    return clicks.groupBy("ip").agg(F.count_distinct(text_key("url")).alias("url_count"))
+    return clicks.groupBy("ip").agg(F.count_distinct("url").alias("url_count"))
 
 
 def activity_counts(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
@@ -121,7 +120,7 @@ def repeat_offenders(clicks: DataFrame, ttl_s: int = TTL_S, rule: WindowRule = W
 
 def identical_click_effect(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
     """For each bot address: its clicks and bot clicks as they are, and with identical clicks counted once."""
-    seconds = clicks_per_second(clicks, F.count_distinct(F.struct("type", text_key("url"))).alias("kinds"))
+    seconds = clicks_per_second(clicks, F.count_distinct(F.struct("type", "url")).alias("kinds"))
     blocks = in_blocks(seconds, rule.before, rule.after)
     judged = own_rows(rule.with_verdict(rule.with_verdict(blocks), "is_still_bot", count="kinds"))
     return (

@@ -6,24 +6,26 @@ through the url, or through one of their number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import MINUTE, floor_div
 from botsieve.functions.identifiers import text_key
-from botsieve.operators.joins import skew_join
-from botsieve.operators.rules import WindowRule, labelled_seconds
+from botsieve.operators.joins import fits_broadcast, skew_join
+from botsieve.operators.rules import WindowRule, detect_bots_windowed
 from botsieve.operators.timeline import SECOND_KEY
 from botsieve.operators.windows import peak_counts
 from botsieve.session import cut_lineage
 
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 3
 
 
 def bot_targets(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
     """``ip, event_time, target`` for every bot click, where ``target`` is a short key of its url, or null."""
-    bot_seconds = labelled_seconds(clicks, rule).where("is_bot").select(*SECOND_KEY)
-    return skew_join(clicks.select(*SECOND_KEY, text_key("url").alias("target")), bot_seconds, SECOND_KEY, "left_semi")
+    labelled = detect_bots_windowed(clicks.select(*SECOND_KEY, "url"), rule)
+    return labelled.where("is_bot").select(*SECOND_KEY, text_key("url").alias("target"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -79,6 +81,18 @@ def botnet_components(clicks: DataFrame, rule: WindowRule = WindowRule()) -> Dat
     return skew_join(members, botnets, ["botnet_id"]).select("ip", "botnet_id", "botnet_size", "botnet_clicks")
 
 
+def _numbered(nodes: DataFrame, name: str) -> DataFrame:
+    """Give each node a number to join on. The numbers are stored, because computing them again could change them."""
+    return cut_lineage(nodes.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _score_join(nodes: DataFrame, name: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """How to attach one score per node to the edges: by broadcast if that many scores are small enough."""
+    if fits_broadcast(nodes.select(name, F.lit(0.0).alias("score"))):
+        return lambda edges, scores: edges.join(F.broadcast(scores), name)
+    return lambda edges, scores: skew_join(edges, scores, [name])
+
+
 def propagate_suspicion(
     clicks: DataFrame, iterations: int = 10, restart: float = 0.15, rule: WindowRule = WindowRule()
 ) -> DataFrame:
@@ -89,19 +103,21 @@ def propagate_suspicion(
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    detected = peak_counts(clicks, rule).where(F.col("peak_count") >= rule.threshold).select("ip", F.lit(1.0).alias("base"))
-    visits = clicks.where(F.col("url").isNotNull()).select("ip", text_key("url").alias("target")).distinct()
-    edges = cut_lineage(skew_join(visits, detected, ["ip"], "left").fillna({"base": 0.0}))
+    visits = cut_lineage(clicks.where(F.col("url").isNotNull()).select("ip", "url").distinct())
+    base = (F.col("peak_count") >= rule.threshold).cast("double")
+    addresses = _numbered(peak_counts(clicks, rule).select("ip", base.alias("base")), "address")
+    targets = _numbered(visits.select("url").distinct(), "target")
+    edges = cut_lineage(
+        skew_join(skew_join(visits, addresses, ["ip"]), targets, ["url"]).select("address", "target", "base")
+    )
+    attach_addresses, attach_targets = _score_join(addresses, "address"), _score_join(targets, "target")
 
     scored_edges = edges.withColumn("score", F.col("base"))
     for iteration in range(1, iterations + 1):
-        targets = scored_edges.groupBy("target").agg(F.avg("score").alias("score"))
-        scores = (
-            skew_join(edges, targets, ["target"])
-            .groupBy("ip", "base")
-            .agg((restart * F.col("base") + (1 - restart) * F.avg("score")).alias("score"))
-        )
+        target_scores = scored_edges.groupBy("target").agg(F.avg("score").alias("score"))
+        mixed = F.expr(f"double({restart}) * max(base) + (1 - double({restart})) * avg(score) AS score")
+        scores = attach_targets(edges, target_scores).groupBy("address").agg(mixed)
         if iteration < iterations and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = cut_lineage(scores)
-        scored_edges = skew_join(edges, scores.drop("base"), ["ip"])
-    return scores.select("ip", (F.col("base") > 0).alias("is_detected"), F.least("score", F.lit(1.0)).alias("score"))
+        scored_edges = attach_addresses(edges, scores)
+    return addresses.join(scores, "address").selectExpr("ip", "base > 0 AS is_detected", "least(score, 1) AS score")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import distance, instant
-from botsieve.operators.joins import skew_join
+from botsieve.operators.joins import lookup_join, skew_join
 from botsieve.operators.rules import BurstRule
 from botsieve.operators.running import highest, running, total
 from botsieve.operators.timeline import SECOND_KEY, along_block, clicks_per_second, in_blocks, own_rows
@@ -96,11 +96,12 @@ def burst_click_trace(clicks: DataFrame, rule: BurstRule = BurstRule()) -> DataF
         .where(F.col("rank") <= rule.threshold)
         .groupBy("ip", "event_time")
         .agg(F.sort_array(F.collect_list("event_id")).alias("leaders"))
+        .where(F.size("leaders") > 1)
     )
-    stages = sessions.join(burst_span(seconds, rule), [*SECOND_KEY]).join(leaders, [*SECOND_KEY])
-    traced = skew_join(clicks, stages, SECOND_KEY)
+    stages = sessions.join(burst_span(seconds, rule), [*SECOND_KEY]).join(leaders, [*SECOND_KEY], "left")
+    traced = lookup_join(clicks, stages.withColumn("weight", F.col("clicks")), SECOND_KEY)
 
-    place = F.array_position("leaders", F.col("event_id"))
+    place = F.coalesce(F.array_position("leaders", F.col("event_id")), F.lit(1))
     has_span = place.between(1, rule.threshold - 1)
     span = F.when(has_span, F.get("spans", (place - 1).cast("int"))).otherwise(F.lit(0))
     return traced.select(

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import HOUR, distance, floor_div, floor_to
 from botsieve.operators.decoding import LATENESS_S, is_timely
-from botsieve.operators.joins import skew_join
+from botsieve.operators.joins import lookup_join
 from botsieve.operators.rules import WindowRule
-from botsieve.operators.running import MICROSECOND_STRIDES, SEQUENCE_STRIDES, highest, running, total
+from botsieve.operators.running import SEQUENCE_STRIDES, highest, running, total
+from botsieve.session import cut_lineage
 
 RECORD_KEY = ("partition_id", "record_offset")
 
-_ARRIVAL_STRIDES = (*MICROSECOND_STRIDES, 1 << 12)
-
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Drop redelivered records. Copies are exact, so comparing whole rows lets Spark combine them by hash."""
@@ -95,17 +94,24 @@ def watermark_losses(clicks: DataFrame, lateness_s: int = LATENESS_S, rule: Wind
     number of the click's ``open_windows``. One future-dated click is enough to cut off many punctual ones, which is
     why the streaming jobs check a click against its own arrival instead.
     """
-    arrivals = clicks.withColumn("micros", F.unix_micros("received_at"))
-    instants = arrivals.groupBy("micros").agg(F.max("event_time").alias("newest"), F.min("event_time").alias("oldest"))
-    cutoffs = (
-        running(instants, [], "micros", _ARRIVAL_STRIDES, newest_before=highest("newest"))
-        .withColumn("cutoff", F.try_subtract("newest_before", F.lit(lateness_s)))
-        .where(F.col("oldest") < F.col("cutoff"))
-        .select("micros", "cutoff")
+    arrivals = clicks.withColumns({"micros": F.unix_micros("received_at"), "second": F.unix_seconds("received_at")})
+    # Only the first arrival of each event time can raise the cutoff, and only if no later time came before it.
+    firsts = arrivals.groupBy("second", "event_time").agg(F.min("micros").alias("micros"), F.count("*").alias("clicks"))
+    later_times = Window.partitionBy("second").orderBy(F.desc("event_time")).rowsBetween(Window.unboundedPreceding, -1)
+    is_step = F.coalesce(F.col("micros") < F.min("micros").over(later_times), F.lit(True))
+    seconds = cut_lineage(
+        firsts.withColumn("step", F.when(is_step, F.struct("micros", "event_time")))
+        .groupBy("second")
+        .agg(F.collect_list("step").alias("steps"), F.max("event_time").alias("newest"), F.sum("clicks").alias("weight"))
     )
+    timeline = running(seconds, [], "second", newest_before=highest("newest")).drop("newest")
+
+    earlier_steps = F.filter("steps", lambda step: step["micros"] < F.col("micros"))
+    newest = F.greatest("newest_before", F.array_max(earlier_steps["event_time"]))
     open_windows = F.greatest(rule.window_s - distance("cutoff", "event_time"), F.lit(0)).cast("int")
     return (
-        skew_join(arrivals, cutoffs, ["micros"])
+        lookup_join(arrivals, timeline, ["second"])
+        .withColumn("cutoff", F.try_subtract(newest, F.lit(lateness_s)))
         .where(F.col("event_time") < F.col("cutoff"))
         .select(*clicks.columns, "cutoff", open_windows.alias("open_windows"))
     )

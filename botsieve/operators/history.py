@@ -84,7 +84,7 @@ def label_with_and_without_late(
     timely = is_timely("received_at", lateness_s)
     blocks = in_blocks(clicks_per_second(clicks, F.count_if(timely).alias("timely")), rule.before, rule.after)
     seconds = own_rows(rule.with_verdict(rule.with_verdict(blocks), "was_bot", count="timely"))
-    labelled = with_second_flags(clicks, seconds.where("is_bot").select("ip", "event_time", "was_bot", "is_bot"))
+    labelled = with_second_flags(clicks, seconds, ["was_bot", "is_bot"])
     return labelled.withColumn("was_bot", F.when(timely, F.col("was_bot")))
 
 

@@ -6,9 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from botsieve.session import cut_lineage
+
+MAX_BROADCAST_BYTES = 64 << 20
+ROWS_PER_SALT = 100_000
+MAX_SALTED_KEYS = 100_000
 DEFAULT_SALTS = 8
 
+_ROW_OVERHEAD_BYTES = 24
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` take at most ``MAX_BROADCAST_BYTES``. This reads them, so they should be stored."""
+    has_length = (StringType, BinaryType, ArrayType, StructType)
+    lengths = [f"coalesce(octet_length(string({f.name})), 0)" for f in rows.schema if isinstance(f.dataType, has_length)]
+    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)), *lengths])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _route")
+
 
 def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys in ``many`` adaptive execution is always free to split over several tasks.
@@ -16,14 +36,41 @@ def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "
     Spark leaves a skewed join alone if an aggregate before or after it shares the join's shuffle. Joining on a hash
     of the keys as well gives the join a shuffle of its own, and a number to sort by before any text.
     """
-    route = F.xxhash64(*keys)
-    return many.withColumn("_route", route).join(few.withColumn("_route", route), ["_route", *keys], how).drop("_route")
+    return _routed(many, keys).join(_routed(few, keys), ["_route", *keys], how).drop("_route")
+
+
+def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``many`` to one row per key of ``few``, whose column ``weight`` says how many rows each key will match.
+
+    ``few`` is computed once and measured. If it is small it is broadcast, and ``many`` is not shuffled at all.
+    Otherwise each heavy key gets one salt per ``ROWS_PER_SALT`` rows, and all others get a single one. Only the
+    heaviest keys are listed for that, which bounds the list; whatever is left holds too small a share to matter.
+    The salt comes from a row's input partition, so it separates identical rows and is the same on a retry.
+    """
+    few = cut_lineage(few)
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few.drop("weight")), list(keys), how)
+
+    few = _routed(few, keys)
+    heavy = F.broadcast(
+        few.where(F.col("weight") > ROWS_PER_SALT)
+        .groupBy("_route")
+        .agg(F.ceil(F.sum("weight") / ROWS_PER_SALT).alias("_salts"))
+        .orderBy(F.desc("_salts"), "_route")
+        .limit(MAX_SALTED_KEYS)
+    )
+    # A row with a null key matches nothing, so it may go anywhere.
+    is_unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
+    salt = F.expr(f"if({is_unmatchable}, spark_partition_id(), spark_partition_id() % coalesce(_salts, 1))")
+    salted = _routed(many, keys).join(heavy, "_route", "left").withColumn("_salt", salt).drop("_salts")
+    copies = few.join(heavy, "_route", "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return salted.join(copies.drop("_salts", "weight"), ["_route", *keys, "_salt"], how).drop("_route", "_salt")
 
 
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """An inner ``skew_join`` that spreads every key over ``salts`` tasks from the start by copying ``few``.
+    """An inner join that spreads every key over ``salts`` tasks by copying ``few``, and that can be split further.
 
     The salt is a hash of the column ``spread_by`` of ``many``, so a retried task gets the same rows.
     """

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import floor_div
-from botsieve.operators.joins import skew_join
-from botsieve.operators.timeline import SECOND_KEY, along_block, clicks_per_second, in_blocks, own_rows
+from botsieve.operators.joins import lookup_join
+from botsieve.operators.timeline import along_block, clicks_per_second, in_blocks, own_rows
 
 
 @dataclass(frozen=True)
@@ -120,15 +120,24 @@ def labelled_seconds(clicks: DataFrame, rule: Rule) -> DataFrame:
     return judge_seconds(clicks_per_second(clicks), is_bot=rule)
 
 
-def with_second_flags(clicks: DataFrame, flags: DataFrame) -> DataFrame:
-    """Give each click the boolean columns that ``flags`` holds for its ``ip`` and ``event_time``, or false.
+def with_second_flags(clicks: DataFrame, seconds: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Give each click the boolean columns ``flags`` of its second in per-second counts; false if that is not listed.
 
-    Only flagged seconds need be listed, which keeps that side small. A null ``ip`` matches a null ``ip``.
+    The flagged seconds of an address are packed 64 to a word, which makes their side of the join small even when
+    bots send most of the clicks. A null ``ip`` matches a null ``ip``.
     """
-    names = [name for name in flags.columns if name not in SECOND_KEY]
-    address = {"_has_ip": F.col("ip").isNotNull(), "_ip": F.coalesce("ip", F.lit(""))}
-    joined = skew_join(clicks.withColumns(address), flags.withColumns(address).drop("ip"), [*address, "event_time"], "left")
-    return joined.select(*clicks.columns, *(F.coalesce(name, F.lit(False)).alias(name) for name in names))
+    word = {"_no_ip": "ip IS NULL", "_ip": "coalesce(ip, '')", "_word": "shiftright(event_time, 6)"}
+    keyed = ["*", *(f"{value} AS {name}" for name, value in word.items())]
+    bit = "shiftleft(1L, int(event_time & 63))"
+    words = (
+        seconds.where(" OR ".join(flags))
+        .selectExpr(*keyed)
+        .groupBy(*word)
+        .agg(F.sum("clicks").alias("weight"), *(F.expr(f"bit_or(if({name}, {bit}, 0)) AS _{name}") for name in flags))
+    )
+    return lookup_join(clicks.selectExpr(*keyed), words, list(word), "left").selectExpr(
+        *clicks.columns, *(f"coalesce((_{name} & {bit}) != 0, false) AS {name}" for name in flags)
+    )
 
 
 def label_clicks(clicks: DataFrame, **rules: Rule) -> DataFrame:
@@ -137,7 +146,7 @@ def label_clicks(clicks: DataFrame, **rules: Rule) -> DataFrame:
     Null addresses are judged as one address. A row without ``event_time`` is human and affects no other row.
     """
     seconds = judge_seconds(clicks_per_second(clicks.where(F.col("event_time").isNotNull())), **rules)
-    return with_second_flags(clicks, seconds.where(" OR ".join(rules)).drop("clicks"))
+    return with_second_flags(clicks, seconds, list(rules))
 
 
 def detect_bots_windowed(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:

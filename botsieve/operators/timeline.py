@@ -33,15 +33,13 @@ def in_blocks(seconds: DataFrame, before: int, after: int, position: str = "even
     """
     bits = max(_MIN_BLOCK_BITS, (4 * max(before, after)).bit_length())
     size = 1 << bits
-    offset = F.col(position).bitwiseAND(size - 1)
-    shifts = F.when(offset < after, F.lit([0, -1])).when(offset >= size - before, F.lit([0, 1])).otherwise(F.lit([0]))
-    shift = F.col("_shift")
-    return (
-        seconds.withColumn("_shift", F.explode(shifts))
-        .withColumns(
-            {"block": F.shiftright(position, bits) + shift, "block_size": F.lit(size), "offset": offset - shift * size}
-        )
-        .drop("_shift")
+    offset = f"({position} & {size - 1})"
+    shifts = f"CASE WHEN {offset} < {after} THEN array(0, -1) WHEN {offset} >= {size - before} THEN array(0, 1) END"
+    return seconds.selectExpr("*", f"explode(coalesce({shifts}, array(0))) AS _shift").selectExpr(
+        *seconds.columns,
+        f"shiftright({position}, {bits}) + _shift AS block",
+        f"{size} AS block_size",
+        f"{offset} - _shift * {size} AS offset",
     )
 
 

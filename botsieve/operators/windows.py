@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.identifiers import ipv4_subnet, text_key
-from botsieve.operators.joins import salted_join, skew_join
+from botsieve.functions.identifiers import ipv4_subnet
+from botsieve.operators.joins import lookup_join, salted_join, skew_join
 from botsieve.operators.rules import WindowRule
 from botsieve.operators.running import with_chain_start
 from botsieve.operators.timeline import SECOND_KEY, along_block, clicks_per_second, in_blocks, own_rows
 from botsieve.session import cut_lineage
 
-MEMBERS_PER_PART = 10_000
+CLICKS_PER_PART = 1_000
 
 
 def covering_starts(rule: WindowRule) -> Column:
@@ -27,6 +27,10 @@ def covering_starts(rule: WindowRule) -> Column:
     return F.array(*(F.try_subtract(latest, F.lit(back)) for back in range(0, rule.window_s, rule.slide_s)))
 
 
+def _window_end(rule: WindowRule) -> Column:
+    return F.try_add("window_start", F.lit(rule.window_s)).alias("window_end")
+
+
 def _one_second_slide(rule: WindowRule) -> None:
     if rule.slide_s != 1:
         raise ValueError(f"This operator needs windows that slide by one second: {rule}")
@@ -57,8 +61,7 @@ def window_click_counts(clicks: DataFrame, rule: WindowRule = WindowRule()) -> D
 
 def with_window_end(counts: DataFrame, rule: WindowRule) -> DataFrame:
     """Shape window counts as ``ip, window_start, window_end, click_count``."""
-    window_end = F.try_add("window_start", F.lit(rule.window_s))
-    return counts.select("ip", "window_start", window_end.alias("window_end"), "click_count")
+    return counts.select("ip", "window_start", _window_end(rule), "click_count")
 
 
 def flag_hot_windows(windows: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
@@ -66,22 +69,42 @@ def flag_hot_windows(windows: DataFrame, rule: WindowRule = WindowRule()) -> Dat
     return windows.withColumn("is_hot", F.col("click_count") >= rule.threshold)
 
 
+def with_covering_counts(seconds: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
+    """Add ``window_counts`` to per-second counts. Its element ``n`` counts the window that starts ``n`` seconds earlier."""
+    frames = [f"RANGE BETWEEN {back} PRECEDING AND {rule.after - back} FOLLOWING" for back in range(rule.window_s)]
+    counts = ", ".join(f"sum(clicks) OVER (PARTITION BY ip, block ORDER BY offset {frame})" for frame in frames)
+    return own_rows(in_blocks(seconds, rule.before, rule.after).selectExpr("*", f"array({counts}) AS window_counts"))
+
+
 def window_click_members(
-    clicks: DataFrame, rule: WindowRule = WindowRule(), members_per_part: int = MEMBERS_PER_PART
+    clicks: DataFrame, rule: WindowRule = WindowRule(), clicks_per_part: int = CLICKS_PER_PART
 ) -> DataFrame:
     """``window_click_counts`` with ``members``, an array of the window's clicks in no defined order.
 
-    A window with more than ``members_per_part`` clicks comes as several rows, numbered by ``part``, of about that
-    size each. No member is lost and no array grows with the busiest address. Clicks need an ``event_id``.
+    A second with more than ``clicks_per_part`` clicks is dealt by ``event_id`` into parts of about that size, and a
+    window that holds it comes as one row per ``part``. No member is lost, and no array grows with the busiest
+    address. Clicks are copied into their windows after the last shuffle.
     """
+    seconds = with_covering_counts(clicks_per_second(clicks), rule)
+    parts = seconds.where(F.col("clicks") > clicks_per_part).select(
+        *SECOND_KEY, F.ceil(F.col("clicks") / clicks_per_part).alias("parts"), F.col("clicks").alias("weight")
+    )
     member = F.struct(*(name for name in clicks.columns if name != "ip"))
-    placed = clicks.select("ip", member.alias("_member"), F.explode(covering_starts(rule)).alias("window_start"))
-    parts = F.ceil(F.col("click_count") / members_per_part)
+    dealt = (
+        lookup_join(clicks, parts, SECOND_KEY, "left")
+        .groupBy(*SECOND_KEY, F.pmod(F.xxhash64("event_id"), F.coalesce("parts", F.lit(1))).alias("part"))
+        .agg(F.collect_list(member).alias("members"))
+    )
+    window_start = F.try_subtract("event_time", "back")
     return (
-        skew_join(placed, window_click_counts(clicks, rule), ["ip", "window_start"])
-        .withColumn("part", F.pmod(F.xxhash64("_member.event_id"), parts))
-        .groupBy("ip", "window_start", "window_end", "click_count", "part")
-        .agg(F.collect_list("_member").alias("members"))
+        in_blocks(skew_join(dealt, seconds, SECOND_KEY), 0, rule.after)
+        .repartition("ip", "block", "part")
+        .select("*", F.posexplode("window_counts").alias("back", "click_count"))
+        .where((F.col("offset") - F.col("back")).between(0, F.col("block_size") - 1))
+        .where(window_start % rule.slide_s == 0)
+        .groupBy("ip", "block", "part", window_start.alias("window_start"), "click_count")
+        .agg(F.flatten(F.collect_list("members")).alias("members"))
+        .select("ip", "window_start", _window_end(rule), "click_count", "part", "members")
     )
 
 
@@ -107,26 +130,24 @@ def explain_seconds(seconds: DataFrame, rule: WindowRule = WindowRule()) -> Data
     is hot.
     """
     _one_second_slide(rule)
-    backs = range(rule.window_s)
-    frames = [along_block().rangeBetween(-back, rule.after - back) for back in backs]
-    counts = [F.col(f"_count{back}") for back in backs]
-    hot_backs = F.array(*(F.when(count >= rule.threshold, back) for back, count in zip(backs, counts)))
-    blocks = in_blocks(seconds, rule.before, rule.after).withColumns(
-        {f"_count{back}": F.sum("clicks").over(frame) for back, frame in zip(backs, frames)}
-    )
-    return own_rows(blocks).select(
-        *seconds.columns,
-        sum((count >= rule.threshold).cast("int") for count in counts).alias("hot_windows"),
-        F.array_max(F.array(*counts)).alias("peak_count"),
-        F.try_subtract("event_time", F.array_max(hot_backs)).alias("first_hot_start"),
-        F.try_subtract("event_time", F.array_min(hot_backs)).alias("last_hot_start"),
+    backs = [f"if(window_counts[{back}] >= {rule.threshold}, {back}, NULL)" for back in range(rule.window_s)]
+    return (
+        with_covering_counts(seconds, rule)
+        .selectExpr("*", f"array_compact(array({', '.join(backs)})) AS hot_backs")
+        .selectExpr(
+            *seconds.columns,
+            "size(hot_backs) AS hot_windows",
+            "array_max(window_counts) AS peak_count",
+            "try_subtract(event_time, array_max(hot_backs)) AS first_hot_start",
+            "try_subtract(event_time, array_min(hot_backs)) AS last_hot_start",
+        )
     )
 
 
 def click_window_verdicts(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
     """Explain each click's verdict by adding ``hot_windows, peak_count, first_hot_start, is_bot``."""
-    explained = explain_seconds(clicks_per_second(clicks), rule).drop("clicks", "last_hot_start")
-    return skew_join(clicks, explained, SECOND_KEY).select(
+    explained = explain_seconds(clicks_per_second(clicks), rule).withColumnRenamed("clicks", "weight")
+    return lookup_join(clicks, explained.drop("last_hot_start"), SECOND_KEY).select(
         *clicks.columns, "hot_windows", "peak_count", "first_hot_start", (F.col("hot_windows") > 0).alias("is_bot")
     )
 
@@ -162,12 +183,13 @@ def peak_window_members(clicks: DataFrame, rule: WindowRule = WindowRule()) -> D
             "ip",
             "peak.window_start",
             "peak.click_count",
+            F.col("peak.click_count").alias("weight"),
             F.explode(F.sequence("peak.window_start", "peak.event_time")).alias("event_time"),
         )
     )
     members = F.sort_array(F.collect_list(F.struct("event_time", "event_id")))
     return (
-        skew_join(clicks, peak_seconds, SECOND_KEY)
+        lookup_join(clicks, peak_seconds, SECOND_KEY)
         .groupBy("ip", "window_start", "click_count")
         .agg(F.array_join(members["event_id"], ",").alias("event_ids"))
     )
@@ -175,27 +197,21 @@ def peak_window_members(clicks: DataFrame, rule: WindowRule = WindowRule()) -> D
 
 def hot_episodes(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
     """Chain each address's overlapping or touching hot windows into episodes, with their size and peak."""
-    hot_seconds = (
+    spans = cut_lineage(
         explain_seconds(clicks_per_second(clicks), rule)
         .where(F.col("hot_windows") > 0)
-        .select("ip", "event_time", "peak_count", "first_hot_start", F.try_add("last_hot_start", F.lit(rule.window_s)).alias("hot_until"))
-    )
-    spans = cut_lineage(
-        hot_seconds.groupBy("ip", "first_hot_start").agg(
-            F.max("hot_until").alias("hot_until"),
+        .groupBy("ip", "first_hot_start")
+        .agg(
+            F.try_add(F.max("last_hot_start"), F.lit(rule.window_s)).alias("hot_until"),
             F.max("peak_count").alias("peak_count"),
-            F.collect_list("event_time").alias("seconds"),
+            F.collect_list(F.struct("event_time", F.col("clicks").alias("weight"))).alias("seconds"),
         )
     )
     episode_seconds = with_chain_start(spans, ["ip"], "first_hot_start", "hot_until").select(
-        "ip",
-        F.explode("seconds").alias("event_time"),
-        F.col("chain_start").alias("episode_start"),
-        "hot_until",
-        "peak_count",
+        "ip", F.inline("seconds"), F.col("chain_start").alias("episode_start"), "hot_until", "peak_count"
     )
     return (
-        skew_join(clicks.select(*SECOND_KEY, text_key("url").alias("url")), episode_seconds, SECOND_KEY)
+        lookup_join(clicks.select(*SECOND_KEY, "url"), episode_seconds, SECOND_KEY)
         .groupBy("ip", "episode_start")
         .agg(
             F.max("hot_until").alias("episode_end"),

@@ -68,9 +68,9 @@ def late_click_corrections(
     spark: SparkSession, data_dir: str, *, output: str | None = None, lateness_s: int = LATENESS_S
 ) -> DataFrame:
     """Store the timely clicks, then merge in the untimely ones and the verdicts they change. Returns that merge."""
-    labelled = cut_lineage(history_ops.label_with_and_without_late(read_clicks(spark, data_dir), lateness_s=lateness_s))
+    labelled = history_ops.label_with_and_without_late(read_clicks(spark, data_dir), lateness_s=lateness_s)
     was_bot = F.col("was_bot")
-    corrections = labelled.where(~was_bot.eqNullSafe(F.col("is_bot")))
+    corrections = cut_lineage(labelled.where(~was_bot.eqNullSafe(F.col("is_bot"))))
     history = ClickHistory(spark, work_folder(spark, output, "history"))
     history.upsert(labelled.where(was_bot.isNotNull()).withColumn("is_bot", was_bot), batch_id=0)
     log.info("Merged %d corrections", history.upsert(corrections, batch_id=1))

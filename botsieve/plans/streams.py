@@ -43,23 +43,20 @@ class Run:
 
     folder: str
     replay: Replay
+    settings: StreamSettings
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, table: str, output: str | None, slices: int | None) -> Run:
         """Prepare a replay, or find the one that an earlier run left in ``output``."""
         folder = work_folder(spark, output, "stream")
-        return cls(folder, replay_table(spark, data_dir, table, f"{folder}/{table}", slices))
+        replay = replay_table(spark, data_dir, table, f"{folder}/{table}", slices)
+        return cls(folder, replay, replay.settings())
 
     @property
     def checkpoint(self) -> str:
         """Where the job keeps its position and state."""
         return f"{self.folder}/checkpoint"
 
-    @property
-    def settings(self) -> StreamSettings:
-        """Default settings, with as many state partitions as suit the size of a slice."""
-        return StreamSettings(state_partitions=self.replay.partitions)
-
 
 def _detector_stores(spark: SparkSession, run: Run, origin: str, ttl_minutes: int) -> tuple[ClickHistory, BotRegistry]:
     return ClickHistory(spark, f"{run.folder}/history", origin), BotRegistry(spark, f"{run.folder}/registry", ttl_minutes * MINUTE)

@@ -16,10 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.sources.tables import ARRIVAL_COLUMNS, read_table, table_path
 from botsieve.stores.files import Folder
+from botsieve.streaming.runtime import StreamSettings
 
 MIN_SLICES = 3
-BYTES_PER_SLICE = 32 << 30
-BYTES_PER_PARTITION = 16 << 20
+
+# Sizes are those of Parquet files, which take up several times as much once they are read.
+_BYTES_PER_SLICE = 32 << 30
+_MIN_BYTES_PER_TASK = 256 << 10
+_MAX_BYTES_PER_TASK = 16 << 20
+_MAX_BYTES_ON_HEAP = 64 << 20
+
+
+def _tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """One task per core; more if each would be too large, and fewer if it would hardly pay for its start."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, size_bytes // _MIN_BYTES_PER_TASK)
+    return max(2, busy_cores, size_bytes // _MAX_BYTES_PER_TASK)
 
 
 def arrival_cuts(rows: DataFrame, arrival: str, slices: int) -> list[int]:
@@ -46,11 +57,11 @@ class Replay:
         self.waiting = sorted(int(name.removeprefix("slice=")) for name in self._folder.names("waiting"))
         self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self._folder / "released/*")
 
-    @property
-    def partitions(self) -> int:
-        """A number of shuffle partitions that suits one slice and keeps every core busy."""
+    def settings(self) -> StreamSettings:
+        """Default stream settings, with the state laid out to suit the size of a slice."""
         slice_bytes = self._folder.size() // (len(self.cuts) + 1)
-        return max(self.stream.sparkSession.sparkContext.defaultParallelism, slice_bytes // BYTES_PER_PARTITION)
+        partitions = _tasks_for(self.stream.sparkSession, slice_bytes)
+        return StreamSettings(state_partitions=partitions, large_state=slice_bytes > _MAX_BYTES_ON_HEAP)
 
     def release(self, number: int) -> None:
         """Let the stream see a slice, if it is still waiting."""
@@ -64,9 +75,12 @@ def replay_table(
 ) -> Replay:
     """Replay one of the captured tables. By default there are three slices, or more if the table is large."""
     rows, arrival = read_table(spark, data_dir, name), ARRIVAL_COLUMNS[name]
+    size = Folder(spark, table_path(data_dir, name)).size()
     if cuts is None:
-        slices = slices or max(MIN_SLICES, Folder(spark, table_path(data_dir, name)).size() // BYTES_PER_SLICE)
-        cuts = arrival_cuts(rows, arrival, slices)
+        cuts = arrival_cuts(rows, arrival, slices or max(MIN_SLICES, size // _BYTES_PER_SLICE))
+    if size < spark.sparkContext.defaultParallelism * _MAX_BYTES_PER_TASK:
+        # A small table is read by few tasks, which would leave each slice as too few files to decode in parallel.
+        rows = rows.repartition(_tasks_for(spark, size // (len(cuts) + 1)))
     return Replay(rows, arrival, path, cuts)
 
 

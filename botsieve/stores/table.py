@@ -104,7 +104,8 @@ class BatchTable:
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
         return self.spark.read.schema(self.schema).parquet(*(self._folder / f"data/{c.attempt}" for c in commits))
 
     def _write(self, rows: DataFrame, batch_id: int, revision: int, is_snapshot: bool) -> int:
@@ -114,10 +115,10 @@ class BatchTable:
         if self._commits and batch_id < self.last_batch_id:
             raise ValueError(f"Batch {batch_id} is older than batch {self.last_batch_id} of {self._folder.path}")
         attempt = f"{batch_id:010d}-{uuid.uuid4().hex}"
-        newest = F.max(self._time_column) if self._time_column else F.max(F.lit(None).cast("long"))
         written = Observation()
-        shaped = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        shaped.observe(written, F.count("*").alias("rows"), newest.alias("newest")).write.parquet(self._folder / f"data/{attempt}")
+        measures = F.expr("count(*) AS rows"), F.expr(f"max({self._time_column or 'bigint(NULL)'}) AS newest")
+        shaped = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+        shaped.observe(written, *measures).write.parquet(self._folder / f"data/{attempt}")
         commit = Commit(batch_id, revision, is_snapshot, attempt, **written.get)
         self._folder.touch(f"commits/{commit.marker}")
         self._commits.append(commit)

@@ -114,7 +114,6 @@ class AdaptiveScores:
             draft = f"_draft-{uuid.uuid4().hex}"
             model.save(self._models / draft)
             self._models.rename(draft, str(batch_id))
-            self._loaded = {batch_id: model}
 
     def _model(self, model_batch: int | None) -> PipelineModel | None:
         if model_batch is not None and model_batch not in self._loaded:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,18 +40,18 @@ def minute_counters(clicks: DataFrame, before: int, after: int) -> DataFrame:
 
 def counted_blocks(counters: DataFrame, before: int, min_clicks: int = 1) -> DataFrame:
     """Turn ``minute_counters`` into per-second counts in blocks, leaving out rows with fewer than ``min_clicks``."""
-    in_sight = F.aggregate("counters", F.lit(0).cast("long"), lambda subtotal, count: subtotal + count)
+    if min_clicks > 1:
+        counters = counters.where(f"aggregate(counters, 0L, (subtotal, count) -> subtotal + count) >= {min_clicks}")
     return (
-        (counters.where(in_sight >= min_clicks) if min_clicks > 1 else counters)
-        .select("ip", "minute_start", F.posexplode("counters").alias("place", "clicks"))
-        .where(F.col("clicks") > 0)
-        .select(
+        counters.selectExpr("ip", "minute_start", "posexplode(counters) AS (place, clicks)")
+        .where("clicks > 0")
+        .selectExpr(
             "ip",
-            (F.col("minute_start") + F.col("place") - before).alias("event_time"),
+            f"minute_start + place - {before} AS event_time",
             "clicks",
-            F.col("minute_start").alias("block"),
-            F.lit(MINUTE).alias("block_size"),
-            (F.col("place") - before).alias("offset"),
+            "minute_start AS block",
+            f"{MINUTE} AS block_size",
+            f"place - {before} AS offset",
         )
     )
 
@@ -62,7 +62,8 @@ class Changes:
 
     ``clicks`` are its accepted rows. ``seconds`` has every active second of each minute that they could affect:
     ``ip, event_time``, the ``clicks`` and ``bot_clicks`` in it now, and ``clicks_before`` and ``bot_clicks_before``.
-    No second is older than ``oldest``, and none before ``settled`` will change again.
+    No second is older than ``oldest``, and none before ``settled`` will change again. ``clock_micros`` is the latest
+    arrival among the rows ``received``, whether accepted or ``rejected``.
     """
 
     batch_id: int
@@ -74,11 +75,6 @@ class Changes:
     oldest: int | None
     settled: int
 
-    @property
-    def clock(self) -> Column:
-        """The latest arrival in the batch, accepted or not."""
-        return F.timestamp_micros(F.lit(self.clock_micros))
-
 
 def changed_seconds(counters: DataFrame, clicks: DataFrame, rule: Rule, bots_only: bool) -> DataFrame:
     """Judge the seconds of the changed ``counters`` with and without the ``clicks`` that changed them."""
@@ -86,15 +82,15 @@ def changed_seconds(counters: DataFrame, clicks: DataFrame, rule: Rule, bots_onl
     blocks = (
         counted_blocks(counters, rule.before, rule.threshold if bots_only else 1)
         .join(added, [*SECOND_KEY], "left")
-        .withColumn("clicks_before", F.col("clicks") - F.coalesce("added", F.lit(0)))
+        .selectExpr("*", "clicks - coalesce(added, 0) AS clicks_before")
     )
     judged = own_rows(rule.with_verdict(rule.with_verdict(blocks), "was_bot", count="clicks_before"))
-    return (judged.where("is_bot") if bots_only else judged).select(
+    return (judged.where("is_bot") if bots_only else judged).selectExpr(
         *SECOND_KEY,
         "clicks",
-        F.when(F.col("is_bot"), F.col("clicks")).otherwise(0).alias("bot_clicks"),
+        "if(is_bot, clicks, 0) AS bot_clicks",
         "clicks_before",
-        F.when(F.col("was_bot"), F.col("clicks_before")).otherwise(0).alias("bot_clicks_before"),
+        "if(was_bot, clicks_before, 0) AS bot_clicks_before",
     )
 
 
@@ -122,13 +118,13 @@ def watch_rule(
     arrivals = dated.select(*SECOND_KEY, *keep, "is_accepted", F.unix_micros(arrival).alias("arrived"))
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        received, rejected, clock_micros, oldest = batch.agg(
-            F.count("is_accepted"), F.count_if(~F.col("is_accepted")), F.max("arrived"), F.min("minute_start")
+        received, rejected, clock_micros, oldest = batch.selectExpr(
+            "count(is_accepted)", "count_if(NOT is_accepted)", "max(arrived)", "min(minute_start)"
         ).first()
         if not received:
             return
         clicks = batch.where("is_accepted").select(*SECOND_KEY, *keep)
-        changed = batch.where(F.col("minute_start").isNotNull()).select(*counters.columns)
+        changed = batch.where("minute_start IS NOT NULL").select(*counters.columns)
         settled = clock_micros // MICROS - settings.disorder_s - settings.lateness_s - rule.after
         with cached(changed_seconds(changed, clicks, rule, bots_only)) as seconds:
             on_changes(Changes(batch_id, clicks, seconds, received, rejected, clock_micros, oldest, settled))

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.functions.epoch import MICROS
 from botsieve.operators.decoding import decode_records, with_event_id
+from botsieve.operators.joins import skew_join
 from botsieve.operators.registry import last_bot_activity, recent_bot_clicks
-from botsieve.operators.rules import Rule, WindowRule, with_second_flags
+from botsieve.operators.rules import Rule, WindowRule
 from botsieve.operators.timeline import SECOND_KEY
 from botsieve.sources.topics import origin_of
 from botsieve.stores.files import Folder
@@ -51,20 +52,20 @@ def read_reports(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def store_labels(changes: Changes, history: HistoryStore) -> int:
     """Upsert a batch's clicks, and the stored clicks that it turns into bot clicks. Returns their number."""
-    bot_seconds = changes.seconds.where(F.col("bot_clicks") > 0)
-    labels = with_second_flags(changes.clicks, bot_seconds.select(*SECOND_KEY, F.lit(True).alias("is_bot")))
-    promoted = bot_seconds.where(F.col("bot_clicks_before") < F.col("clicks_before")).select(*SECOND_KEY)
-    since = promoted.agg(F.min("event_time")).first()[0]
+    verdicts = changes.seconds.selectExpr(*SECOND_KEY, "bot_clicks > 0 AS is_bot")
+    labels = skew_join(changes.clicks, verdicts, SECOND_KEY, "left").fillna({"is_bot": False})
+    promoted = changes.seconds.where("bot_clicks > 0 AND bot_clicks_before < clicks_before").select(*SECOND_KEY)
+    since = promoted.selectExpr("min(event_time)").first()[0]
     if since is not None:
         earlier = history.human_clicks(promoted, since).withColumn("is_bot", F.lit(True))
-        labels = labels.unionByName(earlier.select(*(c for c in labels.columns if c in earlier.columns)), True)
+        labels = labels.unionByName(earlier, allowMissingColumns=True).select(*labels.columns)
     return history.upsert(labels, changes.batch_id)
 
 
 def store_bots(changes: Changes, registry: RegistryStore, clock_micros: int) -> int:
     """Upsert the addresses that gained a recent bot click in a batch. Returns their number."""
     as_of = F.timestamp_micros(F.lit(clock_micros))
-    gained = changes.seconds.withColumn("is_bot", F.col("bot_clicks") > F.col("bot_clicks_before"))
+    gained = changes.seconds.selectExpr(*SECOND_KEY, "bot_clicks > bot_clicks_before AS is_bot")
     bots = last_bot_activity(recent_bot_clicks(gained, as_of, registry.ttl_s))
     registry.upsert(bots, changes.batch_id, as_of)
     return bots.count()

@@ -14,12 +14,14 @@ from botsieve.session import cached, session_options
 
 Sink = Callable[[DataFrame, int], None]
 
-# Used unless the session says otherwise. RocksDB keeps state off the heap, and a batch without input has nothing
-# to add, because no job waits for the watermark before it writes.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+# No job waits for the watermark before it writes, so a batch without input would have nothing to add.
+_STREAM_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+_ROCKSDB_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -29,13 +31,16 @@ class StreamSettings:
 
     A click is accepted if its ``event_time`` is at most ``lateness_s`` from its own arrival. Rows should come in
     order of arrival; ``disorder_s`` is how far one batch may fall behind an earlier one, as when some partitions of
-    a topic lag. ``state_partitions`` is fixed by the first run and defaults to the session's shuffle partitions.
-    Batches start every ``trigger_s`` seconds, or as soon as there is input.
+    a topic lag. Batches start every ``trigger_s`` seconds, or as soon as there is input.
+
+    The first run fixes the layout of the state. ``state_partitions`` defaults to the session's shuffle partitions.
+    With ``large_state`` it is kept in RocksDB, off the heap; otherwise in the session's default store.
     """
 
     lateness_s: int = LATENESS_S
     disorder_s: int = 60
     state_partitions: int | None = None
+    large_state: bool = True
     trigger_s: int | None = None
 
     @property
@@ -59,7 +64,7 @@ def with_lateness(rows: DataFrame, arrival: str, settings: StreamSettings) -> Da
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
     """Start a writer, resuming from ``checkpoint`` if it has run before."""
-    options = {name: value for name, value in _STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    options = {**_STREAM_OPTIONS, **(_ROCKSDB_OPTIONS if settings.large_state else {})}
     if settings.state_partitions:
         options["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     if settings.trigger_s:
