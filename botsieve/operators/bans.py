@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import HOUR, LONG_MAX, MICROS, ceil_seconds
-from botsieve.operators.joins import skew_join
+from botsieve.operators.joins import ROWS_PER_SALT, lookup_join, skew_join
 from botsieve.operators.rules import BurstRule, WindowRule, judge_seconds, labelled_seconds, with_second_flags
 from botsieve.operators.running import highest, latest_at, lowest_later, running, total, with_chain_start
 from botsieve.operators.timeline import SECOND_KEY, clicks_per_second
@@ -70,20 +70,20 @@ def ban_timeline(bans: DataFrame) -> DataFrame:
     )
 
 
-def banned_seconds(seconds: DataFrame, timeline: DataFrame) -> DataFrame:
-    """``ip, event_time, banned_since`` for those of ``seconds`` that a ``ban_timeline`` covers."""
-    probes = seconds.where("ip IS NOT NULL AND event_time IS NOT NULL")
-    return (
-        latest_at(probes, timeline, ["ip"], "event_time")
-        .where(F.col("event_time") <= F.col("fact.last_time"))
-        .select("ip", "event_time", "fact.banned_since")
+def with_ban_start(rows: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Per distinct ``ip, event_time``: its number of rows as ``weight``, and ``banned_since`` if a ban covers it."""
+    probes = rows.where("ip IS NOT NULL AND event_time IS NOT NULL")
+    return latest_at(probes, timeline, ["ip"], "event_time").selectExpr(
+        *SECOND_KEY, "weight", "if(event_time <= fact.last_time, fact.banned_since, NULL) AS banned_since"
     )
 
 
 def check_bans(clicks: DataFrame, timeline: DataFrame) -> DataFrame:
     """Keep every row and add ``is_blocked`` and ``banned_since``, the earliest start of a ban that covers it."""
-    return skew_join(clicks, banned_seconds(clicks, timeline), SECOND_KEY, "left").select(
-        *clicks.columns, F.col("banned_since").isNotNull().alias("is_blocked"), "banned_since"
+    # A very busy second stays listed even without a ban, so that the join knows to spread it.
+    seconds = with_ban_start(clicks, timeline).where(f"banned_since IS NOT NULL OR weight > {ROWS_PER_SALT}")
+    return lookup_join(clicks, seconds, SECOND_KEY, "left").selectExpr(
+        *clicks.columns, "banned_since IS NOT NULL AS is_blocked", "banned_since"
     )
 
 
@@ -100,8 +100,11 @@ def human_traffic(
         .select(*SECOND_KEY, "clicks", "is_removed")
     )
     # A second that no rule flags holds too few clicks for their number to matter to the join.
-    banned = banned_seconds(suspect.where("NOT is_removed"), timeline).selectExpr(*SECOND_KEY, "1L", "true")
-    return with_second_flags(clicks, suspect.union(banned), ["is_removed"]).where("NOT is_removed").drop("is_removed")
+    banned = with_ban_start(suspect.where("NOT is_removed"), timeline).selectExpr(
+        *SECOND_KEY, "weight AS clicks", "banned_since IS NOT NULL AS is_removed"
+    )
+    checked = with_second_flags(clicks, suspect.unionByName(banned), ["is_removed"])
+    return checked.where("NOT is_removed").drop("is_removed")
 
 
 def ban_effect(bans: DataFrame, clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
@@ -140,14 +143,16 @@ def ban_effect(bans: DataFrame, clicks: DataFrame, rule: WindowRule = WindowRule
     def covered(name: str) -> Column:
         return F.sum(F.when(is_last, F.col(f"{name}_before") + F.col(name)).otherwise(-F.col(f"{name}_before")))
 
-    has_clicks = covered("clicks") > 0
+    def nearest_click(at_end: Column, neighbour: str) -> Column:
+        return F.when(covered("clicks") > 0, F.max(F.when(at_end, F.coalesce(clicked_at, neighbour))))
+
     return (
         skew_join(ends, totals, SECOND_KEY)
         .groupBy(*bans.columns)
         .agg(
             covered("clicks").alias("click_count"),
             covered("bots").alias("bot_clicks"),
-            F.when(has_clicks, F.max(F.when(~is_last, F.coalesce(clicked_at, "next_click")))).alias("first_click_time"),
-            F.when(has_clicks, F.max(F.when(is_last, F.coalesce(clicked_at, "previous_click")))).alias("last_click_time"),
+            nearest_click(~is_last, "next_click").alias("first_click_time"),
+            nearest_click(is_last, "previous_click").alias("last_click_time"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from botsieve.session import cut_lineage
+from botsieve.session import compute_once
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
@@ -21,7 +21,8 @@ _ROW_OVERHEAD_BYTES = 24
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` take at most ``MAX_BROADCAST_BYTES``. This reads them, so they should be stored."""
     has_length = (StringType, BinaryType, ArrayType, StructType)
-    lengths = [f"coalesce(octet_length(string({f.name})), 0)" for f in rows.schema if isinstance(f.dataType, has_length)]
+    varying = [field.name for field in rows.schema if isinstance(field.dataType, has_length)]
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
     row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)), *lengths])
     return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
@@ -47,7 +48,7 @@ def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     heaviest keys are listed for that, which bounds the list; whatever is left holds too small a share to matter.
     The salt comes from a row's input partition, so it separates identical rows and is the same on a retry.
     """
-    few = cut_lineage(few)
+    few = compute_once(few)
     if fits_broadcast(few):
         return many.join(F.broadcast(few.drop("weight")), list(keys), how)
 
@@ -63,7 +64,8 @@ def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     is_unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
     salt = F.expr(f"if({is_unmatchable}, spark_partition_id(), spark_partition_id() % coalesce(_salts, 1))")
     salted = _routed(many, keys).join(heavy, "_route", "left").withColumn("_salt", salt).drop("_salts")
-    copies = few.join(heavy, "_route", "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    copies = few.join(heavy, "_route", "left").withColumn("_salt", every_salt)
     return salted.join(copies.drop("_salts", "weight"), ["_route", *keys, "_salt"], how).drop("_route", "_salt")
 
 

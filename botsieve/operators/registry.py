@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import MICROS, MINUTE, ceil_seconds, floor_div, instant, plus_seconds
-from botsieve.operators.joins import skew_join
+from botsieve.operators.joins import ROWS_PER_SALT, lookup_join, skew_join
 from botsieve.operators.rules import WindowRule, labelled_seconds
-from botsieve.operators.running import MICROSECOND_STRIDES, SEQUENCE_STRIDES, highest, latest_at, running
+from botsieve.operators.running import SEQUENCE_STRIDES, highest, latest_at, running
 
 TTL_S = 600
 
@@ -28,7 +28,9 @@ def active_bots(entries: DataFrame, as_of: Column) -> DataFrame:
     return entries.where(F.col("expires_at") > as_of)
 
 
-def rebuild_registry(clicks: DataFrame, as_of: Column, ttl_s: int = TTL_S, rule: WindowRule = WindowRule()) -> DataFrame:
+def rebuild_registry(
+    clicks: DataFrame, as_of: Column, ttl_s: int = TTL_S, rule: WindowRule = WindowRule()
+) -> DataFrame:
     """The entries that are active at ``as_of``, from the clicks alone, with their number of ``recent_bot_clicks``.
 
     Clicks too old to share a window with a recent one cannot matter, and that filter reaches the scan.
@@ -76,12 +78,26 @@ def size_by_minute(writes: DataFrame, ttl_minutes: int = TTL_S // MINUTE) -> Dat
 
 
 def clicks_while_listed(clicks: DataFrame, writes: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
-    """The clicks that arrived while a write for their address was alive, each with the latest such write."""
-    arrivals = clicks.where(F.col("ip").isNotNull()).withColumn("micros", F.unix_micros("received_at"))
-    facts = writes.select("ip", F.unix_micros("written_at").alias("micros"), "last_bot_activity")
-    live = (
-        latest_at(arrivals, facts, ["ip"], "micros", MICROSECOND_STRIDES)
-        .where(F.col("micros") < F.col("fact.micros") + ttl_s * MICROS)
-        .select("ip", "micros", F.timestamp_micros("fact.micros").alias("written_at"), "fact.last_bot_activity")
+    """The clicks that arrived while a write for their address was alive, each with the latest such write.
+
+    That write is the last one before the click's second or one of those within it, so it is looked up per second.
+    """
+    arrivals = clicks.where("ip IS NOT NULL").selectExpr("*", "unix_seconds(received_at) AS second")
+    instants = (
+        writes.groupBy("ip", "written_at")
+        .agg(F.max("last_bot_activity").alias("last_bot_activity"))
+        .selectExpr("ip", "unix_seconds(written_at) AS second", "struct(written_at, last_bot_activity) AS write")
+    )
+    earlier = latest_at(arrivals, instants.selectExpr("ip", "second + 1 AS second", "write"), ["ip"], "second")
+    within = instants.groupBy("ip", "second").agg(F.collect_list("write").alias("within"))
+    candidates = (
+        earlier.join(within, ["ip", "second"], "left")
+        .where(f"within IS NOT NULL OR second < fact.second + {ttl_s} OR weight > {ROWS_PER_SALT}")
+        .selectExpr("ip", "second", "weight", "array_append(coalesce(within, array()), fact.write) AS writes")
+    )
+    return (
+        lookup_join(arrivals, candidates, ["ip", "second"])
+        .selectExpr(*clicks.columns, "array_max(filter(writes, write -> write.written_at <= received_at)) AS latest")
+        .where(f"unix_micros(received_at) < unix_micros(latest.written_at) + {ttl_s * MICROS}")
+        .select(*clicks.columns, "latest.*")
     )
-    return skew_join(arrivals, live, ["ip", "micros"]).select(*clicks.columns, "written_at", "last_bot_activity")

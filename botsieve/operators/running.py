@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from botsieve.functions.epoch import as_column, distance, floor_div
 
 SECOND_STRIDES = (1 << 16,)
-MICROSECOND_STRIDES = (1 << 22,)
 SEQUENCE_STRIDES = (1 << 20,)
 
 
@@ -66,9 +65,8 @@ def running(
     carry = {name: f"_carry_{name}" for name in folds}
     strided = rows.withColumn(stride, floor_div(position, strides[0]))
     summaries = strided.groupBy(*keys, stride).agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
-    carried = running(
-        summaries, keys, stride, strides[1:], **{carry[name]: replace(f, value=F.col(name)) for name, f in folds.items()}
-    )
+    over_summaries = {carry[name]: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    carried = running(summaries, keys, stride, strides[1:], **over_summaries)
     return (
         strided.join(carried.select(*keys, stride, *carry.values()), [*keys, stride])
         .withColumns({name: f.combine(within([*keys, stride], f), F.col(carry[name])) for name, f in folds.items()})
@@ -81,20 +79,18 @@ def latest_at(
 ) -> DataFrame:
     """As-of lookup: for each distinct key and position of ``probes``, the last of the ``facts`` at or before it.
 
-    Returns the keys, the position and ``fact``, a struct of the fact's position and other columns, or null. Of
-    several facts at one position the greatest wins. The cost is that of one sort, however many facts a key has.
+    Returns the keys, the position, its number of probes as ``weight``, and ``fact``: a struct of the fact's position
+    and other columns, or null. Of several facts at one position the greatest wins. The cost is that of one sort,
+    however many facts a key has.
     """
     fields = [position, *(name for name in facts.columns if name not in (*keys, position))]
-    points = (
-        probes.select(*keys, position, F.lit(True).alias("_is_probe"))
-        .unionByName(facts.select(*keys, position, F.struct(*fields).alias("_here")), allowMissingColumns=True)
-        .groupBy(*keys, position)
-        .agg(F.bool_or("_is_probe").alias("_is_probe"), F.max("_here").alias("_here"))
-    )
+    asked = probes.groupBy(*keys, position).agg(F.count("*").alias("weight"))
+    known = facts.groupBy(*keys, position).agg(F.max(F.struct(*fields)).alias("_here"))
+    points = asked.join(known, [*keys, position], "full")
     return (
         running(points, keys, position, strides, _earlier=highest("_here"))
-        .where("_is_probe")
-        .select(*keys, position, F.coalesce("_here", "_earlier").alias("fact"))
+        .where("weight IS NOT NULL")
+        .select(*keys, position, "weight", F.coalesce("_here", "_earlier").alias("fact"))
     )
 
 
@@ -106,7 +102,7 @@ def with_chain_start(
     ``start`` must be unique within a key. Grouping by the keys and ``chain_start`` then merges the spans.
     """
     reached = running(spans, keys, start, strides, _reach=highest(end))
-    opened = reached.withColumn("_opens", F.when(F.col("_reach").isNull() | (F.col(start) > F.col("_reach")), F.col(start)))
+    opened = reached.selectExpr("*", f"if(_reach IS NULL OR {start} > _reach, {start}, NULL) AS _opens")
     return running(opened, keys, start, strides, _opened=highest("_opens")).select(
         *spans.columns, F.coalesce("_opens", "_opened").alias("chain_start")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.operators.joins import skew_join
+from botsieve.operators.joins import lookup_join
 from botsieve.operators.rules import WindowRule
 from botsieve.operators.timeline import SECOND_KEY, along_block, in_blocks, own_rows
 
@@ -23,23 +23,30 @@ def verdict_updates(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataF
     """
     if rule.slide_s != 1:
         raise ValueError(f"Updates are defined for windows that slide by one second: {rule}")
-    arrivals = clicks.groupBy(*SECOND_KEY, "arrival_round").agg(F.count("*").alias("clicks"), F.bool_or("is_new").alias("is_new"))
-    blocks = in_blocks(arrivals, rule.before, rule.after)
-    rounds = F.collect_set(F.when(F.col("is_new"), F.col("arrival_round"))).over(
-        along_block().rangeBetween(-rule.before, rule.after)
+    arrivals = clicks.groupBy(*SECOND_KEY, "arrival_round").agg(
+        F.count("*").alias("clicks"), F.bool_or("is_new").alias("is_new")
     )
     # A second matters in the rounds that bring a click close enough to share a window with it.
+    nearby = along_block().rangeBetween(-rule.before, rule.after)
     snapshots = (
-        blocks.withColumn("rounds", rounds)
+        in_blocks(arrivals, rule.before, rule.after)
+        .withColumn("rounds", F.expr("collect_set(if(is_new, arrival_round, NULL))").over(nearby))
         .withColumn("round_start", F.explode("rounds"))
-        .where(F.col("arrival_round") <= F.col("round_start"))
+        .where("arrival_round <= round_start")
     )
+    # A window can slide forward to its first click and stay as full and as changed, so only those are examined.
     in_time = along_block(["ip", "round_start"])
     from_here, up_to_here = in_time.rangeBetween(0, rule.after), in_time.rangeBetween(-rule.before, 0)
-    has_changed = F.bool_or(F.col("is_new") & (F.col("arrival_round") == F.col("round_start"))).over(from_here)
-    verdicts = (
-        snapshots.withColumns({"has_changed": has_changed, "click_count": F.sum("clicks").over(from_here)})
-        .withColumn("is_bot", F.bool_or(F.col("has_changed") & (F.col("click_count") >= rule.threshold)).over(up_to_here))
+    windows = snapshots.withColumns(
+        {
+            "has_changed": F.expr("bool_or(is_new AND arrival_round = round_start)").over(from_here),
+            "click_count": F.sum("clicks").over(from_here),
+        }
     )
-    updates = own_rows(verdicts).select(*SECOND_KEY, "arrival_round", "round_start", "is_bot")
-    return skew_join(clicks, updates, [*SECOND_KEY, "arrival_round"])
+    is_bot = F.expr(f"bool_or(has_changed AND click_count >= {rule.threshold})").over(up_to_here)
+    updates = (
+        own_rows(windows.withColumn("is_bot", is_bot))
+        .groupBy(*SECOND_KEY, "arrival_round")
+        .agg(F.max("clicks").alias("weight"), F.collect_list(F.struct("round_start", "is_bot")).alias("updates"))
+    )
+    return lookup_join(clicks, updates, [*SECOND_KEY, "arrival_round"]).select(*clicks.columns, F.inline("updates"))

@@ -60,7 +60,7 @@ def synthesize_click_load(
 ) -> DataFrame:
     """Generate as many clicks as the archive has rows, from a pool of random addresses, to load-test the other jobs."""
     size = read_table(spark, data_dir, "click_archive").count()
-    return click_table(spark, size, Load(users, events_per_second, start, seed))
+    return click_table(spark, size, start, Load(users, events_per_second, seed))
 
 
 def quarantine_topic_records(

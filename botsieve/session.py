@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_micro_batch_caches: ContextVar[ExitStack | None] = ContextVar("micro_batch_caches", default=None)
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session. Without ``master``, the cluster is the one given to ``spark-submit``."""
@@ -68,6 +71,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def micro_batch() -> Iterator[None]:
+    """The work on one micro-batch. Whatever it passes to ``compute_once`` is released when the block ends."""
+    with ExitStack() as caches:
+        token = _micro_batch_caches.set(caches)
+        try:
+            yield
+        finally:
+            _micro_batch_caches.reset(token)
+
+
+def compute_once(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` for several uses: in the shared folder or, within a ``micro_batch``, in the cache.
+
+    A stream would otherwise leave files behind with every batch, and it can compute a lost partition again.
+    """
+    caches = _micro_batch_caches.get()
+    return cut_lineage(rows) if caches is None else caches.enter_context(cached(rows))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the ``with`` block and put the earlier values back afterwards."""

@@ -19,11 +19,10 @@ _MIXING_STEPS = 4
 
 @dataclass(frozen=True)
 class Load:
-    """How many addresses click, how fast, from when and on what."""
+    """How many addresses click, how fast and on what."""
 
     users: int = 1
     events_per_second: int = 1
-    start: int = 0
     seed: int = 0
     url: str = "https://shop.example/"
 
@@ -36,30 +35,28 @@ def _pool_address(rows: DataFrame, member: Column, seed: int) -> DataFrame:
     """Add ``ip``, the address of a pool member. A Feistel network scatters members and keeps them distinct."""
     halves = rows.withColumns({"_left": floor_div(member, _HALF), "_right": member % _HALF})
     for step in range(_MIXING_STEPS):
-        mixed = F.pmod(F.col("_left") + F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "_right"), F.lit(_HALF)), F.lit(_HALF))
+        mixed = F.expr(f"(_left + pmod(xxhash64({seed}L, {step}, _right), {_HALF})) % {_HALF}")
         halves = halves.withColumns({"_left": F.col("_right"), "_right": mixed})
-    octets = [part + LOWEST_OCTET for half in ("_left", "_right") for part in (floor_div(half, _OCTETS), F.col(half) % _OCTETS)]
+    digits = [f"{half} {operator} {_OCTETS}" for half in ("_left", "_right") for operator in ("div", "%")]
+    octets = [F.expr(f"{digit} + {LOWEST_OCTET}") for digit in digits]
     return halves.withColumn("ip", F.concat_ws(".", *octets)).drop("_left", "_right")
 
 
-def synthesize_clicks(numbers: DataFrame, load: Load) -> DataFrame:
-    """Turn a table or stream of ``click_no`` into clicks. Each depends only on its number and the ``load``."""
+def synthesize_clicks(ticks: DataFrame, load: Load) -> DataFrame:
+    """Turn a table or stream of ``click_no, event_time`` into clicks. The address depends on the number and seed."""
     member = F.pmod(F.xxhash64(F.lit(load.seed), "click_no"), F.lit(load.users))
-    return _pool_address(numbers, member, load.seed).select(
-        "click_no",
-        F.lit("click").alias("type"),
-        "ip",
-        (load.start + floor_div("click_no", load.events_per_second)).alias("event_time"),
-        F.lit(load.url).alias("url"),
+    return _pool_address(ticks, member, load.seed).select(
+        "click_no", F.lit("click").alias("type"), "ip", "event_time", F.lit(load.url).alias("url")
     )
 
 
-def click_table(spark: SparkSession, count: int, load: Load) -> DataFrame:
-    """The first ``count`` clicks of a load."""
-    return synthesize_clicks(spark.range(count).toDF("click_no"), load)
+def click_table(spark: SparkSession, count: int, start: int, load: Load) -> DataFrame:
+    """The first ``count`` clicks of a load that begins at the epoch second ``start``, however the work is split."""
+    ticks = spark.range(count).selectExpr("id AS click_no", f"{start} + id div {load.events_per_second} AS event_time")
+    return synthesize_clicks(ticks, load)
 
 
 def click_stream(spark: SparkSession, load: Load) -> DataFrame:
-    """An endless stream of a load, paced by the wall clock."""
+    """An endless stream of a load, paced and stamped by the wall clock."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", load.events_per_second).load()
-    return synthesize_clicks(ticks.select(F.col("value").alias("click_no")), load)
+    return synthesize_clicks(ticks.selectExpr("value AS click_no", "unix_seconds(timestamp) AS event_time"), load)

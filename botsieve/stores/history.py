@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.operators.history import HISTORY_KEY, MergePolicy, as_versions, merge_versions, merge_writes
+from botsieve.stores.files import Folder
 from botsieve.stores.table import BatchTable
 
 HISTORY_COLUMNS = "ip STRING, event_time BIGINT, event_id STRING, type STRING, url STRING, is_bot BOOLEAN"
 
+_LAYOUT_FILE = "history.json"
 _PROVENANCE_COLUMNS = "first_batch_id BIGINT, last_batch_id BIGINT, write_count BIGINT"
 
 
@@ -29,13 +32,24 @@ class ClickHistory:
     """A history in which an upsert appends a batch and a read merges the batches, until ``compact`` is called.
 
     ``origin`` declares further columns to keep, such as a record's partition and offset. ``policy`` decides whether
-    a later batch can take back a bot verdict (``"latest"``) or not (``"any"``).
+    a later batch can take back a bot verdict (``"latest"``) or not (``"any"``). Both are fixed when the history is
+    created, since compacting it under other terms would lose columns or verdicts.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: str = "", policy: MergePolicy = "any") -> None:
         schema = ", ".join(part for part in (HISTORY_COLUMNS, origin, _PROVENANCE_COLUMNS) if part)
         self.table = BatchTable(spark, path, schema, time_column="event_time")
         self.policy = policy
+        folder, layout = Folder(spark, path), json.dumps({"origin": origin, "policy": policy})
+        if not folder.exists(_LAYOUT_FILE):
+            folder.write_once(_LAYOUT_FILE, layout)
+        elif folder.read_text(_LAYOUT_FILE) != layout:
+            raise ValueError(f"The history in {path} was created as {folder.read_text(_LAYOUT_FILE)}, not {layout}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> ClickHistory:
+        """An existing history, with the columns and the policy that it was created with."""
+        return cls(spark, path, **json.loads(Folder(spark, path).read_text(_LAYOUT_FILE)))
 
     def upsert(self, labels: DataFrame, batch_id: int) -> int:
         """Insert or update one row per click, and return their number. Repeating a batch changes nothing."""
@@ -65,7 +79,7 @@ class ClickHistory:
     def amend(self, verdicts: DataFrame) -> None:
         """Set ``is_bot`` of the clicks with the given keys, whatever the policy, and leave all else as it is."""
         if not verdicts.isEmpty():
-            amended = self.read().join(verdicts.select(*HISTORY_KEY, F.col("is_bot").alias("_amended")), [*HISTORY_KEY], "left")
+            amended = self.read().join(verdicts.selectExpr(*HISTORY_KEY, "is_bot AS _amended"), [*HISTORY_KEY], "left")
             self._rewrite(amended.withColumn("is_bot", F.coalesce("_amended", "is_bot")))
 
     def _rewrite(self, clicks: DataFrame) -> int:

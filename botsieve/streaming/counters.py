@@ -20,12 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from botsieve.functions.epoch import MICROS, MINUTE
 from botsieve.operators.rules import Rule
 from botsieve.operators.timeline import SECOND_KEY, clicks_per_second, own_rows
-from botsieve.session import cached
+from botsieve.session import compute_once
 from botsieve.streaming.runtime import StreamSettings, fan_out, with_lateness
 
 
 def minute_counters(clicks: DataFrame, before: int, after: int) -> DataFrame:
-    """``ip, minute_start, counters`` from watermarked clicks. ``counters[0]`` is ``before`` seconds ahead of the minute."""
+    """``ip, minute_start, counters`` from watermarked clicks. The counters start ``before`` seconds early."""
     length = before + MINUTE + after
     sight = F.window("datetime", f"{length} seconds", f"{MINUTE} seconds", f"{-before % MINUTE} seconds")
     counters = ", ".join(f"count_if(place = {place})" for place in range(length))
@@ -126,7 +126,7 @@ def watch_rule(
         clicks = batch.where("is_accepted").select(*SECOND_KEY, *keep)
         changed = batch.where("minute_start IS NOT NULL").select(*counters.columns)
         settled = clock_micros // MICROS - settings.disorder_s - settings.lateness_s - rule.after
-        with cached(changed_seconds(changed, clicks, rule, bots_only)) as seconds:
-            on_changes(Changes(batch_id, clicks, seconds, received, rejected, clock_micros, oldest, settled))
+        seconds = compute_once(changed_seconds(changed, clicks, rule, bots_only))
+        on_changes(Changes(batch_id, clicks, seconds, received, rejected, clock_micros, oldest, settled))
 
     return fan_out(arrivals.unionByName(counters, allowMissingColumns=True), [report], checkpoint, settings)

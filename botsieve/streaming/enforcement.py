@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from botsieve.functions.epoch import MICROS
 from botsieve.operators.bans import ban_timeline, check_bans
 from botsieve.operators.registry import TTL_S, clicks_while_listed
-from botsieve.session import cached, cut_lineage
+from botsieve.session import compute_once, cut_lineage
 from botsieve.stores.keyed import KeyedTable
 from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out
@@ -19,7 +19,8 @@ class BanFilter:
     """Routes every row of a click stream, however late or incomplete, to the ``passed`` or the ``blocked`` table."""
 
     _SCHEMA = (
-        "event_id STRING, ip STRING, event_time BIGINT, type STRING, url STRING, is_blocked BOOLEAN, banned_since TIMESTAMP"
+        "event_id STRING, ip STRING, event_time BIGINT, type STRING, url STRING,"
+        " is_blocked BOOLEAN, banned_since TIMESTAMP"
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -33,9 +34,9 @@ class BanFilter:
         timeline = cut_lineage(ban_timeline(bans))
 
         def route(clicks: DataFrame, batch_id: int) -> None:
-            with cached(check_bans(clicks, timeline)) as checked:
-                self.passed.append(checked.where(~F.col("is_blocked")), batch_id)
-                self.blocked.append(checked.where("is_blocked"), batch_id)
+            checked = compute_once(check_bans(clicks, timeline))
+            self.passed.append(checked.where("NOT is_blocked"), batch_id)
+            self.blocked.append(checked.where("is_blocked"), batch_id)
 
         return fan_out(events.select("event_id", "ip", "event_time", "type", "url"), [route], checkpoint, settings)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from botsieve.operators.decoding import LATENESS_S, is_acceptable
-from botsieve.session import cached, session_options
+from botsieve.session import compute_once, micro_batch, session_options
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -81,7 +81,8 @@ def fan_out(stream: DataFrame, sinks: Sequence[Sink], checkpoint: str, settings:
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. The sinks' own joins need it to split hot keys.
-        with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
+        with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), micro_batch():
+            compute_once(batch)
             for sink in sinks:
                 sink(batch, batch_id)
 
