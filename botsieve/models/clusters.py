@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.session import cached
+from botsieve.session import cut_lineage
 
 COORDINATES = ("click_count", "peak_count", "url_count", "active_seconds")
 
+_STARTS = 4
+
 
 def _with_point(counts: DataFrame) -> DataFrame:
     return counts.withColumn("features", array_to_vector(F.array(*(F.log1p(name) for name in COORDINATES))))
 
 
+def _best_fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """K-means can settle in a poor optimum, so several starts run side by side and the tightest result is kept."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(start: int) -> KMeansModel:
+        kmeans = KMeans(k=clusters, maxIter=100, tol=5e-3, seed=seed * _STARTS + start)
+        return kmeans.setWeightCol("addresses").setPredictionCol("cluster_id").fit(points)
+
+    with ThreadPoolExecutor(_STARTS) as threads:
+        return min(threads.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+
+
 def assign_clusters(addresses: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Add ``cluster_id`` by k-means on the logarithms of the ``COORDINATES``.
 
     Most addresses share their counts with many others, so the model is fitted to the distinct points, weighted.
     """
-    with cached(_with_point(addresses.groupBy(*COORDINATES).agg(F.count("*").alias("addresses")))) as points:
-        if points.count() < 2:
-            return addresses.withColumn("cluster_id", F.lit(0))
-        model = KMeans(k=clusters, weightCol="addresses", predictionCol="cluster_id", maxIter=100, tol=5e-3, seed=seed).fit(points)
-    return model.transform(_with_point(addresses)).drop("features")
+    points = cut_lineage(_with_point(addresses.groupBy(*COORDINATES).agg(F.count("*").alias("addresses"))))
+    if points.count() < 2:
+        return addresses.withColumn("cluster_id", F.lit(0))
+    return _best_fit(points, clusters, seed).transform(_with_point(addresses)).drop("features")
 
 
 def describe_clusters(assigned: DataFrame) -> DataFrame:

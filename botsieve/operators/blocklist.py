@@ -23,8 +23,15 @@ BITS_PER_MEMBER = 16
 BITS_PER_TEST = 6
 WORDS_PER_SHARD = 4_096
 
+# Random bits gain nothing from Parquet's dictionaries and statistics, which would outweigh a small filter.
+PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _WORD_BYTES = 7
-_SPARE_WORDS = 8
+_SPARE_WORDS = 1
 
 
 def _with_word_and_mask(addresses: DataFrame, word_count: int) -> DataFrame:

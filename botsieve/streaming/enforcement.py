@@ -77,10 +77,10 @@ class ListedClicks:
         clicks = rows.where(received.isNotNull()).select("event_id", "ip", "received_at")
         self._matches.upsert(clicks_while_listed(clicks, rows.where(written.isNotNull()), self._ttl_s), batch_id)
 
-        clocks = rows.agg(F.max(received), F.max(written)).first()
-        if None not in clocks:
+        last_click, last_write = rows.agg(F.max(received), F.max(written)).first()
+        if last_click is not None and last_write is not None:
             # Nothing older than this can arrive on either stream.
-            horizon = min(clocks) - settings.disorder_s * MICROS
+            horizon = min(last_click, last_write) - settings.disorder_s * MICROS
             rows = rows.where((received >= horizon) | (written + self._ttl_s * MICROS > horizon))
         self.carried.replace(rows, batch_id)
 

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,18 @@ def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows of Python values as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def click_frame(spark: SparkSession, times: dict[str | None, Iterable[int | None]]) -> DataFrame:
+    """``event_id, ip, event_time`` from the click times of each address. Ids ascend in the order given."""
+    clicks = [(ip, time) for ip, seconds in times.items() for time in seconds]
+    rows = [(f"{number:06d}", ip, time) for number, (ip, time) in enumerate(clicks)]
+    return frame(spark, rows, "event_id STRING, ip STRING, event_time BIGINT")
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a data folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -76,15 +88,17 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the statement's columns, types and rows. Floating-point columns may differ by rounding."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the statement's columns, types and rows, up to rounding. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
-    for mine, theirs in zip(actual.schema, expected.schema):
-        assert mine.type == theirs.type or (pa.types.is_timestamp(mine.type) and pa.types.is_timestamp(theirs.type)), mine
+    for mine, theirs in zip(actual.schema.types, expected.schema.types):
+        assert mine == theirs or (pa.types.is_timestamp(mine) and pa.types.is_timestamp(theirs))
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
     assert_same_rows(rows_of(actual.select(exact)), rows_of(expected.select(exact)))
-    order = [(name, "ascending") for name in exact]
+    if inexact:
+        actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in inexact:
-        assert actual.sort_by(order)[name].to_pylist() == pytest.approx(expected.sort_by(order)[name].to_pylist(), abs=1e-9)
+        assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), abs=1e-9)
+    return actual.num_rows
