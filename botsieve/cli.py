@@ -50,7 +50,8 @@ def _job_options(job: Job) -> list[inspect.Parameter]:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = args.job(spark, args.data, **{option.name: getattr(args, option.name) for option in _job_options(args.job)})
+    options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
+    result = args.job(spark, args.data, **options)
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -96,7 +97,7 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     registry = BotRegistry(spark, args.registry, args.ttl_minutes * MINUTE, args.expiry)
     if args.redis_table:
         registry = RedisRegistry(registry, args.redis_table, dict(args.redis_option))
-    rule = WindowRule(args.threshold, args.window_s) if args.rule == "window" else BurstRule(args.threshold, args.window_s)
+    rule = {"window": WindowRule, "burst": BurstRule}[args.rule](args.threshold, args.window_s)
     settings = StreamSettings(args.lateness_s, args.disorder_s, args.state_partitions, trigger_s=args.trigger_s)
     query = start_live_detector(
         spark, topic, history, registry, args.checkpoint, starting=args.starting, rule=rule, settings=settings

@@ -23,6 +23,7 @@ OUTLIER_DISTANCE = 5.3
 
 _RIDGE = 1e-3
 _REFITS = 2
+_DEVIATION = "STRUCT<size: DOUBLE, name: STRING>"
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,9 @@ class NormalTraffic:
     def distance(self) -> Column:
         """The Mahalanobis distance of a row's features from the mean."""
         whitening = np.linalg.inv(np.linalg.cholesky(np.array(self.covariance)))
+        deviations = [f"({name} - {mean:.17e})" for name, mean in zip(BEHAVIOUR_FEATURES, self.mean)]
         axes = (
-            " + ".join(f"{weight:.17e} * ({name} - {mean:.17e})" for weight, name, mean in zip(row, BEHAVIOUR_FEATURES, self.mean) if weight)
+            " + ".join(f"{weight:.17e} * {deviation}" for weight, deviation in zip(row, deviations) if weight)
             for row in whitening
         )
         return F.expr("sqrt(" + " + ".join(f"pow({axis}, 2)" for axis in axes) + ")")
@@ -67,7 +69,7 @@ class NormalTraffic:
     def oddest_feature(self) -> Column:
         """The name of the feature that is the most standard deviations from its mean."""
         deviations = [
-            F.struct((F.abs(F.col(name) - mean) / self.covariance[index][index] ** 0.5).alias("size"), F.lit(name).alias("name"))
+            F.struct(F.abs(F.col(name) - mean) / self.covariance[index][index] ** 0.5, F.lit(name)).cast(_DEVIATION)
             for index, (name, mean) in enumerate(zip(BEHAVIOUR_FEATURES, self.mean))
         ]
         return F.greatest(*deviations)["name"]

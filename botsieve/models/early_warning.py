@@ -33,7 +33,8 @@ def visit_openings(clicks: DataFrame, rule: WindowRule = WindowRule(), gap_s: in
     )
     first_bucket = floor_div("first_time", bucket_s)
     buckets = F.sequence(first_bucket, F.least(first_bucket + OPENING_CLICKS - 1, floor_div("last_time", bucket_s)))
-    opening = F.slice(F.sort_array(F.collect_list(F.struct("event_time", "event_id", "url", "is_other"))), 1, OPENING_CLICKS)
+    in_order = F.sort_array(F.collect_list(F.struct("event_time", "event_id", "url", "is_other")))
+    opening = F.slice(in_order, 1, OPENING_CLICKS)
     openings = (
         visits(clicks, gap_s, rule)
         .where(F.col("click_count") >= OPENING_CLICKS)

@@ -81,7 +81,7 @@ def behaviour_features(clicks: DataFrame, rule: WindowRule = WindowRule(), **per
 
 
 def crowd_features(clicks: DataFrame) -> DataFrame:
-    """The ``CROWD_FEATURES`` per address: how much of its clicking coincides with others on its url or in its subnet."""
+    """The ``CROWD_FEATURES`` per address: how much it clicks together with others, on a url or in a subnet."""
     places = F.array(
         F.struct(F.lit(True).alias("is_url"), F.xxhash64("url").alias("place")),
         F.struct(F.lit(False).alias("is_url"), F.xxhash64(ipv4_subnet(F.col("ip"))).alias("place")),

@@ -26,7 +26,9 @@ def logistic() -> Estimator:
     return LogisticRegression(labelCol="target", regParam=0.003, maxIter=25, tol=1e-4)
 
 
-def train(examples: DataFrame, key: Sequence[str], features: Sequence[str], estimator: Estimator) -> PipelineModel | None:
+def train(
+    examples: DataFrame, key: Sequence[str], features: Sequence[str], estimator: Estimator
+) -> PipelineModel | None:
     """Fit a model to rows with a boolean ``label``. Returns None unless both labels occur.
 
     Examples are laid out by their ``key``, so the same ones always give the same model.
@@ -40,7 +42,8 @@ def train(examples: DataFrame, key: Sequence[str], features: Sequence[str], esti
         .sortWithinPartitions(*key)
     )
     with cached(laid_out):
-        return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator]).fit(laid_out)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        return Pipeline(stages=[assembler, estimator]).fit(laid_out)
 
 
 def with_score(rows: DataFrame, model: PipelineModel | None, fallback: Column) -> DataFrame:

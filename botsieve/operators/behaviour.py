@@ -35,9 +35,12 @@ def url_counts(clicks: DataFrame) -> DataFrame:
 def activity_counts(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
     """``ip, click_count, peak_count, url_count, active_seconds``: the volume of each address, without its rhythm."""
     volume = seconds_with_peak(clicks, rule).groupBy("ip").agg(
-        F.sum("clicks").alias("click_count"), F.max("peak_count").alias("peak_count"), F.count("*").alias("active_seconds")
+        F.sum("clicks").alias("click_count"),
+        F.max("peak_count").alias("peak_count"),
+        F.count("*").alias("active_seconds"),
     )
-    return volume.join(url_counts(clicks), "ip").select("ip", "click_count", "peak_count", "url_count", "active_seconds")
+    counts = volume.join(url_counts(clicks), "ip")
+    return counts.select("ip", "click_count", "peak_count", "url_count", "active_seconds")
 
 
 def activity_profile(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:

@@ -12,9 +12,7 @@ The table has one row per ``shard`` of 4,096 consecutive ``words``.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import floor_div
@@ -35,15 +33,12 @@ _SPARE_WORDS = 1
 
 
 def _with_word_and_mask(addresses: DataFrame, word_count: int) -> DataFrame:
-    def number(first_byte: int, length: int) -> Column:
-        return F.conv(F.substring("_digest", 2 * first_byte + 1, 2 * length), 16, 10).cast("long")
+    def number(first_byte: int, length: int) -> str:
+        return f"bigint(conv(substr(_digest, {2 * first_byte + 1}, {2 * length}), 16, 10))"
 
-    one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, (number(_WORD_BYTES + i, 1) % 64).cast("int")) for i in range(BITS_PER_TEST)]
-    return (
-        addresses.withColumn("_digest", F.sha2("ip", 256))
-        .withColumns({"word": number(0, _WORD_BYTES) % word_count, "mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)})
-        .drop("_digest")
+    mask = " | ".join(f"shiftleft(1L, int({number(_WORD_BYTES + test, 1)} % 64))" for test in range(BITS_PER_TEST))
+    return addresses.withColumn("_digest", F.sha2("ip", 256)).selectExpr(
+        *addresses.columns, f"{number(0, _WORD_BYTES)} % {word_count} AS word", f"{mask} AS mask"
     )
 
 
@@ -70,5 +65,5 @@ def screen_addresses(addresses: DataFrame, blocklist: DataFrame) -> DataFrame:
     words = blocklist.select("shard", F.posexplode("words").alias("place", "bits")).select(
         (F.col("shard") * WORDS_PER_SHARD + F.col("place")).alias("word"), "bits"
     )
-    all_set = F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")
-    return _with_word_and_mask(addresses, word_count).join(words, "word").select(*addresses.columns, all_set.alias("maybe_member"))
+    tested = _with_word_and_mask(addresses, word_count).join(words, "word")
+    return tested.selectExpr(*addresses.columns, "(bits & mask) = mask AS maybe_member")

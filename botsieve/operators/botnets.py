@@ -69,7 +69,8 @@ def botnet_components(clicks: DataFrame, rule: WindowRule = WindowRule()) -> Dat
     )
     aimed = attacks.where(F.col("target").isNotNull())
     leaders = aimed.groupBy("target", "minute").agg(F.min("ip").alias("parent"), F.count("*").alias("attackers"))
-    edges = skew_join(aimed, leaders.where("attackers > 1"), ["target", "minute"]).select(F.col("ip").alias("child"), "parent")
+    joint = skew_join(aimed, leaders.where("attackers > 1"), ["target", "minute"])
+    edges = joint.selectExpr("ip AS child", "parent")
     roots = connected_components(edges.where("child > parent")).withColumnRenamed("child", "ip")
     members = (
         attacks.groupBy("ip")
@@ -77,7 +78,9 @@ def botnet_components(clicks: DataFrame, rule: WindowRule = WindowRule()) -> Dat
         .join(roots, "ip", "left")
         .select("ip", F.coalesce("parent", "ip").alias("botnet_id"), "clicks")
     )
-    botnets = members.groupBy("botnet_id").agg(F.count("*").alias("botnet_size"), F.sum("clicks").alias("botnet_clicks"))
+    botnets = members.groupBy("botnet_id").agg(
+        F.count("*").alias("botnet_size"), F.sum("clicks").alias("botnet_clicks")
+    )
     return skew_join(members, botnets, ["botnet_id"]).select("ip", "botnet_id", "botnet_size", "botnet_clicks")
 
 

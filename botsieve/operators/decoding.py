@@ -42,7 +42,7 @@ def parse_clicks(rows: DataFrame, text: str = "payload") -> DataFrame:
     Unknown fields are ignored. A field that is missing, or a time that is not a bare integer, is null.
     """
     click = F.col("_click")
-    fields = {name: bare_integer(click[name]) if kind == "integer" else click[name] for name, kind in WIRE_FIELDS.items()}
+    fields = {name: click[name] for name in WIRE_FIELDS} | {"event_time": bare_integer(click["event_time"])}
     parsed = with_json_object(rows, "_click", F.col(text), _CLICK_TYPE)
     return parsed.withColumns({**fields, "is_malformed": click.isNull()}).drop("_click")
 
@@ -105,8 +105,8 @@ def rejection_reason(lateness_s: int = LATENESS_S) -> Column:
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """Per top-level field name and JSON type in a log: how often and when it was seen, and whether it is expected."""
-    field = F.struct("field_name", "json_type")
-    expected = [F.struct(F.lit(name).alias("field_name"), F.lit(kind).alias("json_type")) for name, kind in WIRE_FIELDS.items()]
+    field = F.array("field_name", "json_type")
+    expected = [F.lit([name, kind]) for name, kind in WIRE_FIELDS.items()]
     return (
         explode_json_fields(lines.select("appended_at", "line"), F.col("line"))
         .groupBy("field_name", "json_type")

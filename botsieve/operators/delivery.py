@@ -22,7 +22,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are absent from each partition, with the time at which it resumed."""
-    present = records.where(F.col("record_offset") >= 0).groupBy(*RECORD_KEY).agg(F.min("appended_at").alias("resumed_at"))
+    present = records.where("record_offset >= 0").groupBy(*RECORD_KEY).agg(F.min("appended_at").alias("resumed_at"))
     first_missing = F.coalesce(F.col("previous") + 1, F.lit(0))
     return (
         running(present, ["partition_id"], "record_offset", SEQUENCE_STRIDES, previous=highest("record_offset"))
@@ -49,7 +49,8 @@ def reconcile_counts(decoded: DataFrame, history: DataFrame, lateness_s: int = L
         F.count_if(is_unusable).alias("unusable"),
         F.count_if(~is_unusable & ~is_timely("appended_at", lateness_s)).alias("untimely"),
     )
-    parts = partitions.drop("partition_id").unionByName(history.agg(F.count("*").alias("stored")), allowMissingColumns=True)
+    stored = history.agg(F.count("*").alias("stored"))
+    parts = partitions.drop("partition_id").unionByName(stored, allowMissingColumns=True)
     totals = parts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns))
     return totals.withColumn("missing", F.col("ingested") - F.col("stored"))
 
@@ -102,7 +103,11 @@ def watermark_losses(clicks: DataFrame, lateness_s: int = LATENESS_S, rule: Wind
     seconds = cut_lineage(
         firsts.withColumn("step", F.when(is_step, F.struct("micros", "event_time")))
         .groupBy("second")
-        .agg(F.collect_list("step").alias("steps"), F.max("event_time").alias("newest"), F.sum("clicks").alias("weight"))
+        .agg(
+            F.collect_list("step").alias("steps"),
+            F.max("event_time").alias("newest"),
+            F.sum("clicks").alias("weight"),
+        )
     )
     timeline = running(seconds, [], "second", newest_before=highest("newest")).drop("newest")
 

@@ -106,8 +106,8 @@ def recent_clicks_of_listed(history: DataFrame, registry_writes: DataFrame, limi
 
 def sink_row_counts(history_writes: DataFrame, registry_writes: DataFrame) -> DataFrame:
     """Per batch: the rows sent to each store, and how many distinct clicks, bot clicks and addresses they hold."""
-    to_history = history_writes.select("batch_id", F.lit(True).alias("is_click"), F.col("event_id").alias("key"), "is_bot")
-    to_registry = registry_writes.select("batch_id", F.lit(False), "ip", F.lit(False))
+    to_history = history_writes.selectExpr("batch_id", "true AS is_click", "event_id AS key", "is_bot")
+    to_registry = registry_writes.selectExpr("batch_id", "false AS is_click", "ip AS key", "false AS is_bot")
     is_click = F.col("is_click")
     return (
         to_history.union(to_registry)
@@ -131,7 +131,10 @@ def consistency_audit(history_writes: DataFrame, registry_writes: DataFrame, ttl
         .groupBy("batch_id", "ip")
         .agg(F.max("event_time").alias("expected_time"))
     )
-    written = registry_writes.groupBy("batch_id", "ip").agg(F.unix_seconds(F.max("last_bot_activity")).alias("registry_time"))
+    written = registry_writes.groupBy("batch_id", "ip").agg(
+        F.unix_seconds(F.max("last_bot_activity")).alias("registry_time")
+    )
     found = F.col("registry_time")
     problem = F.when(found.isNull(), "missing").when(found < F.col("expected_time"), "behind")
-    return expected.join(written, ["batch_id", "ip"], "left").withColumn("problem", problem).where("problem IS NOT NULL")
+    compared = expected.join(written, ["batch_id", "ip"], "left")
+    return compared.withColumn("problem", problem).where("problem IS NOT NULL")

@@ -16,6 +16,7 @@ The functions that run in tasks are closures, so executors need NumPy and pandas
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -49,7 +50,7 @@ def refusals_by_block(hot_seconds: DataFrame, rule: WindowRule) -> DataFrame:
         identity = np.where(np.eye(window, dtype=bool), 0, 2**61)
         for blocks in batches:
             start = [np.tile(row, (len(blocks), 1)) for row in identity]
-            last = [total for second, total in enumerate(advance(start, sent_per_second(blocks))) if second >= size - window]
+            last = list(islice(advance(start, sent_per_second(blocks)), size - window, None))
             yield blocks[["ip", "block"]].assign(matrix=list(np.hstack(last)))
 
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -109,7 +109,9 @@ def threshold_curve(
     )
 
 
-def review_sample(clicks: DataFrame, reviews: DataFrame, per_band: int = 25, rule: WindowRule = WindowRule()) -> DataFrame:
+def review_sample(
+    clicks: DataFrame, reviews: DataFrame, per_band: int = 25, rule: WindowRule = WindowRule()
+) -> DataFrame:
     """A repeatable sample of undecided addresses from each band of peak count, in the order of their SHA-256."""
     band = F.coalesce(*(F.when(F.col("peak_count") <= top, name) for name, top in REVIEW_BANDS.items()), F.lit("high"))
     candidates = peak_counts(clicks, rule).join(standing_verdicts(reviews), "ip", "left_anti").withColumn("band", band)
@@ -138,7 +140,7 @@ def top_bots_by_day(clicks: DataFrame, limit: int = 10, rule: WindowRule = Windo
 
 
 def bot_share_by_day_and_type(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
-    """Clicks, bot clicks and their addresses by UTC day and type, with subtotals and a total told apart by ``level``."""
+    """Clicks, bot clicks and their addresses by UTC day and type. ``level`` marks the subtotals and the total."""
     per_address = (
         detect_bots_windowed(clicks.select("ip", "event_time", "type"), rule)
         .groupBy("ip", floor_to("event_time", DAY).alias("day_start"), "type")

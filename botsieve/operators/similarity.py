@@ -22,7 +22,7 @@ _SLACK = 1e-9
 def _distinct_sets(targets: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
     """``ip, set_id, size`` for each address, and ``set_id, size, target`` for each distinct set of targets."""
     fingerprints = targets.groupBy("ip").agg(
-        F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(seed), "target")).alias(f"hash{seed}") for seed in (0, 1))
+        F.count("*").alias("size"), *(F.expr(f"bit_xor(xxhash64({seed}, target)) AS hash{seed}") for seed in (0, 1))
     )
     set_id = F.unhex(F.md5(F.concat_ws(",", "size", "hash0", "hash1")))
     members = cut_lineage(fingerprints.where(F.col("size") >= min_size).select("ip", set_id.alias("set_id"), "size"))
@@ -40,7 +40,8 @@ def _with_remainder(sets: DataFrame) -> DataFrame:
     band = F.floor(4 * F.log2("holders")) * _SHADES + F.pmod(F.xxhash64("target"), F.lit(_SHADES))
     banded = skew_join(sets, holders.select("target", band.alias("band")), ["target"])
     from_here_on = Window.partitionBy("set_id").orderBy(F.desc("band"))
-    bands = banded.groupBy("set_id", "band").count().select("set_id", "band", F.sum("count").over(from_here_on).alias("remainder"))
+    remainder = F.sum("count").over(from_here_on).alias("remainder")
+    bands = banded.groupBy("set_id", "band").count().select("set_id", "band", remainder)
     return skew_join(banded, bands, ["set_id", "band"]).drop("band")
 
 
@@ -48,9 +49,9 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """``large_id, small_id, shared_urls, similarity`` for the different sets that reach the threshold."""
     share = threshold / (1 + threshold) - _SLACK
     leading = cut_lineage(_with_remainder(sets).where(F.col("remainder") >= (threshold - _SLACK) * F.col("size")))
-    large = leading.select("target", F.col("set_id").alias("large_id"), F.col("size").alias("large"), F.col("remainder").alias("large_rest"))
-    small = leading.where(F.col("remainder") >= 2 * share * F.col("size")).select(
-        "target", F.col("set_id").alias("small_id"), F.col("size").alias("small"), F.col("remainder").alias("small_rest")
+    large = leading.selectExpr("target", "set_id AS large_id", "size AS large", "remainder AS large_rest")
+    small = leading.where(F.col("remainder") >= 2 * share * F.col("size")).selectExpr(
+        "target", "set_id AS small_id", "size AS small", "remainder AS small_rest"
     )
     candidates = (
         salted_join(large, small, ["target"], spread_by="large_id")
@@ -59,9 +60,9 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         .select("large_id", "small_id", (F.col("large") + F.col("small")).alias("sizes"))
         .distinct()
     )
-    small_targets = skew_join(candidates, sets.select(F.col("set_id").alias("small_id"), "target"), ["small_id"])
+    small_targets = skew_join(candidates, sets.selectExpr("set_id AS small_id", "target"), ["small_id"])
     return (
-        skew_join(small_targets, sets.select(F.col("set_id").alias("large_id"), "target"), ["large_id", "target"], "left_semi")
+        skew_join(small_targets, sets.selectExpr("set_id AS large_id", "target"), ["large_id", "target"], "left_semi")
         .groupBy("large_id", "small_id", "sizes")
         .agg(F.count("*").alias("shared_urls"))
         .withColumn("similarity", F.col("shared_urls") / (F.col("sizes") - F.col("shared_urls")))
@@ -75,15 +76,16 @@ def similar_target_pairs(targets: DataFrame, threshold: float = 0.5, min_targets
     if not 0 < threshold <= 1:
         raise ValueError(f"The similarity threshold must be above 0 and at most 1: {threshold}")
     members, sets = _distinct_sets(targets, min_targets)
-    equal_sets = members.groupBy("set_id", "size").count().where("count > 1").select("set_id", "set_id", "size", F.lit(1.0))
+    shared_sets = members.groupBy("set_id", "size").count().where("count > 1")
+    equal_sets = shared_sets.select("set_id", "set_id", "size", F.lit(1.0))
     set_pairs = _similar_sets(sets, threshold).union(equal_sets)
 
-    with_one = skew_join(members.select(F.col("set_id").alias("large_id"), F.col("ip").alias("one")), set_pairs, ["large_id"])
-    others = members.select(F.col("set_id").alias("small_id"), F.col("ip").alias("other"))
+    with_one = skew_join(members.selectExpr("set_id AS large_id", "ip AS one"), set_pairs, ["large_id"])
+    others = members.selectExpr("set_id AS small_id", "ip AS other")
     return (
         salted_join(with_one, others, ["small_id"], spread_by="one")
         .where("large_id != small_id OR one < other")
-        .select(F.least("one", "other").alias("ip_a"), F.greatest("one", "other").alias("ip_b"), "shared_urls", "similarity")
+        .selectExpr("least(one, other) AS ip_a", "greatest(one, other) AS ip_b", "shared_urls", "similarity")
     )
 
 

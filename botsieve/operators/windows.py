@@ -70,7 +70,7 @@ def flag_hot_windows(windows: DataFrame, rule: WindowRule = WindowRule()) -> Dat
 
 
 def with_covering_counts(seconds: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
-    """Add ``window_counts`` to per-second counts. Its element ``n`` counts the window that starts ``n`` seconds earlier."""
+    """Add ``window_counts`` to per-second counts. Element ``n`` counts the window that starts ``n`` seconds back."""
     frames = [f"RANGE BETWEEN {back} PRECEDING AND {rule.after - back} FOLLOWING" for back in range(rule.window_s)]
     counts = ", ".join(f"sum(clicks) OVER (PARTITION BY ip, block ORDER BY offset {frame})" for frame in frames)
     return own_rows(in_blocks(seconds, rule.before, rule.after).selectExpr("*", f"array({counts}) AS window_counts"))
@@ -120,7 +120,8 @@ def distinct_labels(labels: DataFrame) -> DataFrame:
 
 def resolve_click_labels(labels: DataFrame) -> DataFrame:
     """One row per click, which is a bot click if any of its labels says so."""
-    return labels.groupBy(*(name for name in labels.columns if name != "is_bot")).agg(F.bool_or("is_bot").alias("is_bot"))
+    click = [name for name in labels.columns if name != "is_bot"]
+    return labels.groupBy(*click).agg(F.bool_or("is_bot").alias("is_bot"))
 
 
 def explain_seconds(seconds: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
@@ -234,7 +235,9 @@ def detection_delay(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataF
     )
     seconds = clicks_per_second(first_arrivals, F.collect_list("received_at").alias("arrivals"))
     alarm = F.struct(
-        F.get("in_window", rule.threshold - 1).alias("detected_at"), "window_start", F.get("in_window", 0).alias("first_at")
+        F.get("in_window", rule.threshold - 1).alias("detected_at"),
+        "window_start",
+        F.get("in_window", 0).alias("first_at"),
     )
     alarms = (
         windows_ending_on_clicks(seconds, rule, in_window=F.collect_list("arrivals"))

@@ -67,7 +67,7 @@ def window_click_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contested_click_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each click the distinct verdicts of its windows; with two, a last-write-wins store may keep the wrong one."""
+    """Give each click the distinct verdicts of its windows. With two, a last-write-wins store can go wrong."""
     members = windows.window_click_members(read_clicks(spark, data_dir).select(*CLICK_KEY))
     labels = windows.distinct_labels(windows.explode_window_members(windows.flag_hot_windows(members)))
     return labels.select(*CLICK_KEY, "is_bot")

@@ -32,7 +32,8 @@ SELECT DISTINCT event_id, ip, event_time, click_count >= 20 AS is_bot FROM membe
 
 CLICK_WINDOW_VERDICTS = f"""
 WITH {LABELLED_CLICKS}, {_MEMBERS}
-SELECT event_id, ip, event_time, count(*) FILTER (click_count >= 20)::INT AS hot_windows, max(click_count) AS peak_count,
+SELECT event_id, ip, event_time, count(*) FILTER (click_count >= 20)::INT AS hot_windows,
+    max(click_count) AS peak_count,
     min(window_start) FILTER (click_count >= 20) AS first_hot_start, bool_or(click_count >= 20) AS is_bot
 FROM members GROUP BY ALL"""
 
@@ -54,7 +55,8 @@ episodes AS (
     GROUP BY ip, episode
 )
 SELECT e.ip, episode_start, episode_end, count(*) AS click_count, count(DISTINCT url) AS url_count, peak_count
-FROM episodes e JOIN clicks c ON c.ip = e.ip AND event_time >= episode_start AND event_time < episode_end GROUP BY ALL"""
+FROM episodes e JOIN clicks c ON c.ip = e.ip AND event_time >= episode_start AND event_time < episode_end
+GROUP BY ALL"""
 
 DETECTION_DELAY = f"""
 WITH {CLICKS},
@@ -93,7 +95,9 @@ BURST_CLICK_TRACE = f"""
 WITH {CLICKS},
 placed AS (SELECT *, row_number() OVER (PARTITION BY ip ORDER BY event_time, event_id) AS place FROM clicks),
 {_BURST_STAGES},
-sessions AS (SELECT *, count(*) FILTER (burst_start) OVER (PARTITION BY ip ORDER BY event_time) AS session_no FROM starts)
+sessions AS (
+    SELECT *, count(*) FILTER (burst_start) OVER (PARTITION BY ip ORDER BY event_time) AS session_no FROM starts
+)
 SELECT event_id, ip, event_time, span_seconds, is_burst, burst_start, session_no,
     max(event_time) FILTER (is_burst) OVER (PARTITION BY ip, session_no) AS last_burst_time,
     coalesce(event_time - last_burst_time <= 5, false) AS is_bot

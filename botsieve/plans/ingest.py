@@ -37,7 +37,7 @@ def parse_click_log(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def click_log_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and JSON types that senders really write, since the click schema ignores what it does not expect."""
+    """List the fields and JSON types that senders really write, which the click schema would silently ignore."""
     return field_drift(read_table(spark, data_dir, "click_log"))
 
 

@@ -1,6 +1,14 @@
 """The results of the ingest and delivery jobs in DuckDB SQL."""
 
-from botsieve.plans.shared_sql import CLICKS, DECODED_RECORDS, epoch_seconds, floor_to, is_timely, json_click, json_object
+from botsieve.plans.shared_sql import (
+    CLICKS,
+    DECODED_RECORDS,
+    epoch_seconds,
+    floor_to,
+    is_timely,
+    json_click,
+    json_object,
+)
 
 PARSE_CLICK_LOG = f"""
 SELECT line_id, log_file, type, ip, event_time, url, is_malformed FROM ({json_click('click_log', 'line')})"""
@@ -16,7 +24,7 @@ typed AS (
     FROM fields
 )
 SELECT field_name, json_type, count(*) AS line_count, min(appended_at) AS first_seen, max(appended_at) AS last_seen,
-    (field_name IN ('type', 'ip', 'url') AND json_type = 'string') OR (field_name = 'event_time' AND json_type = 'integer')
+    if(field_name = 'event_time', json_type = 'integer', field_name IN ('type', 'ip', 'url') AND json_type = 'string')
         AS is_expected
 FROM typed GROUP BY field_name, json_type"""
 
@@ -66,7 +74,8 @@ FROM hours"""
 WATERMARK_LATE_CLICKS = f"""
 WITH {CLICKS},
 cutoffs AS (
-    SELECT *, max(event_time) OVER (ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600
+    SELECT *,
+        max(event_time) OVER (ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600
         AS cutoff
     FROM clicks
 )

@@ -17,7 +17,8 @@ from botsieve.streaming.adaptive import AdaptiveScores
 def bot_ip_classifier(spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int = 0) -> DataFrame:
     """Train on analysts' verdicts and score every address, catching slow and distributed bots that the rule misses."""
     model_path = work_folder(spark, output, "address-model")
-    return classifier.classify_addresses(read_clicks(spark, data_dir), read_table(spark, data_dir, "ip_reviews"), model_path, seed=seed)
+    clicks, reviews = read_clicks(spark, data_dir), read_table(spark, data_dir, "ip_reviews")
+    return classifier.classify_addresses(clicks, reviews, model_path, seed=seed)
 
 
 def early_burst_prediction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

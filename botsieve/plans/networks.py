@@ -13,7 +13,9 @@ def botnet_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return botnets.botnet_components(read_clicks(spark, data_dir))
 
 
-def suspicion_propagation(spark: SparkSession, data_dir: str, *, iterations: int = 10, restart: float = 0.15) -> DataFrame:
+def suspicion_propagation(
+    spark: SparkSession, data_dir: str, *, iterations: int = 10, restart: float = 0.15
+) -> DataFrame:
     """Spread suspicion from detected bots over the urls they share, to surface accomplices under the threshold."""
     return botnets.propagate_suspicion(read_clicks(spark, data_dir), iterations, restart)
 

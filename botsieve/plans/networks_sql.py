@@ -22,7 +22,8 @@ _ITERATIONS = ",".join(
     f"""
 scores_{number + 1} AS MATERIALIZED (
     SELECT ip, 0.15 * base + 0.85 * avg(url_score) AS score
-    FROM edges JOIN (SELECT url, avg(score) AS url_score FROM edges JOIN scores_{number} USING (ip) GROUP BY url) USING (url)
+    FROM edges
+    JOIN (SELECT url, avg(score) AS url_score FROM edges JOIN scores_{number} USING (ip) GROUP BY url) USING (url)
     GROUP BY ip, base
 )"""
     for number in range(10)
@@ -39,8 +40,10 @@ SELECT ip, peak_count >= 20 AS is_detected, score FROM scores_10 JOIN peaks USIN
 SIMILAR_BOT_PAIRS = f"""
 WITH {LABELLED_CLICKS},
 targets AS (
-    SELECT *, count(*) OVER (PARTITION BY ip) AS size FROM (SELECT DISTINCT ip, url FROM labelled WHERE is_bot AND url IS NOT NULL)
+    SELECT *, count(*) OVER (PARTITION BY ip) AS size
+    FROM (SELECT DISTINCT ip, url FROM labelled WHERE is_bot AND url IS NOT NULL)
     QUALIFY size >= 5
 )
 SELECT a.ip AS ip_a, b.ip AS ip_b, count(*) AS shared_urls, count(*) / (a.size + b.size - count(*)) AS similarity
-FROM targets a JOIN targets b ON a.url = b.url AND a.ip < b.ip GROUP BY a.ip, b.ip, a.size, b.size HAVING similarity >= 0.5"""
+FROM targets a JOIN targets b ON a.url = b.url AND a.ip < b.ip
+GROUP BY a.ip, b.ip, a.size, b.size HAVING similarity >= 0.5"""

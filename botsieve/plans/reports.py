@@ -24,7 +24,8 @@ def threshold_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_threshold_curve(spark: SparkSession, data_dir: str, *, lowest: int = 2, highest: int = 60) -> DataFrame:
     """Score the window rule against analysts' verdicts at every threshold, to choose one by precision and recall."""
-    return reports.threshold_curve(read_clicks(spark, data_dir), read_table(spark, data_dir, "ip_reviews"), lowest, highest)
+    reviews = read_table(spark, data_dir, "ip_reviews")
+    return reports.threshold_curve(read_clicks(spark, data_dir), reviews, lowest, highest)
 
 
 def review_sample(spark: SparkSession, data_dir: str, *, per_band: int = 25) -> DataFrame:

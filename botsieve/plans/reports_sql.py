@@ -15,8 +15,10 @@ _DAY_START = floor_to("event_time", 86_400)
 
 RULE_AGREEMENT_BY_IP = f"""
 WITH {ARCHIVED_CLICKS}, {window_rule('clicks')}, {burst_rule('labelled')}
-SELECT ip, count(*) FILTER (is_bot AND by_burst) AS both_rules, count(*) FILTER (is_bot AND NOT by_burst) AS window_only,
-    count(*) FILTER (by_burst AND NOT is_bot) AS burst_only, count(*) FILTER (NOT is_bot AND NOT by_burst) AS neither_rule
+SELECT ip, count(*) FILTER (is_bot AND by_burst) AS both_rules,
+    count(*) FILTER (is_bot AND NOT by_burst) AS window_only,
+    count(*) FILTER (by_burst AND NOT is_bot) AS burst_only,
+    count(*) FILTER (NOT is_bot AND NOT by_burst) AS neither_rule
 FROM burst_labelled GROUP BY ip HAVING bool_or(is_bot OR by_burst)"""
 
 THRESHOLD_WINDOW_SWEEP = f"""
@@ -28,7 +30,8 @@ placed AS (
 ),
 peaks AS (
     SELECT ip, event_time, clicks, window_seconds, max(click_count) AS peak_count
-    FROM (SELECT *, sum(clicks) OVER (PARTITION BY ip, window_seconds, window_start) AS click_count FROM placed) GROUP BY ALL
+    FROM (SELECT *, sum(clicks) OVER (PARTITION BY ip, window_seconds, window_start) AS click_count FROM placed)
+    GROUP BY ALL
 )
 SELECT l.window_seconds, threshold, coalesce(sum(clicks), 0)::BIGINT AS bot_clicks, count(DISTINCT ip) AS bot_ips
 FROM lengths l CROSS JOIN (SELECT unnest([10, 20, 21, 40, 80]) AS threshold)
@@ -69,7 +72,7 @@ FROM daily QUALIFY day_rank <= 10"""
 
 BOT_SHARE_BY_DAY_AND_TYPE = f"""
 WITH {LABELLED_CLICKS}
-SELECT CASE grouping(day_start, type) WHEN 0 THEN 'day_type' WHEN 1 THEN 'day' WHEN 2 THEN 'type' ELSE 'total' END AS level,
+SELECT ['day_type', 'day', 'type', 'total'][grouping(day_start, type) + 1] AS level,
     day_start, type, count(*) AS click_count, count(*) FILTER (is_bot) AS bot_clicks, count(DISTINCT ip) AS ip_count,
     count(DISTINCT ip) FILTER (is_bot) AS bot_ips, bot_clicks / click_count AS bot_share
 FROM (SELECT *, {_DAY_START} AS day_start FROM labelled) GROUP BY CUBE (day_start, type) HAVING count(*) > 0"""
@@ -77,10 +80,12 @@ FROM (SELECT *, {_DAY_START} AS day_start FROM labelled) GROUP BY CUBE (day_star
 PAGE_BOT_EXPOSURE = f"""
 WITH {LABELLED_CLICKS},
 hits AS (
-    SELECT regexp_extract(url, '^[^?#]*') AS page, ip, count(*) FILTER (is_bot) AS bots, count(*) FILTER (NOT is_bot) AS humans
+    SELECT regexp_extract(url, '^[^?#]*') AS page, ip,
+        count(*) FILTER (is_bot) AS bots, count(*) FILTER (NOT is_bot) AS humans
     FROM labelled WHERE url IS NOT NULL GROUP BY ALL
 )
-SELECT page, sum(bots)::BIGINT AS bot_clicks, sum(humans)::BIGINT AS human_clicks, count(*) FILTER (bots > 0) AS bot_ips,
+SELECT page, sum(bots)::BIGINT AS bot_clicks, sum(humans)::BIGINT AS human_clicks,
+    count(*) FILTER (bots > 0) AS bot_ips,
     first(ip ORDER BY bots DESC, ip) FILTER (bots > 0) AS top_bot_ip
 FROM hits GROUP BY page"""
 
@@ -88,7 +93,8 @@ IP_ACTIVITY_PROFILE = f"""
 WITH {LABELLED_CLICKS}, {PEAKS},
 gaps AS (SELECT *, event_time - lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) AS gap FROM labelled)
 SELECT ip, count(*) AS click_count, count(*) FILTER (is_bot) AS bot_clicks, count(DISTINCT url) AS url_count,
-    count(DISTINCT event_time) AS active_seconds, min(event_time) AS first_time, max(event_time) AS last_time, peak_count,
+    count(DISTINCT event_time) AS active_seconds,
+    min(event_time) AS first_time, max(event_time) AS last_time, peak_count,
     (list(gap ORDER BY gap) FILTER (gap IS NOT NULL))[count(*) // 2] AS median_gap
 FROM gaps JOIN peaks USING (ip) GROUP BY ip, peak_count"""
 
@@ -98,14 +104,18 @@ steps AS (
     SELECT *, event_time - lag(event_time) OVER in_time AS gap, row_number() OVER in_time AS place
     FROM (SELECT DISTINCT ip, event_time FROM clicks) WINDOW in_time AS (PARTITION BY ip ORDER BY event_time)
 ),
-runs AS (SELECT *, place - row_number() OVER (PARTITION BY ip, gap ORDER BY event_time) AS run FROM steps WHERE gap >= 2)
-SELECT ip, min(event_time) - gap AS first_time, max(event_time) AS last_time, gap AS gap_seconds, count(*) + 1 AS run_length
+runs AS (
+    SELECT *, place - row_number() OVER (PARTITION BY ip, gap ORDER BY event_time) AS run FROM steps WHERE gap >= 2
+)
+SELECT ip, min(event_time) - gap AS first_time, max(event_time) AS last_time,
+    gap AS gap_seconds, count(*) + 1 AS run_length
 FROM runs GROUP BY ip, gap, run HAVING run_length >= 20"""
 
 REPEAT_OFFENDERS = f"""
 WITH {LABELLED_CLICKS},
 pauses AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) AS pause FROM labelled WHERE is_bot
+    SELECT *, event_time - lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) AS pause
+    FROM labelled WHERE is_bot
 )
 SELECT ip, count(*) FILTER (pause >= 600) AS relapses, min(pause) FILTER (pause >= 600) AS shortest_pause,
     max(pause) AS longest_pause, count(DISTINCT {_DAY_START}) AS offence_days, max(event_time) AS last_bot_time
@@ -117,6 +127,7 @@ reduced AS (SELECT DISTINCT ip, event_time, type, url FROM clicks), {window_rule
 SELECT *, distinct_bot_clicks = 0 AS is_cleared
 FROM (SELECT ip, count(*) AS click_count, count(*) FILTER (is_bot) AS bot_clicks FROM labelled GROUP BY ip)
 JOIN (
-    SELECT ip, count(*) AS distinct_clicks, count(*) FILTER (is_bot) AS distinct_bot_clicks FROM reduced_labelled GROUP BY ip
+    SELECT ip, count(*) AS distinct_clicks, count(*) FILTER (is_bot) AS distinct_bot_clicks
+    FROM reduced_labelled GROUP BY ip
 ) USING (ip)
 WHERE bot_clicks > 0"""

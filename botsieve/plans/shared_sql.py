@@ -60,7 +60,8 @@ def json_click(rows: str, text: str) -> str:
     """A query that adds ``is_malformed`` and the fields of the JSON click in column ``text`` to ``rows``."""
     return f"""
     SELECT * EXCLUDE (doc), doc IS NULL AS is_malformed, doc ->> 'type' AS type, doc ->> 'ip' AS ip,
-        CASE WHEN json_type(doc, 'event_time') IN ('BIGINT', 'UBIGINT') THEN try_cast(doc ->> 'event_time' AS BIGINT) END
+        CASE WHEN json_type(doc, 'event_time') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(doc ->> 'event_time' AS BIGINT) END
             AS event_time,
         doc ->> 'url' AS url
     FROM (SELECT *, {json_object(text)} AS doc FROM {rows})"""

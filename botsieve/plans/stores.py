@@ -23,7 +23,9 @@ log = logging.getLogger(__name__)
 def _instalment_ends(writes: DataFrame, instalments: int) -> list[int]:
     """The last batch of each of that many consecutive ranges of a feed's batches."""
     first, last = writes.agg(F.min("batch_id"), F.max("batch_id")).first()
-    return [] if first is None else sorted({first + (last - first) * n // instalments for n in range(1, instalments + 1)})
+    if first is None:
+        return []
+    return sorted({first + (last - first) * number // instalments for number in range(1, instalments + 1)})
 
 
 def _loaded_history(
@@ -44,7 +46,9 @@ def history_upsert_last_write(
     return stored.select(*HISTORY_KEY, "type", "url", "is_bot", F.col("last_batch_id").alias("batch_id"))
 
 
-def history_compaction(spark: SparkSession, data_dir: str, *, output: str | None = None, instalments: int = 2) -> DataFrame:
+def history_compaction(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, instalments: int = 2
+) -> DataFrame:
     """Compact the history's writes into one row per click, in key order, without losing a bot verdict."""
     history = _loaded_history(spark, data_dir, output, "any", instalments)
     log.info("Compacted the history to %d clicks", history.compact())
@@ -94,7 +98,9 @@ def sink_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_consistency_audit(spark: SparkSession, data_dir: str, *, ttl_minutes: int = 10) -> DataFrame:
     """Find batches whose bot clicks reached the history but not the registry; the two writes are not atomic."""
     return history_ops.consistency_audit(
-        read_table(spark, data_dir, "history_writes"), read_table(spark, data_dir, "registry_writes"), ttl_minutes * MINUTE
+        read_table(spark, data_dir, "history_writes"),
+        read_table(spark, data_dir, "registry_writes"),
+        ttl_minutes * MINUTE,
     )
 
 

@@ -33,7 +33,8 @@ clicks AS (SELECT ip, event_time, event_id, is_bot AS stored_is_bot FROM last_wr
 SELECT * FROM labelled WHERE is_bot != stored_is_bot"""
 
 LATE_CLICK_CORRECTIONS = f"""
-WITH {LABELLED_CLICKS}, timely AS (SELECT * FROM clicks WHERE {is_timely('received_at')}), {window_rule('timely', 'timely_')}
+WITH {LABELLED_CLICKS},
+timely AS (SELECT * FROM clicks WHERE {is_timely('received_at')}), {window_rule('timely', 'timely_')}
 SELECT event_id, l.ip, l.event_time, t.is_bot AS was_bot, l.is_bot
 FROM labelled l LEFT JOIN timely_labelled t USING (event_id) WHERE t.is_bot IS DISTINCT FROM l.is_bot"""
 
@@ -49,7 +50,9 @@ WITH history AS (
         count(DISTINCT event_id) FILTER (is_bot) AS history_bot_clicks
     FROM history_writes GROUP BY ALL
 ),
-registry AS (SELECT batch_id, count(*) AS registry_rows, count(DISTINCT ip) AS registry_ips FROM registry_writes GROUP BY ALL)
+registry AS (
+    SELECT batch_id, count(*) AS registry_rows, count(DISTINCT ip) AS registry_ips FROM registry_writes GROUP BY ALL
+)
 SELECT coalesce(COLUMNS(*), 0) FROM (SELECT * FROM history FULL JOIN registry USING (batch_id))"""
 
 STORE_CONSISTENCY_AUDIT = f"""
@@ -57,7 +60,9 @@ WITH expected AS (
     SELECT batch_id, ip, max(event_time) AS expected_time FROM history_writes
     WHERE is_bot AND (event_time::HUGEINT + 600) * 1000000 > epoch_us(written_at) GROUP BY ALL
 ),
-written AS (SELECT batch_id, ip, max({epoch_seconds('last_bot_activity')}) AS registry_time FROM registry_writes GROUP BY ALL)
+written AS (
+    SELECT batch_id, ip, max({epoch_seconds('last_bot_activity')}) AS registry_time FROM registry_writes GROUP BY ALL
+)
 SELECT *, CASE WHEN registry_time IS NULL THEN 'missing' ELSE 'behind' END AS problem
 FROM expected LEFT JOIN written USING (batch_id, ip) WHERE registry_time IS NULL OR registry_time < expected_time"""
 
@@ -76,12 +81,14 @@ REGISTRY_REBUILD_FROM_CLICKS = f"""
 WITH {LABELLED_CLICKS}
 SELECT ip, {instant('max(event_time)')} AS last_bot_activity, {instant('max(event_time) + 600')} AS expires_at,
     count(*) AS recent_bot_clicks
-FROM labelled WHERE is_bot AND (event_time::HUGEINT + 600) * 1000000 > (SELECT epoch_us(max(received_at)) FROM click_events)
+FROM labelled
+WHERE is_bot AND (event_time::HUGEINT + 600) * 1000000 > (SELECT epoch_us(max(received_at)) FROM click_events)
 GROUP BY ip"""
 
 REGISTRY_OVERSTAY_AUDIT = """
 WITH writes AS (
-    SELECT *, max(last_bot_activity) OVER (PARTITION BY ip ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    SELECT *, max(last_bot_activity)
+        OVER (PARTITION BY ip ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
         AS earlier
     FROM (SELECT DISTINCT * FROM registry_writes)
 )

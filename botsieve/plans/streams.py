@@ -59,7 +59,8 @@ class Run:
 
 
 def _detector_stores(spark: SparkSession, run: Run, origin: str, ttl_minutes: int) -> tuple[ClickHistory, BotRegistry]:
-    return ClickHistory(spark, f"{run.folder}/history", origin), BotRegistry(spark, f"{run.folder}/registry", ttl_minutes * MINUTE)
+    history = ClickHistory(spark, f"{run.folder}/history", origin)
+    return history, BotRegistry(spark, f"{run.folder}/registry", ttl_minutes * MINUTE)
 
 
 def _detect_from_topic(spark: SparkSession, run: Run, ttl_minutes: int) -> tuple[ClickHistory, BotRegistry]:
@@ -70,7 +71,7 @@ def _detect_from_topic(spark: SparkSession, run: Run, ttl_minutes: int) -> tuple
 
 def _with_listing(rows: DataFrame, registry: BotRegistry) -> DataFrame:
     listed = registry.read().select("ip", F.lit(True).alias("is_listed"))
-    return skew_join(rows, listed, ["ip"], "left").select(*rows.columns, F.col("is_listed").isNotNull().alias("is_listed"))
+    return skew_join(rows, listed, ["ip"], "left").selectExpr(*rows.columns, "is_listed IS NOT NULL AS is_listed")
 
 
 def stored_by_address(history: ClickHistory, registry: BotRegistry) -> DataFrame:
@@ -112,7 +113,8 @@ def stream_detection_restart(
     history, _ = _detector_stores(spark, run, KafkaTopic.origin, ttl_minutes)
     unreachable = _UnreachableRegistry(spark, f"{run.folder}/registry", ttl_minutes * MINUTE)
     try:
-        play([run.replay], [start_detector(run.replay.stream, history, unreachable, run.checkpoint, settings=run.settings)])
+        doomed = start_detector(run.replay.stream, history, unreachable, run.checkpoint, settings=run.settings)
+        play([run.replay], [doomed])
     except StreamingQueryException as failure:
         if unreachable.MESSAGE not in str(failure):
             raise
@@ -120,7 +122,9 @@ def stream_detection_restart(
     return stored_by_address(*_detect_from_topic(spark, run, ttl_minutes))
 
 
-def log_to_topic_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def log_to_topic_ingest(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Follow the click log and publish each line to a folder topic under ``output``. Returns the published records."""
     run = Run.of(spark, data_dir, "click_log", output, slices)
     topic = FolderTopic(f"{run.folder}/topic", _LINE_ORIGIN)
@@ -148,7 +152,9 @@ def log_to_stores_end_to_end(
     return _with_listing(history.read().select("line_id", *_LABEL_COLUMNS), registry)
 
 
-def land_topic_clicks(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def land_topic_clicks(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Land the topic once as a typed click table with stable ids, so that other jobs need not decode it again."""
     run = Run.of(spark, data_dir, "click_topic", output, slices)
     table = f"{run.folder}/clicks"
@@ -156,7 +162,9 @@ def land_topic_clicks(spark: SparkSession, data_dir: str, *, output: str | None
     return spark.read.schema(typed_clicks(run.replay.stream).schema).parquet(table)
 
 
-def stream_burst_labels(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def stream_burst_labels(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Apply the burst rule to the stream, with clicks out of order and bans that span batches."""
     run = Run.of(spark, data_dir, "click_events", output, slices)
     history = ClickHistory(spark, f"{run.folder}/history")
@@ -164,7 +172,9 @@ def stream_burst_labels(spark: SparkSession, data_dir: str, *, output: str | Non
     return history.read().select("event_id", "ip", "event_time", "is_bot")
 
 
-def _maintain(table_type: type, spark: SparkSession, data_dir: str, output: str | None, slices: int | None) -> DataFrame:
+def _maintain(
+    table_type: type, spark: SparkSession, data_dir: str, output: str | None, slices: int | None
+) -> DataFrame:
     """Replay the clicks into one of the live tables and read it."""
     run = Run.of(spark, data_dir, "click_events", output, slices)
     table = table_type(spark, f"{run.folder}/table")
@@ -172,32 +182,44 @@ def _maintain(table_type: type, spark: SparkSession, data_dir: str, output: str
     return table.read()
 
 
-def stream_hot_windows(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def stream_hot_windows(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Keep one alert row for each address and window that reaches the threshold on the stream."""
     return _maintain(HotWindowAlerts, spark, data_dir, output, slices)
 
 
-def stream_verdict_updates(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def stream_verdict_updates(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Publish provisional verdicts minute by minute, sending again only the members of windows that changed."""
     return _maintain(VerdictFeed, spark, data_dir, output, slices)
 
 
-def stream_traffic_by_minute(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def stream_traffic_by_minute(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Feed a dashboard with clicks, bot clicks and addresses per minute, revised as late clicks change verdicts."""
     return _maintain(MinuteTraffic, spark, data_dir, output, slices)
 
 
-def stream_visits(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def stream_visits(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Group each address's clicks into visits on the stream, and mark the visits with bot activity."""
     return _maintain(Visits, spark, data_dir, output, slices)
 
 
-def stream_listing_periods(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def stream_listing_periods(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Keep a log of when each address entered and left the registry, extended while its bot activity goes on."""
     return _maintain(ListingPeriods, spark, data_dir, output, slices)
 
 
-def stream_ban_filter(spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None) -> DataFrame:
+def stream_ban_filter(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Check every arriving click against the operators' bans and route it to the passed or the blocked output."""
     run = Run.of(spark, data_dir, "click_events", output, slices)
     outputs = BanFilter(spark, run.folder)
@@ -209,7 +231,7 @@ def stream_ban_filter(spark: SparkSession, data_dir: str, *, output: str | None
 def stream_clicks_while_listed(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None, ttl_minutes: int = 10
 ) -> DataFrame:
-    """Match the clicks with the stream of registry writes, to find those that arrived while their address was listed."""
+    """Match clicks with the stream of registry writes, to find those that came while their address was listed."""
     run = Run.of(spark, data_dir, "click_events", output, slices)
     writes = replay_table(spark, data_dir, "registry_writes", f"{run.folder}/registry_writes", cuts=run.replay.cuts)
     matches = ListedClicks(spark, run.folder, ttl_minutes * MINUTE)

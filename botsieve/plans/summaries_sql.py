@@ -3,7 +3,8 @@
 from botsieve.plans.shared_sql import CLICKS, LABELLED_CLICKS, floor_to
 
 EXACT_ROLLING_DISTINCT_IPS = f"""
-WITH {CLICKS}, seen AS (SELECT {floor_to('event_time', 3600)} AS hour_start, ip, count(*) AS clicks FROM clicks GROUP BY ALL),
+WITH {CLICKS},
+seen AS (SELECT {floor_to('event_time', 3600)} AS hour_start, ip, count(*) AS clicks FROM clicks GROUP BY ALL),
 hours AS (SELECT hour_start, sum(clicks)::BIGINT AS click_count, count(*) AS hour_ips FROM seen GROUP BY ALL)
 SELECT h.*, count(DISTINCT ip) AS day_ips
 FROM hours h JOIN seen s ON s.hour_start BETWEEN h.hour_start - 23 * 3600 AND h.hour_start GROUP BY ALL"""

@@ -71,7 +71,12 @@ class Replay:
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, path: str, slices: int | None = None, cuts: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    path: str,
+    slices: int | None = None,
+    cuts: Sequence[int] | None = None,
 ) -> Replay:
     """Replay one of the captured tables. By default there are three slices, or more if the table is large."""
     rows, arrival = read_table(spark, data_dir, name), ARRIVAL_COLUMNS[name]

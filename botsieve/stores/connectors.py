@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.functions.epoch import MICROS
 from botsieve.session import cached
 from botsieve.stores.registry import BotRegistry
 
@@ -61,13 +62,14 @@ class CassandraHistory:
 class RedisRegistry:
     """A ``BotRegistry`` whose changed entries are also published to Redis, as hashes under ``<table>:<ip>``.
 
-    The connector can only set one lifetime per write, counted from the write. So Redis may keep a key somewhat
-    longer than the entry lives, and each hash carries its exact ``expires_at`` for readers that care.
+    The connector takes one lifetime per write, so entries go out in groups by their remaining time, rounded up to
+    ``ttl_step_s``. Redis then drops each key at most that long after the ``expires_at`` in its hash.
     """
 
     entries: BotRegistry
     table: str = "bots"
     options: Mapping[str, str] = field(default_factory=dict)
+    ttl_step_s: int = 30
     source: str = "org.apache.spark.sql.redis"
 
     @property
@@ -79,5 +81,8 @@ class RedisRegistry:
         """Merge the batch into the entries, then send those that it changed."""
         self.entries.upsert(bots, batch_id, as_of)
         changed = self.entries.read().where(F.col("batch_id") == batch_id).drop("batch_id")
-        settings = {"table": self.table, "key.column": "ip", "ttl": str(self.ttl_s), **self.options}
-        changed.write.format(self.source).options(**settings).mode("append").save()
+        remaining_s = (F.unix_micros("expires_at") - F.unix_micros(as_of)) / MICROS
+        ttl = F.ceil(remaining_s / self.ttl_step_s) * self.ttl_step_s
+        for (seconds,) in changed.where(remaining_s > 0).select(ttl).distinct().collect():
+            settings = {"table": self.table, "key.column": "ip", "ttl": str(seconds), **self.options}
+            changed.where(ttl == seconds).write.format(self.source).options(**settings).mode("append").save()

@@ -50,6 +50,10 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Cannot rename {self / name} to {self / new_name}")
 
+    def remove(self, name: str) -> None:
+        """Delete a file or folder. Only for what the caller itself has created in this run."""
+        self._fs.delete(self._at(name), True)
+
     def write_once(self, name: str, text: str) -> None:
         """Publish a small text file whole, unless it is there already."""
         if not self.exists(name):

@@ -74,3 +74,7 @@ class BotRegistry:
     def read(self) -> DataFrame:
         """The stored entries, each with the batch that made it."""
         return self.table.read()
+
+    def active(self, as_of: Column | None = None) -> DataFrame:
+        """The entries to act on at ``as_of``, by default now. Some may have expired since the last upsert."""
+        return active_bots(self.read(), F.current_timestamp() if as_of is None else as_of).select(*ENTRY_COLUMNS)

@@ -1,13 +1,14 @@
 """A Parquet table that changes by whole, numbered batches, so that a repeated or broken write does no harm.
 
 Each attempt at a batch goes to a new subfolder of ``data/`` and counts only once an empty marker with the same name
-exists in ``commits/``. Nothing is overwritten or deleted. A batch that is already committed is not written again.
+exists in ``commits/``. Nothing is overwritten, and a batch that is already committed is not written again.
 One job at a time may write to a table, and a stream's tables belong to its checkpoint, which numbers the batches.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from botsieve.stores.files import Folder
 
+# How many of its own snapshots a writer keeps, so that a slow reader can finish with an older one.
+RETAINED_SNAPSHOTS = 100
+
 
 @dataclass(frozen=True, order=True)
 class Commit:
@@ -43,18 +47,22 @@ class Commit:
     def from_marker(cls, name: str) -> Commit:
         """Read back a ``marker``."""
         batch_id, revision, kind, attempt, rows, newest = name.split("_")
-        return cls(int(batch_id), int(revision), kind == "snapshot", attempt, int(rows), int(newest) if newest else None)
+        is_snapshot = kind == "snapshot"
+        return cls(int(batch_id), int(revision), is_snapshot, attempt, int(rows), int(newest) if newest else None)
 
 
 class BatchTable:
     """Rows of one schema under ``path``. With ``time_column``, recent rows can be read without listing older ones."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time_column: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, time_column: str | None = None
+    ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
         self._time_column = time_column
         self._commits = sorted(Commit.from_marker(name) for name in self._folder.names("commits"))
+        self._own_snapshots: deque[Commit] = deque()
 
     @property
     def last_batch_id(self) -> int | None:
@@ -92,9 +100,13 @@ class BatchTable:
         return writes.where(F.col("batch_id").between(last + 1, through)) if last < through else None
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that no current read needs: replaced batches and broken attempts. They are safe to clear away
-        while no job is using the table."""
+        """The folders of replaced batches and broken attempts, which are safe to clear while no job uses the table.
+
+        A stream may repeat its last batch after a restart, so what that batch read is not among them.
+        """
         needed = {commit.attempt for commit in self._live(None)}
+        if self._commits and self._commits[-1].revision == 0:
+            needed |= {commit.attempt for commit in self._live(self.last_batch_id)}
         return [self._folder / f"data/{name}" for name in self._folder.names("data") if name not in needed]
 
     def _live(self, before: int | None) -> list[Commit]:
@@ -122,4 +134,15 @@ class BatchTable:
         commit = Commit(batch_id, revision, is_snapshot, attempt, **written.get)
         self._folder.touch(f"commits/{commit.marker}")
         self._commits.append(commit)
+        if is_snapshot:
+            self._retire_after(commit)
         return commit.rows
+
+    def _retire_after(self, snapshot: Commit) -> None:
+        """Keep a long run from piling up snapshots. Only those that this very object wrote are ever removed."""
+        self._own_snapshots.append(snapshot)
+        if len(self._own_snapshots) > RETAINED_SNAPSHOTS:
+            retired = self._own_snapshots.popleft()
+            self._commits.remove(retired)
+            self._folder.remove(f"commits/{retired.marker}")
+            self._folder.remove(f"data/{retired.attempt}")

@@ -64,7 +64,8 @@ class MinuteTraffic:
             return
         # An address's minute is reported whole, so it is new to a count exactly when its earlier total was zero.
         gains = [(F.sum(name), F.sum(f"{name}_before")) for name in ("clicks", "bot_clicks")]
-        increments = [now - before for now, before in gains] + [((now > 0) & (before == 0)).cast("long") for now, before in gains]
+        increments = [now - before for now, before in gains]
+        increments += [((now > 0) & (before == 0)).cast("long") for now, before in gains]
         revised = (
             changes.seconds.groupBy("ip", floor_to("event_time", MINUTE).alias("minute_start"))
             .agg(*(increment.alias(name) for increment, name in zip(increments, self._COUNTS)))
@@ -89,13 +90,16 @@ def _extend_spans(spans: SpanTable, changes: Changes) -> None:
         (F.col("clicks") - F.col("clicks_before")).alias("click_count"),
         (F.col("bot_clicks") - F.col("bot_clicks_before")).alias("bot_clicks"),
     )
-    spans.extend(gains.where("click_count > 0 OR bot_clicks > 0"), changes.batch_id, changes.clock_micros, changes.settled)
+    fragments = gains.where("click_count > 0 OR bot_clicks > 0")
+    spans.extend(fragments, changes.batch_id, changes.clock_micros, changes.settled)
 
 
 class Visits:
     """Each address's clicks, grouped while no pause exceeds ``gap_s``, and whether they include a bot click."""
 
-    def __init__(self, spark: SparkSession, path: str, gap_s: int = VISIT_GAP_S, rule: WindowRule = WindowRule()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, gap_s: int = VISIT_GAP_S, rule: WindowRule = WindowRule()
+    ) -> None:
         self._spans = SpanTable(spark, path, gap_s)
         self._rule = rule
 

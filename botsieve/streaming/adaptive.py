@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +15,9 @@ from botsieve.models.classifier import with_split
 from botsieve.models.features import is_other_type
 from botsieve.operators.decoding import is_acceptable
 from botsieve.operators.rules import WindowRule
-from botsieve.session import cached
 from botsieve.stores.files import Folder
 from botsieve.stores.keyed import KeyedTable
+from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out
 
 _SKETCH_PRECISION = 8
@@ -36,13 +36,17 @@ def running_profiles(events: DataFrame, reviews: DataFrame, lateness_s: int) ->
     )
     decided = reviews.where(F.col("is_bot").isNotNull()).select("ip", "review_id", "is_bot")
     sketched = {"urls": F.col("url"), "seconds": F.col("event_time"), "minutes": floor_div("event_time", MINUTE)}
+
+    def distinct(value: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_PRECISION))
+
     return (
         clicks.unionByName(decided, allowMissingColumns=True)
         .groupBy("ip")
         .agg(
             F.count("event_time").alias("click_count"),
             F.count_if("is_other").alias("other_types"),
-            *(F.hll_sketch_estimate(F.hll_sketch_agg(v, _SKETCH_PRECISION)).alias(name) for name, v in sketched.items()),
+            *(distinct(value).alias(name) for name, value in sketched.items()),
             F.max("review_id").alias("review_id"),
             F.max_by("is_bot", "review_id").alias("is_bot"),
         )
@@ -76,7 +80,7 @@ class AdaptiveScores:
     _SCORES = "ip STRING, click_count BIGINT, label BOOLEAN, split STRING, score DOUBLE, model_batch BIGINT"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._reviewed = KeyedTable(spark, f"{path}/reviewed", self._PROFILES, key=["ip"])
+        self._reviewed = BatchTable(spark, f"{path}/reviewed", self._PROFILES)
         self._scores = KeyedTable(spark, f"{path}/scores", self._SCORES, key=["ip"])
         self._models = Folder(spark, f"{path}/models")
         self._loaded: dict[int, PipelineModel] = {}
@@ -88,16 +92,20 @@ class AdaptiveScores:
         return fan_out(running_profiles(events, reviews, settings.lateness_s), [self._write], checkpoint, settings)
 
     def _write(self, profiles: DataFrame, batch_id: int) -> None:
-        reviewed = profiles.where(F.col("review_id").isNotNull())
-        known = self._reviewed.read(before=batch_id).select("ip", "review_id")
-        fresh = self._examples(reviewed.join(known, ["ip", "review_id"], "left_anti")).count()
-        self._reviewed.upsert(reviewed, batch_id)
-        if fresh and not self._models.exists(str(batch_id)):
+        # Spark commits the state only if the batch is computed, even when the tables already have it.
+        if not profiles.count():
+            return
+        changed = profiles.where("review_id IS NOT NULL")
+        known = self._reviewed.read(before=batch_id)
+        self._reviewed.replace(known.join(changed, "ip", "left_anti").unionByName(changed), batch_id)
+        fresh = self._examples(changed.join(known, ["ip", "review_id"], "left_anti"))
+        if not self._models.exists(str(batch_id)) and not fresh.isEmpty():
             self._retrain(batch_id)
 
         model_batch = max(map(int, self._models.names()), default=None)
         pace = F.col("click_count") / F.col("minutes")
-        scored = scoring.with_score(self._labelled(profiles), self._model(model_batch), pace / (pace + WindowRule().threshold))
+        by_pace = pace / (pace + WindowRule().threshold)
+        scored = scoring.with_score(self._labelled(profiles), self._model(model_batch), by_pace)
         self._scores.upsert(scored.withColumn("model_batch", F.lit(model_batch)), batch_id)
 
     @staticmethod
@@ -108,8 +116,7 @@ class AdaptiveScores:
         return self._labelled(profiles).where("split = 'train'")
 
     def _retrain(self, batch_id: int) -> None:
-        with cached(self._examples(self._reviewed.read())) as examples:
-            model = scoring.train(examples, ["ip"], _FEATURES, scoring.forest())
+        model = scoring.train(self._examples(self._reviewed.read()), ["ip"], _FEATURES, scoring.forest())
         if model is not None:
             draft = f"_draft-{uuid.uuid4().hex}"
             model.save(self._models / draft)

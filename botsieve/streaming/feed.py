@@ -45,11 +45,12 @@ class VerdictFeed:
         oldest = clicks.agg(F.min("event_time")).first()[0]
         if oldest is None:
             return
-        known = self._table.read(before=batch_id, since=oldest - self._rule.before).where("is_first").select(*clicks.columns)
+        in_reach = self._table.read(before=batch_id, since=oldest - self._rule.before)
+        known = in_reach.where("is_first").select(*clicks.columns)
         members = clicks.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         is_first = F.col("is_new") & (F.col("round_start") == F.col("arrival_round"))
         self._table.append(verdict_updates(members, self._rule).withColumn("is_first", is_first), batch_id)
 
     def read(self) -> DataFrame:
-        """``round_start, event_id, ip, event_time, is_bot``, with the parts of a round that batches split put together."""
+        """``round_start, event_id, ip, event_time, is_bot``. A round that batches split is put together again."""
         return resolve_click_labels(self._table.read().select("round_start", *_CLICK_COLUMNS, "is_bot"))

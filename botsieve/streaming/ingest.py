@@ -11,7 +11,9 @@ from botsieve.sources.topics import Topic, origin_of
 from botsieve.streaming.runtime import StreamSettings, start
 
 
-def publish_clicks(lines: DataFrame, topic: Topic, checkpoint: str, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
+def publish_clicks(
+    lines: DataFrame, topic: Topic, checkpoint: str, settings: StreamSettings = StreamSettings()
+) -> StreamingQuery:
     """Publish every line of a growing log as one enveloped record. Nothing is parsed or dropped.
 
     Text files do not number their lines, so a line without ``line_id`` is given a random one. A folder topic commits

@@ -14,8 +14,12 @@ from botsieve.session import compute_once, micro_batch, session_options
 
 Sink = Callable[[DataFrame, int], None]
 
-# No job waits for the watermark before it writes, so a batch without input would have nothing to add.
-_STREAM_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STREAM_OPTIONS = {
+    # No job waits for the watermark before it writes, so a batch without input would have nothing to add.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A wide row of counters can generate a method so long that the JVM would never compile it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 _ROCKSDB_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -17,7 +17,8 @@ def run(spark, command: str) -> None:
 
 def test_a_live_run_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_path, capsys):
     stream = f"--topic-folder {tmp_path}/topic --once --checkpoint {tmp_path}"
-    detect = f"detect {stream}/detector --history {tmp_path}/history --registry {tmp_path}/registry --state-partitions 2"
+    stores = f"--history {tmp_path}/history --registry {tmp_path}/registry"
+    detect = f"detect {stream}/detector {stores} --state-partitions 2"
 
     def send(count: int, seed: int) -> None:
         run(spark, f"generate --log {tmp_path}/log --count {count} --events-per-second 50 --seed {seed}")
@@ -32,7 +33,8 @@ def test_a_live_run_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_pat
 
     history = ClickHistory.open(spark, f"{tmp_path}/history").read()
     assert dict(history.groupBy("is_bot").count().collect()) == {True: 100, False: 19}
-    assert [row.ip for row in BotRegistry(spark, f"{tmp_path}/registry").read().collect()] == [history.where("is_bot").first().ip]
+    listed = BotRegistry(spark, f"{tmp_path}/registry").read()
+    assert [row.ip for row in listed.collect()] == [history.where("is_bot").first().ip]
     assert f"{tmp_path}/history/data/" in capsys.readouterr().out
 
 

@@ -22,10 +22,12 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from botsieve.sources.logs import follow_click_lines
 from botsieve.sources.topics import KafkaTopic
 from botsieve.stores.connectors import CassandraHistory, RedisRegistry
 from botsieve.stores.history import HISTORY_COLUMNS
 from botsieve.stores.registry import BotRegistry
+from botsieve.streaming.ingest import publish_clicks
 from botsieve.streaming.live import start_live_detector
 from botsieve.streaming.runtime import StreamSettings
 
@@ -34,7 +36,8 @@ def stand_in(name: str, columns: str) -> type[DataSource]:
     """A data source over the pickles in its ``folder`` option. It is defined locally so that it ships by value."""
 
     def stored(options) -> list[tuple]:
-        return [row for file in sorted(Path(options["folder"]).glob("*.rows")) for row in pickle.loads(file.read_bytes())]
+        files = sorted(Path(options["folder"]).glob("*.rows"))
+        return [row for file in files for row in pickle.loads(file.read_bytes())]
 
     class Access(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
@@ -135,5 +138,20 @@ def test_the_live_detector_through_connectors(spark, tmp_path, folders):
     assert list(last_write_wins.values()) == [("click", "u", True)] * 20
 
     asked, [(ip, activity, expires_at)] = received("hashes")
-    assert (asked["table"], asked["key.column"], asked["ttl"]) == ("bots", "ip", "600")
+    assert (asked["table"], asked["key.column"]) == ("bots", "ip")
+    assert now + 600 - time.time() <= int(asked["ttl"]) <= 600
     assert (ip, activity.timestamp(), expires_at.timestamp()) == ("a", now, now + 600)
+
+
+def test_publishing_sends_only_the_enveloped_line(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "clicks.txt").write_text('{"ip":"a"}\n\n')
+    topic = KafkaTopic("broker.example:9092", options={"path": str(tmp_path / "sent")}, source="parquet")
+    query = publish_clicks(follow_click_lines(spark, str(tmp_path / "log")), topic, str(tmp_path / "checkpoint"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    sent = spark.read.parquet(str(tmp_path / "sent"))
+    assert sent.dtypes == [("value", "binary")]
+    assert sorted(json.loads(row.value)["payload"] for row in sent.collect()) == ["", '{"ip":"a"}']

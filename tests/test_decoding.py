@@ -78,7 +78,8 @@ def test_the_first_reason_for_rejection_is_given(spark):
 
 def test_field_types_are_told_by_how_they_are_written(spark):
     line = '{"a":"17","b":' + "9" * 50 + ',"c":1.0,"d":1e999,"e":"{","f":{"x":1,"x":2},"g":1,"g":[],"h\\"":"\\\\"}'
-    lines = frame(spark, [(at(0), line), (at(0), '{"z":"' + 'x\\"' * 20_000 + '"}')], "appended_at TIMESTAMP, line STRING")
+    long_line = '{"z":"' + 'x\\"' * 20_000 + '"}'
+    lines = frame(spark, [(at(0), line), (at(0), long_line)], "appended_at TIMESTAMP, line STRING")
     assert dict(rows_of(decoding.field_drift(lines).select("field_name", "json_type"))) == {
         "a": "string",
         "b": "integer",

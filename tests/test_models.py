@@ -96,7 +96,7 @@ def test_planted_bots_under_the_threshold_are_the_strongest_anomalies(spark, tmp
         f"visitor{number}": np.cumsum([1 + int(rng.expovariate(1 / 40)) for _ in range(rng.randint(1, 12))]).tolist()
         for number in range(400)
     }
-    planted = {"metronome": list(range(0, 3_000, 7)), "hammer": [second for second in range(0, 900, 11) for _ in range(15)]}
+    planted = {"metronome": list(range(0, 3_000, 7)), "hammer": list(range(0, 900, 11)) * 15}
     events = [
         (f"{ip}-{number}", rng.choice(("click", "click", "view")), ip, START + hour + time, str(rng.random()), at(0))
         for ip, times in (visitors | planted).items()

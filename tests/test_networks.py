@@ -23,7 +23,8 @@ def test_a_long_shuffled_chain_and_a_hub_become_stars(spark):
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_similar_pairs_against_all_pairs(spark, threshold):
     rng = random.Random(5)
-    sets = {f"ip{n}": {"popular", *map(str, rng.sample(range(n % 4 * 9, n % 4 * 9 + 16), rng.randint(2, 15)))} for n in range(120)}
+    pools = [range(first, first + 16) for first in range(0, 36, 9)]
+    sets = {f"ip{n}": {"popular", *map(str, rng.sample(pools[n % 4], rng.randint(2, 15)))} for n in range(120)}
     sets |= {f"copy{n}": set("abcdef") for n in range(12)}
     sets |= {"half": set("abcdefghijkl"), "under half": set("abcdefghijklm"), "small": set("abcd"), "": set("abcde")}
     expected = [

@@ -15,7 +15,10 @@ from botsieve.session import session_options
 from botsieve.sources.tables import latest_arrival, read_clicks
 from tests.support import assert_same_rows, frame, rows_of
 
-SHUFFLED_AS_PLANNED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SHUFFLED_AS_PLANNED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def plan_of(rows) -> str:

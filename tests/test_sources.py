@@ -17,7 +17,7 @@ def test_an_export_reads_back_whole_and_appends(spark, awkward, tmp_path):
         exported = rows_of(ingest.export_click_log(spark, awkward, output=str(tmp_path / "new" / "log")))
         assert_same_rows([row[1:] for row in exported], archive * copies)
     for line, *fields in exported:
-        written = [(name, value) for name, value in zip(("type", "ip", "event_time", "url"), fields) if value is not None]
+        written = [field for field in zip(("type", "ip", "event_time", "url"), fields) if field[1] is not None]
         assert list(json.loads(line).items()) == written
 
 

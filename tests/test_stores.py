@@ -46,6 +46,18 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path, monkeypatc
         reopened.append(numbers(spark, 4), 4)
 
 
+def test_a_writer_retires_only_snapshots_of_its_own_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("botsieve.stores.table.RETAINED_SNAPSHOTS", 2)
+    BatchTable(spark, str(tmp_path), "time BIGINT").replace(numbers(spark, 0), 0)
+    table = BatchTable(spark, str(tmp_path), "time BIGINT")
+    for batch_id in range(1, 5):
+        table.replace(numbers(spark, batch_id), batch_id)
+    assert sorted(int(folder.name.split("-")[0]) for folder in (tmp_path / "data").iterdir()) == [0, 3, 4]
+    reopened = BatchTable(spark, str(tmp_path), "time BIGINT")
+    assert (rows_of(reopened.read()), rows_of(reopened.read(before=4))) == ([(4,)], [(3,)])
+    assert len(reopened.obsolete_folders()) == 1
+
+
 @pytest.mark.parametrize("policy, verdict", [("any", True), ("latest", False)])
 def test_a_later_human_verdict_wins_only_by_the_latest_policy(spark, tmp_path, policy, verdict):
     history = ClickHistory(spark, str(tmp_path), policy=policy)
@@ -97,6 +109,7 @@ def test_an_entry_is_removed_at_exactly_its_expiry(spark, tmp_path):
     registry = BotRegistry(spark, str(tmp_path), ttl_s=120)
     registry.upsert(frame(spark, [("a", at(0)), ("b", at(1))], BOTS), 0, F.lit(at(119.999)))
     assert set(entries(registry)) == {"a", "b"}
+    assert [row.ip for row in registry.active(F.lit(at(120))).collect()] == ["b"] and registry.active().isEmpty()
     registry.upsert(frame(spark, [], BOTS), 1, F.lit(at(120)))
     assert entries(registry) == {"b": (1, 121)}
 

@@ -58,7 +58,8 @@ def test_detector_promotes_never_demotes_and_forgets(spark, tmp_path):
     records = [record(offset, 0, 0) for offset in range(19)] + [record(0, 0, 0), record(19, 0, 10**6)]
     records += [record(20, 1, 600), record(21, 600, 5), record(22, 601, 12), record(23, 601, 0)]
     records += [record(24, 3_000, 3_000), record(25, 3_001, 3_001)]
-    topic = replay(frame(spark, records, SCHEMAS["click_topic"]), "appended_at", tmp_path / "topic", [0, 1, 600, 601, 3_000])
+    captured = frame(spark, records, SCHEMAS["click_topic"])
+    topic = replay(captured, "appended_at", tmp_path / "topic", [0, 1, 600, 601, 3_000])
     history = ClickHistory(spark, str(tmp_path / "history"), KafkaTopic.origin)
     registry = BotRegistry(spark, str(tmp_path / "registry"), ttl_s=900)
     checkpoint = str(tmp_path / "checkpoint")
@@ -67,7 +68,8 @@ def test_detector_promotes_never_demotes_and_forgets(spark, tmp_path):
     def stores() -> tuple[int, int, int]:
         return history.read().count(), history.read().where("is_bot").count(), registry.read().count()
 
-    assert after_each_batch(topic, query, stores) == [(19, 0, 0), (20, 0, 0), (21, 20, 1), (22, 20, 1), (23, 20, 0), (24, 20, 0)]
+    seen = after_each_batch(topic, query, stores)
+    assert seen == [(19, 0, 0), (20, 0, 0), (21, 20, 1), (22, 20, 1), (23, 20, 0), (24, 20, 0)]
     assert [row[1:] for row in sorted(rows_of(read_reports(spark, checkpoint)))] == [
         (20, 1, 19, 0),
         (1, 0, 1, 0),
@@ -99,7 +101,8 @@ def test_a_late_click_unites_two_visits(spark, tmp_path):
     clicks = click_batches(spark, tmp_path, {0: "1@0", 2_000: "1@2000", 2_300: "1@1800", 9_000: "1@9000"})
     visits = Visits(spark, str(tmp_path / "visits"))
     query = visits.start(clicks.stream, str(tmp_path / "checkpoint"), SETTINGS)
-    seen = after_each_batch(clicks, query, lambda: sorted((a - START, z - START) for _, a, z, *_ in rows_of(visits.read())))
+    spans = (f"visit_start - {START}", f"visit_end - {START}")
+    seen = after_each_batch(clicks, query, lambda: sorted(rows_of(visits.read().selectExpr(*spans))))
     assert seen == [[(0, 0)], [(0, 0), (2_000, 2_000)], [(0, 2_000)], [(0, 2_000), (9_000, 9_000)]]
 
 
