@@ -184,7 +184,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser. A parsed command has a ``handler`` that takes a session and the arguments."""
     parser = argparse.ArgumentParser(prog="botsieve", description="Click-stream bot detection on Apache Spark.")
-    parser.add_argument("--master", help="a Spark master, such as local[*] (default: that of spark-submit)")
+    parser.add_argument("--master", help="a Spark master, such as local[*] (default: as submitted, else local)")
     _add_settings(parser, "--conf", "a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

@@ -96,27 +96,39 @@ def stream_bot_registry(
     return registry.read().select(*ENTRY_COLUMNS)
 
 
-class _UnreachableRegistry(BotRegistry):
-    """A registry whose every write fails, which stops the detector just after a write to the history."""
+@dataclass(frozen=True)
+class _RegistryOutage:
+    """A registry that cannot be reached from a given batch on, which stops the detector between its two writes."""
+
+    registry: BotRegistry
+    from_batch: int
 
     MESSAGE = "Restart drill: the registry is unreachable"
 
+    @property
+    def ttl_s(self) -> int:
+        return self.registry.ttl_s
+
     def upsert(self, bots: DataFrame, batch_id: int, as_of: Column) -> None:
-        raise ConnectionError(self.MESSAGE)
+        if batch_id >= self.from_batch:
+            raise ConnectionError(self.MESSAGE)
+        self.registry.upsert(bots, batch_id, as_of)
 
 
 def stream_detection_restart(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None, ttl_minutes: int = 10
 ) -> DataFrame:
-    """A recovery drill: break the detector between its two writes, restart it, and summarise both stores by address."""
+    """A recovery drill: break the detector between its two writes, restart it, and summarise both stores by address.
+
+    The break comes halfway, so there are open windows to keep, a batch to repeat and a backlog to catch up with.
+    """
     run = Run.of(spark, data_dir, "click_topic", output, slices)
-    history, _ = _detector_stores(spark, run, KafkaTopic.origin, ttl_minutes)
-    unreachable = _UnreachableRegistry(spark, f"{run.folder}/registry", ttl_minutes * MINUTE)
+    history, registry = _detector_stores(spark, run, KafkaTopic.origin, ttl_minutes)
+    outage = _RegistryOutage(registry, from_batch=max(len(run.replay.waiting) - 1, 0) // 2)
     try:
-        doomed = start_detector(run.replay.stream, history, unreachable, run.checkpoint, settings=run.settings)
-        play([run.replay], [doomed])
+        play([run.replay], [start_detector(run.replay.stream, history, outage, run.checkpoint, settings=run.settings)])
     except StreamingQueryException as failure:
-        if unreachable.MESSAGE not in str(failure):
+        if outage.MESSAGE not in str(failure):
             raise
         log.info("Stopped after the history took batch %s; restarting", history.table.last_batch_id)
     return stored_by_address(*_detect_from_topic(spark, run, ttl_minutes))

@@ -74,7 +74,8 @@ class ClickHistory:
 
     def compact(self) -> int:
         """Rewrite the history as one row per click, in key order, and return their number."""
-        return self._rewrite(self.read())
+        last = self.table.last_commit()
+        return last.rows if last and last.is_snapshot else self._rewrite(self.read())
 
     def amend(self, verdicts: DataFrame) -> None:
         """Set ``is_bot`` of the clicks with the given keys, whatever the policy, and leave all else as it is."""

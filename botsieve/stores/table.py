@@ -92,6 +92,10 @@ class BatchTable:
         """Whether the current content comes from at most one write, and so needs no merging."""
         return sum(commit.rows > 0 for commit in self._live(None)) <= 1
 
+    def last_commit(self) -> Commit | None:
+        """The latest write, or None while the table is new."""
+        return self._commits[-1] if self._commits else None
+
     def pending(self, writes: DataFrame, through: int) -> DataFrame | None:
         """The rows of a feed whose ``batch_id`` is new to the table and at most ``through``; None if no batch is."""
         last = self.last_batch_id

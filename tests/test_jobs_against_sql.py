@@ -89,6 +89,13 @@ def test_stream_job_resumes_after_a_crash(spark, awkward, tmp_path, monkeypatch,
     assert assert_matches_sql(JOBS[name](spark, awkward, **options), STREAM_SQL[name], awkward) > 0
 
 
+@pytest.mark.parametrize("name", ["stream_bot_detection", "stream_visits"])
+def test_stream_job_when_cached_partitions_are_lost(spark, awkward, monkeypatch, name):
+    """With nothing cached, every use of a batch computes it again from the state, as after losing an executor."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    assert_matches_sql(JOBS[name](spark, awkward), STREAM_SQL[name], awkward)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_empty_tables(spark, empty, name):
     result, sql = JOBS[name](spark, empty), {**TABLE_SQL, **STREAM_SQL}.get(name)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
 
+from botsieve.operators.decoding import parse_clicks
 from botsieve.plans import ingest
 from botsieve.session import session_options
-from botsieve.sources.synthetic import Load, click_table
+from botsieve.sources.logs import read_click_lines, stream_click_lines
+from botsieve.sources.synthetic import Load, click_stream, click_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -41,3 +44,17 @@ def test_only_the_seed_decides_the_load(spark):
             return sorted(rows_of(click_table(spark, 500, 0, Load(users=20, seed=seed))))
 
     assert load(-1, tasks=1) == load(-1, tasks=7) != load(2, tasks=7)
+
+
+def test_a_live_load_is_paced_and_stamped_by_the_wall_clock(spark, tmp_path):
+    began, log = int(time.time()), str(tmp_path / "log")
+    load = click_stream(spark, Load(users=2, events_per_second=10))
+    query = stream_click_lines(load, log, str(tmp_path / "position"))
+    try:
+        while query.isActive and not any(progress.numInputRows for progress in query.recentProgress):
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    clicks = parse_clicks(read_click_lines(spark, log), "line").collect()
+    assert 0 < len(clicks) <= 10 * (time.time() - began) and len({click.ip for click in clicks}) <= 2
+    assert all(began <= click.event_time <= time.time() for click in clicks)
