@@ -188,8 +188,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_settings(parser, "--conf", "a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(name: str, handler: Callable, summary: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
+    def add_command(name: str, handler: Callable, description: str) -> argparse.ArgumentParser:
+        description = description.replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(handler=handler)
         return command
 
@@ -199,7 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact = add_command("compact", _compact, "Compact a history and print the folders that it no longer needs.")
     compact.add_argument("--history", required=True, help="the folder of the click history")
     for name, job in jobs().items():
-        _add_job_arguments(add_command(name, _run_job, inspect.getdoc(job).splitlines()[0]), job)
+        _add_job_arguments(add_command(name, _run_job, inspect.getdoc(job)), job)
     return parser
 
 

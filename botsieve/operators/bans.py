@@ -16,7 +16,7 @@ from botsieve.operators.running import highest, latest_at, lowest_later, running
 from botsieve.operators.timeline import SECOND_KEY, clicks_per_second
 from botsieve.session import cut_lineage
 
-_BAN_STRIDES = (HOUR * MICROS,)
+_BAN_STRIDE = HOUR * MICROS
 
 
 def valid_bans(bans: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def merge_ban_intervals(bans: DataFrame) -> DataFrame:
         .agg(F.max(F.coalesce(F.unix_micros("banned_due"), F.lit(LONG_MAX))).alias("due"), F.count("*").alias("bans"))
     )
     return (
-        with_chain_start(cut_lineage(spans), ["bot_ip"], "since", "due", _BAN_STRIDES)
+        with_chain_start(cut_lineage(spans), ["bot_ip"], "since", "due", _BAN_STRIDE)
         .groupBy("bot_ip", F.timestamp_micros("chain_start").alias("banned_since"))
         .agg(
             F.timestamp_micros(F.nullif(F.max("due"), F.lit(LONG_MAX))).alias("banned_due"),
@@ -58,7 +58,7 @@ def ban_timeline(bans: DataFrame) -> DataFrame:
     )
     banned_since = F.timestamp_micros("since")
     return (
-        running(spans, ["ip"], "since", _BAN_STRIDES, reach=highest("last_time"))
+        running(spans, ["ip"], "since", _BAN_STRIDE, reach=highest("last_time"))
         .where(F.col("reach").isNull() | (F.col("reach") < F.col("last_time")))
         .select(
             "ip",

@@ -9,7 +9,7 @@ from botsieve.functions.epoch import HOUR, distance, floor_div, floor_to
 from botsieve.operators.decoding import LATENESS_S, is_timely
 from botsieve.operators.joins import lookup_join
 from botsieve.operators.rules import WindowRule
-from botsieve.operators.running import SEQUENCE_STRIDES, highest, running, total
+from botsieve.operators.running import SEQUENCE_STRIDE, highest, running, total
 from botsieve.session import cut_lineage
 
 RECORD_KEY = ("partition_id", "record_offset")
@@ -25,7 +25,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     present = records.where("record_offset >= 0").groupBy(*RECORD_KEY).agg(F.min("appended_at").alias("resumed_at"))
     first_missing = F.coalesce(F.col("previous") + 1, F.lit(0))
     return (
-        running(present, ["partition_id"], "record_offset", SEQUENCE_STRIDES, previous=highest("record_offset"))
+        running(present, ["partition_id"], "record_offset", SEQUENCE_STRIDE, previous=highest("record_offset"))
         .where(first_missing < F.col("record_offset"))
         .select(
             "partition_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.epoch import MICROS, MINUTE, ceil_seconds, floor_div, instant, plus_seconds
 from botsieve.operators.joins import ROWS_PER_SALT, lookup_join, skew_join
 from botsieve.operators.rules import WindowRule, labelled_seconds
-from botsieve.operators.running import SEQUENCE_STRIDES, highest, latest_at, running
+from botsieve.operators.running import SEQUENCE_STRIDE, highest, latest_at, running
 
 TTL_S = 600
 
@@ -50,7 +50,7 @@ def overstay_audit(writes: DataFrame) -> DataFrame:
         F.count("*").alias("writes"), F.max(overstay).alias("overstay")
     )
     batches = claims.groupBy("ip", "batch_id").agg(F.max("last_bot_activity").alias("latest"))
-    earlier = running(batches, ["ip"], "batch_id", SEQUENCE_STRIDES, latest_before=highest("latest"))
+    earlier = running(batches, ["ip"], "batch_id", SEQUENCE_STRIDE, latest_before=highest("latest"))
     is_backward = F.col("last_bot_activity") < F.col("latest_before")
     return (
         skew_join(claims, earlier, ["ip", "batch_id"])

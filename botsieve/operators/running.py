@@ -7,15 +7,16 @@ stride is scanned on its own, and only one summary row per stride passes through
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import as_column, distance, floor_div
 
-SECOND_STRIDES = (1 << 16,)
-SEQUENCE_STRIDES = (1 << 20,)
+# Strides for positions that count seconds, and for those that count records or batches.
+SECOND_STRIDE = 1 << 16
+SEQUENCE_STRIDE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -44,39 +45,33 @@ def lowest_later(value: Column | str) -> Fold:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], position: str, strides: Sequence[int] = SECOND_STRIDES, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], position: str, stride: int = SECOND_STRIDE, **folds: Fold
 ) -> DataFrame:
     """Add one column per named fold, taken over the other rows of the same ``keys`` in ``position`` order.
 
-    ``position`` is an integer column that is unique within a key; neither it nor the keys may be null. Each further
-    entry of ``strides`` summarises the summaries once more. ``rows`` is evaluated once per level, so costly input
-    should have its lineage cut first.
+    ``position`` is an integer column that is unique within a key; neither it nor the keys may be null. ``rows`` is
+    read twice, for the summaries and for the strides themselves, so costly input should have its lineage cut first.
     """
 
-    def within(partition: Sequence[str], fold: Fold) -> Column:
-        order = F.desc(position) if fold.later else F.asc(position)
-        others = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return fold.aggregate(fold.value).over(others)
+    def folded(fold: Fold, value: Column, partition: Sequence[str], order: str) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(F.desc(order) if fold.later else F.asc(order))
+        return fold.aggregate(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    if not strides:
-        return rows.withColumns({name: fold.combine(within(keys, fold), F.lit(None)) for name, fold in folds.items()})
-
-    stride = f"_stride{len(strides)}"
-    carry = {name: f"_carry_{name}" for name in folds}
-    strided = rows.withColumn(stride, floor_div(position, strides[0]))
-    summaries = strided.groupBy(*keys, stride).agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
-    over_summaries = {carry[name]: replace(fold, value=F.col(name)) for name, fold in folds.items()}
-    carried = running(summaries, keys, stride, strides[1:], **over_summaries)
-    return (
-        strided.join(carried.select(*keys, stride, *carry.values()), [*keys, stride])
-        .withColumns({name: f.combine(within([*keys, stride], f), F.col(carry[name])) for name, f in folds.items()})
-        .select(*rows.columns, *folds)
+    strided = rows.withColumn("_stride", floor_div(position, stride))
+    stride_key = [*keys, "_stride"]
+    carried = (
+        strided.groupBy(*stride_key)
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        .select(*stride_key, *(folded(fold, F.col(name), keys, "_stride").alias(name) for name, fold in folds.items()))
     )
+    totals = (
+        fold.combine(folded(fold, fold.value, stride_key, position), F.col(name)).alias(name)
+        for name, fold in folds.items()
+    )
+    return strided.join(carried, stride_key).select(*rows.columns, *totals)
 
 
-def latest_at(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], position: str, strides: Sequence[int] = SECOND_STRIDES
-) -> DataFrame:
+def latest_at(probes: DataFrame, facts: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """As-of lookup: for each distinct key and position of ``probes``, the last of the ``facts`` at or before it.
 
     Returns the keys, the position, its number of probes as ``weight``, and ``fact``: a struct of the fact's position
@@ -88,22 +83,22 @@ def latest_at(
     known = facts.groupBy(*keys, position).agg(F.max(F.struct(*fields)).alias("_here"))
     points = asked.join(known, [*keys, position], "full")
     return (
-        running(points, keys, position, strides, _earlier=highest("_here"))
+        running(points, keys, position, _earlier=highest("_here"))
         .where("weight IS NOT NULL")
         .select(*keys, position, "weight", F.coalesce("_here", "_earlier").alias("fact"))
     )
 
 
 def with_chain_start(
-    spans: DataFrame, keys: Sequence[str], start: str, end: str, strides: Sequence[int] = SECOND_STRIDES
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, stride: int = SECOND_STRIDE
 ) -> DataFrame:
     """Add ``chain_start``, the first ``start`` of the chain of overlapping or touching spans that a span is in.
 
     ``start`` must be unique within a key. Grouping by the keys and ``chain_start`` then merges the spans.
     """
-    reached = running(spans, keys, start, strides, _reach=highest(end))
+    reached = running(spans, keys, start, stride, _reach=highest(end))
     opened = reached.selectExpr("*", f"if(_reach IS NULL OR {start} > _reach, {start}, NULL) AS _opens")
-    return running(opened, keys, start, strides, _opened=highest("_opens")).select(
+    return running(opened, keys, start, stride, _opened=highest("_opens")).select(
         *spans.columns, F.coalesce("_opens", "_opened").alias("chain_start")
     )
 

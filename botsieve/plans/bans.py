@@ -11,22 +11,37 @@ from botsieve.sources.tables import read_clicks, read_table, write_table
 
 
 def merge_ban_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each address's overlapping bans into disjoint periods."""
+    """Merge each address's overlapping bans into disjoint periods.
+
+    Returns ``bot_ip, banned_since, banned_due, ban_count``. Bans merge if they share an instant; a null
+    ``banned_due`` never ends.
+    """
     return bans.merge_ban_intervals(read_table(spark, data_dir, "ip_bans"))
 
 
 def ban_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each ban caught: the clicks inside it, and how many of them were bot clicks."""
+    """Show what each ban caught: the clicks inside it, and how many of them were bot clicks.
+
+    Returns each distinct ban with ``click_count, bot_clicks, first_click_time, last_click_time``. A click under
+    several bans counts for each.
+    """
     return bans.ban_effect(read_table(spark, data_dir, "ip_bans"), read_clicks(spark, data_dir))
 
 
 def human_traffic_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write the clean table for analysts: the clicks that neither rule flags and no ban covers."""
+    """Write the clean table for analysts: the clicks that neither rule flags and no ban covers.
+
+    Returns the written clicks. A bot address keeps those of its clicks that pass all three tests.
+    """
     clicks = read_clicks(spark, data_dir).select("event_id", "ip", "event_time", "type", "url")
     clean = bans.human_traffic(clicks, read_table(spark, data_dir, "ip_bans"))
     return write_table(clean, work_folder(spark, output, "human-traffic"))
 
 
 def rate_limit_admission(spark: SparkSession, data_dir: str, *, threshold: int = 20, window_s: int = 10) -> DataFrame:
-    """Work out how many clicks each address would lose if the threshold were enforced as a rate limit."""
+    """Work out how many clicks each address would lose if the threshold were enforced as a rate limit.
+
+    Returns ``ip, admitted, refused, first_refused_time, last_refused_time`` for the addresses that would lose any.
+    Refused clicks do not count against later ones.
+    """
     return rate_limit.rate_limit_admission(read_clicks(spark, data_dir), WindowRule(threshold, window_s))

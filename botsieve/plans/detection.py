@@ -20,7 +20,10 @@ CLICK_KEY = ("event_id", "ip", "event_time")
 def windowed_bot_detection(
     spark: SparkSession, data_dir: str, *, threshold: int = 20, window_s: int = 10, slide_s: int = 1
 ) -> DataFrame:
-    """Label every click by the sliding-window rule, as the streaming detector would; for backfills and analysis."""
+    """Label every click by the sliding-window rule, as the streaming detector would; for backfills and analysis.
+
+    Returns each click that has an address and a time, however late it came, with ``is_bot``.
+    """
     clicks = read_clicks(spark, data_dir).select(*CLICK_KEY, "type", "url")
     return detect_bots_windowed(clicks, WindowRule(threshold, window_s, slide_s))
 
@@ -34,7 +37,11 @@ def batch_bot_detection(
     span_s: int = 10,
     ban_s: int = 5,
 ) -> DataFrame:
-    """Label every archived row by the burst rule, write the result and check that no row was lost or added."""
+    """Label every archived row by the burst rule, write the result and check that no row was lost or added.
+
+    Returns the archive's rows with ``is_bot``. Rows without an address are judged as one address, and a row without a
+    time is human.
+    """
     archive = read_table(spark, data_dir, "click_archive")
     labelled = detect_bots_sessionized(archive, BurstRule(threshold, span_s, ban_s))
     stored = write_table(labelled, work_folder(spark, output, "burst-labels"))
@@ -46,7 +53,11 @@ def batch_bot_detection(
 
 
 def coarse_slide_bot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label clicks with windows that slide by 1, 5 and 10 seconds, to see what the cheaper ones miss."""
+    """Label clicks with windows that slide by 1, 5 and 10 seconds, to see what the cheaper ones miss.
+
+    Returns each click with ``bot_slide_1``, ``bot_slide_5`` and ``bot_slide_10``. A coarser slide flags a subset of
+    what a finer one does.
+    """
     rules = {f"bot_slide_{slide_s}": WindowRule(slide_s=slide_s) for slide_s in (1, 5, 10)}
     return label_clicks(read_clicks(spark, data_dir).select(*CLICK_KEY), **rules)
 
@@ -54,55 +65,90 @@ def coarse_slide_bot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_click_counts(
     spark: SparkSession, data_dir: str, *, threshold: int = 20, window_s: int = 10, slide_s: int = 1
 ) -> DataFrame:
-    """Count each address's clicks in every sliding window that holds one, and flag the hot windows."""
+    """Count each address's clicks in every sliding window that holds one, and flag the hot windows.
+
+    Returns ``ip, window_start, window_end, click_count, is_hot``.
+    """
     rule = WindowRule(threshold, window_s, slide_s)
     return windows.flag_hot_windows(windows.window_click_counts(read_clicks(spark, data_dir), rule), rule)
 
 
 def window_click_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids of the clicks in every sliding window; a very full window comes in several parts."""
+    """List the ids of the clicks in every sliding window; a very full window comes in several parts.
+
+    Returns ``ip, window_start``, the whole window's ``click_count``, and each ``part`` with its sorted ``event_ids``.
+    """
     members = windows.window_click_members(read_clicks(spark, data_dir).select(*CLICK_KEY))
     event_ids = F.array_join(F.sort_array("members.event_id"), ",")
     return members.select("ip", "window_start", "click_count", "part", event_ids.alias("event_ids"))
 
 
 def contested_click_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each click the distinct verdicts of its windows. With two, a last-write-wins store can go wrong."""
+    """Give each click the distinct verdicts of its windows. With two, a last-write-wins store can go wrong.
+
+    Returns ``event_id, ip, event_time, is_bot``: two rows for a click that lies in both a hot and a cold window, and
+    one for any other.
+    """
     members = windows.window_click_members(read_clicks(spark, data_dir).select(*CLICK_KEY))
     labels = windows.distinct_labels(windows.explode_window_members(windows.flag_hot_windows(members)))
     return labels.select(*CLICK_KEY, "is_bot")
 
 
 def click_window_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each click's label by its windows: how many are hot, which is the first, and how full they get."""
+    """Explain each click's label by its windows: how many are hot, which is the first, and how full they get.
+
+    Returns each click with ``hot_windows``, ``peak_count``, ``first_hot_start`` and ``is_bot``.
+    """
     return windows.click_window_verdicts(read_clicks(spark, data_dir).select(*CLICK_KEY))
 
 
 def peak_window_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the evidence against each bot address: its fullest window and the ids of the clicks in it."""
+    """Give the evidence against each bot address: its fullest window and the ids of the clicks in it.
+
+    Returns ``ip, window_start, click_count`` and ``event_ids``, comma-separated in order of time and id. Of equally
+    full windows the earliest is given.
+    """
     return windows.peak_window_members(read_clicks(spark, data_dir).select(*CLICK_KEY))
 
 
 def hot_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense each address's overlapping hot windows into attack episodes, with their size and peak."""
+    """Condense each address's overlapping hot windows into attack episodes, with their size and peak.
+
+    Returns ``ip, episode_start, episode_end`` (exclusive), the episode's ``click_count`` and ``url_count``, and the
+    ``peak_count`` of its fullest window.
+    """
     return windows.hot_episodes(read_clicks(spark, data_dir))
 
 
 def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each bot address could first have been caught, and how many of its clicks arrived after that."""
+    """Find when each bot address could first have been caught, and how many of its clicks arrived after that.
+
+    Returns ``ip``, the ``window_start`` of the first window to fill up, ``detected_at``, the ``delay_micros`` since
+    that window's first arrival, and ``later_clicks``.
+    """
     return windows.detection_delay(read_clicks(spark, data_dir))
 
 
 def subnet_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch attacks spread over a /24 subnet, in windows where it reaches the threshold but no address does."""
+    """Catch attacks spread over a /24 subnet, in windows where it reaches the threshold but no address does.
+
+    Returns ``subnet, window_start, click_count, ip_count, top_ip_clicks``. Only well-formed IPv4 addresses count.
+    """
     return windows.subnet_bursts(read_clicks(spark, data_dir))
 
 
 def burst_click_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every stage of the burst rule for each click: span, burst, start, session, last burst and verdict."""
+    """Show every stage of the burst rule for each click: span, burst, start, session, last burst and verdict.
+
+    Returns each click with ``span_seconds, is_burst, burst_start, session_no, last_burst_time, is_bot``. All clicks
+    of one second share their session and verdict.
+    """
     return bursts.burst_click_trace(read_clicks(spark, data_dir))
 
 
 def burst_ban_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each run of burst clicks in the archive into a ban: who, since when and until when."""
+    """Turn each run of burst clicks in the archive into a ban: who, since when and until when.
+
+    Returns ``bot_ip, banned_since, banned_due, burst_clicks``. Bans of one address may overlap.
+    """
     return bursts.burst_ban_intervals(read_clicks(spark, data_dir, "click_archive"))

@@ -30,19 +30,28 @@ log = logging.getLogger(__name__)
 
 
 def parse_click_log(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load raw log lines straight into a typed table, marking those that are not JSON objects."""
+    """Load raw log lines straight into a typed table, marking those that are not JSON objects.
+
+    Returns every line's id and file, the four click fields and ``is_malformed``. A field that cannot be read is null.
+    """
     parsed = parse_clicks(read_table(spark, data_dir, "click_log"), "line")
     typed = parsed.select("line_id", "log_file", *WIRE_FIELDS, "is_malformed")
     return write_table(typed, work_folder(spark, output, "parsed-log"))
 
 
 def click_log_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and JSON types that senders really write, which the click schema would silently ignore."""
+    """List the fields and JSON types that senders really write, which the click schema would silently ignore.
+
+    Returns ``field_name, json_type, line_count, first_seen, last_seen, is_expected`` for the top-level fields.
+    """
     return field_drift(read_table(spark, data_dir, "click_log"))
 
 
 def export_click_log(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Append the archive to a log folder as JSON lines, for replay, and return the folder's lines parsed again."""
+    """Append the archive to a log folder as JSON lines, for replay, and return the folder's lines parsed again.
+
+    Each row is a ``line`` with the four fields read from it, which proves that the export reads back whole.
+    """
     folder = work_folder(spark, output, "click-log")
     written = write_click_lines(read_table(spark, data_dir, "click_archive"), folder)
     log.info("Wrote %d clicks to %s", written, folder)
@@ -58,7 +67,10 @@ def synthesize_click_load(
     start: int = 1_730_505_600,
     seed: int = 0,
 ) -> DataFrame:
-    """Generate as many clicks as the archive has rows, from a pool of random addresses, to load-test the other jobs."""
+    """Generate as many clicks as the archive has rows, from a pool of random addresses, to load-test the other jobs.
+
+    Returns ``click_no, type, ip, event_time, url``. The same ``seed`` gives the same rows on any cluster.
+    """
     size = read_table(spark, data_dir, "click_archive").count()
     return click_table(spark, size, start, Load(users, events_per_second, seed))
 
@@ -66,7 +78,11 @@ def synthesize_click_load(
 def quarantine_topic_records(
     spark: SparkSession, data_dir: str, *, output: str | None = None, lateness_s: int = LATENESS_S
 ) -> DataFrame:
-    """Set aside every record that the detector cannot use, with its reason and its unchanged bytes, for repair."""
+    """Set aside every record that the detector cannot use, with its reason and its unchanged bytes, for repair.
+
+    Returns each such record's position, ``reason`` and ``value_bytes``. The reasons, in the order in which they are
+    tried, are no_payload, bad_payload, no_ip, no_event_time, late and future.
+    """
     records = read_table(spark, data_dir, "click_topic")
     judged = decode_records(records).select(*records.columns, rejection_reason(lateness_s).alias("reason"))
     rejected = distinct_records(judged.where(F.col("reason").isNotNull()))
@@ -75,14 +91,22 @@ def quarantine_topic_records(
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of offsets that never reached the consumer."""
+    """List the ranges of offsets that never reached the consumer.
+
+    Returns ``partition_id, first_missing, last_missing, missing_count`` and ``resumed_at``, the arrival of the next
+    record. A partition is expected to start at offset 0.
+    """
     return delivery.offset_gaps(read_table(spark, data_dir, "click_topic"))
 
 
 def reconcile_topic_with_history(
     spark: SparkSession, data_dir: str, *, output: str | None = None, lateness_s: int = LATENESS_S
 ) -> DataFrame:
-    """Store the topic's acceptable clicks in a history, then account for every offset that the history lacks."""
+    """Store the topic's acceptable clicks in a history, then account for every offset that the history lacks.
+
+    Returns one row: ``ingested`` by the end offsets, the distinct ``records``, their split into ``unusable``,
+    ``untimely`` and ``stored``, and ``missing``, which is ingested less stored.
+    """
     records = distinct_records(read_table(spark, data_dir, "click_topic"))
     decoded = cut_lineage(decode_records(records).select(*RECORD_KEY, "appended_at", *WIRE_FIELDS))
     history = ClickHistory(spark, work_folder(spark, output, "history"))
@@ -92,11 +116,18 @@ def reconcile_topic_with_history(
 
 
 def arrival_delay_by_hour(spark: SparkSession, data_dir: str, *, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Measure how late clicks arrive, hour by hour, to check that the allowed lateness is enough."""
+    """Measure how late clicks arrive, hour by hour, to check that the allowed lateness is enough.
+
+    Returns each hour's least, median, 99th-percentile and greatest delay in seconds, and how many clicks were more
+    than ``lateness_s`` late or early.
+    """
     return delivery.arrival_delay_by_hour(read_table(spark, data_dir, "click_events"), lateness_s)
 
 
 def watermark_late_clicks(spark: SparkSession, data_dir: str, *, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Show which clicks a cutoff behind the newest event time would keep out of some or all of their windows."""
+    """Show which clicks a cutoff behind the newest event time would keep out of some or all of their windows.
+
+    Returns each affected click with its ``cutoff`` and the number of its ``open_windows``.
+    """
     clicks = read_clicks(spark, data_dir).select("event_id", "ip", "event_time", "received_at")
     return delivery.watermark_losses(clicks, lateness_s).drop("received_at")

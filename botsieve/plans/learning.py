@@ -15,14 +15,22 @@ from botsieve.streaming.adaptive import AdaptiveScores
 
 
 def bot_ip_classifier(spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Train on analysts' verdicts and score every address, catching slow and distributed bots that the rule misses."""
+    """Train on analysts' verdicts and score every address, catching slow and distributed bots that the rule misses.
+
+    Returns ``ip, label, split`` and a ``score`` from 0 to 1, given by a random forest as saved in ``output``. One
+    review in five is held out as the test split.
+    """
     model_path = work_folder(spark, output, "address-model")
     clicks, reviews = read_clicks(spark, data_dir), read_table(spark, data_dir, "ip_reviews")
     return classifier.classify_addresses(clicks, reviews, model_path, seed=seed)
 
 
 def early_burst_prediction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Predict from a visit's first five clicks whether it will trip the rule. The last day is held out."""
+    """Predict from a visit's first five clicks whether it will trip the rule. The last day is held out.
+
+    Returns ``ip, visit_start, label, split, score`` for visits of five clicks or more. The model, a logistic
+    regression, is saved in ``output``.
+    """
     as_of = latest_arrival(spark, data_dir, "click_events")
     return early_warning.predict_bursts(read_clicks(spark, data_dir), as_of, work_folder(spark, output, "visit-model"))
 
@@ -30,14 +38,21 @@ def early_burst_prediction(spark: SparkSession, data_dir: str, *, output: str |
 def ip_behaviour_clusters(
     spark: SparkSession, data_dir: str, *, output: str | None = None, groups: int = 6, seed: int = 0
 ) -> DataFrame:
-    """Sort addresses into behaviour groups, and write each group's centre and size."""
+    """Sort addresses into behaviour groups, and write each group's centre and size.
+
+    Returns ``ip, click_count, peak_count, url_count, active_seconds, cluster_id``.
+    """
     assigned = clusters.assign_clusters(cut_lineage(activity_counts(read_clicks(spark, data_dir))), groups, seed)
     write_table(clusters.describe_clusters(assigned), work_folder(spark, output, "clusters"))
     return assigned
 
 
 def ip_anomaly_scores(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Score each address and hour by its distance from normal traffic. A model found in ``output`` is used again."""
+    """Score each address and hour by its distance from normal traffic. A model found in ``output`` is used again.
+
+    Returns ``ip, hour_start``, its volume, whether the rule flags it, the ``anomaly_score``, ``is_anomaly`` and the
+    ``oddest_feature``, which tells an analyst where to look.
+    """
     hours = cut_lineage(anomalies.address_hours(read_clicks(spark, data_dir)))
     folder = Folder(spark, work_folder(spark, output, "normal-traffic"))
     if not folder.exists("model.json"):
@@ -48,7 +63,10 @@ def ip_anomaly_scores(spark: SparkSession, data_dir: str, *, output: str | None
 def stream_adaptive_bot_model(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Replay clicks and reviews side by side, scoring addresses with a model that is retrained as verdicts arrive."""
+    """Replay clicks and reviews side by side, scoring addresses with a model that is retrained as verdicts arrive.
+
+    Returns each address's latest ``score`` with its ``label``, its ``split`` and the ``model_batch`` that scored it.
+    """
     run = Run.of(spark, data_dir, "click_events", output, slices)
     reviews = replay_table(spark, data_dir, "ip_reviews", f"{run.folder}/ip_reviews", cuts=run.replay.cuts)
     scores = AdaptiveScores(spark, run.folder)

@@ -9,17 +9,27 @@ from botsieve.sources.tables import read_clicks
 
 
 def botnet_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group bot addresses into botnets by chains of attacks on the same url in the same minute."""
+    """Group bot addresses into botnets by chains of attacks on the same url in the same minute.
+
+    Returns each bot address with its ``botnet_id``, which is the least address in it, ``botnet_size`` and
+    ``botnet_clicks``.
+    """
     return botnets.botnet_components(read_clicks(spark, data_dir))
 
 
 def suspicion_propagation(
     spark: SparkSession, data_dir: str, *, iterations: int = 10, restart: float = 0.15
 ) -> DataFrame:
-    """Spread suspicion from detected bots over the urls they share, to surface accomplices under the threshold."""
+    """Spread suspicion from detected bots over the urls they share, to surface accomplices under the threshold.
+
+    Returns ``ip, is_detected`` and a ``score`` from 0 to 1 for every address that clicked a url.
+    """
     return botnets.propagate_suspicion(read_clicks(spark, data_dir), iterations, restart)
 
 
 def similar_bot_pairs(spark: SparkSession, data_dir: str, *, threshold: float = 0.5, min_targets: int = 5) -> DataFrame:
-    """Find pairs of bot addresses that attack nearly the same urls, a sign of one operator."""
+    """Find pairs of bot addresses that attack nearly the same urls, a sign of one operator.
+
+    Returns ``ip_a, ip_b, shared_urls`` and their Jaccard ``similarity``. No qualifying pair is missed.
+    """
     return similarity.similar_bot_pairs(read_clicks(spark, data_dir), threshold, min_targets)

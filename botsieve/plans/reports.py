@@ -13,56 +13,94 @@ SWEPT_THRESHOLDS = (10, 20, 21, 40, 80)
 
 
 def rule_agreement_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the window rule with the burst rule on the archive, address by address."""
+    """Compare the window rule with the burst rule on the archive, address by address.
+
+    Returns each flagged address with its clicks split into ``both_rules, window_only, burst_only, neither_rule``.
+    """
     return reports.rule_agreement(read_clicks(spark, data_dir, "click_archive"))
 
 
 def threshold_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many clicks and addresses other thresholds and window lengths would flag."""
+    """Show how many clicks and addresses other thresholds and window lengths would flag.
+
+    Returns ``window_seconds, threshold, bot_clicks, bot_ips`` for every pairing, also those that flag nothing.
+    """
     return reports.threshold_window_sweep(read_clicks(spark, data_dir), SWEPT_WINDOWS_S, SWEPT_THRESHOLDS)
 
 
 def review_threshold_curve(spark: SparkSession, data_dir: str, *, lowest: int = 2, highest: int = 60) -> DataFrame:
-    """Score the window rule against analysts' verdicts at every threshold, to choose one by precision and recall."""
+    """Score the window rule against analysts' verdicts at every threshold, to choose one by precision and recall.
+
+    Returns each ``threshold`` with its confusion matrix over the reviewed addresses, ``flag_precision`` and
+    ``flag_recall``. An address's latest decided review counts.
+    """
     reviews = read_table(spark, data_dir, "ip_reviews")
     return reports.threshold_curve(read_clicks(spark, data_dir), reviews, lowest, highest)
 
 
 def review_sample(spark: SparkSession, data_dir: str, *, per_band: int = 25) -> DataFrame:
-    """Draw a repeatable sample of undecided addresses from each band of click rate, for analysts to judge."""
+    """Draw a repeatable sample of undecided addresses from each band of click rate, for analysts to judge.
+
+    Returns ``band, sample_rank, ip, peak_count`` and ``band_size``, the number of candidates in the band.
+    """
     return reports.review_sample(read_clicks(spark, data_dir), read_table(spark, data_dir, "ip_reviews"), per_band)
 
 
 def top_bot_ips_by_day(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """Rank the worst addresses of each day by their bot clicks."""
+    """Rank the worst addresses of each day by their bot clicks.
+
+    Returns ``day_start, day_rank, ip, bot_clicks, click_count`` and the address's ``bot_share`` of that UTC day.
+    """
     return reports.top_bots_by_day(read_clicks(spark, data_dir), limit)
 
 
 def bot_share_by_day_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how much of the traffic is bots, by day and event type, with subtotals and a grand total."""
+    """Report how much of the traffic is bots, by day and event type, with subtotals and a grand total.
+
+    ``level`` is day_type, day, type or total. Each row has its clicks, bot clicks, addresses, bot addresses and
+    ``bot_share``.
+    """
     return reports.bot_share_by_day_and_type(read_clicks(spark, data_dir))
 
 
 def page_bot_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every page how much of its traffic is bots, and which address hits it hardest."""
+    """Show for every page how much of its traffic is bots, and which address hits it hardest.
+
+    Returns ``page, bot_clicks, human_clicks, bot_ips, top_bot_ip``. A page is a url without query and fragment.
+    """
     return reports.page_bot_exposure(read_clicks(spark, data_dir))
 
 
 def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every address's behaviour in one row, for investigations."""
+    """Summarise every address's behaviour in one row, for investigations.
+
+    Returns its clicks, bot clicks, distinct urls, active seconds, first and last time, fullest window and the median
+    gap between its clicks.
+    """
     return behaviour.activity_profile(read_clicks(spark, data_dir))
 
 
 def steady_cadence_runs(spark: SparkSession, data_dir: str, *, min_length: int = 20, min_gap_s: int = 2) -> DataFrame:
-    """Catch slow bots that stay under the threshold but click at a perfectly even pace."""
+    """Catch slow bots that stay under the threshold but click at a perfectly even pace.
+
+    Returns ``ip, first_time, last_time, gap_seconds, run_length`` for each run. Several clicks in a second count
+    once.
+    """
     return behaviour.steady_cadence_runs(read_clicks(spark, data_dir), min_length, min_gap_s)
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str, *, ttl_minutes: int = 10) -> DataFrame:
-    """Find addresses that turn bot again after their entry has expired, to judge whether entries live long enough."""
+    """Find addresses that turn bot again after their entry has expired, to judge whether entries live long enough.
+
+    Returns ``ip, relapses, shortest_pause, longest_pause, offence_days, last_bot_time``.
+    """
     return behaviour.repeat_offenders(read_clicks(spark, data_dir), ttl_minutes * MINUTE)
 
 
 def identical_click_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which bot verdicts in the archive rest on identical clicks, which a resending producer could have caused."""
+    """Show which bot verdicts in the archive rest on identical clicks, which a resending producer could have caused.
+
+    Returns each bot address's clicks and bot clicks with and without the copies, and whether it ``is_cleared``
+    without them.
+    """
     return behaviour.identical_click_effect(read_clicks(spark, data_dir, "click_archive"))

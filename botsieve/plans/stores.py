@@ -41,7 +41,11 @@ def _loaded_history(
 def history_upsert_last_write(
     spark: SparkSession, data_dir: str, *, output: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """Apply the history's writes as a keyed store does, the last one winning. A rerun applies only newer batches."""
+    """Apply the history's writes as a keyed store does, the last one winning. A rerun applies only newer batches.
+
+    Returns the stored row of each click with the ``batch_id`` that wrote it. The feed is applied in ``instalments``
+    ranges of batches, whose number does not change the result.
+    """
     stored = _loaded_history(spark, data_dir, output, "latest", instalments).read()
     return stored.select(*HISTORY_KEY, "type", "url", "is_bot", F.col("last_batch_id").alias("batch_id"))
 
@@ -49,19 +53,30 @@ def history_upsert_last_write(
 def history_compaction(
     spark: SparkSession, data_dir: str, *, output: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """Compact the history's writes into one row per click, in key order, without losing a bot verdict."""
+    """Compact the history's writes into one row per click, in key order, without losing a bot verdict.
+
+    Returns each click with its ``first_batch_id``, ``last_batch_id`` and ``write_count``. An interrupted run can
+    simply be repeated with the same ``output``.
+    """
     history = _loaded_history(spark, data_dir, output, "any", instalments)
     log.info("Compacted the history to %d clicks", history.compact())
     return history.read()
 
 
 def history_verdict_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored clicks whose bot verdict was overwritten by a later human one, the flaw of last-write upserts."""
+    """Find stored clicks whose bot verdict was overwritten by a later human one, the flaw of last-write upserts.
+
+    Returns each such click's key, ``demotions``, ``promotions``, ``first_demoted_batch`` and ``final_is_bot``.
+    """
     return history_ops.verdict_flips(read_table(spark, data_dir, "history_writes"))
 
 
 def history_backfill_relabel(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Recompute the stored verdicts from the stored clicks, repair the wrong ones and return the repairs."""
+    """Recompute the stored verdicts from the stored clicks, repair the wrong ones and return the repairs.
+
+    A repair is a click's key with ``stored_is_bot`` and the corrected ``is_bot``. A second run with the same
+    ``output`` finds none.
+    """
     history = _loaded_history(spark, data_dir, output, "latest", instalments=1)
     repairs = cut_lineage(history_ops.verdict_repairs(history.read().drop(*PROVENANCE)))
     history.amend(repairs)
@@ -71,7 +86,11 @@ def history_backfill_relabel(spark: SparkSession, data_dir: str, *, output: str
 def late_click_corrections(
     spark: SparkSession, data_dir: str, *, output: str | None = None, lateness_s: int = LATENESS_S
 ) -> DataFrame:
-    """Store the timely clicks, then merge in the untimely ones and the verdicts they change. Returns that merge."""
+    """Store the timely clicks, then merge in the untimely ones and the verdicts they change. Returns that merge.
+
+    Each row is a click with ``is_bot`` and its earlier verdict ``was_bot``, which is null if it was not stored
+    before.
+    """
     labelled = history_ops.label_with_and_without_late(read_clicks(spark, data_dir), lateness_s=lateness_s)
     was_bot = F.col("was_bot")
     corrections = cut_lineage(labelled.where(~was_bot.eqNullSafe(F.col("is_bot"))))
@@ -82,21 +101,31 @@ def late_click_corrections(
 
 
 def history_lookup_for_registry(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
-    """For every address in the registry, fetch its last stored clicks up to its last bot activity."""
+    """For every address in the registry, fetch its last stored clicks up to its last bot activity.
+
+    Returns up to ``limit`` clicks per address, newest first by ``recency_rank``, each with its url and stored
+    verdict.
+    """
     history = history_ops.merge_writes(read_table(spark, data_dir, "history_writes").drop("type"), "latest")
     recent = history_ops.recent_clicks_of_listed(history, read_table(spark, data_dir, "registry_writes"), limit)
     return recent.select("ip", "recency_rank", "event_time", "event_id", "url", "is_bot")
 
 
 def sink_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for every batch how many rows went to each store, and how many of them were distinct."""
+    """Report for every batch how many rows went to each store, and how many of them were distinct.
+
+    Returns ``batch_id, history_rows, history_clicks, history_bot_clicks, registry_rows, registry_ips``.
+    """
     return history_ops.sink_row_counts(
         read_table(spark, data_dir, "history_writes"), read_table(spark, data_dir, "registry_writes")
     )
 
 
 def store_consistency_audit(spark: SparkSession, data_dir: str, *, ttl_minutes: int = 10) -> DataFrame:
-    """Find batches whose bot clicks reached the history but not the registry; the two writes are not atomic."""
+    """Find batches whose bot clicks reached the history but not the registry; the two writes are not atomic.
+
+    Returns ``batch_id, ip, expected_time, registry_time`` and the ``problem``: the entry is missing or behind.
+    """
     return history_ops.consistency_audit(
         read_table(spark, data_dir, "history_writes"),
         read_table(spark, data_dir, "registry_writes"),
@@ -105,7 +134,10 @@ def store_consistency_audit(spark: SparkSession, data_dir: str, *, ttl_minutes:
 
 
 def active_bots(spark: SparkSession, data_dir: str, *, output: str | None = None, ttl_minutes: int = 10) -> DataFrame:
-    """Publish the addresses to block as of the last write. Each is dropped ``ttl_minutes`` after its last bot click."""
+    """Publish the addresses to block as of the last write. Each is dropped ``ttl_minutes`` after its last bot click.
+
+    Returns the stored ``ip, last_bot_activity, expires_at``. A stale write never moves an entry back.
+    """
     writes = read_table(spark, data_dir, "registry_writes")
     registry = BotRegistry(spark, work_folder(spark, output, "registry"), ttl_minutes * MINUTE)
     for through in _instalment_ends(writes, 1):
@@ -116,7 +148,11 @@ def active_bots(spark: SparkSession, data_dir: str, *, output: str | None = None
 def registry_upsert_write_ttl(
     spark: SparkSession, data_dir: str, *, output: str | None = None, ttl_minutes: int = 10, instalments: int = 2
 ) -> DataFrame:
-    """Apply the registry's writes as a cache does: the last one wins and lives from when it was made."""
+    """Apply the registry's writes as a cache does: the last one wins and lives from when it was made.
+
+    Returns ``ip, last_bot_activity, batch_id, expires_at`` for all entries, and whether each ``is_active`` at the
+    time of the last write.
+    """
     writes = read_table(spark, data_dir, "registry_writes")
     registry = BotRegistry(spark, work_folder(spark, output, "registry"), ttl_minutes * MINUTE, expiry="write")
     for through in _instalment_ends(writes, instalments):
@@ -128,7 +164,10 @@ def registry_upsert_write_ttl(
 def registry_rebuild_from_clicks(
     spark: SparkSession, data_dir: str, *, output: str | None = None, ttl_minutes: int = 10
 ) -> DataFrame:
-    """Replace a lost registry with the entries that the stored clicks warrant as of their last arrival."""
+    """Replace a lost registry with the entries that the stored clicks warrant as of their last arrival.
+
+    Returns ``ip, last_bot_activity, expires_at, recent_bot_clicks``. Only the last minutes of clicks are read.
+    """
     registry = BotRegistry(spark, work_folder(spark, output, "registry"), ttl_minutes * MINUTE)
     as_of = latest_arrival(spark, data_dir, "click_events")
     entries = cut_lineage(registry_ops.rebuild_registry(read_clicks(spark, data_dir), as_of, registry.ttl_s))
@@ -137,10 +176,17 @@ def registry_rebuild_from_clicks(
 
 
 def registry_overstay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much longer write-time expiry lists each address than warranted, and how often writes went back."""
+    """Measure how much longer write-time expiry lists each address than warranted, and how often writes went back.
+
+    Returns ``ip, write_count, max_overstay_seconds, backward_writes``. Writes of one batch are not compared.
+    """
     return registry_ops.overstay_audit(read_table(spark, data_dir, "registry_writes"))
 
 
 def registry_size_by_minute(spark: SparkSession, data_dir: str, *, ttl_minutes: int = 10) -> DataFrame:
-    """Chart how many addresses the registry holds at each minute, to size the cache."""
+    """Chart how many addresses the registry holds at each minute, to size the cache.
+
+    Returns ``minute_start, listed_ips, newly_listed`` for every minute at which an entry, counted from its write, is
+    alive.
+    """
     return registry_ops.size_by_minute(read_table(spark, data_dir, "registry_writes"), ttl_minutes)

@@ -83,7 +83,11 @@ def stored_by_address(history: ClickHistory, registry: BotRegistry) -> DataFrame
 def stream_bot_detection(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None, ttl_minutes: int = 10
 ) -> DataFrame:
-    """Run the streaming detector over the topic and return the click history that it leaves."""
+    """Run the streaming detector over the topic and return the click history that it leaves.
+
+    Each accepted click is there once, with its topic position, a stable ``event_id`` and its final ``is_bot``.
+    ``output`` also holds the registry and a report per batch.
+    """
     history, _ = _detect_from_topic(spark, Run.of(spark, data_dir, "click_topic", output, slices), ttl_minutes)
     return history.read().select(*RECORD_KEY, "event_id", *_LABEL_COLUMNS)
 
@@ -91,7 +95,10 @@ def stream_bot_detection(
 def stream_bot_registry(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None, ttl_minutes: int = 10
 ) -> DataFrame:
-    """Run the streaming detector over the topic and return the addresses that are listed when it ends."""
+    """Run the streaming detector over the topic and return the addresses that are listed when it ends.
+
+    Returns ``ip, last_bot_activity, expires_at``. The clock is the last arrival, not the time of the run.
+    """
     _, registry = _detect_from_topic(spark, Run.of(spark, data_dir, "click_topic", output, slices), ttl_minutes)
     return registry.read().select(*ENTRY_COLUMNS)
 
@@ -137,7 +144,10 @@ def stream_detection_restart(
 def log_to_topic_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Follow the click log and publish each line to a folder topic under ``output``. Returns the published records."""
+    """Follow the click log and publish each line to a folder topic under ``output``. Returns the published records.
+
+    Each row has the ``line_id``, the envelope as ``record_value``, and the ``payload`` read back out of it.
+    """
     run = Run.of(spark, data_dir, "click_log", output, slices)
     topic = FolderTopic(f"{run.folder}/topic", _LINE_ORIGIN)
     play([run.replay], [publish_clicks(run.replay.stream, topic, run.checkpoint, run.settings)])
@@ -147,7 +157,10 @@ def log_to_topic_ingest(
 def log_to_stores_end_to_end(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None, ttl_minutes: int = 10
 ) -> DataFrame:
-    """Run the whole route from log lines through the topic into both stores, and check that no line went missing."""
+    """Run the whole route from log lines through the topic into both stores, and check that no line went missing.
+
+    Returns each stored click with its ``line_id``, ``is_bot``, and whether its address ``is_listed`` at the end.
+    """
     run = Run.of(spark, data_dir, "click_log", output, slices)
     topic = FolderTopic(f"{run.folder}/topic", _LINE_ORIGIN)
     history, registry = _detector_stores(spark, run, topic.origin, ttl_minutes)
@@ -167,7 +180,10 @@ def log_to_stores_end_to_end(
 def land_topic_clicks(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Land the topic once as a typed click table with stable ids, so that other jobs need not decode it again."""
+    """Land the topic once as a typed click table with stable ids, so that other jobs need not decode it again.
+
+    Returns one row per distinct record, however late or unreadable, with nulls for what cannot be read.
+    """
     run = Run.of(spark, data_dir, "click_topic", output, slices)
     table = f"{run.folder}/clicks"
     play([run.replay], [land_clicks(run.replay.stream, table, run.checkpoint, run.settings)])
@@ -177,7 +193,10 @@ def land_topic_clicks(
 def stream_burst_labels(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Apply the burst rule to the stream, with clicks out of order and bans that span batches."""
+    """Apply the burst rule to the stream, with clicks out of order and bans that span batches.
+
+    Returns ``event_id, ip, event_time, is_bot``, the same as the rule gives on a table of the accepted clicks.
+    """
     run = Run.of(spark, data_dir, "click_events", output, slices)
     history = ClickHistory(spark, f"{run.folder}/history")
     play([run.replay], [start_labelling(run.replay.stream, history, run.checkpoint, BurstRule(), run.settings)])
@@ -197,42 +216,60 @@ def _maintain(
 def stream_hot_windows(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Keep one alert row for each address and window that reaches the threshold on the stream."""
+    """Keep one alert row for each address and window that reaches the threshold on the stream.
+
+    Returns ``ip, window_start, window_end`` and the final ``click_count``, windows that are still open included.
+    """
     return _maintain(HotWindowAlerts, spark, data_dir, output, slices)
 
 
 def stream_verdict_updates(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Publish provisional verdicts minute by minute, sending again only the members of windows that changed."""
+    """Publish provisional verdicts minute by minute, sending again only the members of windows that changed.
+
+    Returns the whole feed: ``round_start, event_id, ip, event_time, is_bot``. A later minute may take a verdict back.
+    """
     return _maintain(VerdictFeed, spark, data_dir, output, slices)
 
 
 def stream_traffic_by_minute(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Feed a dashboard with clicks, bot clicks and addresses per minute, revised as late clicks change verdicts."""
+    """Feed a dashboard with clicks, bot clicks and addresses per minute, revised as late clicks change verdicts.
+
+    Returns ``minute_start, click_count, bot_clicks, ip_count, bot_ips``, all exact.
+    """
     return _maintain(MinuteTraffic, spark, data_dir, output, slices)
 
 
 def stream_visits(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Group each address's clicks into visits on the stream, and mark the visits with bot activity."""
+    """Group each address's clicks into visits on the stream, and mark the visits with bot activity.
+
+    Returns ``ip, visit_start, visit_end, click_count, has_bot_click``. A pause of over half an hour ends a visit.
+    """
     return _maintain(Visits, spark, data_dir, output, slices)
 
 
 def stream_listing_periods(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Keep a log of when each address entered and left the registry, extended while its bot activity goes on."""
+    """Keep a log of when each address entered and left the registry, extended while its bot activity goes on.
+
+    Returns ``ip, listed_from, listed_until, bot_clicks``, and whether the period ``is_open`` at the last arrival.
+    """
     return _maintain(ListingPeriods, spark, data_dir, output, slices)
 
 
 def stream_ban_filter(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """Check every arriving click against the operators' bans and route it to the passed or the blocked output."""
+    """Check every arriving click against the operators' bans and route it to the passed or the blocked output.
+
+    Returns both outputs together, with ``is_blocked`` and ``banned_since``, the start of the earliest covering ban.
+    """
     run = Run.of(spark, data_dir, "click_events", output, slices)
     outputs = BanFilter(spark, run.folder)
     bans = read_table(spark, data_dir, "ip_bans")
@@ -243,7 +280,10 @@ def stream_ban_filter(
 def stream_clicks_while_listed(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None, ttl_minutes: int = 10
 ) -> DataFrame:
-    """Match clicks with the stream of registry writes, to find those that came while their address was listed."""
+    """Match clicks with the stream of registry writes, to find those that came while their address was listed.
+
+    Returns ``event_id, ip, received_at`` with ``written_at`` and ``last_bot_activity`` of the latest live write.
+    """
     run = Run.of(spark, data_dir, "click_events", output, slices)
     writes = replay_table(spark, data_dir, "registry_writes", f"{run.folder}/registry_writes", cuts=run.replay.cuts)
     matches = ListedClicks(spark, run.folder, ttl_minutes * MINUTE)

@@ -7,9 +7,11 @@ from where it was, so it resumes together with the job that reads it.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,7 @@ _BYTES_PER_SLICE = 32 << 30
 _MIN_BYTES_PER_TASK = 256 << 10
 _MAX_BYTES_PER_TASK = 16 << 20
 _MAX_BYTES_ON_HEAP = 64 << 20
+_MAX_FILES_PER_TASK = 16
 
 
 def _tasks_for(spark: SparkSession, size_bytes: int) -> int:
@@ -42,6 +45,18 @@ def arrival_cuts(rows: DataFrame, arrival: str, slices: int) -> list[int]:
     return sorted(set(cuts or []))
 
 
+def _with_slice(rows: DataFrame, arrival: str, cuts: Sequence[int]) -> DataFrame:
+    """Add ``slice``, the number of cuts before a row's arrival, by binary search."""
+    if not cuts:
+        return rows.withColumn("slice", F.lit(0))
+    edges = [-math.inf, *(float(cut + 1) for cut in cuts), math.inf]
+    search = Bucketizer(splits=sorted(set(edges)), inputCol="_micros", outputCol="_slice")
+    sliced = search.transform(rows.withColumn("_micros", F.unix_micros(arrival)))
+    sliced = sliced.selectExpr(*rows.columns, "int(_slice) AS slice")
+    # If the table is not stored in order of arrival, every task would otherwise write a small file to every slice.
+    return sliced.hint("rebalance", "slice") if len(cuts) > _MAX_FILES_PER_TASK else sliced
+
+
 class Replay:
     """``rows`` as a ``stream`` whose batches end at ``cuts`` in the timestamp column ``arrival``."""
 
@@ -49,9 +64,8 @@ class Replay:
         self.cuts = list(cuts)
         self._folder = Folder(rows.sparkSession, path)
         if not self._folder.exists("waiting"):
-            passed = F.size(F.filter(F.lit(self.cuts).cast("array<long>"), lambda cut: cut < F.unix_micros(arrival)))
             draft = f"_draft-{uuid.uuid4().hex}"
-            rows.withColumn("slice", passed).write.partitionBy("slice").parquet(self._folder / draft)
+            _with_slice(rows, arrival, self.cuts).write.partitionBy("slice").parquet(self._folder / draft)
             self._folder.make("released")
             self._folder.rename(draft, "waiting")
         self.waiting = sorted(int(name.removeprefix("slice=")) for name in self._folder.names("waiting"))

@@ -34,7 +34,9 @@ class BanFilter:
         timeline = cut_lineage(ban_timeline(bans))
 
         def route(clicks: DataFrame, batch_id: int) -> None:
-            checked = compute_once(check_bans(clicks, timeline))
+            first, last = clicks.selectExpr("min(event_time)", "max(event_time)").first()
+            in_force = timeline.where((F.col("event_time") <= last) & (F.col("last_time") >= first))
+            checked = compute_once(check_bans(clicks, in_force))
             self.passed.append(checked.where("NOT is_blocked"), batch_id)
             self.blocked.append(checked.where("is_blocked"), batch_id)
 

@@ -9,7 +9,9 @@ import pytest
 
 from botsieve.operators import bursts, windows
 from botsieve.operators.rules import BurstRule, WindowRule, detect_bots_sessionized, detect_bots_windowed, label_clicks
-from tests.support import START, assert_same_rows, click_frame, offsets, rows_of
+from botsieve.plans import detection
+from botsieve.plans.shared_sql import CLICKS
+from tests.support import START, assert_same_rows, click_frame, offsets, rows_of, run_sql
 
 TWO_BURSTS = [0, 1, *offsets("5@2 5@3 5@4 5@5"), *range(6, 21), *offsets("5@24 5@25 5@26 5@27"), *range(31, 44)]
 
@@ -123,6 +125,14 @@ def test_spelled_out_windows_hold_every_member_and_give_the_same_labels(spark, r
     assert_same_rows(rows_of(windows.resolve_click_labels(labels).select(short.columns)), rows_of(short))
 
 
+def test_the_members_job_lists_each_click_in_its_ten_windows(spark, awkward):
+    listed = detection.window_click_members(spark, awkward).select("ip", "window_start", "click_count", "event_ids")
+    spelled_out = f"""
+        WITH {CLICKS} SELECT ip, event_time - back, count(*), string_agg(event_id, ',' ORDER BY event_id)
+        FROM clicks, range(10) AS backs(back) GROUP BY ALL"""
+    assert_same_rows(rows_of(listed), rows_of(run_sql(spelled_out, awkward)))
+
+
 @pytest.mark.parametrize("make", [lambda: WindowRule(0), lambda: WindowRule(slide_s=3), lambda: BurstRule(ban_s=-1)])
 def test_impossible_settings_are_refused(make):
     with pytest.raises(ValueError):

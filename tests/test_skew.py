@@ -31,8 +31,8 @@ def a_third_identical(spark):
     return spark.range(0, 90_000, 1, 16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
-@pytest.mark.parametrize("strides", [(), (7,), (4, 4)])
-def test_running_folds_do_not_depend_on_the_strides(spark, strides):
+@pytest.mark.parametrize("stride", [1, 7, 16, 2**62])
+def test_running_folds_do_not_depend_on_the_stride(spark, stride):
     rng = random.Random(2)
     rows, expected = [], []
     for key in "ab":
@@ -44,7 +44,7 @@ def test_running_folds_do_not_depend_on_the_strides(spark, strides):
         expected += [(key, p, v, *folded, least) for p, v, folded, least in zip(positions, values, before, after)]
     points = frame(spark, rows, "key STRING, position BIGINT, value BIGINT")
     folds = {"so_far": total("value"), "best": highest("value"), "least_left": lowest_later("value")}
-    assert_same_rows(rows_of(running(points, ["key"], "position", strides, **folds)), expected)
+    assert_same_rows(rows_of(running(points, ["key"], "position", stride, **folds)), expected)
 
 
 def test_lookup_join_spreads_identical_and_null_keys(spark, a_third_identical, monkeypatch):

@@ -50,6 +50,14 @@ def after_each_batch(clicks: Replay, query, look) -> list:
     return seen
 
 
+def test_a_replay_of_many_slices_keeps_every_row_in_order_of_arrival(spark, tmp_path):
+    rows = frame(spark, [(number, at(number % 40 / 2)) for number in range(200)], "number INT, arrived TIMESTAMP")
+    sliced = replay(rows.repartition(4), "arrived", tmp_path, list(range(19)))
+    assert sliced.waiting == list(range(20))
+    staged = spark.read.parquet(str(tmp_path / "waiting")).select("number", "slice")
+    assert_same_rows(rows_of(staged), [(number, min((number % 40 + 1) // 2, 19)) for number in range(200)])
+
+
 def test_detector_promotes_never_demotes_and_forgets(spark, tmp_path):
     def record(offset: int, arrived: int, event_offset: int) -> tuple:
         payload = json.dumps({"ip": "a", "event_time": START + event_offset})
