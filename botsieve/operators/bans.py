@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import HOUR, LONG_MAX, MICROS, ceil_seconds
+from botsieve.functions.epoch import LONG_MAX, MICROS, MINUTE, ceil_seconds
 from botsieve.operators.joins import ROWS_PER_SALT, lookup_join, skew_join
 from botsieve.operators.rules import BurstRule, WindowRule, judge_seconds, labelled_seconds, with_second_flags
 from botsieve.operators.running import highest, latest_at, lowest_later, running, total, with_chain_start
 from botsieve.operators.timeline import SECOND_KEY, clicks_per_second
 from botsieve.session import cut_lineage
 
-_BAN_STRIDE = HOUR * MICROS
+_BAN_STRIDE = MINUTE * MICROS
 
 
 def valid_bans(bans: DataFrame) -> DataFrame:

@@ -53,7 +53,10 @@ def merge_writes(writes: DataFrame, policy: MergePolicy = "any") -> DataFrame:
 
 
 def verdict_flips(writes: DataFrame) -> DataFrame:
-    """The clicks whose bot verdict was overwritten by a later human verdict, with how often it changed."""
+    """The clicks whose bot verdict was overwritten by a later human verdict, with how often it changed.
+
+    Repeated rows are dropped before the window, which then holds at most one row per batch for any click.
+    """
     before = F.lag("is_bot").over(Window.partitionBy(*HISTORY_KEY).orderBy("batch_id"))
     is_demotion = F.col("before") & ~F.col("is_bot")
     return (

@@ -135,13 +135,15 @@ def with_second_flags(clicks: DataFrame, seconds: DataFrame, flags: Sequence[str
         .groupBy(*word)
         .agg(F.sum("clicks").alias("weight"), *(F.expr(f"bit_or(if({name}, {bit}, 0)) AS _{name}") for name in flags))
     )
-    return lookup_join(clicks.selectExpr(*keyed), words, list(word), "left").selectExpr(
-        *clicks.columns, *(f"coalesce((_{name} & {bit}) != 0, false) AS {name}" for name in flags)
+    return (
+        lookup_join(clicks.selectExpr(*keyed), words, list(word), "left")
+        .withColumns({name: F.expr(f"coalesce((_{name} & {bit}) != 0, false)") for name in flags})
+        .drop(*word, *(f"_{name}" for name in flags))
     )
 
 
 def label_clicks(clicks: DataFrame, **rules: Rule) -> DataFrame:
-    """Keep every row of ``clicks`` and add one verdict column per named rule, never null.
+    """Keep every row of ``clicks`` and add or replace one verdict column per named rule, never null.
 
     Null addresses are judged as one address. A row without ``event_time`` is human and affects no other row.
     """

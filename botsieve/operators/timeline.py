@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 SECOND_KEY = ("ip", "event_time")
 BLOCK_COLUMNS = ("block", "block_size", "offset")
 
-_MIN_BLOCK_BITS = 12
+BLOCK_SIZE = 4_096
 
 
 def clicks_per_second(clicks: DataFrame, *measures: Column) -> DataFrame:
@@ -24,14 +24,16 @@ def clicks_per_second(clicks: DataFrame, *measures: Column) -> DataFrame:
     return clicks.groupBy(*SECOND_KEY).agg(F.count("*").alias("clicks"), *measures)
 
 
-def in_blocks(seconds: DataFrame, before: int, after: int, position: str = "event_time") -> DataFrame:
+def in_blocks(
+    seconds: DataFrame, before: int, after: int, position: str = "event_time", min_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Put each row into its own block of time and into any block that can see it.
 
     A block sees ``before`` seconds ahead of its start and ``after`` seconds past its end. Adds ``block``, its
     ``block_size`` and the row's ``offset`` from its start; a copy's offset lies outside the block. Window frames
     should be ordered by ``offset``: unlike ``position`` it cannot overflow.
     """
-    bits = max(_MIN_BLOCK_BITS, (4 * max(before, after)).bit_length())
+    bits = (max(min_size, 4 * before, 4 * after) - 1).bit_length()
     size = 1 << bits
     offset = f"({position} & {size - 1})"
     shifts = f"CASE WHEN {offset} < {after} THEN array(0, -1) WHEN {offset} >= {size - before} THEN array(0, 1) END"

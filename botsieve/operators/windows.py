@@ -20,6 +20,9 @@ from botsieve.session import cut_lineage
 
 CLICKS_PER_PART = 1_000
 
+# A subnet has up to 256 rows per second, so its blocks are shorter than an address's.
+_SUBNET_BLOCK_SIZE = 128
+
 
 def covering_starts(rule: WindowRule) -> Column:
     """The starts of all windows that contain a row's ``event_time``, as an array."""
@@ -263,7 +266,8 @@ def subnet_bursts(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFra
     """Windows in which a /24 subnet reaches the threshold although none of its addresses does."""
     seconds = clicks_per_second(clicks).withColumn("subnet", ipv4_subnet(F.col("ip"))).where("subnet IS NOT NULL")
     # A window that starts in a block ends at most ``after`` seconds past it, so its clicks are all in sight.
-    blocks = rule.with_peak(in_blocks(seconds, 0, rule.after), "subnet_peak", keys=["subnet"])
+    blocks = in_blocks(seconds, 0, rule.after, min_size=_SUBNET_BLOCK_SIZE)
+    blocks = rule.with_peak(blocks, "subnet_peak", keys=["subnet"])
     return (
         count_block_windows(blocks.where(F.col("subnet_peak") >= rule.threshold), rule, ["subnet", "ip"])
         .groupBy("subnet", "block", "window_start")

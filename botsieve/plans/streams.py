@@ -103,23 +103,19 @@ def stream_bot_registry(
     return registry.read().select(*ENTRY_COLUMNS)
 
 
-@dataclass(frozen=True)
-class _RegistryOutage:
+class _FailingRegistry(BotRegistry):
     """A registry that cannot be reached from a given batch on, which stops the detector between its two writes."""
 
-    registry: BotRegistry
-    from_batch: int
-
     MESSAGE = "Restart drill: the registry is unreachable"
 
-    @property
-    def ttl_s(self) -> int:
-        return self.registry.ttl_s
+    def __init__(self, spark: SparkSession, path: str, ttl_s: int, from_batch: int) -> None:
+        super().__init__(spark, path, ttl_s)
+        self._from_batch = from_batch
 
     def upsert(self, bots: DataFrame, batch_id: int, as_of: Column) -> None:
-        if batch_id >= self.from_batch:
+        if batch_id >= self._from_batch:
             raise ConnectionError(self.MESSAGE)
-        self.registry.upsert(bots, batch_id, as_of)
+        super().upsert(bots, batch_id, as_of)
 
 
 def stream_detection_restart(
@@ -131,7 +127,8 @@ def stream_detection_restart(
     """
     run = Run.of(spark, data_dir, "click_topic", output, slices)
     history, registry = _detector_stores(spark, run, KafkaTopic.origin, ttl_minutes)
-    outage = _RegistryOutage(registry, from_batch=max(len(run.replay.waiting) - 1, 0) // 2)
+    halfway = max(len(run.replay.waiting) - 1, 0) // 2
+    outage = _FailingRegistry(spark, f"{run.folder}/registry", registry.ttl_s, from_batch=halfway)
     try:
         play([run.replay], [start_detector(run.replay.stream, history, outage, run.checkpoint, settings=run.settings)])
     except StreamingQueryException as failure:

@@ -67,6 +67,7 @@ class Replay:
             draft = f"_draft-{uuid.uuid4().hex}"
             _with_slice(rows, arrival, self.cuts).write.partitionBy("slice").parquet(self._folder / draft)
             self._folder.make("released")
+            self._folder.make("played")
             self._folder.rename(draft, "waiting")
         self.waiting = sorted(int(name.removeprefix("slice=")) for name in self._folder.names("waiting"))
         self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self._folder / "released/*")
@@ -83,6 +84,11 @@ class Replay:
             self._folder.rename(f"waiting/slice={number}", f"released/{number}")
             self.waiting.remove(number)
 
+    def set_played_aside(self) -> None:
+        """Move all but the latest of the processed slices out of sight, so that the source need not list them again."""
+        for name in sorted(self._folder.names("released"), key=int)[:-1]:
+            self._folder.rename(f"released/{name}", f"played/{name}")
+
 
 def replay_table(
     spark: SparkSession,
@@ -111,6 +117,8 @@ def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery]) -> None:
                 replay.release(number)
             for query in queries:
                 query.processAllAvailable()
+            for replay in replays:
+                replay.set_played_aside()
     finally:
         for query in queries:
             query.stop()

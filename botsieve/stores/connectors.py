@@ -39,6 +39,8 @@ class CassandraHistory:
     options: Mapping[str, str] = field(default_factory=dict)
     source: str = "org.apache.spark.sql.cassandra"
 
+    has_batches = False
+
     def _options(self) -> dict[str, str]:
         return {"keyspace": self.keyspace, "table": self.table, **self.options}
 
@@ -77,6 +79,11 @@ class RedisRegistry:
         """How long an entry lives."""
         return self.entries.ttl_s
 
+    @property
+    def has_batches(self) -> bool:
+        """Whether any batch has been upserted."""
+        return self.entries.has_batches
+
     def upsert(self, bots: DataFrame, batch_id: int, as_of: Column) -> None:
         """Merge the batch into the entries, then send those that it changed."""
         self.entries.upsert(bots, batch_id, as_of)

@@ -21,6 +21,10 @@ _PROVENANCE_COLUMNS = "first_batch_id BIGINT, last_batch_id BIGINT, write_count
 class HistoryStore(Protocol):
     """What the streaming detector needs from a click history."""
 
+    @property
+    def has_batches(self) -> bool:
+        """Whether the store remembers batches, and would therefore skip a new stream's batches of the same numbers."""
+
     def upsert(self, labels: DataFrame, batch_id: int) -> int:
         """Insert or update one row per click, and return their number. Repeating a batch changes nothing."""
 
@@ -46,6 +50,11 @@ class ClickHistory:
         elif folder.read_text(_LAYOUT_FILE) != layout:
             raise ValueError(f"The history in {path} was created as {folder.read_text(_LAYOUT_FILE)}, not {layout}")
 
+    @property
+    def has_batches(self) -> bool:
+        """Whether any batch has been upserted."""
+        return self.table.has_batches
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ClickHistory:
         """An existing history, with the columns and the policy that it was created with."""

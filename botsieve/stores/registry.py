@@ -30,6 +30,10 @@ class RegistryStore(Protocol):
 
     ttl_s: int
 
+    @property
+    def has_batches(self) -> bool:
+        """Whether the store remembers batches, and would therefore skip a new stream's batches of the same numbers."""
+
     def upsert(self, bots: DataFrame, batch_id: int, as_of: Column) -> None:
         """List ``ip, last_bot_activity`` at the instant ``as_of``. Repeating a batch changes nothing."""
 
@@ -48,6 +52,11 @@ class BotRegistry:
         self.ttl_s = ttl_s
         self.expiry = expiry
 
+    @property
+    def has_batches(self) -> bool:
+        """Whether any batch has been upserted."""
+        return self.table.has_batches
+
     def upsert(self, bots: DataFrame, batch_id: int, as_of: Column) -> None:
         """List ``ip, last_bot_activity`` at the instant ``as_of``, and remove the entries that have expired by then."""
         self.apply(bots.withColumns({"batch_id": F.lit(batch_id), "written_at": as_of}), batch_id, as_of)

@@ -69,6 +69,11 @@ class BatchTable:
         """The greatest committed batch, or None while the table is new."""
         return self._commits[-1].batch_id if self._commits else None
 
+    @property
+    def has_batches(self) -> bool:
+        """Whether any numbered batch has been committed. Rewriting a new table does not count."""
+        return bool(self._commits) and self.last_batch_id >= 0
+
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Add a batch of rows. Returns how many the batch holds."""
         return self._write(rows, batch_id, 0, is_snapshot=False)

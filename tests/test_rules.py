@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.operators import bursts, windows
 from botsieve.operators.rules import BurstRule, WindowRule, detect_bots_sessionized, detect_bots_windowed, label_clicks
@@ -83,6 +84,12 @@ def test_addresses_do_not_add_up_but_null_ones_do(spark):
     assert rows_of(flagged) == [(None, 0)] * 20
 
 
+def test_other_columns_pass_through_and_an_old_verdict_is_replaced(two_bursts):
+    own = {"user agent": F.lit("x"), "is_bot": F.lit(False), "weight": F.lit(1), "geo.city": F.lit(None).cast("string")}
+    labelled = detect_bots_windowed(two_bursts.withColumns(own))
+    assert labelled.columns == [*two_bursts.columns, *own] and len(bot_rows(labelled)) == 55
+
+
 @pytest.mark.parametrize(
     "rule",
     [WindowRule(), WindowRule(7, 6, 3), WindowRule(3, 1), WindowRule(60, 2_000, 500), BurstRule(), BurstRule(4, 0, 9)],

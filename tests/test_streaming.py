@@ -6,6 +6,7 @@ import json
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from botsieve.operators.rules import BurstRule
 from botsieve.plans import streams
@@ -89,6 +90,15 @@ def test_detector_promotes_never_demotes_and_forgets(spark, tmp_path):
     assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2, 2]
 
 
+def test_a_new_checkpoint_may_not_take_over_used_stores(spark, tmp_path):
+    history = ClickHistory(spark, str(tmp_path / "history"), KafkaTopic.origin)
+    registry = BotRegistry(spark, str(tmp_path / "registry"))
+    registry.upsert(frame(spark, [], "ip STRING, last_bot_activity TIMESTAMP"), 0, F.lit(at(0)))
+    records = spark.readStream.schema(SCHEMAS["click_topic"]).parquet(str(tmp_path))
+    with pytest.raises(ValueError, match="another stream"):
+        start_detector(records, history, registry, str(tmp_path / "checkpoint"))
+
+
 def test_a_late_click_starts_a_ban_that_covers_clicks_already_stored(spark, tmp_path):
     clicks = click_batches(spark, tmp_path, {70: "18@49 1@59 1@64 1@65", 300: "1@50"})
     history = ClickHistory(spark, str(tmp_path / "history"))
