@@ -20,7 +20,10 @@ _SLACK = 1e-9
 
 
 def _distinct_sets(targets: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """``ip, set_id, size`` for each address, and ``set_id, size, target`` for each distinct set of targets."""
+    """``ip, set_id, size`` for each address, and ``set_id, size, target`` for each distinct set of targets.
+
+    Sets are told apart by their size and a 128-bit fingerprint, which needs no set to be gathered in one place.
+    """
     fingerprints = targets.groupBy("ip").agg(
         F.count("*").alias("size"), *(F.expr(f"bit_xor(xxhash64({seed}, target)) AS hash{seed}") for seed in (0, 1))
     )

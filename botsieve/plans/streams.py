@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import MINUTE
-from botsieve.operators.decoding import unwrap_envelope
+from botsieve.operators.decoding import WIRE_FIELDS, unwrap_envelope
 from botsieve.operators.delivery import RECORD_KEY
 from botsieve.operators.joins import skew_join
 from botsieve.operators.rules import BurstRule
 from botsieve.session import work_folder
+from botsieve.sources.logs import follow_click_lines, write_click_lines
 from botsieve.sources.replay import Replay, play, replay_table
 from botsieve.sources.tables import read_table
 from botsieve.sources.topics import FolderTopic, KafkaTopic
+from botsieve.stores.files import Folder, draft_name
 from botsieve.stores.history import ClickHistory
 from botsieve.stores.registry import ENTRY_COLUMNS, BotRegistry
 from botsieve.streaming.activity import HotWindowAlerts, ListingPeriods, MinuteTraffic, Visits
@@ -187,6 +189,24 @@ def land_topic_clicks(
     return spark.read.schema(typed_clicks(run.replay.stream).schema).parquet(table)
 
 
+def resend_archive(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Send the archive down the ingest route again, as log files, through the topic and into a typed table.
+
+    This feeds a new consumer with old clicks and shows that the route loses nothing: it returns the landed
+    ``type, ip, event_time, url``, which are the archive's own. The archive is exported once per ``output``.
+    """
+    folder = Folder(spark, work_folder(spark, output, "resend"))
+    if not folder.exists("log"):
+        draft = draft_name()
+        write_click_lines(read_table(spark, data_dir, "click_archive"), folder / draft)
+        folder.rename(draft, "log")
+    topic = FolderTopic(folder / "topic")
+    ingest = publish_clicks(follow_click_lines(spark, folder / "log"), topic, folder / "ingest-checkpoint")
+    records = topic.subscribe(spark, folder / "checkpoint")
+    play([], [ingest, land_clicks(records, folder / "clicks", folder / "checkpoint", drop_redelivered=False)])
+    return spark.read.schema(typed_clicks(records).schema).parquet(folder / "clicks").select(*WIRE_FIELDS)
+
+
 def stream_burst_labels(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:

@@ -56,6 +56,8 @@ SELECT partition_id, record_offset, event_id, type, ip, url, event_time,
     CASE WHEN event_time BETWEEN 0 AND 253402300799 THEN {instant('event_time')} END AS datetime
 FROM decoded"""
 
+RESEND_ARCHIVE = "SELECT type, ip, event_time, url FROM click_archive"
+
 STREAM_BURST_LABELS = f"""
 WITH {TIMELY_CLICKS}, {burst_rule('clicks')} SELECT event_id, ip, event_time, by_burst AS is_bot FROM burst_labelled"""
 

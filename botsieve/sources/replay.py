@@ -8,7 +8,6 @@ from where it was, so it resumes together with the job that reads it.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.sources.tables import ARRIVAL_COLUMNS, read_table, table_path
-from botsieve.stores.files import Folder
+from botsieve.stores.files import Folder, draft_name
 from botsieve.streaming.runtime import StreamSettings
 
 MIN_SLICES = 3
@@ -64,7 +63,7 @@ class Replay:
         self.cuts = list(cuts)
         self._folder = Folder(rows.sparkSession, path)
         if not self._folder.exists("waiting"):
-            draft = f"_draft-{uuid.uuid4().hex}"
+            draft = draft_name()
             _with_slice(rows, arrival, self.cuts).write.partitionBy("slice").parquet(self._folder / draft)
             self._folder.make("released")
             self._folder.make("played")

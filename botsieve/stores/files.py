@@ -7,6 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def draft_name() -> str:
+    """A unique hidden name under which to finish something before it is renamed into place."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -57,7 +62,7 @@ class Folder:
     def write_once(self, name: str, text: str) -> None:
         """Publish a small text file whole, unless it is there already."""
         if not self.exists(name):
-            draft = f"_draft-{uuid.uuid4().hex}"
+            draft = draft_name()
             stream = self._fs.create(self._at(draft), False)
             try:
                 stream.write(bytearray(text.encode()))

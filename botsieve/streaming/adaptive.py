@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from botsieve.models.classifier import with_split
 from botsieve.models.features import is_other_type
 from botsieve.operators.decoding import is_acceptable
 from botsieve.operators.rules import WindowRule
-from botsieve.stores.files import Folder
+from botsieve.stores.files import Folder, draft_name
 from botsieve.stores.keyed import KeyedTable
 from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out
@@ -118,7 +116,7 @@ class AdaptiveScores:
     def _retrain(self, batch_id: int) -> None:
         model = scoring.train(self._examples(self._reviewed.read()), ["ip"], _FEATURES, scoring.forest())
         if model is not None:
-            draft = f"_draft-{uuid.uuid4().hex}"
+            draft = draft_name()
             model.save(self._models / draft)
             self._models.rename(draft, str(batch_id))
 

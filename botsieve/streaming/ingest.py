@@ -31,15 +31,21 @@ def typed_clicks(records: DataFrame, source: str = "") -> DataFrame:
 
 
 def land_clicks(
-    records: DataFrame, path: str, checkpoint: str, settings: StreamSettings = StreamSettings(), source: str = ""
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    settings: StreamSettings = StreamSettings(),
+    *,
+    source: str = "",
+    drop_redelivered: bool = True,
 ) -> StreamingQuery:
     """Append every distinct record of a topic to a Parquet table of ``typed_clicks``, exactly once.
 
     A redelivered record keeps its ``appended_at``, so the positions seen can be forgotten by that time. The age of
-    the click inside plays no part.
+    the click inside plays no part. A source that never repeats a position needs no ``drop_redelivered`` and no state.
     """
-    distinct = records.withWatermark("appended_at", f"{settings.watermark_delay_s} seconds").dropDuplicates(
-        [*origin_of(records), "appended_at"]
-    )
-    writer = typed_clicks(distinct, source).writeStream.format("parquet").option("path", path)
+    if drop_redelivered:
+        watermarked = records.withWatermark("appended_at", f"{settings.watermark_delay_s} seconds")
+        records = watermarked.dropDuplicates([*origin_of(records), "appended_at"])
+    writer = typed_clicks(records, source).writeStream.format("parquet").option("path", path)
     return start(records.sparkSession, writer, checkpoint, settings)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -74,9 +75,25 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def run_side_by_side(
+    request: pytest.FixtureRequest, spark: SparkSession, work: Callable[[SparkSession, str], object]
+) -> dict[str, Future]:
+    """Do ``work`` for the ``name`` of every selected test that uses the requesting fixture, several at a time.
+
+    Jobs on small tables spend their time planning, not computing. Each gets a session of its own.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(work, spark.newSession(), name) for name in names}
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples, with instants as epoch microseconds."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     return list(zip(*(column.to_pylist() for column in columns)))
 
@@ -88,9 +105,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
     """The result has the statement's columns, types and rows, up to rounding. Returns the number of rows."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     for mine, theirs in zip(actual.schema.types, expected.schema.types):
         assert mine == theirs or (pa.types.is_timestamp(mine) and pa.types.is_timestamp(theirs))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from botsieve.cli import build_parser
-from botsieve.session import CHECKPOINT_SETTING, shared_folder, work_folder
+from botsieve.session import CHECKPOINT_SETTING, cut_lineage, shared_folder, work_folder
 from botsieve.stores.history import ClickHistory
 from botsieve.stores.registry import BotRegistry
 
@@ -48,10 +48,13 @@ def test_the_detector_needs_a_topic_and_both_stores():
         build_parser().parse_args("detect --checkpoint c --topic-folder t --history h".split())
 
 
-def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, monkeypatch):
+def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path, monkeypatch):
     assert work_folder(spark, None, "job").startswith(shared_folder(spark))
     assert work_folder(spark, None, "job") != work_folder(spark, None, "job")
 
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default: {CHECKPOINT_SETTING: str(tmp_path)}.get(name))
+    assert cut_lineage(spark.range(3)).count() == 3 and list(tmp_path.glob("*/rdd-*"))
+
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")

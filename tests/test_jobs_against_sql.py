@@ -6,6 +6,7 @@ import itertools
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.cli import jobs
 from botsieve.operators import joins
@@ -21,7 +22,7 @@ from botsieve.plans import (
 )
 from botsieve.sources.replay import Replay
 from botsieve.stores.files import Folder
-from tests.support import assert_matches_sql, data_set
+from tests.support import assert_matches_sql, data_set, run_side_by_side
 
 JOBS = jobs()
 
@@ -34,9 +35,19 @@ TABLE_SQL = statements(detection_sql, ingest_sql, stores_sql, bans_sql, reports_
 STREAM_SQL = statements(streams_sql)
 
 
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward):
+    return run_side_by_side(request, spark, lambda own, name: JOBS[name](own, awkward).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty):
+    return run_side_by_side(request, spark, lambda own, name: JOBS[name](own, empty).toArrow())
+
+
 @pytest.mark.parametrize("name", TABLE_SQL)
-def test_table_job_on_awkward_rows(spark, awkward, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward), TABLE_SQL[name], awkward) > 0
+def test_table_job_on_awkward_rows(on_awkward_rows, awkward, name):
+    assert assert_matches_sql(on_awkward_rows[name].result(), TABLE_SQL[name], awkward) > 0
 
 
 @pytest.mark.parametrize(
@@ -79,9 +90,11 @@ def failing_call(function, number: int):
 @pytest.mark.parametrize("name", STREAM_SQL)
 def test_stream_job_resumes_after_a_crash(spark, awkward, tmp_path, monkeypatch, name):
     """The crash comes after a batch's data is written and before it is committed, or else between two batches."""
-    options = {"output": str(tmp_path), "slices": 4}
+    options = {"output": str(tmp_path)} | ({} if name == "resend_archive" else {"slices": 4})
     with monkeypatch.context() as patch, pytest.raises((StreamingQueryException, OSError), match="injected failure"):
-        if name == "land_topic_clicks":
+        if name == "resend_archive":
+            patch.setattr(StreamingQuery, "processAllAvailable", failing_call(StreamingQuery.processAllAvailable, 2))
+        elif name == "land_topic_clicks":
             patch.setattr(Replay, "release", failing_call(Replay.release, 3))
         else:
             patch.setattr(Folder, "touch", failing_call(Folder.touch, 4))
@@ -97,9 +110,9 @@ def test_stream_job_when_cached_partitions_are_lost(spark, awkward, monkeypatch,
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty, name):
-    result, sql = JOBS[name](spark, empty), {**TABLE_SQL, **STREAM_SQL}.get(name)
+def test_job_on_empty_tables(on_empty_tables, empty, name):
+    result, sql = on_empty_tables[name].result(), {**TABLE_SQL, **STREAM_SQL}.get(name)
     if sql:
         assert_matches_sql(result, sql, empty)
     else:
-        assert result.count() == 0
+        assert result.num_rows == 0

@@ -8,7 +8,7 @@ import pytest
 
 from botsieve.cli import jobs
 from tests.awkward import END, awkward_tables, moment
-from tests.support import write_tables
+from tests.support import run_side_by_side, write_tables
 
 WILD = "wild"
 
@@ -37,7 +37,11 @@ def wild(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp(WILD), **tables)
 
 
+@pytest.fixture(scope="module")
+def row_counts(request, spark, wild):
+    return run_side_by_side(request, spark, lambda own, name: JOBS[name](own, wild).toArrow().num_rows)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_completes(spark, wild, name):
-    result = JOBS[name](spark, wild)
-    assert result.selectExpr("count(hash(*))").first()[0] > 0
+def test_job_completes(row_counts, name):
+    assert row_counts[name].result() > 0
