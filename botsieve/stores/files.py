@@ -70,6 +70,13 @@ class Folder:
                 stream.close()
             self.rename(draft, name)
 
+    def pin(self, name: str, text: str) -> None:
+        """Record a setting on first use, and refuse a different one from then on."""
+        if not self.exists(name):
+            self.write_once(name, text)
+        elif (pinned := self.read_text(name)) != text:
+            raise ValueError(f"{self.path} was created as {pinned}, not {text}")
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._at(name))

@@ -44,11 +44,7 @@ class ClickHistory:
         schema = ", ".join(part for part in (HISTORY_COLUMNS, origin, _PROVENANCE_COLUMNS) if part)
         self.table = BatchTable(spark, path, schema, time_column="event_time")
         self.policy = policy
-        folder, layout = Folder(spark, path), json.dumps({"origin": origin, "policy": policy})
-        if not folder.exists(_LAYOUT_FILE):
-            folder.write_once(_LAYOUT_FILE, layout)
-        elif folder.read_text(_LAYOUT_FILE) != layout:
-            raise ValueError(f"The history in {path} was created as {folder.read_text(_LAYOUT_FILE)}, not {layout}")
+        Folder(spark, path).pin(_LAYOUT_FILE, json.dumps({"origin": origin, "policy": policy}))
 
     @property
     def has_batches(self) -> bool:

@@ -2,7 +2,8 @@
 
 Spark's windowed aggregation holds one row of counters per address and minute, wide enough to include the seconds on
 either side that a rule can see. A row has the same size whether it counts one click or a billion, tasks add up their
-counts before the shuffle, and the watermark evicts a row once no acceptable click can reach it.
+counts before the shuffle, and the watermark evicts a row once no acceptable click can reach it. The row
+has one counter per second in sight, which suits windows of up to a minute or two.
 
 Each micro-batch carries the rows that changed together with the clicks that changed them. Subtracting the one from
 the other gives the counts as they were, so a rule can be applied to both and say exactly what the batch altered.
@@ -21,6 +22,7 @@ from botsieve.functions.epoch import MICROS, MINUTE
 from botsieve.operators.rules import Rule
 from botsieve.operators.timeline import SECOND_KEY, clicks_per_second, own_rows
 from botsieve.session import compute_once
+from botsieve.stores.files import Folder
 from botsieve.streaming.runtime import StreamSettings, fan_out, with_lateness
 
 
@@ -110,7 +112,10 @@ def watch_rule(
 
     ``keep`` names further columns for ``Changes.clicks``. With ``bots_only``, ``Changes.seconds`` is limited to
     seconds with bot clicks, which is much cheaper. With ``drop_redelivered``, rows count once per ``event_id``.
+
+    What the stored counters mean depends on how far the rule looks, so that cannot change for a ``checkpoint``.
     """
+    Folder(rows.sparkSession, checkpoint).pin("sight", f"a rule that sees {rule.before} s back, {rule.after} s ahead")
     dated = with_lateness(rows, arrival, settings)
     if drop_redelivered:
         dated = dated.dropDuplicates(["event_id", "datetime"])

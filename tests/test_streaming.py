@@ -105,6 +105,8 @@ def test_a_late_click_starts_a_ban_that_covers_clicks_already_stored(spark, tmp_
     query = start_labelling(clicks.stream, history, str(tmp_path / "checkpoint"), BurstRule(), SETTINGS)
     bots = after_each_batch(clicks, query, lambda: sorted(rows_of(history.read().where("is_bot").select("event_time"))))
     assert bots == [[], [(START + 59,), (START + 64,)]]
+    with pytest.raises(ValueError, match="sees 15 s back"):
+        start_labelling(clicks.stream, history, str(tmp_path / "checkpoint"), BurstRule(ban_s=6), SETTINGS)
 
 
 def test_the_feed_can_take_a_verdict_back_in_a_later_round_but_not_within_one(spark, tmp_path):
