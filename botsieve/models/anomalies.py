@@ -1,13 +1,14 @@
 """Score how far an address's hour departs from normal traffic, to notice bots that no rule or review describes.
 
 Normal is a Gaussian fitted to the hours that the window rule does not flag, and fitted again without the hours that
-were far from the first fit, so that undetected bots do not widen it. The score is the Mahalanobis distance.
+were far from the first fit, so that undetected bots do not widen it. The score is the Mahalanobis distance. Real
+traffic has heavier tails than a Gaussian, so the score that raises an alert is learned from the traffic as well.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -18,9 +19,10 @@ from botsieve.functions.epoch import HOUR, floor_to
 from botsieve.models.features import BEHAVIOUR_FEATURES, behaviour_features
 from botsieve.operators.rules import WindowRule
 
-# A Gaussian in nine dimensions lies this far from its mean about once in a thousand draws.
-OUTLIER_DISTANCE = 5.3
+ALERT_SHARE = 0.01
 
+# A Gaussian in nine dimensions lies this far from its mean about once in a thousand draws.
+_REFIT_DISTANCE = 5.3
 _RIDGE = 1e-3
 _REFITS = 2
 _DEVIATION = "STRUCT<size: DOUBLE, name: STRING>"
@@ -28,10 +30,11 @@ _DEVIATION = "STRUCT<size: DOUBLE, name: STRING>"
 
 @dataclass(frozen=True)
 class NormalTraffic:
-    """The mean and covariance of the ``BEHAVIOUR_FEATURES`` in normal hours."""
+    """The mean and covariance of the ``BEHAVIOUR_FEATURES`` in normal hours, and the distance that is abnormal."""
 
     mean: list[float]
     covariance: list[list[float]]
+    alert_distance: float = _REFIT_DISTANCE
 
     @classmethod
     def of(cls, hours: DataFrame) -> NormalTraffic:
@@ -54,7 +57,7 @@ class NormalTraffic:
     def from_json(cls, text: str) -> NormalTraffic:
         """Read back ``to_json``."""
         saved = json.loads(text)
-        return cls(saved["mean"], saved["covariance"])
+        return cls(saved["mean"], saved["covariance"], saved["alert_distance"])
 
     def distance(self) -> Column:
         """The Mahalanobis distance of a row's features from the mean."""
@@ -81,17 +84,18 @@ def address_hours(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFra
     return hours.withColumn("is_flagged_by_rule", F.col("peak_count") >= rule.threshold)
 
 
-def learn_normal(hours: DataFrame) -> NormalTraffic:
-    """Fit normal traffic to ``address_hours``."""
+def learn_normal(hours: DataFrame, alert_share: float = ALERT_SHARE) -> NormalTraffic:
+    """Fit normal traffic to ``address_hours``, so that about ``alert_share`` of the unflagged ones raise an alert."""
     unflagged = hours.where(~F.col("is_flagged_by_rule"))
     normal = NormalTraffic.of(unflagged)
     for _ in range(_REFITS):
-        normal = NormalTraffic.of(unflagged.where(normal.distance() <= OUTLIER_DISTANCE))
-    return normal
+        normal = NormalTraffic.of(unflagged.where(normal.distance() <= _REFIT_DISTANCE))
+    alert_distance = unflagged.select(F.percentile_approx(normal.distance(), 1 - alert_share)).first()[0]
+    return normal if alert_distance is None else replace(normal, alert_distance=alert_distance)
 
 
 def score_hours(hours: DataFrame, normal: NormalTraffic) -> DataFrame:
-    """Each hour's ``anomaly_score``, whether that is beyond ``OUTLIER_DISTANCE``, and the feature to look at first."""
+    """Each hour's ``anomaly_score``, whether it ``is_anomaly``, and the feature to look at first."""
     return hours.select(
         "ip",
         "hour_start",
@@ -100,4 +104,4 @@ def score_hours(hours: DataFrame, normal: NormalTraffic) -> DataFrame:
         "is_flagged_by_rule",
         normal.distance().alias("anomaly_score"),
         normal.oddest_feature().alias("oddest_feature"),
-    ).withColumn("is_anomaly", F.col("anomaly_score") > OUTLIER_DISTANCE)
+    ).withColumn("is_anomaly", F.col("anomaly_score") > normal.alert_distance)

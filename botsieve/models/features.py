@@ -22,7 +22,7 @@ CROWD_SIZE = 3
 BEHAVIOUR_FEATURES = (
     "log_clicks",
     "log_peak",
-    "clicks_per_second",
+    "log_clicks_per_second",
     "quick_share",
     "pause_share",
     "steady_share",
@@ -70,7 +70,7 @@ def behaviour_features(clicks: DataFrame, rule: WindowRule = WindowRule(), **per
         "peak_count",
         F.log(clicks_sent).alias("log_clicks"),
         F.log("peak_count").alias("log_peak"),
-        F.log(clicks_sent / active).alias("clicks_per_second"),
+        F.log(clicks_sent / active).alias("log_clicks_per_second"),
         (F.col("quick_steps") / active).alias("quick_share"),
         (F.col("pauses") / active).alias("pause_share"),
         (F.col("steady_steps") / active).alias("steady_share"),

@@ -47,7 +47,9 @@ def ip_behaviour_clusters(
     return assigned
 
 
-def ip_anomaly_scores(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def ip_anomaly_scores(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, alert_share: float = anomalies.ALERT_SHARE
+) -> DataFrame:
     """Score each address and hour by its distance from normal traffic. A model found in ``output`` is used again.
 
     Returns ``ip, hour_start``, its volume, whether the rule flags it, the ``anomaly_score``, ``is_anomaly`` and the
@@ -56,7 +58,7 @@ def ip_anomaly_scores(spark: SparkSession, data_dir: str, *, output: str | None
     hours = cut_lineage(anomalies.address_hours(read_clicks(spark, data_dir)))
     folder = Folder(spark, work_folder(spark, output, "normal-traffic"))
     if not folder.exists("model.json"):
-        folder.write_once("model.json", anomalies.learn_normal(hours).to_json())
+        folder.write_once("model.json", anomalies.learn_normal(hours, alert_share).to_json())
     return anomalies.score_hours(hours, anomalies.NormalTraffic.from_json(folder.read_text("model.json")))
 
 

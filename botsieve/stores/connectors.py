@@ -16,6 +16,7 @@ from botsieve.functions.epoch import MICROS
 from botsieve.session import cached
 from botsieve.stores.registry import BotRegistry
 
+# The history's table: partitioned by address, with each address's clicks in time order.
 CASSANDRA_TABLE = """
 CREATE TABLE {keyspace}.{table} (
     ip text, event_time bigint, event_id uuid, type text, url text, is_bot boolean,

@@ -20,7 +20,7 @@ from botsieve.streaming.runtime import StreamSettings, fan_out
 
 _SKETCH_PRECISION = 8
 
-_FEATURES = ("log_clicks", "url_variety", "clicks_per_second", "seconds_per_minute", "other_type_share")
+_FEATURES = ("log_clicks", "url_variety", "log_clicks_per_second", "log_seconds_per_minute", "other_type_share")
 
 
 def running_profiles(events: DataFrame, reviews: DataFrame, lateness_s: int) -> DataFrame:

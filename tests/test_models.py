@@ -106,7 +106,7 @@ def test_planted_bots_under_the_threshold_are_the_strongest_anomalies(spark, tmp
     scores = to_pandas(learning.ip_anomaly_scores(spark, write_tables(tmp_path, click_events=events)))
     strongest = scores.nlargest(2, "anomaly_score")
     assert set(strongest.ip) == set(planted) and strongest.is_anomaly.all() and not strongest.is_flagged_by_rule.any()
-    assert scores.is_anomaly.mean() < 0.1
+    assert scores.is_anomaly.mean() <= 0.01
 
 
 def test_anomalies_single_out_reviewed_bots_that_the_rule_misses(spark):
@@ -114,6 +114,8 @@ def test_anomalies_single_out_reviewed_bots_that_the_rule_misses(spark):
     missed = run_sql(f"{LABELS} WHERE label IS NOT NULL AND peak_count < 20", data_set("sf0.1")).to_pandas()
     worst = missed.merge(scores.groupby("ip", as_index=False).anomaly_score.max())
     assert area_under_curve(worst.label, worst.anomaly_score) > 0.85
+    alerts = missed.merge(scores[scores.is_anomaly])
+    assert alerts.label.astype(bool).mean() > 0.8
 
 
 def test_the_adaptive_model_retrains_and_holds_up_on_held_out_addresses(spark, tmp_path):
