@@ -2,7 +2,8 @@
 
 The search is exact. It uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (2008): with all sets ordered rarest url first, two similar sets must share one of their leading
-urls. Popular urls come last and so produce no candidates. Addresses with equal sets are searched only once.
+urls. Popular urls come last and so produce no candidates. Sets that meet by chance are turned away inside the join by
+the bound of Sandes et al., "Bitmap Filter" (2020), and addresses with equal sets are searched only once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from botsieve.operators.joins import salted_join, skew_join
 from botsieve.operators.rules import WindowRule
 from botsieve.session import cut_lineage
 
-_SHADES = 256
+_BANDS_PER_RARITY = 256
+_BITMAP_WORDS = 4
+
+# Keeps rounding from making a filter stricter than the threshold. The final test needs none.
 _SLACK = 1e-9
 
 
@@ -40,7 +44,7 @@ def _with_remainder(sets: DataFrame) -> DataFrame:
     keeps the window small for a set of any size.
     """
     holders = sets.groupBy("target").agg(F.count("*").alias("holders")).where("holders > 1")
-    band = F.floor(4 * F.log2("holders")) * _SHADES + F.pmod(F.xxhash64("target"), F.lit(_SHADES))
+    band = F.floor(4 * F.log2("holders")) * _BANDS_PER_RARITY + F.pmod(F.xxhash64("target"), F.lit(_BANDS_PER_RARITY))
     banded = skew_join(sets, holders.select("target", band.alias("band")), ["target"])
     from_here_on = Window.partitionBy("set_id").orderBy(F.desc("band"))
     remainder = F.sum("count").over(from_here_on).alias("remainder")
@@ -48,21 +52,41 @@ def _with_remainder(sets: DataFrame) -> DataFrame:
     return skew_join(banded, bands, ["set_id", "band"]).drop("band")
 
 
-def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """``large_id, small_id, shared_urls, similarity`` for the different sets that reach the threshold."""
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """``set_id, bitmap``, in which each target flips one bit. Two bitmaps differ in no more bits than their sets do."""
+    place = f"pmod(xxhash64(target), {64 * _BITMAP_WORDS})"
+    bit = f"shiftleft(1L, int({place} % 64))"
+    words = (f"bit_xor(if({place} div 64 = {word}, {bit}, 0))" for word in range(_BITMAP_WORDS))
+    return sets.groupBy("set_id").agg(F.expr(f"array({', '.join(words)}) AS bitmap"))
+
+
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """``large_id, small_id, sizes`` for the pairs of different sets that no filter can rule out."""
     share = threshold / (1 + threshold) - _SLACK
-    leading = cut_lineage(_with_remainder(sets).where(F.col("remainder") >= (threshold - _SLACK) * F.col("size")))
-    large = leading.selectExpr("target", "set_id AS large_id", "size AS large", "remainder AS large_rest")
-    small = leading.where(F.col("remainder") >= 2 * share * F.col("size")).selectExpr(
-        "target", "set_id AS small_id", "size AS small", "remainder AS small_rest"
-    )
-    candidates = (
-        salted_join(large, small, ["target"], spread_by="large_id")
+    prefixes = _with_remainder(sets).where(F.col("remainder") >= (threshold - _SLACK) * F.col("size"))
+    leading = cut_lineage(skew_join(prefixes, _bitmaps(sets), ["set_id"]))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(
+            "target", f"set_id AS {name}_id", f"size AS {name}", f"remainder AS {name}_rest", f"bitmap AS {name}_bits"
+        )
+
+    indexed = leading.where(F.col("remainder") >= 2 * share * F.col("size"))
+    sizes = F.col("large") + F.col("small")
+    differing = F.expr(" + ".join(f"bit_count(large_bits[{n}] ^ small_bits[{n}])" for n in range(_BITMAP_WORDS)))
+    most_shared = F.least("large_rest", "small_rest", (sizes - differing) / 2)
+    return (
+        salted_join(side(leading, "large"), side(indexed, "small"), ["target"], spread_by="large_id")
+        .where(most_shared >= share * sizes)
         .where("large > small OR (large = small AND large_id > small_id)")
-        .where(F.least("large_rest", "small_rest") >= share * (F.col("large") + F.col("small")))
-        .select("large_id", "small_id", (F.col("large") + F.col("small")).alias("sizes"))
+        .select("large_id", "small_id", sizes.alias("sizes"))
         .distinct()
     )
+
+
+def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """``large_id, small_id, shared_urls, similarity`` for the different sets that reach the threshold."""
+    candidates = _candidates(sets, threshold)
     small_targets = skew_join(candidates, sets.selectExpr("set_id AS small_id", "target"), ["small_id"])
     return (
         skew_join(small_targets, sets.selectExpr("set_id AS large_id", "target"), ["large_id", "target"], "left_semi")

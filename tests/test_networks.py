@@ -27,6 +27,7 @@ def test_similar_pairs_against_all_pairs(spark, threshold):
     sets = {f"ip{n}": {"popular", *map(str, rng.sample(pools[n % 4], rng.randint(2, 15)))} for n in range(120)}
     sets |= {f"copy{n}": set("abcdef") for n in range(12)}
     sets |= {"half": set("abcdefghijkl"), "under half": set("abcdefghijklm"), "small": set("abcd"), "": set("abcde")}
+    sets |= {f"wide{shift}": set(map(str, range(1_000 + shift, 1_900 + shift))) for shift in (0, 299, 300, 301)}
     expected = [
         (one, other, len(shared), len(shared) / len(sets[one] | sets[other]))
         for one, other in combinations(sorted(ip for ip in sets if len(sets[ip]) >= 5), 2)
