@@ -27,7 +27,7 @@ from botsieve.stores.files import Folder
 from botsieve.stores.history import HistoryStore
 from botsieve.stores.registry import RegistryStore
 from botsieve.streaming.counters import Changes, watch_rule
-from botsieve.streaming.runtime import StreamSettings
+from botsieve.streaming.runtime import StreamSettings, thin_out_copies
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +93,8 @@ def start_detector(
         raise ValueError(f"The stores were written by another stream than the one in {checkpoint}; use new stores")
     origin = origin_of(records)
     reports = Folder(records.sparkSession, f"{checkpoint}/reports")
+    if drop_redelivered:
+        records = thin_out_copies(records, origin)
 
     def write_stores(changes: Changes) -> None:
         clock_micros = int(time.time() * MICROS) if wall_clock else changes.clock_micros

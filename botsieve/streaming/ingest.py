@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators.decoding import conform_clicks, decode_records, with_event_id, wrap_envelope
 from botsieve.sources.topics import Topic, origin_of
-from botsieve.streaming.runtime import StreamSettings, start
+from botsieve.streaming.runtime import StreamSettings, start, thin_out_copies
 
 
 def publish_clicks(
@@ -45,7 +45,10 @@ def land_clicks(
     the click inside plays no part. A source that never repeats a position needs no ``drop_redelivered`` and no state.
     """
     if drop_redelivered:
-        watermarked = records.withWatermark("appended_at", f"{settings.watermark_delay_s} seconds")
-        records = watermarked.dropDuplicates([*origin_of(records), "appended_at"])
+        records = (
+            thin_out_copies(records, origin_of(records))
+            .withWatermark("appended_at", f"{settings.watermark_delay_s} seconds")
+            .dropDuplicates([*origin_of(records), "appended_at"])
+        )
     writer = typed_clicks(records, source).writeStream.format("parquet").option("path", path)
     return start(records.sparkSession, writer, checkpoint, settings)

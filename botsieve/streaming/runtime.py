@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -66,6 +67,20 @@ def with_lateness(rows: DataFrame, arrival: str, settings: StreamSettings) -> Da
     )
 
 
+def thin_out_copies(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies of a record that lie in the same Arrow batch, before they are decoded or shuffled.
+
+    Streaming deduplication cannot combine rows ahead of its shuffle. Without this step, a record that is redelivered
+    over and over would send all its copies to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(list(key)).to_pandas().duplicated()))
+
+    return records.mapInArrow(first_of_each, records.schema)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
     """Start a writer, resuming from ``checkpoint`` if it has run before."""
     options = {**_STREAM_OPTIONS, **(_ROCKSDB_OPTIONS if settings.large_state else {})}

@@ -13,6 +13,7 @@ from botsieve.operators import joins, registry, windows
 from botsieve.operators.running import highest, lowest_later, running, total
 from botsieve.session import session_options
 from botsieve.sources.tables import latest_arrival, read_clicks
+from botsieve.streaming.runtime import thin_out_copies
 from tests.support import assert_same_rows, frame, rows_of
 
 SHUFFLED_AS_PLANNED = {
@@ -82,6 +83,13 @@ def test_skew_join_is_split_even_between_aggregates_on_its_key(spark):
     assert "skew=true" in plan_of(result)
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    records = spark.range(0, 90_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS position", "binary('value') AS value")
+    thinned = thin_out_copies(records, ["position"])
+    assert "Exchange" not in plan_of(thinned)
+    assert thinned.distinct().count() == 60_001 and thinned.where("position = 0").count() < 20
+
+
 def test_window_counts_read_two_columns_and_expand_after_the_last_shuffle(spark, awkward):
     plan = plan_of(windows.window_click_counts(read_clicks(spark, awkward)))
     assert "ReadSchema: struct<ip:string,event_time:bigint>" in plan
