@@ -27,7 +27,7 @@ from botsieve.stores.files import Folder
 from botsieve.stores.history import HistoryStore
 from botsieve.stores.registry import RegistryStore
 from botsieve.streaming.counters import Changes, watch_rule
-from botsieve.streaming.runtime import StreamSettings, thin_out_copies
+from botsieve.streaming.runtime import StreamSettings, is_new_checkpoint, thin_out_copies
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def start_detector(
     same keys. Entries expire by the latest arrival, or by the ``wall_clock``. ``drop_redelivered`` costs state and can
     be turned off for a source that never repeats a position, as is the case with Kafka.
     """
-    if (history.has_batches or registry.has_batches) and not Folder(records.sparkSession, checkpoint).exists("offsets"):
+    if (history.has_batches or registry.has_batches) and is_new_checkpoint(records.sparkSession, checkpoint):
         raise ValueError(f"The stores were written by another stream than the one in {checkpoint}; use new stores")
     origin = origin_of(records)
     reports = Folder(records.sparkSession, f"{checkpoint}/reports")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from botsieve.operators.decoding import LATENESS_S, is_acceptable
 from botsieve.session import compute_once, micro_batch, session_options
+from botsieve.stores.files import Folder, draft_name
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -81,8 +82,18 @@ def thin_out_copies(records: DataFrame, key: Sequence[str]) -> DataFrame:
     return records.mapInArrow(first_of_each, records.schema)
 
 
+def is_new_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether no batch has been logged under ``checkpoint`` yet. Half-written temporary files do not count."""
+    folder = Folder(spark, checkpoint)
+    return not any(folder.names(part) for part in ("offsets", "commits", "state"))
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
     """Start a writer, resuming from ``checkpoint`` if it has run before."""
+    folder = Folder(spark, checkpoint)
+    if folder.exists("offsets") and is_new_checkpoint(spark, checkpoint):
+        # A stop during the very first batch can leave a temporary file there, and Spark then refuses to start.
+        folder.rename("offsets", draft_name())
     options = {**_STREAM_OPTIONS, **(_ROCKSDB_OPTIONS if settings.large_state else {})}
     if settings.state_partitions:
         options["spark.sql.shuffle.partitions"] = str(settings.state_partitions)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.rules import BurstRule
-from botsieve.plans import streams
+from botsieve.plans import streams, streams_sql
 from botsieve.sources.replay import Replay, play
 from botsieve.sources.tables import SCHEMAS
 from botsieve.sources.topics import KafkaTopic
@@ -20,7 +20,7 @@ from botsieve.streaming.detector import read_reports, start_detector, start_labe
 from botsieve.streaming.enforcement import ListedClicks
 from botsieve.streaming.feed import VerdictFeed
 from botsieve.streaming.runtime import StreamSettings
-from tests.support import START, assert_same_rows, at, frame, offsets, rows_of, run_sql
+from tests.support import START, assert_matches_sql, assert_same_rows, at, frame, offsets, rows_of, run_sql
 
 SETTINGS = StreamSettings(state_partitions=2)
 
@@ -146,6 +146,13 @@ def test_either_stream_may_run_far_ahead_of_the_other(spark, tmp_path, clicks_fi
     assert matches.carried.read().count() == 2
 
 
+def test_a_job_that_was_stopped_while_logging_its_first_batch_can_start_again(spark, awkward, tmp_path):
+    (tmp_path / "checkpoint" / "offsets").mkdir(parents=True)
+    (tmp_path / "checkpoint" / "offsets" / ".0.half-written.tmp").touch()
+    landed = streams.land_topic_clicks(spark, awkward, output=str(tmp_path))
+    assert_matches_sql(landed, streams_sql.LAND_TOPIC_CLICKS, awkward)
+
+
 def test_ingest_publishes_each_line_once_across_runs(spark, awkward, tmp_path):
     for _ in range(2):
         published = rows_of(streams.log_to_topic_ingest(spark, awkward, output=str(tmp_path)))
