@@ -108,8 +108,8 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     history = ClickHistory.open(spark, args.history)
     log.info("Compacted the history to %d clicks", history.compact())
-    for folder in history.table.obsolete_folders():
-        print(folder)
+    for path in history.table.obsolete_paths():
+        print(path)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -197,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_generate_arguments(add_command("generate", _generate, "Append made-up clicks to a log folder."))
     _add_ingest_arguments(add_command("ingest", _ingest, "Follow a log folder and publish its lines to the topic."))
     _add_detect_arguments(add_command("detect", _detect, "Run the detector on a live topic."))
-    compact = add_command("compact", _compact, "Compact a history and print the folders that it no longer needs.")
+    compact = add_command("compact", _compact, "Compact a history and print the paths that it no longer needs.")
     compact.add_argument("--history", required=True, help="the folder of the click history")
     for name, job in jobs().items():
         _add_job_arguments(add_command(name, _run_job, inspect.getdoc(job)), job)

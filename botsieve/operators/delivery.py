@@ -109,6 +109,7 @@ def watermark_losses(clicks: DataFrame, lateness_s: int = LATENESS_S, rule: Wind
             F.sum("clicks").alias("weight"),
         )
     )
+    # With no key, the strides meet in one window, but each is a single row for about 18 hours of arrivals.
     timeline = running(seconds, [], "second", newest_before=highest("newest")).drop("newest")
 
     earlier_steps = F.filter("steps", lambda step: step["micros"] < F.col("micros"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators.decoding import WIRE_FIELDS
+from botsieve.stores.files import Folder
 
 
 def _with_file_details(text: DataFrame) -> DataFrame:
@@ -24,6 +25,7 @@ def read_click_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def follow_click_lines(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """``read_click_lines`` as a stream. The log grows by whole files, which must be moved in when complete."""
+    Folder(spark, path).make()
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -108,15 +108,17 @@ class BatchTable:
             return writes.where(F.col("batch_id") <= through)
         return writes.where(F.col("batch_id").between(last + 1, through)) if last < through else None
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders of replaced batches and broken attempts, which are safe to clear while no job uses the table.
+    def obsolete_paths(self) -> list[str]:
+        """The markers and folders of replaced or broken writes, which are safe to clear while no job uses the table.
 
         A stream may repeat its last batch after a restart, so what that batch read is not among them.
         """
         needed = {commit.attempt for commit in self._live(None)}
         if self._commits and self._commits[-1].revision == 0:
             needed |= {commit.attempt for commit in self._live(self.last_batch_id)}
-        return [self._folder / f"data/{name}" for name in self._folder.names("data") if name not in needed]
+        markers = [f"commits/{commit.marker}" for commit in self._commits if commit.attempt not in needed]
+        folders = [f"data/{name}" for name in self._folder.names("data") if name not in needed]
+        return [self._folder / name for name in markers + folders]
 
     def _live(self, before: int | None) -> list[Commit]:
         visible = [commit for commit in self._commits if before is None or commit.batch_id < before]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,7 +42,7 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path, monkeypatc
     assert sorted(rows_of(reopened.read(before=5))) == [(1,), (2,)]
     recent = reopened.read(since=10)
     assert rows_of(recent) == [(30,)] and len({Path(file).parent for file in recent.inputFiles()}) == 1
-    assert len(reopened.obsolete_folders()) == 1
+    assert [Path(path).parent.name for path in reopened.obsolete_paths()] == ["data"]
     with pytest.raises(ValueError, match="older"):
         reopened.append(numbers(spark, 4), 4)
 
@@ -55,7 +56,13 @@ def test_a_writer_retires_only_snapshots_of_its_own_run(spark, tmp_path, monkeyp
     assert sorted(int(folder.name.split("-")[0]) for folder in (tmp_path / "data").iterdir()) == [0, 3, 4]
     reopened = BatchTable(spark, str(tmp_path), "time BIGINT")
     assert (rows_of(reopened.read()), rows_of(reopened.read(before=4))) == ([(4,)], [(3,)])
-    assert len(reopened.obsolete_folders()) == 1
+    obsolete = [Path(path) for path in reopened.obsolete_paths()]
+    assert [path.parent.name for path in obsolete] == ["commits", "data"]
+
+    obsolete[0].unlink()
+    shutil.rmtree(obsolete[1])
+    cleared = BatchTable(spark, str(tmp_path), "time BIGINT")
+    assert (rows_of(cleared.read()), rows_of(cleared.read(before=4)), cleared.obsolete_paths()) == ([(4,)], [(3,)], [])
 
 
 @pytest.mark.parametrize("policy, verdict", [("any", True), ("latest", False)])
