@@ -75,6 +75,12 @@ def test_detector_on_captured_data(spark, name):
     assert_matches_sql(JOBS[name](spark, captured), {**TABLE_SQL, **STREAM_SQL}[name], captured)
 
 
+@pytest.mark.parametrize("slices", [1, 9])
+def test_batch_boundaries_do_not_change_the_history(spark, awkward, slices):
+    history = JOBS["stream_bot_detection"](spark, awkward, slices=slices)
+    assert_matches_sql(history, STREAM_SQL["stream_bot_detection"], awkward)
+
+
 def failing_call(function, number: int):
     """``function``, except that its call with that number raises."""
     calls = itertools.count(1)

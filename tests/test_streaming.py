@@ -146,6 +146,15 @@ def test_either_stream_may_run_far_ahead_of_the_other(spark, tmp_path, clicks_fi
     assert matches.carried.read().count() == 2
 
 
+def test_the_restart_drill_repeats_a_middle_batch_and_stores_it_once(spark, awkward, tmp_path, caplog):
+    with caplog.at_level("INFO", logger="botsieve"):
+        summary = streams.stream_detection_restart(spark, awkward, output=str(tmp_path))
+    assert "Stopped after the history took batch 1" in caplog.text
+    assert_matches_sql(summary, streams_sql.STREAM_DETECTION_RESTART, awkward)
+    for store in ("history", "registry"):
+        assert sorted(int(folder.name.split("-")[0]) for folder in (tmp_path / store / "data").iterdir()) == [0, 1, 2]
+
+
 def test_a_job_that_was_stopped_while_logging_its_first_batch_can_start_again(spark, awkward, tmp_path):
     (tmp_path / "checkpoint" / "offsets").mkdir(parents=True)
     (tmp_path / "checkpoint" / "offsets" / ".0.half-written.tmp").touch()
