@@ -1,31 +1,42 @@
 """Strict reading of JSON objects.
 
 ``from_json`` is forgiving: it accepts single quotes and ignores whatever follows the first value. A cut-off or
-doubled log line must not pass as a click, so the text is parsed as the only element of an array that is followed by
-an end mark. One pass then both reads the fields and proves that the text is one whole object.
+doubled log line must not pass as a click, so the text is parsed between two marks in one array. The marks hold a
+random value that no sender can know: text that closes the array, or opens another, parts them. One pass then both
+reads the fields and proves that the text is one whole object.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"
+_FRAME_MARK = secrets.token_hex(8)
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add ``name``: ``text`` read as a struct or map type, or null unless it is exactly one JSON object."""
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(framed, f"items ARRAY<{data_type}>, complete BOOLEAN, broken STRING", _STRICT)
+    item = DataType.fromDDL(data_type)
+    is_struct = isinstance(item, StructType)
+    item = item.add("frame_mark", "string") if is_struct else item
+    mark = f'{{"frame_mark":"{_FRAME_MARK}"}}'
+    framed = F.concat(F.lit(f'{{"items":[{mark},'), text, F.lit(f",{mark}]}}"))
+    parsed = F.from_json(framed, f"items ARRAY<{item.simpleString()}>, broken STRING", _STRICT)
     frame = F.col("_frame")
-    is_whole = frame["complete"] & frame["broken"].isNull() & (F.size(frame["items"]) == 1)
+    opening, value, closing = (F.get(frame["items"], place) for place in range(3))
+    is_framed = (opening["frame_mark"] == _FRAME_MARK) & (closing["frame_mark"] == _FRAME_MARK)
+    is_whole = is_framed & frame["broken"].isNull() & (F.size(frame["items"]) == 3)
     # The generator keeps later filters from being pushed below the parse, where each would repeat it.
     return (
         rows.withColumn("_frame", F.explode(F.array(parsed)))
-        .withColumn(name, F.when(is_whole, F.get(frame["items"], 0)))
+        .withColumn(name, F.when(is_whole, value.dropFields("frame_mark") if is_struct else value))
         .drop("_frame")
     )
 

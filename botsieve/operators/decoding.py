@@ -20,6 +20,7 @@ CLICK_TYPES = {"event_id": "string", "type": "string", "ip": "string", "url": "s
 
 _ENVELOPE_TYPE = "STRUCT<payload: STRING>"
 _CLICK_TYPE = "STRUCT<type: STRING, ip: STRING, event_time: VARIANT, url: STRING>"
+_TIMELESS_TYPE = "STRUCT<type: STRING, ip: STRING, url: STRING>"
 
 
 def wrap_envelope(lines: DataFrame) -> DataFrame:
@@ -41,10 +42,16 @@ def parse_clicks(rows: DataFrame, text: str = "payload") -> DataFrame:
 
     Unknown fields are ignored. A field that is missing, or a time that is not a bare integer, is null.
     """
-    click = F.col("_click")
-    fields = {name: click[name] for name in WIRE_FIELDS} | {"event_time": bare_integer(click["event_time"])}
+    click, timeless = F.col("_click"), F.col("_timeless")
     parsed = with_json_object(rows, "_click", F.col(text), _CLICK_TYPE)
-    return parsed.withColumns({**fields, "is_malformed": click.isNull()}).drop("_click")
+    # A variant cannot hold an object with a repeated name, which is valid JSON. Failed rows are read again without it.
+    parsed = with_json_object(parsed, "_timeless", F.when(click.isNull(), F.col(text)), _TIMELESS_TYPE)
+    fields = {
+        name: bare_integer(click[name]) if name == "event_time" else F.coalesce(click[name], timeless[name])
+        for name in WIRE_FIELDS
+    }
+    is_malformed = click.isNull() & timeless.isNull()
+    return parsed.withColumns({**fields, "is_malformed": is_malformed}).drop("_click", "_timeless")
 
 
 def with_event_datetime(clicks: DataFrame) -> DataFrame:
@@ -85,9 +92,13 @@ def is_timely(arrival: str, lateness_s: int = LATENESS_S) -> Column:
     return F.col("event_time").between(arrived - lateness_s, arrived + lateness_s)
 
 
-def is_acceptable(arrival: str, lateness_s: int = LATENESS_S) -> Column:
-    """Whether the streaming jobs take a row as a click: it has an address and is timely. Never null."""
-    return F.coalesce(F.col("ip").isNotNull() & is_timely(arrival, lateness_s), F.lit(False))
+def is_acceptable(arrival: str, lateness_s: int = LATENESS_S, backlog: bool = False) -> Column:
+    """Whether the streaming jobs take a row as a click: it has an address and is timely. Never null.
+
+    In a ``backlog``, arrival says nothing about lateness, so any time since 1970 will do that is not too far ahead.
+    """
+    is_past = F.col("event_time").between(0, F.unix_seconds(arrival) + lateness_s)
+    return F.coalesce(F.col("ip").isNotNull() & (is_past if backlog else is_timely(arrival, lateness_s)), F.lit(False))
 
 
 def rejection_reason(lateness_s: int = LATENESS_S) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import uuid
 
 from botsieve.operators import decoding
@@ -15,6 +16,11 @@ MALFORMED = (None, None, None, None, True)
 LINES = {
     '{"type":"click","ip":"a","event_time":5,"url":"u"}': ("click", "a", 5, "u", False),
     ' {"url" : "\\u00e9\\/", "x":{"ip":"inner"}, "event_time":-0}\t': (None, None, 0, "é/", False),
+    '{"ip":"a","event_time":5}],"x":[1': MALFORMED,
+    '{"ip":"a","event_time":5}],"complete":true} junk': MALFORMED,
+    '{"ip":"a"}],"items":[{},{"ip":"b"}': MALFORMED,
+    '{"ip":"a","event_time":{"x":1,"x":2}}': (None, "a", None, None, False),
+    '{"ip":"a","frame_mark":[1]}': (None, "a", None, None, False),
     "{}": (None, None, None, None, False),
     '{"IP":"a","Event_time":5}': (None, None, None, None, False),
     '{"ip":"a","event_time":"5"}': (None, "a", None, None, False),
@@ -125,3 +131,29 @@ def test_application_events_become_clicks(spark):
         ("2", None, "10.0.0.0", "/p/", START),
         ("3", "view", "10.0.0.1", None, START),
     ]
+
+
+def test_mutated_lines_are_whole_objects_exactly_when_a_json_parser_says_so(spark):
+    generator = random.Random(1)
+    pieces = [*'{}[]",:\\ 0-.e\'', "null", '"items":', '"ip":', "]}", '],"items":[', "},{", "/*", "\t"]
+
+    def mutated(line: str) -> str:
+        for _ in range(generator.randint(1, 3)):
+            place = generator.randint(0, len(line))
+            line = line[:place] + generator.choice(["", *pieces]) + line[place + generator.randint(0, 2) :]
+        return line
+
+    def is_object(line: str) -> bool:
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    lines = [*LINES, *(mutated('{"ip":"a","event_time":5,"x":[{"y":"z"}]}') for _ in range(5_000))]
+    lines = [(line,) for line in lines if line is not None and "NaN" not in line and "Infinity" not in line]
+    bare = decoding.parse_clicks(frame(spark, lines, "payload STRING"))
+    enveloped = decoding.decode_records(decoding.wrap_envelope(frame(spark, lines, "line STRING")))
+    for parsed in (bare, enveloped):
+        judged = rows_of(parsed.select("payload", "is_malformed"))
+        assert len(judged) == len(lines)
+        assert [line for line, is_malformed in judged if is_malformed == is_object(line)] == []
