@@ -17,6 +17,8 @@ from botsieve.operators.rules import WindowRule
 from botsieve.session import cut_lineage
 
 _BANDS_PER_RARITY = 256
+_SQUAD_SIZE = 256
+_PAIRS_PER_TASK = 5_000_000
 _BITMAP_WORDS = 4
 
 # Keeps rounding from making a filter stricter than the threshold. The final test needs none.
@@ -98,19 +100,40 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def similar_target_pairs(targets: DataFrame, threshold: float = 0.5, min_targets: int = 5) -> DataFrame:
-    """All ``ip_a < ip_b`` whose sets in the distinct rows ``ip, target`` have at least that Jaccard similarity."""
+def similar_target_sets(targets: DataFrame, threshold: float = 0.5, min_targets: int = 5) -> tuple[DataFrame, DataFrame]:
+    """The compact form of ``similar_target_pairs``, in which addresses with equal targets are one set.
+
+    Returns the ``ip, set_id, size`` of every address, and ``large_id, small_id, shared_urls, similarity`` for the pairs
+    of sets that reach the threshold. A set with several addresses is paired with itself.
+    """
     if not 0 < threshold <= 1:
         raise ValueError(f"The similarity threshold must be above 0 and at most 1: {threshold}")
     members, sets = _distinct_sets(targets, min_targets)
     shared_sets = members.groupBy("set_id", "size").count().where("count > 1")
     equal_sets = shared_sets.select("set_id", "set_id", "size", F.lit(1.0))
-    set_pairs = _similar_sets(sets, threshold).union(equal_sets)
+    return members, cut_lineage(_similar_sets(sets, threshold).union(equal_sets))
+
 
-    with_one = skew_join(members.selectExpr("set_id AS large_id", "ip AS one"), set_pairs, ["large_id"])
-    others = members.selectExpr("set_id AS small_id", "ip AS other")
+def similar_target_pairs(targets: DataFrame, threshold: float = 0.5, min_targets: int = 5) -> DataFrame:
+    """All ``ip_a < ip_b`` whose sets in the distinct rows ``ip, target`` have at least that Jaccard similarity.
+
+    A set's addresses are cut into squads, and the pairs of squads are dealt out by how many rows they will make.
+    """
+    members, set_pairs = similar_target_sets(targets, threshold, min_targets)
+    n_squads = members.groupBy("set_id").agg(F.ceil(F.count("*") / _SQUAD_SIZE).alias("n_squads"))
+    squads = cut_lineage(
+        skew_join(members, n_squads, ["set_id"])
+        .groupBy("set_id", F.pmod(F.hash("ip"), F.col("n_squads")).alias("squad"))
+        .agg(F.collect_list("ip").alias("ips"))
+    )
+    with_ones = skew_join(set_pairs, squads.toDF("large_id", "large_squad", "ones"), ["large_id"])
+    meetings = skew_join(with_ones, squads.toDF("small_id", "small_squad", "others"), ["small_id"])
+    n_pairs = meetings.selectExpr("sum(bigint(size(ones)) * size(others))").first()[0] or 0
+    n_tasks = max(targets.sparkSession.sparkContext.defaultParallelism, n_pairs // _PAIRS_PER_TASK)
     return (
-        salted_join(with_one, others, ["small_id"], spread_by="one")
+        meetings.repartition(n_tasks, "large_id", "large_squad", "small_id", "small_squad")
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
         .where("large_id != small_id OR one < other")
         .selectExpr("least(one, other) AS ip_a", "greatest(one, other) AS ip_b", "shared_urls", "similarity")
     )

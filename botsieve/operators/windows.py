@@ -175,8 +175,8 @@ def peak_counts(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame
     return windows.groupBy("ip").agg(F.max("click_count").alias("peak_count"))
 
 
-def peak_window_members(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
-    """Each bot address's fullest window, the earliest on ties, with the ``event_ids`` of all its clicks in order."""
+def _peak_window_clicks(clicks: DataFrame, rule: WindowRule) -> DataFrame:
+    """The clicks of each bot address's fullest window, the earliest on ties, with its start and count."""
     peak = F.min(F.struct((-F.col("click_count")).alias("rank"), "event_time", "window_start", "click_count"))
     peak_seconds = (
         windows_ending_on_clicks(clicks_per_second(clicks), rule)
@@ -191,14 +191,33 @@ def peak_window_members(clicks: DataFrame, rule: WindowRule = WindowRule()) -> D
             F.explode(F.sequence("peak.window_start", "peak.event_time")).alias("event_time"),
         )
     )
-    members = F.sort_array(F.collect_list(F.struct("event_time", "event_id")))
+    return lookup_join(clicks.select(*SECOND_KEY, "event_id"), peak_seconds, SECOND_KEY)
+
+
+def peak_window_parts(
+    clicks: DataFrame, rule: WindowRule = WindowRule(), clicks_per_part: int = CLICKS_PER_PART
+) -> DataFrame:
+    """Each bot address's fullest window with the ``event_ids`` of its clicks, in parts that ascend with ``part``.
+
+    The parts are ranges of time and id of about ``clicks_per_part`` clicks at most, so a flood is spread over tasks.
+    """
+    members = cut_lineage(_peak_window_clicks(clicks, rule))
+    ranged = members.repartitionByRange(members.count() // clicks_per_part + 1, *SECOND_KEY, "event_id")
+    in_order = F.sort_array(F.collect_list(F.struct("event_time", "event_id")))
     return (
-        lookup_join(clicks, peak_seconds, SECOND_KEY)
-        .groupBy("ip", "window_start", "click_count")
-        .agg(F.array_join(members["event_id"], ",").alias("event_ids"))
+        ranged.withColumn("part", F.spark_partition_id())
+        .groupBy("ip", "window_start", "click_count", "part")
+        .agg(F.array_join(in_order["event_id"], ",").alias("event_ids"))
     )
 
 
+def peak_window_members(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
+    """``peak_window_parts`` joined into one string per address, which holds up to some 50 million ids."""
+    parts = F.sort_array(F.collect_list(F.struct("part", "event_ids")))
+    windows = peak_window_parts(clicks, rule).groupBy("ip", "window_start", "click_count")
+    return windows.agg(F.array_join(parts["event_ids"], ",").alias("event_ids"))
+
+
 def hot_episodes(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
     """Chain each address's overlapping or touching hot windows into episodes, with their size and peak."""
     spans = cut_lineage(

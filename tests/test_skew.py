@@ -9,12 +9,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from botsieve.operators import joins, registry, windows
+from botsieve.operators import joins, registry, similarity, windows
 from botsieve.operators.running import highest, lowest_later, running, total
 from botsieve.session import session_options
 from botsieve.sources.tables import latest_arrival, read_clicks
-from botsieve.streaming.runtime import thin_out_copies
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, click_frame, frame, rows_of
 
 SHUFFLED_AS_PLANNED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -83,11 +82,20 @@ def test_skew_join_is_split_even_between_aggregates_on_its_key(spark):
     assert "skew=true" in plan_of(result)
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
-    records = spark.range(0, 90_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS position", "binary('value') AS value")
-    thinned = thin_out_copies(records, ["position"])
-    assert "Exchange" not in plan_of(thinned)
-    assert thinned.distinct().count() == 60_001 and thinned.where("position = 0").count() < 20
+def test_no_task_makes_most_pairs_of_many_addresses_with_equal_targets(spark):
+    targets = spark.range(10_000).selectExpr("string(id div 5) AS ip", "binary(string(id % 5)) AS target")
+    by_task = similarity.similar_target_pairs(targets).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in rows_of(by_task)]
+    assert sum(counts) == 2_000 * 1_999 // 2 and max(counts) < sum(counts) / 3
+    members, set_pairs = similarity.similar_target_sets(targets)
+    assert (members.count(), set_pairs.count()) == (2_000, 1)
+
+
+def test_a_flooded_peak_window_comes_in_ordered_parts(spark):
+    clicks = click_frame(spark, {"flood": [5] * 900 + [6] * 100, "small": [1] * 20})
+    parts = windows.peak_window_parts(clicks, clicks_per_part=100).where("ip = 'flood'").select("part", "event_ids")
+    ids = [event_ids.split(",") for _, event_ids in sorted(rows_of(parts))]
+    assert max(map(len, ids)) < 200 and sum(ids, []) == [f"{number:06d}" for number in range(1_000)]
 
 
 def test_window_counts_read_two_columns_and_expand_after_the_last_shuffle(spark, awkward):
