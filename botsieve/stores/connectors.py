@@ -6,21 +6,22 @@ options; there are no defaults for them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import MICROS
+from botsieve.functions.epoch import MICROS, MINUTE, floor_div
 from botsieve.session import cached
 from botsieve.stores.registry import BotRegistry
+from botsieve.stores.table import Span
 
-# The history's table: partitioned by address, with each address's clicks in time order.
+# The history's table. The minute in the partition key spreads a busy address, and keeps the key from being empty.
 CASSANDRA_TABLE = """
 CREATE TABLE {keyspace}.{table} (
-    ip text, event_time bigint, event_id uuid, type text, url text, is_bot boolean,
-    PRIMARY KEY (ip, event_time, event_id)
+    ip text, minute bigint, event_time bigint, event_id uuid, type text, url text, is_bot boolean,
+    PRIMARY KEY ((ip, minute), event_time, event_id)
 ) WITH CLUSTERING ORDER BY (event_time ASC)
 """
 
@@ -47,18 +48,18 @@ class CassandraHistory:
 
     def upsert(self, labels: DataFrame, batch_id: int) -> int:
         """Write one row per click, and return their number."""
-        with cached(labels.select(*_HISTORY_FIELDS)) as rows:
+        with cached(labels.select(*_HISTORY_FIELDS, floor_div("event_time", MINUTE).alias("minute"))) as rows:
             rows.write.format(self.source).options(**self._options()).mode("append").save()
             return rows.count()
 
-    def human_clicks(self, seconds: DataFrame, since: int) -> DataFrame:
-        """The clicks stored as human in the given seconds.
+    def clicks_in(self, minutes: DataFrame, spans: Sequence[Span]) -> DataFrame:
+        """The stored clicks of the given ``ip, minute`` pairs.
 
-        The join is on a prefix of the primary key. With the connector's Catalyst extensions and
-        ``directJoinSetting=on`` it becomes one lookup per second instead of a scan.
+        The join is on the partition key. With the connector's Catalyst extensions and ``directJoinSetting=on`` it
+        becomes one lookup per pair instead of a scan.
         """
         stored = self.spark.read.format(self.source).options(directJoinSetting="on", **self._options()).load()
-        return seconds.join(stored, ["ip", "event_time"]).where(~F.col("is_bot")).select(*_HISTORY_FIELDS)
+        return minutes.join(stored, ["ip", "minute"]).select(*_HISTORY_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class RedisRegistry:
     entries: BotRegistry
     table: str = "bots"
     options: Mapping[str, str] = field(default_factory=dict)
-    ttl_step_s: int = 30
+    ttl_step_s: int = 120
     source: str = "org.apache.spark.sql.redis"
 
     @property
@@ -88,9 +89,9 @@ class RedisRegistry:
     def upsert(self, bots: DataFrame, batch_id: int, as_of: Column) -> None:
         """Merge the batch into the entries, then send those that it changed."""
         self.entries.upsert(bots, batch_id, as_of)
-        changed = self.entries.read().where(F.col("batch_id") == batch_id).drop("batch_id")
         remaining_s = (F.unix_micros("expires_at") - F.unix_micros(as_of)) / MICROS
         ttl = F.ceil(remaining_s / self.ttl_step_s) * self.ttl_step_s
-        for (seconds,) in changed.where(remaining_s > 0).select(ttl).distinct().collect():
-            settings = {"table": self.table, "key.column": "ip", "ttl": str(seconds), **self.options}
-            changed.where(ttl == seconds).write.format(self.source).options(**settings).mode("append").save()
+        with cached(self.entries.read().where(F.col("batch_id") == batch_id).drop("batch_id")) as changed:
+            for (seconds,) in changed.where(remaining_s > 0).select(ttl).distinct().collect():
+                settings = {"table": self.table, "key.column": "ip", "ttl": str(seconds), **self.options}
+                changed.where(ttl == seconds).write.format(self.source).options(**settings).mode("append").save()

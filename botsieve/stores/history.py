@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.functions.epoch import MINUTE, floor_div
 from botsieve.operators.history import HISTORY_KEY, MergePolicy, as_versions, merge_versions, merge_writes
+from botsieve.operators.joins import skew_join
 from botsieve.stores.files import Folder
-from botsieve.stores.table import BatchTable
+from botsieve.stores.table import BatchTable, Span
 
 HISTORY_COLUMNS = "ip STRING, event_time BIGINT, event_id STRING, type STRING, url STRING, is_bot BOOLEAN"
 
@@ -28,12 +31,12 @@ class HistoryStore(Protocol):
     def upsert(self, labels: DataFrame, batch_id: int) -> int:
         """Insert or update one row per click, and return their number. Repeating a batch changes nothing."""
 
-    def human_clicks(self, seconds: DataFrame, since: int) -> DataFrame:
-        """The clicks stored as human in the given ``ip, event_time`` seconds, none of which is before ``since``."""
+    def clicks_in(self, minutes: DataFrame, spans: Sequence[Span]) -> DataFrame:
+        """The stored clicks of the given ``ip, minute`` pairs, at least within ``spans``. A click may come twice."""
 
 
 class ClickHistory:
-    """A history in which an upsert appends a batch and a read merges the batches, until ``compact`` is called.
+    """A history in which an upsert appends a batch and a read merges the batches since the last compaction.
 
     ``origin`` declares further columns to keep, such as a record's partition and offset. ``policy`` decides whether
     a later batch can take back a bot verdict (``"latest"``) or not (``"any"``). Both are fixed when the history is
@@ -58,8 +61,18 @@ class ClickHistory:
 
     def upsert(self, labels: DataFrame, batch_id: int) -> int:
         """Insert or update one row per click, and return their number. Repeating a batch changes nothing."""
+        if self.table.is_due_for_compaction(batch_id):
+            self.table.compact(self._merge, HISTORY_KEY)
         return self.table.append(as_versions(labels.withColumn("batch_id", F.lit(batch_id))), batch_id)
 
+    def merge(self, labels: DataFrame) -> int:
+        """Upsert, as the next batch, the clicks that are missing or that become bot clicks. Returns their number."""
+        if not self.has_batches:
+            return self.upsert(labels, 0)
+        stored = self.read().select(*HISTORY_KEY, F.col("is_bot").alias("_stored"))
+        changes = labels.join(stored, [*HISTORY_KEY], "left").where("_stored IS NULL OR (is_bot AND NOT _stored)")
+        return self.upsert(changes, self.table.last_batch_id + 1)
+
     def apply(self, writes: DataFrame, through: int) -> int:
         """Upsert, in one go, the batches of a feed up to ``through`` that the history does not hold yet."""
         pending = self.table.pending(writes, through)
@@ -67,27 +80,28 @@ class ClickHistory:
 
     def read(self) -> DataFrame:
         """One row per click, with the first and last batch that wrote it and their number."""
-        versions = self.table.read()
-        return versions if self.table.is_one_write() else merge_versions(versions, self.policy)
-
-    def human_clicks(self, seconds: DataFrame, since: int) -> DataFrame:
-        """The clicks stored as human in the given seconds. Only batches that reach ``since`` are scanned.
+        return self.table.read_merged(self._merge)
 
-        A second that was stored as human holds fewer clicks than the threshold, so the join has no hot key.
-        """
-        return self.table.read(since=since).where(~F.col("is_bot")).join(seconds, ["ip", "event_time"], "left_semi")
+    def clicks_in(self, minutes: DataFrame, spans: Sequence[Span]) -> DataFrame:
+        """Every stored version of the clicks in the given minutes. Only folders that reach ``spans`` are scanned."""
+        recent = self.table.read(spans=spans).withColumn("minute", floor_div("event_time", MINUTE))
+        return skew_join(recent, minutes, ["ip", "minute"], "left_semi").drop("minute")
 
     def compact(self) -> int:
-        """Rewrite the history as one row per click, in key order, and return their number."""
-        last = self.table.last_commit()
-        return last.rows if last and last.is_snapshot else self._rewrite(self.read())
+        """Fold the batches into one row per click, by hour and then in key order. Returns the number of clicks."""
+        self.table.compact(self._merge, HISTORY_KEY)
+        return self.read().count()
 
     def amend(self, verdicts: DataFrame) -> None:
-        """Set ``is_bot`` of the clicks with the given keys, whatever the policy, and leave all else as it is."""
+        """Set ``is_bot`` of the clicks with the given keys, whatever the policy. Compacted hours without any stay."""
+
+        def amended(versions: DataFrame) -> DataFrame:
+            given = verdicts.selectExpr(*HISTORY_KEY, "is_bot AS _amended")
+            joined = self._merge(versions).join(given, [*HISTORY_KEY], "left")
+            return joined.withColumn("is_bot", F.coalesce("_amended", "is_bot"))
+
         if not verdicts.isEmpty():
-            amended = self.read().join(verdicts.selectExpr(*HISTORY_KEY, "is_bot AS _amended"), [*HISTORY_KEY], "left")
-            self._rewrite(amended.withColumn("is_bot", F.coalesce("_amended", "is_bot")))
+            self.table.compact(amended, HISTORY_KEY, touching=verdicts)
 
-    def _rewrite(self, clicks: DataFrame) -> int:
-        # Files hold ranges of the whole key, so a busy address is spread over many of them and still reads in order.
-        return self.table.rewrite(clicks.repartitionByRange(*HISTORY_KEY).sortWithinPartitions(*HISTORY_KEY))
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return merge_versions(versions, self.policy)

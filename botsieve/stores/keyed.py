@@ -13,7 +13,7 @@ from botsieve.stores.table import BatchTable
 
 
 class KeyedTable:
-    """Rows with a unique ``key``, of which the latest batch's version counts."""
+    """Rows with a unique ``key``, of which the latest batch's version counts. A key must keep its time."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time_column: str | None = None
@@ -24,13 +24,19 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> int:
         """Insert or replace rows with distinct keys. Repeating a batch changes nothing."""
+        if self.table.is_due_for_compaction(batch_id):
+            self.table.compact(self._latest, self.key)
         return self.table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
         """The current rows; ``before`` and ``since`` are as in ``BatchTable.read``."""
-        values = F.struct(*(name for name in self.columns if name not in self.key))
-        latest = self.table.read(before, since).groupBy(*self.key).agg(F.max_by(values, "batch_id").alias("_values"))
-        return latest.select(*self.key, "_values.*").select(*self.columns)
+        if before is None and since is None:
+            return self.table.read_merged(self._latest).select(*self.columns)
+        return self._latest(self.table.read(before, since)).select(*self.columns)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in versions.columns if name not in self.key))
+        return versions.groupBy(*self.key).agg(F.max_by(values, "batch_id").alias("_values")).select(*self.key, "_values.*")
 
 
 class SpanTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import plus_seconds
 from botsieve.operators.registry import TTL_S, active_bots
+from botsieve.stores.files import Folder
 from botsieve.stores.table import BatchTable
 
 Expiry = Literal["event", "write"]
 
 ENTRY_COLUMNS = ("ip", "last_bot_activity", "expires_at")
 
+_TERMS_FILE = "registry.json"
 _SCHEMA = "ip STRING, last_bot_activity TIMESTAMP, expires_at TIMESTAMP, batch_id BIGINT"
 
 # Per kind of expiry: the instant from which an entry lives, and the order in which rival entries win.
@@ -42,7 +45,8 @@ class BotRegistry:
     """A registry that is rewritten on each upsert, which is cheap because it holds only the last minutes' bots.
 
     With ``expiry="event"`` an entry lives ``ttl_s`` from the latest bot click and never moves back. With
-    ``expiry="write"`` it behaves like a cache: the last write wins and lives ``ttl_s`` from when it was made.
+    ``expiry="write"`` it behaves like a cache: the last write wins and lives ``ttl_s`` from when it was made. Both
+    settings are fixed when the registry is created, since expired entries are gone and stored ones carry their expiry.
     """
 
     def __init__(self, spark: SparkSession, path: str, ttl_s: int = TTL_S, expiry: Expiry = "event") -> None:
@@ -51,6 +55,12 @@ class BotRegistry:
         self.table = BatchTable(spark, path, _SCHEMA)
         self.ttl_s = ttl_s
         self.expiry = expiry
+        Folder(spark, path).pin(_TERMS_FILE, json.dumps({"ttl_s": ttl_s, "expiry": expiry}))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> BotRegistry:
+        """An existing registry, with the settings that it was created with."""
+        return cls(spark, path, **json.loads(Folder(spark, path).read_text(_TERMS_FILE)))
 
     @property
     def has_batches(self) -> bool:

@@ -3,56 +3,67 @@
 Each attempt at a batch goes to a new subfolder of ``data/`` and counts only once an empty marker with the same name
 exists in ``commits/``. Nothing is overwritten, and a batch that is already committed is not written again.
 One job at a time may write to a table, and a stream's tables belong to its checkpoint, which numbers the batches.
+
+Compaction folds the batches into one folder per hour, and rewrites only the hours that they touch.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from botsieve.functions.epoch import HOUR, floor_div
 from botsieve.stores.files import Folder
 
 # How many of its own snapshots a writer keeps, so that a slow reader can finish with an older one.
 RETAINED_SNAPSHOTS = 100
+BATCHES_PER_COMPACTION = 100
+
+# The first and the last second of a stretch of time.
+Span = tuple[int, int]
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """A finished write. A snapshot replaces everything before it; ``newest`` is the greatest time that it holds.
+    """A finished write, with the greatest and the least time that it holds.
 
-    A batch's own write is revision 0. Higher revisions are rewrites of the table between that batch and the next.
+    A ``snapshot`` replaces everything before it, and ``hours`` replace all earlier batches and the same hours. A
+    batch's own write is revision 0. Higher revisions are rewrites of the table between that batch and the next.
     """
 
     batch_id: int
     revision: int
-    is_snapshot: bool
+    kind: Literal["delta", "snapshot", "hours"]
     attempt: str
     rows: int
     newest: int | None
+    oldest: int | None
 
     @property
     def marker(self) -> str:
         """The name of the file that records this commit."""
-        kind = "snapshot" if self.is_snapshot else "delta"
-        newest = "" if self.newest is None else self.newest
-        return f"{self.batch_id}_{self.revision}_{kind}_{self.attempt}_{self.rows}_{newest}"
+        return "_".join("" if value is None else str(value) for value in vars(self).values())
 
     @classmethod
     def from_marker(cls, name: str) -> Commit:
         """Read back a ``marker``."""
-        batch_id, revision, kind, attempt, rows, newest = name.split("_")
-        is_snapshot = kind == "snapshot"
-        return cls(int(batch_id), int(revision), is_snapshot, attempt, int(rows), int(newest) if newest else None)
+        batch_id, revision, kind, attempt, rows, *times = name.split("_")
+        return cls(int(batch_id), int(revision), kind, attempt, int(rows), *(int(t) if t else None for t in times))
+
+
+def _overlaps(first: int | None, last: int | None, spans: Sequence[Span]) -> bool:
+    return first is not None and any(first <= until and since <= last for since, until in spans)
 
 
 class BatchTable:
-    """Rows of one schema under ``path``. With ``time_column``, recent rows can be read without listing older ones."""
+    """Rows of one schema under ``path``. With ``time_column``, in epoch seconds, reads skip the folders of other times."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, time_column: str | None = None
@@ -62,7 +73,8 @@ class BatchTable:
         self._folder = Folder(spark, path)
         self._time_column = time_column
         self._commits = sorted(Commit.from_marker(name) for name in self._folder.names("commits"))
-        self._own_snapshots: deque[Commit] = deque()
+        self._own: list[Commit] = []
+        self._hours: dict[Commit, dict[int, str]] = {}
 
     @property
     def last_batch_id(self) -> int | None:
@@ -74,32 +86,68 @@ class BatchTable:
         """Whether any numbered batch has been committed. Rewriting a new table does not count."""
         return bool(self._commits) and self.last_batch_id >= 0
 
+    def newest(self, before: int | None = None) -> int | None:
+        """The greatest time in the table, if it has any."""
+        return max((commit.newest for commit in self._live(before) if commit.newest is not None), default=None)
+
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Add a batch of rows. Returns how many the batch holds."""
-        return self._write(rows, batch_id, 0, is_snapshot=False)
+        return self._write(rows, batch_id, 0, "delta")
 
     def replace(self, rows: DataFrame, batch_id: int) -> int:
         """Make ``rows`` the table's whole content as of a batch. Returns how many there are."""
-        return self._write(rows, batch_id, 0, is_snapshot=True)
+        return self._write(rows, batch_id, 0, "snapshot")
 
     def rewrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content without taking the number of a batch that is still to come."""
-        batch_id, revision = (self._commits[-1].batch_id, self._commits[-1].revision) if self._commits else (-1, 0)
-        return self._write(rows, batch_id, revision + 1, is_snapshot=True)
-
-    def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
-        """The committed rows; optionally as they were ``before`` a batch, or only from the time ``since`` onwards."""
-        commits = [c for c in self._live(before) if c.rows and (since is None or c.newest >= since)]
-        rows = self._read(commits)
-        return rows if since is None else rows.where(F.col(self._time_column) >= since)
+        return self._write(rows, *self._next_revision(), "snapshot")
 
-    def is_one_write(self) -> bool:
-        """Whether the current content comes from at most one write, and so needs no merging."""
-        return sum(commit.rows > 0 for commit in self._live(None)) <= 1
+    def compact(self, merge: Merge, order: Sequence[str] = (), touching: DataFrame | None = None) -> None:
+        """Replace the batches, and the hours that they or ``touching`` have times in, by ``merge`` of their rows.
 
-    def last_commit(self) -> Commit | None:
-        """The latest write, or None while the table is new."""
-        return self._commits[-1] if self._commits else None
+        Each hour is sorted by ``order``. A table without times is rewritten whole.
+        """
+        hours, batches = self._layout(None)
+        if touching is None and not any(commit.kind == "delta" for commit in batches):
+            return
+        if not self._time_column:
+            self.rewrite(merge(self.read()))
+            return
+        folders = [f"data/{commit.attempt}" for commit in batches if commit.rows]
+        if hours:
+            times = self._read(folders).select(self._time_column)
+            times = times if touching is None else times.unionByName(touching.select(self._time_column))
+            folders += [hours[hour] for (hour,) in times.select(self._hour()).distinct().collect() if hour in hours]
+        self._write(merge(self._read(folders)), *self._next_revision(), "hours", order)
+
+    def is_due_for_compaction(self, batch_id: int) -> bool:
+        """Whether many batches have piled up, and ``batch_id`` is new, so that no repeated batch can need them."""
+        return len(self._layout(None)[1]) >= BATCHES_PER_COMPACTION and batch_id > self.last_batch_id
+
+    def read(self, before: int | None = None, since: int | None = None, spans: Sequence[Span] | None = None) -> DataFrame:
+        """The committed rows; optionally as they were ``before`` a batch, or only from the time ``since`` onwards.
+
+        With ``spans``, all rows inside them are returned, and possibly some that lie between them.
+        """
+        hours, batches = self._layout(before)
+        spans = spans if since is None else [(since, 2**63 - 1)]
+        if spans is None:
+            return self._read([*hours.values(), *(f"data/{commit.attempt}" for commit in batches if commit.rows)])
+        folders = [folder for hour, folder in hours.items() if _overlaps(hour * HOUR, (hour + 1) * HOUR - 1, spans)]
+        folders += [f"data/{commit.attempt}" for commit in batches if _overlaps(commit.oldest, commit.newest, spans)]
+        rows = self._read(folders)
+        return rows.where(F.col(self._time_column).between(min(spans)[0], max(s[1] for s in spans))) if spans else rows
+
+    def read_merged(self, merge: Merge) -> DataFrame:
+        """The rows with ``merge`` applied wherever more than one write may hold a key. Compacted hours need none."""
+        hours, batches = self._layout(None)
+        filled = [commit for commit in batches if commit.rows]
+        spans = [(commit.oldest, commit.newest) for commit in filled if commit.oldest is not None]
+        reopened = [hours.pop(hour) for hour in list(hours) if _overlaps(hour * HOUR, (hour + 1) * HOUR - 1, spans)]
+        unmerged = [*reopened, *(f"data/{commit.attempt}" for commit in filled)]
+        if len(unmerged) < 2:
+            return self.read()
+        return merge(self._read(unmerged)).unionByName(self._read(list(hours.values())))
 
     def pending(self, writes: DataFrame, through: int) -> DataFrame | None:
         """The rows of a feed whose ``batch_id`` is new to the table and at most ``through``; None if no batch is."""
@@ -108,52 +156,89 @@ class BatchTable:
             return writes.where(F.col("batch_id") <= through)
         return writes.where(F.col("batch_id").between(last + 1, through)) if last < through else None
 
+    def forget(self, horizon: int) -> None:
+        """Remove the batches that this very object appended and that have no time from ``horizon`` on."""
+        for commit in [c for c in self._own[:-1] if c.kind == "delta" and (c.newest is None or c.newest < horizon)]:
+            self._retire(commit)
+
     def obsolete_paths(self) -> list[str]:
         """The markers and folders of replaced or broken writes, which are safe to clear while no job uses the table.
 
         A stream may repeat its last batch after a restart, so what that batch read is not among them.
         """
-        needed = {commit.attempt for commit in self._live(None)}
-        if self._commits and self._commits[-1].revision == 0:
-            needed |= {commit.attempt for commit in self._live(self.last_batch_id)}
-        markers = [f"commits/{commit.marker}" for commit in self._commits if commit.attempt not in needed]
-        folders = [f"data/{name}" for name in self._folder.names("data") if name not in needed]
+        may_repeat = self._commits and self._commits[-1].revision == 0
+        needed = {f"data/{commit.attempt}" for commit in self._commits[-1:]}
+        for hours, batches in map(self._layout, [None, self.last_batch_id] if may_repeat else [None]):
+            needed |= {*hours.values(), *(f"data/{commit.attempt}" for commit in batches)}
+        attempts = {folder.split("/")[1] for folder in needed}
+        markers = [f"commits/{commit.marker}" for commit in self._commits if commit.attempt not in attempts]
+        folders = [f"data/{name}" for name in self._folder.names("data") if name not in attempts]
+        for commit in (c for c in self._commits if c.kind == "hours" and c.attempt in attempts):
+            folders += [folder for folder in self._hour_folders(commit).values() if folder not in needed]
         return [self._folder / name for name in markers + folders]
 
+    def _hour(self) -> Column:
+        return F.coalesce(floor_div(self._time_column, HOUR), F.lit(0))
+
+    def _next_revision(self) -> tuple[int, int]:
+        return (self._commits[-1].batch_id, self._commits[-1].revision + 1) if self._commits else (-1, 1)
+
     def _live(self, before: int | None) -> list[Commit]:
         visible = [commit for commit in self._commits if before is None or commit.batch_id < before]
-        start = max((index for index, commit in enumerate(visible) if commit.is_snapshot), default=0)
+        start = max((index for index, commit in enumerate(visible) if commit.kind == "snapshot"), default=0)
         return visible[start:]
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+    def _hour_folders(self, commit: Commit) -> dict[int, str]:
+        if commit not in self._hours:
+            names = self._folder.names(f"data/{commit.attempt}")
+            self._hours[commit] = {int(name.removeprefix("hour=")): f"data/{commit.attempt}/{name}" for name in names}
+        return self._hours[commit]
+
+    def _layout(self, before: int | None) -> tuple[dict[int, str], list[Commit]]:
+        """The folder of each compacted hour, and the writes since the last compaction."""
+        hours, batches = {}, []
+        for commit in self._live(before):
+            if commit.kind == "hours":
+                hours.update(self._hour_folders(commit))
+                batches.clear()
+            else:
+                batches.append(commit)
+        return hours, batches
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
             return self.spark.sql(f"SELECT {nulls} WHERE false")
-        return self.spark.read.schema(self.schema).parquet(*(self._folder / f"data/{c.attempt}" for c in commits))
+        return self.spark.read.schema(self.schema).parquet(*(self._folder / folder for folder in folders))
 
-    def _write(self, rows: DataFrame, batch_id: int, revision: int, is_snapshot: bool) -> int:
+    def _write(self, rows: DataFrame, batch_id: int, revision: int, kind: str, order: Sequence[str] = ()) -> int:
         done = next((c for c in reversed(self._commits) if (c.batch_id, c.revision) == (batch_id, revision)), None)
         if done:
             return done.rows
         if self._commits and batch_id < self.last_batch_id:
             raise ValueError(f"Batch {batch_id} is older than batch {self.last_batch_id} of {self._folder.path}")
         attempt = f"{batch_id:010d}-{uuid.uuid4().hex}"
-        written = Observation()
-        measures = F.expr("count(*) AS rows"), F.expr(f"max({self._time_column or 'bigint(NULL)'}) AS newest")
+        written, time = Observation(), self._time_column or "bigint(NULL)"
+        measures = map(F.expr, ["count(*) AS rows", f"max({time}) AS newest", f"min({time}) AS oldest"])
         shaped = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
-        shaped.observe(written, *measures).write.parquet(self._folder / f"data/{attempt}")
-        commit = Commit(batch_id, revision, is_snapshot, attempt, **written.get)
+        if kind == "hours":
+            # Files hold ranges of the whole order, so a busy hour is spread over many of them and still reads in order.
+            ranged = shaped.withColumn("hour", self._hour()).repartitionByRange("hour", *order)
+            writer = ranged.observe(written, *measures).sortWithinPartitions("hour", *order).write.partitionBy("hour")
+        else:
+            writer = shaped.observe(written, *measures).write
+        writer.parquet(self._folder / f"data/{attempt}")
+        commit = Commit(batch_id, revision, kind, attempt, **written.get)
         self._folder.touch(f"commits/{commit.marker}")
         self._commits.append(commit)
-        if is_snapshot:
-            self._retire_after(commit)
+        self._own.append(commit)
+        for snapshot in [own for own in self._own if own.kind == "snapshot"][:-RETAINED_SNAPSHOTS]:
+            self._retire(snapshot)
         return commit.rows
 
-    def _retire_after(self, snapshot: Commit) -> None:
-        """Keep a long run from piling up snapshots. Only those that this very object wrote are ever removed."""
-        self._own_snapshots.append(snapshot)
-        if len(self._own_snapshots) > RETAINED_SNAPSHOTS:
-            retired = self._own_snapshots.popleft()
-            self._commits.remove(retired)
-            self._folder.remove(f"commits/{retired.marker}")
-            self._folder.remove(f"data/{retired.attempt}")
+    def _retire(self, commit: Commit) -> None:
+        """Keep a long run from piling up writes. Only those that this very object made are ever removed."""
+        self._own.remove(commit)
+        self._commits.remove(commit)
+        self._folder.remove(f"commits/{commit.marker}")
+        self._folder.remove(f"data/{commit.attempt}")

@@ -24,7 +24,7 @@ from pyspark.sql.datasource import (
 
 from botsieve.sources.logs import follow_click_lines
 from botsieve.sources.topics import KafkaTopic
-from botsieve.stores.connectors import CassandraHistory, RedisRegistry
+from botsieve.stores.connectors import CASSANDRA_TABLE, CassandraHistory, RedisRegistry
 from botsieve.stores.history import HISTORY_COLUMNS
 from botsieve.stores.registry import BotRegistry
 from botsieve.streaming.ingest import publish_clicks
@@ -95,7 +95,7 @@ def stand_in(name: str, columns: str) -> type[DataSource]:
 def folders(spark, tmp_path) -> dict[str, Path]:
     schemas = {
         "broker": "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY",
-        "wide_rows": HISTORY_COLUMNS,
+        "wide_rows": f"{HISTORY_COLUMNS}, minute BIGINT",
         "hashes": "ip STRING, last_bot_activity TIMESTAMP, expires_at TIMESTAMP",
     }
     for name, schema in schemas.items():
@@ -135,7 +135,8 @@ def test_the_live_detector_through_connectors(spark, tmp_path, folders):
     asked, writes = received("wide_rows")
     assert (asked["keyspace"], asked["table"], len(writes)) == ("traffic", "clicks", 39)
     last_write_wins = {row[:3]: row[3:] for row in writes}
-    assert list(last_write_wins.values()) == [("click", "u", True)] * 20
+    assert list(last_write_wins.values()) == [("click", "u", True, now // 60)] * 20
+    assert "PRIMARY KEY ((ip, minute), " in CASSANDRA_TABLE
 
     asked, [(ip, activity, expires_at)] = received("hashes")
     assert (asked["table"], asked["key.column"]) == ("bots", "ip")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsieve.operators.history import PROVENANCE, verdict_repairs
-from botsieve.plans import stores, stores_sql
+from botsieve.plans import stores, stores_sql, streams, streams_sql
 from botsieve.plans.detection_sql import WINDOWED_BOT_DETECTION
 from botsieve.stores.files import Folder
 from botsieve.stores.history import HISTORY_COLUMNS, ClickHistory
@@ -79,9 +80,46 @@ def test_compaction_in_instalments_and_again_gives_the_same_sorted_files(spark,
     for _ in range(2):
         compacted = stores.history_compaction(spark, awkward, output=str(tmp_path), instalments=5)
         assert_matches_sql(compacted, stores_sql.HISTORY_COMPACTION, awkward)
-    files = sorted(file.removeprefix("file://") for file in compacted.inputFiles())
+    files = sorted((file.removeprefix("file://") for file in compacted.inputFiles()), key=lambda file: Path(file).name)
     keys = [(ip.encode(), time) for file in files for ip, time, *_ in rows_of(pq.read_table(file))]
-    assert keys == sorted(keys)
+    for hour in {time // 3600 for _, time in keys}:
+        in_hour = [key for key in keys if key[1] // 3600 == hour]
+        assert in_hour == sorted(in_hour)
+
+
+def test_compaction_repair_and_lookups_touch_only_their_own_hours(spark, tmp_path):
+    def clicks(*rows: tuple[int, bool]):
+        return frame(spark, [("a", hour * 3600, f"id{hour}", "click", "u", is_bot) for hour, is_bot in rows], HISTORY_COLUMNS)
+
+    def folders(rows) -> dict[str, Path]:
+        return {Path(file).parent.name: Path(file).parent for file in rows.inputFiles()}
+
+    history = ClickHistory(spark, str(tmp_path))
+    history.upsert(clicks((0, False), (1, False), (2, False)), 0)
+    history.compact()
+    first = folders(history.read())
+    assert list(folders(history.table.read(spans=[(7_000, 7_100)]))) == ["hour=1"]
+
+    history.upsert(clicks((2, True), (3, False)), 1)
+    assert history.read().count() == history.compact() == 4
+    second = folders(history.read())
+    assert {name for name in second if second[name] != first.get(name)} == {"hour=2", "hour=3"}
+
+    history.amend(clicks((0, True)))
+    reopened = ClickHistory.open(spark, str(tmp_path))
+    assert {name for name, folder in folders(reopened.read()).items() if folder != second[name]} == {"hour=0"}
+    for path in map(Path, reopened.table.obsolete_paths()):
+        (path.unlink if path.is_file() else partial(shutil.rmtree, path))()
+    cleared = ClickHistory.open(spark, str(tmp_path)).read().select("event_id", "is_bot")
+    assert sorted(rows_of(cleared)) == [("id0", True), ("id1", False), ("id2", True), ("id3", False)]
+
+
+@pytest.mark.parametrize("name", ["stream_bot_detection", "stream_hot_windows", "stream_verdict_updates"])
+def test_streams_compact_their_tables_as_they_run(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("botsieve.stores.table.BATCHES_PER_COMPACTION", 2)
+    result = getattr(streams, name)(spark, awkward, output=str(tmp_path), slices=4)
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward)
+    assert list(tmp_path.glob("*/commits/*_hours_*"))
 
 
 def test_a_repaired_history_needs_no_more_repairs(spark, awkward, tmp_path):
