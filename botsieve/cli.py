@@ -98,9 +98,17 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.redis_table:
         registry = RedisRegistry(registry, args.redis_table, dict(args.redis_option))
     rule = {"window": WindowRule, "burst": BurstRule}[args.rule](args.threshold, args.window_s)
-    settings = StreamSettings(args.lateness_s, args.disorder_s, args.state_partitions, trigger_s=args.trigger_s)
+    settings = StreamSettings(args.lateness_s, state_partitions=args.partitions, trigger_s=args.trigger_s)
     query = start_live_detector(
-        spark, topic, history, registry, args.checkpoint, starting=args.starting, rule=rule, settings=settings
+        spark,
+        topic,
+        history,
+        registry,
+        args.checkpoint,
+        starting=args.starting,
+        rule=rule,
+        settings=settings,
+        backlog=args.backlog,
     )
     _serve(query, args.once)
 
@@ -166,8 +174,8 @@ def _add_detect_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--threshold", type=int, default=20, help="clicks that make a bot (default: %(default)s)")
     parser.add_argument("--window-s", type=int, default=10, help="within these seconds (default: %(default)s)")
     parser.add_argument("--lateness-s", type=int, default=LATENESS_S, help="how late or early a click may be")
-    parser.add_argument("--disorder-s", type=int, default=StreamSettings.disorder_s, help="how far partitions may lag")
-    parser.add_argument("--state-partitions", type=int, help="fixed by the first run (default: shuffle partitions)")
+    parser.add_argument("--backlog", action="store_true", help="accept old clicks, as in old or slowly rolled logs")
+    parser.add_argument("--partitions", "--state-partitions", type=int, help="shuffle partitions of a batch")
 
 
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:

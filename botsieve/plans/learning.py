@@ -67,7 +67,7 @@ def stream_adaptive_bot_model(
 ) -> DataFrame:
     """Replay clicks and reviews side by side, scoring addresses with a model that is retrained as verdicts arrive.
 
-    Returns each address's latest ``score`` with its ``label``, its ``split`` and the ``model_batch`` that scored it.
+    Returns each address's ``score`` by the last model, with its ``label``, its ``split`` and that ``model_batch``.
     """
     run = Run.of(spark, data_dir, "click_events", output, slices)
     reviews = replay_table(spark, data_dir, "ip_reviews", f"{run.folder}/ip_reviews", cuts=run.replay.cuts)

@@ -17,8 +17,8 @@ from botsieve.operators.registry import TTL_S
 from botsieve.operators.rules import WindowRule
 from botsieve.operators.windows import count_block_windows, flag_hot_windows, with_window_end
 from botsieve.stores.keyed import KeyedTable, SpanTable
-from botsieve.streaming.counters import Changes, counted_blocks, minute_counters, watch_rule
-from botsieve.streaming.runtime import StreamSettings, fan_out, with_lateness
+from botsieve.streaming.counters import Changes, changed_seconds, counted_blocks, watch_counters
+from botsieve.streaming.runtime import StreamSettings
 
 
 class HotWindowAlerts:
@@ -26,19 +26,17 @@ class HotWindowAlerts:
 
     def __init__(self, spark: SparkSession, path: str, rule: WindowRule = WindowRule()) -> None:
         schema = "ip STRING, window_start BIGINT, window_end BIGINT, click_count BIGINT"
-        self._table = KeyedTable(spark, path, schema, key=["ip", "window_start"])
+        self._table = KeyedTable(spark, path, schema, key=["ip", "window_start"], time_column="window_start")
         self._rule = rule
 
     def start(self, events: DataFrame, checkpoint: str, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
         """Start or resume the job."""
-        clicks = with_lateness(events, "received_at", settings).where("is_accepted")
-        return fan_out(minute_counters(clicks, 0, self._rule.after), [self._write], checkpoint, settings)
+        return watch_counters(events, 0, self._rule.after, self._write, checkpoint, settings)
 
-    def _write(self, counters: DataFrame, batch_id: int) -> None:
-        # Spark commits the state only if the batch is computed, even when the table already has it.
-        counters.count()
-        counts = count_block_windows(counted_blocks(counters, 0, self._rule.threshold), self._rule)
-        self._table.upsert(flag_hot_windows(with_window_end(counts, self._rule), self._rule).where("is_hot"), batch_id)
+    def _write(self, changes: Changes) -> None:
+        counts = count_block_windows(counted_blocks(changes.counters, 0, self._rule.threshold), self._rule)
+        alerts = flag_hot_windows(with_window_end(counts, self._rule), self._rule).where("is_hot")
+        self._table.upsert(alerts, changes.batch_id)
 
     def read(self) -> DataFrame:
         """``ip, window_start, window_end, click_count``."""
@@ -57,7 +55,7 @@ class MinuteTraffic:
 
     def start(self, events: DataFrame, checkpoint: str, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
         """Start or resume the job."""
-        return watch_rule(events, "received_at", self._rule, self._write, checkpoint, settings)
+        return watch_counters(events, self._rule.before, self._rule.after, self._write, checkpoint, settings)
 
     def _write(self, changes: Changes) -> None:
         if changes.oldest is None:
@@ -67,7 +65,8 @@ class MinuteTraffic:
         increments = [now - before for now, before in gains]
         increments += [((now > 0) & (before == 0)).cast("long") for now, before in gains]
         revised = (
-            changes.seconds.groupBy("ip", floor_to("event_time", MINUTE).alias("minute_start"))
+            changed_seconds(changes, self._rule)
+            .groupBy("ip", floor_to("event_time", MINUTE).alias("minute_start"))
             .agg(*(increment.alias(name) for increment, name in zip(increments, self._COUNTS)))
             .unionByName(self._table.read(before=changes.batch_id, since=changes.oldest), allowMissingColumns=True)
             .groupBy("minute_start")
@@ -81,9 +80,9 @@ class MinuteTraffic:
         return self._table.read()
 
 
-def _extend_spans(spans: SpanTable, changes: Changes) -> None:
+def _extend_spans(spans: SpanTable, changes: Changes, seconds: DataFrame) -> None:
     """Add what a batch gained in each second to a table of spans."""
-    gains = changes.seconds.select(
+    gains = seconds.select(
         "ip",
         F.col("event_time").alias("first_time"),
         F.col("event_time").alias("last_time"),
@@ -105,10 +104,10 @@ class Visits:
 
     def start(self, events: DataFrame, checkpoint: str, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
         """Start or resume the job."""
-        return watch_rule(events, "received_at", self._rule, self._write, checkpoint, settings)
+        return watch_counters(events, self._rule.before, self._rule.after, self._write, checkpoint, settings)
 
     def _write(self, changes: Changes) -> None:
-        _extend_spans(self._spans, changes)
+        _extend_spans(self._spans, changes, changed_seconds(changes, self._rule))
 
     def read(self) -> DataFrame:
         """``ip, visit_start, visit_end, click_count, has_bot_click``, unfinished visits included."""
@@ -131,10 +130,10 @@ class ListingPeriods:
 
     def start(self, events: DataFrame, checkpoint: str, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
         """Start or resume the job."""
-        return watch_rule(events, "received_at", self._rule, self._write, checkpoint, settings, bots_only=True)
+        return watch_counters(events, self._rule.before, self._rule.after, self._write, checkpoint, settings)
 
     def _write(self, changes: Changes) -> None:
-        _extend_spans(self._spans, changes)
+        _extend_spans(self._spans, changes, changed_seconds(changes, self._rule, bots_only=True))
 
     def read(self) -> DataFrame:
         """``ip, listed_from, listed_until, bot_clicks, is_open``."""

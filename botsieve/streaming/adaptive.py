@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,41 +13,51 @@ from botsieve.models.classifier import with_split
 from botsieve.models.features import is_other_type
 from botsieve.operators.decoding import is_acceptable
 from botsieve.operators.rules import WindowRule
+from botsieve.session import compute_once
 from botsieve.stores.files import Folder, draft_name
 from botsieve.stores.keyed import KeyedTable
 from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out
 
 _SKETCH_PRECISION = 8
+_SKETCHES = ("urls", "seconds", "minutes")
 
 _FEATURES = ("log_clicks", "url_variety", "log_clicks_per_second", "log_seconds_per_minute", "other_type_share")
 
 
-def running_profiles(events: DataFrame, reviews: DataFrame, lateness_s: int) -> DataFrame:
-    """A row of fixed size per address that sums up its clicks and holds its standing verdict.
-
-    Distinct urls, seconds and minutes are sketched. Everything combines before the shuffle, and the state grows with
-    the addresses, not with the clicks.
-    """
+def _observations(events: DataFrame, reviews: DataFrame, lateness_s: int) -> DataFrame:
+    """Acceptable clicks and decided reviews as one stream."""
     clicks = events.where(is_acceptable("received_at", lateness_s)).select(
-        "ip", "event_time", F.xxhash64("url").alias("url"), is_other_type().alias("is_other")
+        "ip",
+        F.xxhash64("url").alias("urls"),
+        F.col("event_time").alias("seconds"),
+        floor_div("event_time", MINUTE).alias("minutes"),
+        is_other_type().alias("is_other"),
     )
     decided = reviews.where(F.col("is_bot").isNotNull()).select("ip", "review_id", "is_bot")
-    sketched = {"urls": F.col("url"), "seconds": F.col("event_time"), "minutes": floor_div("event_time", MINUTE)}
-
-    def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_PRECISION))
-
-    return (
-        clicks.unionByName(decided, allowMissingColumns=True)
-        .groupBy("ip")
-        .agg(
-            F.count("event_time").alias("click_count"),
-            F.count_if("is_other").alias("other_types"),
-            *(distinct(value).alias(name) for name, value in sketched.items()),
-            F.max("review_id").alias("review_id"),
-            F.max_by("is_bot", "review_id").alias("is_bot"),
-        )
+    return clicks.unionByName(decided, allowMissingColumns=True)
+
+
+def _profiles(observations: DataFrame) -> DataFrame:
+    """A row of bounded size per address that sums up its clicks and holds its standing verdict.
+
+    Distinct urls, seconds and minutes are sketched by their least hashes, which do not depend on how rows are batched.
+    """
+    return observations.groupBy("ip").agg(
+        F.count("seconds").alias("click_count"),
+        F.count_if("is_other").alias("other_types"),
+        *(F.theta_sketch_agg(name, _SKETCH_PRECISION).alias(name) for name in _SKETCHES),
+        F.max("review_id").alias("review_id"),
+        F.max_by("is_bot", "review_id").alias("is_bot"),
+    )
+
+
+def _merge_profiles(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("ip").agg(
+        *(F.sum(name).alias(name) for name in ("click_count", "other_types")),
+        *(F.theta_union_agg(name, _SKETCH_PRECISION).alias(name) for name in _SKETCHES),
+        F.max("review_id").alias("review_id"),
+        F.max_by("is_bot", "review_id").alias("is_bot"),
     )
 
 
@@ -60,26 +70,28 @@ def _with_features(profiles: DataFrame) -> DataFrame:
         F.log(F.col("seconds") / F.col("minutes")),
         F.col("other_types") / clicks,
     )
-    return profiles.where(clicks > 0).withColumns(dict(zip(_FEATURES, features)))
+    estimated = profiles.withColumns({name: F.theta_sketch_estimate(name) for name in _SKETCHES})
+    return estimated.where(clicks > 0).withColumns(dict(zip(_FEATURES, features)))
 
 
 class AdaptiveScores:
-    """The latest score of every address, the models that gave them, and the job that keeps both up to date.
+    """The profiles of all addresses, the models fitted to them, and the job that keeps both up to date.
 
-    A batch rescores the addresses that it touched. If it brought a verdict to train on, a new model is fitted first,
-    to the current profiles of all reviewed addresses, and saved under the batch's number. Held-out verdicts are never
-    trained on. Until both a bot and a human are confirmed, scores come from the click rate and have no model.
+    Each batch appends what it saw of its addresses, so an idle address takes no state. If the batch changed a training
+    example, by a verdict or by clicks, a new model is fitted to all reviewed addresses and saved under the batch's
+    number; the latest model therefore does not depend on where batches ended. Held-out verdicts are never trained on.
+    Until both a bot and a human are confirmed, scores come from the click rate and have no model.
     """
 
     _PROFILES = (
-        "ip STRING, click_count BIGINT, other_types BIGINT, urls BIGINT, seconds BIGINT, minutes BIGINT,"
+        "ip STRING, click_count BIGINT, other_types BIGINT, urls BINARY, seconds BINARY, minutes BINARY,"
         " review_id BIGINT, is_bot BOOLEAN"
     )
     _SCORES = "ip STRING, click_count BIGINT, label BOOLEAN, split STRING, score DOUBLE, model_batch BIGINT"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._reviewed = BatchTable(spark, f"{path}/reviewed", self._PROFILES)
-        self._scores = KeyedTable(spark, f"{path}/scores", self._SCORES, key=["ip"])
+        self._profiles = BatchTable(spark, f"{path}/profiles", self._PROFILES)
+        self._live = KeyedTable(spark, f"{path}/scores", self._SCORES, key=["ip"])
         self._models = Folder(spark, f"{path}/models")
         self._loaded: dict[int, PipelineModel] = {}
 
@@ -87,34 +99,32 @@ class AdaptiveScores:
         self, events: DataFrame, reviews: DataFrame, checkpoint: str, settings: StreamSettings = StreamSettings()
     ) -> StreamingQuery:
         """Start or resume the job on a stream of clicks and a stream of reviews."""
-        return fan_out(running_profiles(events, reviews, settings.lateness_s), [self._write], checkpoint, settings)
+        return fan_out(_observations(events, reviews, settings.lateness_s), [self._write], checkpoint, settings, _profiles)
 
-    def _write(self, profiles: DataFrame, batch_id: int) -> None:
-        # Spark commits the state only if the batch is computed, even when the tables already have it.
-        if not profiles.count():
+    def _write(self, seen: DataFrame, batch_id: int) -> None:
+        if self._profiles.is_due_for_compaction(batch_id):
+            self._profiles.compact(_merge_profiles)
+        if not self._profiles.append(seen, batch_id):
             return
-        changed = profiles.where("review_id IS NOT NULL")
-        known = self._reviewed.read(before=batch_id)
-        self._reviewed.replace(known.join(changed, "ip", "left_anti").unionByName(changed), batch_id)
-        fresh = self._examples(changed.join(known, ["ip", "review_id"], "left_anti"))
-        if not self._models.exists(str(batch_id)) and not fresh.isEmpty():
+        touched = compute_once(self._labelled(seen))
+        if not self._models.exists(str(batch_id)) and not touched.where("split = 'train'").isEmpty():
             self._retrain(batch_id)
+        self._live.upsert(self._scored(touched), batch_id)
+
+    def _labelled(self, addresses: DataFrame | None = None) -> DataFrame:
+        parts = self._profiles.read()
+        parts = parts if addresses is None else parts.join(addresses.select("ip"), "ip", "left_semi")
+        return with_split(_with_features(_merge_profiles(parts)).withColumnRenamed("is_bot", "label"))
 
+    def _scored(self, labelled: DataFrame) -> DataFrame:
         model_batch = max(map(int, self._models.names()), default=None)
         pace = F.col("click_count") / F.col("minutes")
-        by_pace = pace / (pace + WindowRule().threshold)
-        scored = scoring.with_score(self._labelled(profiles), self._model(model_batch), by_pace)
-        self._scores.upsert(scored.withColumn("model_batch", F.lit(model_batch)), batch_id)
-
-    @staticmethod
-    def _labelled(profiles: DataFrame) -> DataFrame:
-        return with_split(_with_features(profiles).withColumnRenamed("is_bot", "label"))
-
-    def _examples(self, profiles: DataFrame) -> DataFrame:
-        return self._labelled(profiles).where("split = 'train'")
+        scored = scoring.with_score(labelled, self._model(model_batch), pace / (pace + WindowRule().threshold))
+        return scored.withColumn("model_batch", F.lit(model_batch).cast("long")).select(*self._live.columns)
 
     def _retrain(self, batch_id: int) -> None:
-        model = scoring.train(self._examples(self._reviewed.read()), ["ip"], _FEATURES, scoring.forest())
+        examples = self._labelled(self._profiles.read().where("review_id IS NOT NULL")).where("split = 'train'")
+        model = scoring.train(compute_once(examples), ["ip"], _FEATURES, scoring.forest())
         if model is not None:
             draft = draft_name()
             model.save(self._models / draft)
@@ -125,6 +135,10 @@ class AdaptiveScores:
             self._loaded = {model_batch: PipelineModel.load(self._models / str(model_batch))}
         return self._loaded.get(model_batch)
 
+    def live_scores(self) -> DataFrame:
+        """Each address as the stream last scored it, by whichever model was current then."""
+        return self._live.read()
+
     def read(self) -> DataFrame:
-        """``ip, click_count, label, split, score, model_batch``."""
-        return self._scores.read()
+        """``ip, click_count, label, split, score, model_batch``, all by the latest model, so that ranks compare."""
+        return self._scored(self._labelled())

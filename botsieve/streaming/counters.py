@@ -7,24 +7,29 @@ has one counter per second in sight, which suits windows of up to a minute or tw
 
 Each micro-batch carries the rows that changed together with the clicks that changed them. Subtracting the one from
 the other gives the counts as they were, so a rule can be applied to both and say exactly what the batch altered.
+
+A click that comes after its row was evicted is a straggler. It cannot be counted, so it is logged and set aside.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.functions.epoch import MICROS, MINUTE
 from botsieve.operators.rules import Rule
 from botsieve.operators.timeline import SECOND_KEY, clicks_per_second, own_rows
-from botsieve.session import compute_once
 from botsieve.stores.files import Folder
+from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out, with_lateness
 
+log = logging.getLogger(__name__)
+
 
 def minute_counters(clicks: DataFrame, before: int, after: int) -> DataFrame:
     """``ip, minute_start, counters`` from watermarked clicks. The counters start ``before`` seconds early."""
@@ -62,27 +67,28 @@ def counted_blocks(counters: DataFrame, before: int, min_clicks: int = 1) -> Dat
 class Changes:
     """What one micro-batch did.
 
-    ``clicks`` are its accepted rows. ``seconds`` has every active second of each minute that they could affect:
-    ``ip, event_time``, the ``clicks`` and ``bot_clicks`` in it now, and ``clicks_before`` and ``bot_clicks_before``.
-    No second is older than ``oldest``, and none before ``settled`` will change again. ``clock_micros`` is the latest
-    arrival among the rows ``received``, whether accepted or ``rejected``.
+    ``clicks`` are its accepted rows, and ``counters`` the rows of ``minute_counters`` that they changed, none older
+    than ``oldest``. No second before ``settled`` will change again. ``clock_micros`` is the latest arrival among all
+    its rows, accepted or not.
     """
 
     batch_id: int
     clicks: DataFrame
-    seconds: DataFrame
-    received: int
-    rejected: int
+    counters: DataFrame
     clock_micros: int
     oldest: int | None
     settled: int
 
 
-def changed_seconds(counters: DataFrame, clicks: DataFrame, rule: Rule, bots_only: bool) -> DataFrame:
-    """Judge the seconds of the changed ``counters`` with and without the ``clicks`` that changed them."""
-    added = clicks_per_second(clicks).withColumnRenamed("clicks", "added")
+def changed_seconds(changes: Changes, rule: Rule, bots_only: bool = False) -> DataFrame:
+    """Judge every active second of the changed minutes with and without the clicks that changed them.
+
+    Returns ``ip, event_time, clicks, bot_clicks, clicks_before, bot_clicks_before``. Keeping to seconds with bot clicks
+    is much cheaper.
+    """
+    added = clicks_per_second(changes.clicks).withColumnRenamed("clicks", "added")
     blocks = (
-        counted_blocks(counters, rule.before, rule.threshold if bots_only else 1)
+        counted_blocks(changes.counters, rule.before, rule.threshold if bots_only else 1)
         .join(added, [*SECOND_KEY], "left")
         .selectExpr("*", "clicks - coalesce(added, 0) AS clicks_before")
     )
@@ -96,42 +102,43 @@ def changed_seconds(counters: DataFrame, clicks: DataFrame, rule: Rule, bots_onl
     )
 
 
-def watch_rule(
-    rows: DataFrame,
-    arrival: str,
-    rule: Rule,
+def stragglers(spark: SparkSession, checkpoint: str) -> BatchTable:
+    """The accepted clicks that the job of a checkpoint could not count in all their windows."""
+    return BatchTable(spark, f"{checkpoint}/stragglers", "ip STRING, event_time BIGINT, received_at TIMESTAMP")
+
+
+def watch_counters(
+    events: DataFrame,
+    before: int,
+    after: int,
     on_changes: Callable[[Changes], None],
     checkpoint: str,
     settings: StreamSettings,
-    *,
-    keep: Sequence[str] = (),
-    bots_only: bool = False,
-    drop_redelivered: bool = False,
 ) -> StreamingQuery:
-    """Apply a rule to a stream of rows with ``ip`` and ``event_time``, and report the ``Changes`` of each batch.
-
-    ``keep`` names further columns for ``Changes.clicks``. With ``bots_only``, ``Changes.seconds`` is limited to
-    seconds with bot clicks, which is much cheaper. With ``drop_redelivered``, rows count once per ``event_id``.
+    """Keep ``minute_counters`` over a stream of clicks with ``received_at``, and report the ``Changes`` of each batch.
 
-    What the stored counters mean depends on how far the rule looks, so that cannot change for a ``checkpoint``.
+    What the stored counters mean depends on how far they look, so that cannot change for a ``checkpoint``.
     """
-    Folder(rows.sparkSession, checkpoint).pin("sight", f"a rule that sees {rule.before} s back, {rule.after} s ahead")
-    dated = with_lateness(rows, arrival, settings)
-    if drop_redelivered:
-        dated = dated.dropDuplicates(["event_id", "datetime"])
-    counters = minute_counters(dated.where("is_accepted"), rule.before, rule.after)
-    arrivals = dated.select(*SECOND_KEY, *keep, "is_accepted", F.unix_micros(arrival).alias("arrived"))
+    Folder(events.sparkSession, checkpoint).pin("sight", f"a rule that sees {before} s back, {after} s ahead")
+    uncounted = stragglers(events.sparkSession, checkpoint)
+    dated = with_lateness(events, "received_at", settings)
+    counters = minute_counters(dated.where("is_accepted"), before, after)
+    arrivals = dated.select(*SECOND_KEY, "received_at", "is_accepted")
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        received, rejected, clock_micros, oldest = batch.selectExpr(
-            "count(is_accepted)", "count_if(NOT is_accepted)", "max(arrived)", "min(minute_start)"
+        clock_micros, earliest, oldest = batch.selectExpr(
+            "unix_micros(max(received_at))", "min(if(is_accepted, event_time, NULL))", "min(minute_start)"
         ).first()
-        if not received:
+        if clock_micros is None:
             return
-        clicks = batch.where("is_accepted").select(*SECOND_KEY, *keep)
+        clicks = batch.where("is_accepted").select(*SECOND_KEY, "received_at")
+        # Every row that a click reaches is in the batch, unless it was evicted, and the oldest rows go first.
+        if earliest is not None and (oldest is None or earliest - after < oldest):
+            behind = clicks if oldest is None else clicks.where(F.col("event_time") - after < oldest)
+            n_behind = uncounted.append(behind, batch_id)
+            log.warning("%d clicks lag by more than %d s; see %s/stragglers", n_behind, settings.disorder_s, checkpoint)
         changed = batch.where("minute_start IS NOT NULL").select(*counters.columns)
-        settled = clock_micros // MICROS - settings.disorder_s - settings.lateness_s - rule.after
-        seconds = compute_once(changed_seconds(changed, clicks, rule, bots_only))
-        on_changes(Changes(batch_id, clicks, seconds, received, rejected, clock_micros, oldest, settled))
+        settled = clock_micros // MICROS - settings.disorder_s - settings.lateness_s - after
+        on_changes(Changes(batch_id, clicks, changed, clock_micros, oldest, settled))
 
     return fan_out(arrivals.unionByName(counters, allowMissingColumns=True), [report], checkpoint, settings)

@@ -1,8 +1,11 @@
 """The streaming detector: from topic records to the click history and the bot registry.
 
-A click is stored as soon as it arrives, with the verdict that holds so far. When later clicks make its window hot,
-it is looked up in the history and stored again as a bot click. So each click is written at most twice, a verdict
-never goes back to human, and the state holds counts only.
+A click is stored as soon as it arrives, with the verdict that holds so far. When later clicks make its window hot, it
+is stored again as a bot click, and a verdict never goes back to human.
+
+The open windows are the history's own recent clicks: a batch counts its clicks together with those stored around them.
+There is no second copy in Spark's state and no watermark to fall behind, so a lagging partition or a backlog gets the
+same verdicts as punctual input, and a record that comes twice is counted once by its key.
 """
 
 from __future__ import annotations
@@ -10,24 +13,27 @@ from __future__ import annotations
 import json
 import logging
 import time
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsieve.functions.epoch import MICROS
-from botsieve.operators.decoding import decode_records, with_event_id
+from botsieve.functions.epoch import HOUR, MICROS, MINUTE, floor_div
+from botsieve.operators.decoding import decode_records, is_acceptable, with_event_id
+from botsieve.operators.history import HISTORY_KEY
 from botsieve.operators.joins import skew_join
 from botsieve.operators.registry import last_bot_activity, recent_bot_clicks
 from botsieve.operators.rules import Rule, WindowRule
-from botsieve.operators.timeline import SECOND_KEY
+from botsieve.operators.timeline import SECOND_KEY, clicks_per_second, in_blocks, own_rows
+from botsieve.session import compute_once
 from botsieve.sources.topics import origin_of
 from botsieve.stores.files import Folder
 from botsieve.stores.history import HistoryStore
 from botsieve.stores.registry import RegistryStore
-from botsieve.streaming.counters import Changes, watch_rule
-from botsieve.streaming.runtime import StreamSettings, is_new_checkpoint, thin_out_copies
+from botsieve.stores.table import Span
+from botsieve.streaming.runtime import StreamSettings, fan_out, refuse_foreign_stores
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +49,18 @@ class BatchReport:
     registry_rows: int
 
 
+@dataclass(frozen=True)
+class Labelled:
+    """What a batch did to the history. ``gained`` lists the ``ip, event_time`` seconds that gained a bot click."""
+
+    batch_id: int
+    received: int
+    rejected: int
+    clock_micros: int
+    history_rows: int
+    gained: DataFrame
+
+
 def read_reports(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The ``BatchReport`` of every batch that a detector has finished, over all of its runs."""
     reports = Folder(spark, f"{checkpoint}/reports")
@@ -50,25 +68,77 @@ def read_reports(spark: SparkSession, checkpoint: str) -> DataFrame:
     return spark.read.schema(", ".join(f"{name} BIGINT" for name in BatchReport.__annotations__)).json(reports.path)
 
 
-def store_labels(changes: Changes, history: HistoryStore) -> int:
-    """Upsert a batch's clicks, and the stored clicks that it turns into bot clicks. Returns their number."""
-    verdicts = changes.seconds.selectExpr(*SECOND_KEY, "bot_clicks > 0 AS is_bot")
-    labels = skew_join(changes.clicks, verdicts, SECOND_KEY, "left").fillna({"is_bot": False})
-    promoted = changes.seconds.where("bot_clicks > 0 AND bot_clicks_before < clicks_before").select(*SECOND_KEY)
-    since = promoted.selectExpr("min(event_time)").first()[0]
-    if since is not None:
-        earlier = history.human_clicks(promoted, since).withColumn("is_bot", F.lit(True))
-        labels = labels.unionByName(earlier, allowMissingColumns=True).select(*labels.columns)
-    return history.upsert(labels, changes.batch_id)
+def _minutes_around(seconds: DataFrame, reach: int) -> DataFrame:
+    first, last = (floor_div(F.col("event_time") + shift, MINUTE) for shift in (-reach, reach))
+    return seconds.select("ip", F.explode(F.sequence(first, last)).alias("minute")).distinct()
+
 
+def _bot_seconds(clicks: DataFrame, stored: DataFrame, rule: Rule) -> DataFrame:
+    """The bot seconds of new and stored clicks, with ``clicks_before`` and ``was_bot`` as they are without the new ones.
+
+    A stored copy of a new click is not counted, so a repeated batch comes to the same result as its first attempt.
+    """
+    marked = [rows.select(*HISTORY_KEY, F.lit(rows is clicks).alias("is_new")) for rows in (clicks, stored)]
+    distinct = DataFrame.unionByName(*marked).groupBy(*HISTORY_KEY).agg(F.bool_or("is_new").alias("is_new"))
+    seconds = clicks_per_second(distinct, F.count_if(~F.col("is_new")).alias("clicks_before"))
+    blocks = rule.with_verdict(in_blocks(seconds, rule.before, rule.after))
+    return own_rows(rule.with_verdict(blocks, "was_bot", count="clicks_before")).where("is_bot")
 
-def store_bots(changes: Changes, registry: RegistryStore, clock_micros: int) -> int:
-    """Upsert the addresses that gained a recent bot click in a batch. Returns their number."""
-    as_of = F.timestamp_micros(F.lit(clock_micros))
-    gained = changes.seconds.selectExpr(*SECOND_KEY, "bot_clicks > bot_clicks_before AS is_bot")
-    bots = last_bot_activity(recent_bot_clicks(gained, as_of, registry.ttl_s))
-    registry.upsert(bots, changes.batch_id, as_of)
-    return bots.count()
+
+def label_batch(
+    clicks: DataFrame, spans: Sequence[Span], history: HistoryStore, rule: Rule, batch_id: int
+) -> tuple[int, DataFrame]:
+    """Upsert distinct clicks, whose times lie in ``spans``, and the stored clicks that they turn into bot clicks.
+
+    Returns how many rows that is, and the seconds that gained a bot click.
+    """
+    reach = rule.before + rule.after
+    spans = [(since - reach, until + reach) for since, until in spans]
+    seconds = compute_once(_bot_seconds(clicks, history.clicks_in(_minutes_around(clicks, reach), spans), rule))
+    labels = skew_join(clicks, seconds.select(*SECOND_KEY, "is_bot"), SECOND_KEY, "left").fillna({"is_bot": False})
+    promoted = seconds.where("clicks_before > 0 AND NOT was_bot").select(*SECOND_KEY)
+    if promoted.count():
+        earlier = (
+            history.clicks_in(_minutes_around(promoted, 0), spans)
+            .where("NOT is_bot")
+            .join(promoted, [*SECOND_KEY], "left_semi")
+            .join(clicks, "event_id", "left_anti")
+            .withColumn("is_bot", F.lit(True))
+        )
+        shared = [name for name in labels.columns if name in earlier.columns]
+        labels = labels.unionByName(earlier.select(*shared).distinct(), allowMissingColumns=True)
+    return history.upsert(labels, batch_id), seconds.where("clicks > clicks_before OR NOT was_bot")
+
+
+def _start(
+    rows: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    history: HistoryStore,
+    rule: Rule,
+    on_labelled: Callable[[Labelled], None],
+    checkpoint: str,
+    settings: StreamSettings,
+) -> StreamingQuery:
+    """Label a stream into a history. ``prepare`` gives each batch's clicks, with ``is_accepted`` and ``arrived``."""
+    Folder(rows.sparkSession, checkpoint).pin("sight", f"a rule that sees {rule.before} s back, {rule.after} s ahead")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hour = F.when(F.col("is_accepted"), floor_div("event_time", HOUR)).alias("hour")
+        measures = ["count(*) AS size", "max(arrived) AS clock", "min(event_time) AS since", "max(event_time) AS until"]
+        hours = batch.groupBy(hour).agg(*map(F.expr, measures)).collect()
+        if hours:
+            clicks = batch.where("is_accepted").drop("is_accepted", "arrived")
+            spans = [(row.since, row.until) for row in hours if row.hour is not None]
+            received, rejected = sum(row.size for row in hours), sum(row.size for row in hours if row.hour is None)
+            written = label_batch(clicks, spans, history, rule, batch_id)
+            on_labelled(Labelled(batch_id, received, rejected, max(row.clock for row in hours), *written))
+
+    return fan_out(rows, [write], checkpoint, settings, prepare)
+
+
+def _judged(rows: DataFrame, arrival: str, keep: Sequence[str], lateness_s: int, backlog: bool = False) -> DataFrame:
+    accepted = is_acceptable(arrival, lateness_s, backlog).alias("is_accepted")
+    return rows.select(*HISTORY_KEY, "type", "url", *keep, accepted, F.unix_micros(arrival).alias("arrived"))
 
 
 def start_detector(
@@ -82,52 +152,44 @@ def start_detector(
     source: str = "",
     wall_clock: bool = False,
     drop_redelivered: bool = True,
+    backlog: bool = False,
 ) -> StreamingQuery:
     """Decode, validate and label a stream of topic records, and keep both stores up to date.
 
     Event ids derive from ``source`` and a record's position, so a batch that is repeated after a failure writes the
-    same keys. Entries expire by the latest arrival, or by the ``wall_clock``. ``drop_redelivered`` costs state and can
-    be turned off for a source that never repeats a position, as is the case with Kafka.
+    same keys. Entries expire by the latest arrival, or by the ``wall_clock``. ``drop_redelivered`` costs a shuffle and
+    can be turned off for a source that never repeats a position within a batch, as is the case with Kafka. With
+    ``backlog``, a click is accepted however long ago it was sent, as suits old or slowly rolled logs.
     """
-    if (history.has_batches or registry.has_batches) and is_new_checkpoint(records.sparkSession, checkpoint):
-        raise ValueError(f"The stores were written by another stream than the one in {checkpoint}; use new stores")
-    origin = origin_of(records)
-    reports = Folder(records.sparkSession, f"{checkpoint}/reports")
-    if drop_redelivered:
-        records = thin_out_copies(records, origin)
-
-    def write_stores(changes: Changes) -> None:
-        clock_micros = int(time.time() * MICROS) if wall_clock else changes.clock_micros
-        history_rows = store_labels(changes, history)
-        registry_rows = store_bots(changes, registry, clock_micros)
-        report = BatchReport(changes.batch_id, changes.received, changes.rejected, history_rows, registry_rows)
-        reports.write_once(f"{changes.batch_id:010d}.json", json.dumps(asdict(report)))
+    spark, origin = records.sparkSession, origin_of(records)
+    refuse_foreign_stores(spark, checkpoint, history.has_batches or registry.has_batches)
+    reports = Folder(spark, f"{checkpoint}/reports")
+
+    def decode(batch: DataFrame) -> DataFrame:
+        decoded = with_event_id(decode_records(batch.distinct() if drop_redelivered else batch), origin, source)
+        return _judged(decoded, "appended_at", origin, settings.lateness_s, backlog)
+
+    def list_bots(done: Labelled) -> None:
+        as_of = F.timestamp_micros(F.lit(int(time.time() * MICROS) if wall_clock else done.clock_micros))
+        bots = last_bot_activity(recent_bot_clicks(done.gained, as_of, registry.ttl_s))
+        registry.upsert(bots, done.batch_id, as_of)
+        report = BatchReport(done.batch_id, done.received, done.rejected, done.history_rows, bots.count())
+        reports.write_once(f"{done.batch_id:010d}.json", json.dumps(asdict(report)))
         log.info("%s", report)
 
-    return watch_rule(
-        with_event_id(decode_records(records), origin, source),
-        "appended_at",
-        rule,
-        write_stores,
-        checkpoint,
-        settings,
-        keep=("event_id", "type", "url", *origin),
-        bots_only=True,
-        drop_redelivered=drop_redelivered,
-    )
+    return _start(records, decode, history, rule, list_bots, checkpoint, settings)
 
 
 def start_labelling(
     events: DataFrame, history: HistoryStore, checkpoint: str, rule: Rule, settings: StreamSettings = StreamSettings()
 ) -> StreamingQuery:
     """Label a stream of decoded clicks, which have ``event_id`` and ``received_at``, into a history by either rule."""
-    return watch_rule(
-        events,
-        "received_at",
-        rule,
-        lambda changes: store_labels(changes, history),
-        checkpoint,
-        settings,
-        keep=("event_id", "type", "url"),
-        bots_only=True,
-    )
+    refuse_foreign_stores(events.sparkSession, checkpoint, history.has_batches)
+
+    def judge(batch: DataFrame) -> DataFrame:
+        return _judged(batch, "received_at", (), settings.lateness_s)
+
+    def report(done: Labelled) -> None:
+        log.info("Batch %d: %d clicks, %d rejected", done.batch_id, done.received, done.rejected)
+
+    return _start(events, judge, history, rule, report, checkpoint, settings)

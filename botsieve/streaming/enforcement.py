@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsieve.functions.epoch import MICROS
 from botsieve.operators.bans import ban_timeline, check_bans
 from botsieve.operators.registry import TTL_S, clicks_while_listed
 from botsieve.session import compute_once, cut_lineage
+from botsieve.stores.files import Folder
 from botsieve.stores.keyed import KeyedTable
 from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out
@@ -51,15 +51,23 @@ class ListedClicks:
     """Clicks that arrived while a registry write for their address was alive, each with the latest such write.
 
     Spark's stream-stream join would pair every click of a busy address with all its live writes. This job does an
-    as-of lookup instead and carries over, from batch to batch, just the rows that can still take part in one. Either
-    stream may run ahead: a click is matched at once, and again for as long as a better write could still come.
+    as-of lookup instead. Both streams are appended to tables, of which a batch reads only the times that its own rows
+    can reach, so its work is the same however far one stream runs ahead. A click is matched at once, and again if a
+    better write comes. Rows are forgotten when both streams have passed them by ``disorder_s``.
     """
 
-    _MATCHES = "event_id STRING, ip STRING, received_at TIMESTAMP, written_at TIMESTAMP, last_bot_activity TIMESTAMP"
+    _CLICKS = "event_id STRING, ip STRING, received_at TIMESTAMP, second BIGINT"
+    _WRITES = "ip STRING, written_at TIMESTAMP, last_bot_activity TIMESTAMP, second BIGINT"
+    _MATCHES = (
+        "event_id STRING, ip STRING, received_at TIMESTAMP, written_at TIMESTAMP, last_bot_activity TIMESTAMP,"
+        " second BIGINT"
+    )
 
     def __init__(self, spark: SparkSession, path: str, ttl_s: int = TTL_S) -> None:
-        self._matches = KeyedTable(spark, f"{path}/matches", self._MATCHES, key=["event_id"])
-        self.carried = BatchTable(spark, f"{path}/carried", self._MATCHES)
+        Folder(spark, path).pin("lifetime", f"a lifetime of {ttl_s} s")
+        self._matches = KeyedTable(spark, f"{path}/matches", self._MATCHES, key=["event_id"], time_column="second")
+        self.clicks = BatchTable(spark, f"{path}/pending-clicks", self._CLICKS, time_column="second")
+        self.writes = BatchTable(spark, f"{path}/pending-writes", self._WRITES, time_column="second")
         self._ttl_s = ttl_s
 
     def start(
@@ -71,21 +79,27 @@ class ListedClicks:
             .select("event_id", "ip", "received_at")
             .unionByName(writes.select("ip", "written_at", "last_bot_activity"), allowMissingColumns=True)
         )
-        return fan_out(both, [lambda batch, batch_id: self._write(batch, batch_id, settings)], checkpoint, settings)
+        timed = both.withColumn("second", F.unix_seconds(F.coalesce("received_at", "written_at")))
+        return fan_out(timed, [lambda batch, batch_id: self._write(batch, batch_id, settings)], checkpoint, settings)
 
     def _write(self, batch: DataFrame, batch_id: int, settings: StreamSettings) -> None:
-        rows = batch.unionByName(self.carried.read(before=batch_id))
-        received, written = F.unix_micros("received_at"), F.unix_micros("written_at")
-        clicks = rows.where(received.isNotNull()).select("event_id", "ip", "received_at")
-        self._matches.upsert(clicks_while_listed(clicks, rows.where(written.isNotNull()), self._ttl_s), batch_id)
-
-        last_click, last_write = rows.agg(F.max(received), F.max(written)).first()
-        if last_click is not None and last_write is not None:
-            # Nothing older than this can arrive on either stream.
-            horizon = min(last_click, last_write) - settings.disorder_s * MICROS
-            rows = rows.where((received >= horizon) | (written + self._ttl_s * MICROS > horizon))
-        self.carried.replace(rows, batch_id)
+        clocks = [table.newest(before=batch_id) for table in (self.clicks, self.writes)]
+        if None not in clocks:
+            self.clicks.forget(min(clocks) - settings.disorder_s)
+            self.writes.forget(min(clocks) - settings.disorder_s - self._ttl_s)
+        is_click = F.col("received_at").isNotNull()
+        self.clicks.append(batch.where(is_click), batch_id)
+        self.writes.append(batch.where(~is_click), batch_id)
+
+        new = batch.groupBy(is_click).agg(F.min("second"), F.max("second")).collect()
+        relisted = [(first, last + self._ttl_s) for of_clicks, first, last in new if not of_clicks]
+        reached = [*relisted, *((first, last) for of_clicks, first, last in new if of_clicks)]
+        earlier = self.clicks.read(before=batch_id, spans=relisted)
+        clicks = batch.where(is_click).select(*earlier.columns).unionByName(earlier).drop("second")
+        writes = self.writes.read(spans=[(first - self._ttl_s, last) for first, last in reached]).drop("second")
+        matches = clicks_while_listed(clicks, writes, self._ttl_s)
+        self._matches.upsert(matches.withColumn("second", F.unix_seconds("received_at")), batch_id)
 
     def read(self) -> DataFrame:
         """``event_id, ip, received_at, written_at, last_bot_activity``."""
-        return self._matches.read()
+        return self._matches.read().drop("second")

@@ -17,6 +17,12 @@ from botsieve.streaming.runtime import StreamSettings, fan_out
 _CLICK_COLUMNS = ("event_id", "ip", "event_time")
 
 
+def _merge_updates(updates: DataFrame) -> DataFrame:
+    """One row for each click and round, however many batches shared the round."""
+    sent = resolve_click_labels(updates.drop("is_first"))
+    return sent.withColumn("is_first", F.col("round_start") == F.col("arrival_round"))
+
+
 class VerdictFeed:
     """The feed and its job. Updates go out per round of ``round_s`` seconds of arrival, whatever the batches are.
 
@@ -45,6 +51,8 @@ class VerdictFeed:
         oldest = clicks.agg(F.min("event_time")).first()[0]
         if oldest is None:
             return
+        if self._table.is_due_for_compaction(batch_id):
+            self._table.compact(_merge_updates, ["ip", "event_time"])
         in_reach = self._table.read(before=batch_id, since=oldest - self._rule.before)
         known = in_reach.where("is_first").select(*clicks.columns)
         members = clicks.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
@@ -53,4 +61,4 @@ class VerdictFeed:
 
     def read(self) -> DataFrame:
         """``round_start, event_id, ip, event_time, is_bot``. A round that batches split is put together again."""
-        return resolve_click_labels(self._table.read().select("round_start", *_CLICK_COLUMNS, "is_bot"))
+        return self._table.read_merged(_merge_updates).select("round_start", *_CLICK_COLUMNS, "is_bot")

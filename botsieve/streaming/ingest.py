@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators.decoding import conform_clicks, decode_records, with_event_id, wrap_envelope
 from botsieve.sources.topics import Topic, origin_of
-from botsieve.streaming.runtime import StreamSettings, start, thin_out_copies
+from botsieve.stores.table import BatchTable
+from botsieve.streaming.runtime import StreamSettings, fan_out, refuse_foreign_stores, start
 
 
 def publish_clicks(
@@ -24,31 +25,41 @@ def publish_clicks(
     return start(lines.sparkSession, topic.publisher(wrap_envelope(lines)), checkpoint, settings)
 
 
-def typed_clicks(records: DataFrame, source: str = "") -> DataFrame:
-    """Each record's position followed by its click in the typed schema. An unreadable record gives nulls."""
-    origin = origin_of(records)
-    return conform_clicks(with_event_id(decode_records(records), origin, source), keep=origin)
+class LandedClicks:
+    """A typed table with every distinct record of a topic exactly once, after the columns ``origin`` that locate it.
 
+    A redelivered record keeps its ``appended_at``, so a batch looks for copies only among the rows that arrived at the
+    same times as its own. Neither a lagging partition nor the age of the click inside plays a part.
+    """
 
-def land_clicks(
-    records: DataFrame,
-    path: str,
-    checkpoint: str,
-    settings: StreamSettings = StreamSettings(),
-    *,
-    source: str = "",
-    drop_redelivered: bool = True,
-) -> StreamingQuery:
-    """Append every distinct record of a topic to a Parquet table of ``typed_clicks``, exactly once.
+    _COLUMNS = "event_id STRING, type STRING, ip STRING, url STRING, event_time BIGINT, datetime TIMESTAMP"
 
-    A redelivered record keeps its ``appended_at``, so the positions seen can be forgotten by that time. The age of
-    the click inside plays no part. A source that never repeats a position needs no ``drop_redelivered`` and no state.
-    """
-    if drop_redelivered:
-        records = (
-            thin_out_copies(records, origin_of(records))
-            .withWatermark("appended_at", f"{settings.watermark_delay_s} seconds")
-            .dropDuplicates([*origin_of(records), "appended_at"])
-        )
-    writer = typed_clicks(records, source).writeStream.format("parquet").option("path", path)
-    return start(records.sparkSession, writer, checkpoint, settings)
+    def __init__(self, spark: SparkSession, path: str, origin: str) -> None:
+        self._table = BatchTable(spark, path, f"{origin}, {self._COLUMNS}, arrived BIGINT", time_column="arrived")
+
+    def start(
+        self,
+        records: DataFrame,
+        checkpoint: str,
+        settings: StreamSettings = StreamSettings(),
+        *,
+        source: str = "",
+        drop_redelivered: bool = True,
+    ) -> StreamingQuery:
+        """Start or resume the job. A source that never repeats a position needs no ``drop_redelivered``."""
+        refuse_foreign_stores(records.sparkSession, checkpoint, self._table.has_batches)
+        origin = origin_of(records)
+
+        def land(batch: DataFrame, batch_id: int) -> None:
+            if drop_redelivered:
+                first, last = batch.selectExpr("min(arrived)", "max(arrived)").first()
+                landed = self._table.read(before=batch_id, spans=[] if first is None else [(first, last)])
+                batch = batch.distinct().join(landed, origin, "left_anti")
+            decoded = with_event_id(decode_records(batch), origin, source)
+            self._table.append(conform_clicks(decoded, keep=[*origin, "arrived"]), batch_id)
+
+        return fan_out(records.withColumn("arrived", F.unix_seconds("appended_at")), [land], checkpoint, settings)
+
+    def read(self) -> DataFrame:
+        """Each record's position followed by its click in the typed schema. An unreadable record has nulls."""
+        return self._table.read().drop("arrived")

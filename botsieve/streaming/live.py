@@ -23,10 +23,11 @@ def start_live_detector(
     starting: StartingOffsets = "latest",
     rule: Rule = WindowRule(),
     settings: StreamSettings = StreamSettings(),
+    backlog: bool = False,
 ) -> StreamingQuery:
     """Subscribe and detect until stopped. ``starting`` matters only the first time; a restart skips nothing.
 
-    Spark tracks its own position in a live topic and never reads one twice, so no state is spent on redelivery.
+    Spark tracks its own position in a live topic and never reads one twice, so no shuffle is spent on redelivery.
     """
     return start_detector(
         topic.subscribe(spark, checkpoint, starting),
@@ -38,4 +39,5 @@ def start_live_detector(
         source=topic.name,
         wall_clock=True,
         drop_redelivered=False,
+        backlog=backlog,
     )

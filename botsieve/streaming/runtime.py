@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,9 +20,6 @@ _STREAM_OPTIONS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A wide row of counters can generate a method so long that the JVM would never compile it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
-_ROCKSDB_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,18 +31,17 @@ _ROCKSDB_OPTIONS = {
 class StreamSettings:
     """How a streaming job treats time, and how it is run.
 
-    A click is accepted if its ``event_time`` is at most ``lateness_s`` from its own arrival. Rows should come in
-    order of arrival; ``disorder_s`` is how far one batch may fall behind an earlier one, as when some partitions of
-    a topic lag. Batches start every ``trigger_s`` seconds, or as soon as there is input.
+    A click is accepted if its ``event_time`` is at most ``lateness_s`` from its own arrival. Batches start every
+    ``trigger_s`` seconds, or as soon as there is input.
 
-    The first run fixes the layout of the state. ``state_partitions`` defaults to the session's shuffle partitions.
-    With ``large_state`` it is kept in RocksDB, off the heap; otherwise in the session's default store.
+    The jobs that keep counters expect rows in order of arrival: ``disorder_s`` is how far one batch may fall behind an
+    earlier one. Their state is in RocksDB, in ``state_partitions`` parts, by default the session's shuffle partitions;
+    the first run fixes that number.
     """
 
     lateness_s: int = LATENESS_S
     disorder_s: int = 60
     state_partitions: int | None = None
-    large_state: bool = True
     trigger_s: int | None = None
 
     @property
@@ -68,33 +63,25 @@ def with_lateness(rows: DataFrame, arrival: str, settings: StreamSettings) -> Da
     )
 
 
-def thin_out_copies(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the copies of a record that lie in the same Arrow batch, before they are decoded or shuffled.
-
-    Streaming deduplication cannot combine rows ahead of its shuffle. Without this step, a record that is redelivered
-    over and over would send all its copies to one task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(list(key)).to_pandas().duplicated()))
-
-    return records.mapInArrow(first_of_each, records.schema)
-
-
 def is_new_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
     """Whether no batch has been logged under ``checkpoint`` yet. Half-written temporary files do not count."""
     folder = Folder(spark, checkpoint)
     return not any(folder.names(part) for part in ("offsets", "commits", "state"))
 
 
+def refuse_foreign_stores(spark: SparkSession, checkpoint: str, have_batches: bool) -> None:
+    """Stores that another stream has numbered would skip a new stream's batches as repeats."""
+    if have_batches and is_new_checkpoint(spark, checkpoint):
+        raise ValueError(f"The stores were written by another stream than the one in {checkpoint}; use new stores")
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
     """Start a writer, resuming from ``checkpoint`` if it has run before."""
     folder = Folder(spark, checkpoint)
     if folder.exists("offsets") and is_new_checkpoint(spark, checkpoint):
         # A stop during the very first batch can leave a temporary file there, and Spark then refuses to start.
         folder.rename("offsets", draft_name())
-    options = {**_STREAM_OPTIONS, **(_ROCKSDB_OPTIONS if settings.large_state else {})}
+    options = dict(_STREAM_OPTIONS)
     if settings.state_partitions:
         options["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     if settings.trigger_s:
@@ -103,8 +90,14 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settin
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def fan_out(stream: DataFrame, sinks: Sequence[Sink], checkpoint: str, settings: StreamSettings) -> StreamingQuery:
-    """Compute each micro-batch once and pass it to the sinks in turn.
+def fan_out(
+    stream: DataFrame,
+    sinks: Sequence[Sink],
+    checkpoint: str,
+    settings: StreamSettings,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Compute each micro-batch once, after ``prepare`` if that is given, and pass it to the sinks in turn.
 
     The sinks do not commit together. After a failure all of them get the batch again, so each must tolerate that.
     """
@@ -112,7 +105,7 @@ def fan_out(stream: DataFrame, sinks: Sequence[Sink], checkpoint: str, settings:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. The sinks' own joins need it to split hot keys.
         with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), micro_batch():
-            compute_once(batch)
+            batch = compute_once(prepare(batch) if prepare else batch)
             for sink in sinks:
                 sink(batch, batch_id)
 

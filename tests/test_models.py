@@ -118,10 +118,15 @@ def test_anomalies_single_out_reviewed_bots_that_the_rule_misses(spark):
     assert alerts.label.astype(bool).mean() > 0.8
 
 
+def test_adaptive_scores_do_not_depend_on_where_batches_end(spark):
+    three, five = (learning.stream_adaptive_bot_model(spark, data_set("sf0.01"), slices=slices) for slices in (3, 5))
+    assert three.select("ip", "score").exceptAll(five.select("ip", "score")).isEmpty() and not three.isEmpty()
+
+
 def test_the_adaptive_model_retrains_and_holds_up_on_held_out_addresses(spark, tmp_path):
     scores = to_pandas(learning.stream_adaptive_bot_model(spark, data_set("sf0.1"), output=str(tmp_path), slices=4))
     assert scores.ip.is_unique and scores.score.between(0, 1).all()
-    assert scores.model_batch.nunique() >= 2
+    assert scores.model_batch.nunique() == 1 and len(list((tmp_path / "models").glob("[0-9]*"))) >= 2
     test = scores[(scores.split == "test") & scores.model_batch.notna()]
     assert area_under_curve(test.label, test.score) > 0.85
     again = to_pandas(learning.stream_adaptive_bot_model(spark, data_set("sf0.1"), output=str(tmp_path), slices=4))

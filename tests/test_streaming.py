@@ -8,17 +8,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.operators.rules import BurstRule
-from botsieve.plans import streams, streams_sql
+from botsieve.operators.rules import BurstRule, detect_bots_windowed
+from botsieve.plans import ingest, streams, streams_sql
+from botsieve.sources.logs import follow_click_lines, write_click_lines
 from botsieve.sources.replay import Replay, play
 from botsieve.sources.tables import SCHEMAS
-from botsieve.sources.topics import KafkaTopic
+from botsieve.sources.topics import FolderTopic, KafkaTopic
 from botsieve.stores.history import ClickHistory
 from botsieve.stores.registry import BotRegistry
-from botsieve.streaming.activity import ListingPeriods, Visits
+from botsieve.streaming import enforcement
+from botsieve.streaming.activity import HotWindowAlerts, ListingPeriods, Visits
+from botsieve.streaming.counters import stragglers
 from botsieve.streaming.detector import read_reports, start_detector, start_labelling
 from botsieve.streaming.enforcement import ListedClicks
 from botsieve.streaming.feed import VerdictFeed
+from botsieve.streaming.ingest import LandedClicks, publish_clicks
 from botsieve.streaming.runtime import StreamSettings
 from tests.support import START, assert_matches_sql, assert_same_rows, at, frame, offsets, rows_of, run_sql
 
@@ -87,7 +91,73 @@ def test_detector_promotes_never_demotes_and_forgets(spark, tmp_path):
         (1, 0, 1, 0),
         (1, 0, 1, 0),
     ]
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2, 2]
+    assert query.lastProgress.stateOperators == []
+
+
+def lagging_topic(spark, tmp_path) -> Replay:
+    """Two records, and then 25 punctual clicks in one second from a partition that is 25 minutes behind."""
+
+    def record(partition: int, offset: int, second: int, ip: str, read_at: int) -> tuple:
+        payload = json.dumps({"ip": ip, "event_time": START + second})
+        return partition, offset, at(second), json.dumps({"payload": payload}).encode(), at(read_at)
+
+    records = [record(0, 0, 1_500, "other", 0), record(0, 1, 1_501, "other", 1)]
+    records += [record(1, offset, 0, "a", 2 + offset // 15) for offset in range(25)] + [record(1, 0, 0, "a", 3)]
+    return replay(frame(spark, records, f"{SCHEMAS['click_topic']}, read_at TIMESTAMP"), "read_at", tmp_path / "topic", [0, 1, 2])
+
+
+@pytest.mark.parametrize("drop_redelivered", [True, False])
+def test_a_lagging_partition_is_stored_and_labelled_like_any_other(spark, tmp_path, drop_redelivered):
+    topic, checkpoint = lagging_topic(spark, tmp_path), str(tmp_path / "checkpoint")
+    history = ClickHistory(spark, str(tmp_path / "history"), KafkaTopic.origin)
+    registry = BotRegistry(spark, str(tmp_path / "registry"))
+    records = topic.stream.drop("read_at")
+    play([topic], [start_detector(records, history, registry, checkpoint, settings=SETTINGS, drop_redelivered=drop_redelivered)])
+    assert_same_rows(rows_of(history.read().select("ip", "is_bot")), [("other", False)] * 2 + [("a", True)] * 25)
+    reports = [row[1:] for row in sorted(rows_of(read_reports(spark, checkpoint)))]
+    assert reports == [(1, 0, 1, 0), (1, 0, 1, 0), (15, 0, 15, 0), (11, 0, 25, 1)]
+
+
+def test_a_lagging_partition_is_landed_once(spark, tmp_path):
+    topic, landed = lagging_topic(spark, tmp_path), LandedClicks(spark, str(tmp_path / "clicks"), KafkaTopic.origin)
+    play([topic], [landed.start(topic.stream.drop("read_at"), str(tmp_path / "checkpoint"), SETTINGS)])
+    positions = [(0, 0), (0, 1), *((1, offset) for offset in range(25))]
+    assert_same_rows(rows_of(landed.read().select("partition_id", "record_offset")), positions)
+
+
+def test_clicks_behind_evicted_counters_are_set_aside(spark, tmp_path):
+    rows = [(str(n), "click", "a", START + second, "url", at(second), at(n)) for n, second in enumerate([3_000, 3_001, 0])]
+    clicks = replay(frame(spark, rows, f"{SCHEMAS['click_events']}, read_at TIMESTAMP"), "read_at", tmp_path / "clicks", [0, 1])
+    checkpoint = str(tmp_path / "checkpoint")
+    play([clicks], [HotWindowAlerts(spark, str(tmp_path / "alerts")).start(clicks.stream, checkpoint, SETTINGS)])
+    assert rows_of(stragglers(spark, checkpoint).read().select("ip", "event_time")) == [("a", START)]
+
+
+def test_an_old_log_gets_the_window_rules_labels_as_a_backlog(spark, tmp_path):
+    times = {"bot": offsets("12@0 8@9 1@19 25@90000"), "near": offsets("12@0 8@10"), "": offsets("20@3")}
+    clicks = [("click", ip, START + offset, "url") for ip, seconds in times.items() for offset in seconds]
+    archive = frame(spark, clicks, "type STRING, ip STRING, event_time BIGINT, url STRING")
+    write_click_lines(archive.repartition(3), str(tmp_path / "log"))
+    topic, checkpoint = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "checkpoint")
+    history = ClickHistory(spark, str(tmp_path / "history"), topic.origin)
+    registry = BotRegistry(spark, str(tmp_path / "registry"))
+    publisher = publish_clicks(follow_click_lines(spark, str(tmp_path / "log"), 1), topic, str(tmp_path / "ingest"))
+    detector = start_detector(topic.subscribe(spark, checkpoint), history, registry, checkpoint, settings=SETTINGS, backlog=True)
+    play([], [publisher, detector])
+    stored, labelled = (rows_of(rows.select("ip", "event_time", "is_bot")) for rows in (history.read(), detect_bots_windowed(archive)))
+    assert_same_rows(stored, labelled)
+    assert {is_bot for *_, is_bot in stored} == {True, False}
+
+
+def test_the_audit_finds_a_batch_that_a_detectors_history_has_lost(spark, awkward, tmp_path):
+    def unexplained() -> int:
+        audit = ingest.reconcile_topic_with_history(spark, awkward, history=str(tmp_path / "history")).first()
+        return audit.records - audit.unusable - audit.untimely - audit.stored
+
+    streams.stream_bot_detection(spark, awkward, output=str(tmp_path), slices=2)
+    assert unexplained() == 0
+    next((tmp_path / "history" / "commits").glob("1_*")).unlink()
+    assert unexplained() > 0
 
 
 def test_a_new_checkpoint_may_not_take_over_used_stores(spark, tmp_path):
@@ -143,7 +213,28 @@ def test_either_stream_may_run_far_ahead_of_the_other(spark, tmp_path, clicks_fi
     for leader in (clicks, writes) if clicks_first else (writes, clicks):
         play([leader], [matches.start(clicks.stream, writes.stream, str(tmp_path / "checkpoint"), SETTINGS)])
     assert rows_of(matches.read().selectExpr("event_id", "unix_seconds(last_bot_activity)")) == [("100-0", START + 3)]
-    assert matches.carried.read().count() == 2
+
+
+def test_an_idle_write_stream_adds_no_work_and_passed_rows_are_forgotten(spark, tmp_path, monkeypatch):
+    clicks = click_batches(spark, tmp_path, dict.fromkeys(range(0, 8_000, 2_000), "3@0"))
+    written = [("a", at(0), 1, at(when)) for when in (0, 7_000, 7_001)]
+    writes = replay(frame(spark, written, SCHEMAS["registry_writes"]), "written_at", tmp_path / "writes", [0, 7_000])
+    matches, looked_at, lookup = ListedClicks(spark, str(tmp_path / "matches")), [], enforcement.clicks_while_listed
+
+    def counting_lookup(some_clicks: DataFrame, some_writes: DataFrame, ttl_s: int) -> DataFrame:
+        looked_at.append(some_clicks.count() + some_writes.count())
+        return lookup(some_clicks, some_writes, ttl_s)
+
+    monkeypatch.setattr(enforcement, "clicks_while_listed", counting_lookup)
+    query = matches.start(clicks.stream, writes.stream, str(tmp_path / "checkpoint"), SETTINGS)
+    writes.release(0)
+    query.processAllAvailable()
+    for number in list(clicks.waiting):
+        clicks.release(number)
+        query.processAllAvailable()
+    play([writes], [query])
+    assert looked_at[:5] == [1, 4, 3, 3, 3]
+    assert (matches.read().count(), matches.clicks.read().count()) == (3, 3)
 
 
 def test_the_restart_drill_repeats_a_middle_batch_and_stores_it_once(spark, awkward, tmp_path, caplog):
