@@ -24,6 +24,7 @@ from botsieve.session import cut_lineage, work_folder
 from botsieve.sources.logs import read_click_lines, write_click_lines
 from botsieve.sources.synthetic import Load, click_table
 from botsieve.sources.tables import read_clicks, read_table, write_table
+from botsieve.stores.files import Folder
 from botsieve.stores.history import ClickHistory
 
 log = logging.getLogger(__name__)
@@ -100,19 +101,29 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_topic_with_history(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, lateness_s: int = LATENESS_S
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    history: str | None = None,
+    lateness_s: int = LATENESS_S,
 ) -> DataFrame:
     """Store the topic's acceptable clicks in a history, then account for every offset that the history lacks.
 
     Returns one row: ``ingested`` by the end offsets, the distinct ``records``, their split into ``unusable``,
-    ``untimely`` and ``stored``, and ``missing``, which is ingested less stored.
+    ``untimely`` and ``stored``, and ``missing``, which is ingested less stored. Given the ``history``
+    of a detector, the job audits that instead and writes nothing; records beyond those three parts were lost.
     """
     records = distinct_records(read_table(spark, data_dir, "click_topic"))
     decoded = cut_lineage(decode_records(records).select(*RECORD_KEY, "appended_at", *WIRE_FIELDS))
-    history = ClickHistory(spark, work_folder(spark, output, "history"))
+    if history:
+        return delivery.reconcile_counts(decoded, ClickHistory.open(spark, history).read(), lateness_s)
+    folder = Folder(spark, work_folder(spark, output, "history"))
+    folder.pin("lateness", f"a lateness of {lateness_s} s")
+    stored = ClickHistory(spark, folder.path)
     clicks = with_event_id(decoded.where(is_acceptable("appended_at", lateness_s)), RECORD_KEY)
-    history.upsert(detect_bots_windowed(clicks), batch_id=0)
-    return delivery.reconcile_counts(decoded, history.read(), lateness_s)
+    stored.merge(detect_bots_windowed(clicks))
+    return delivery.reconcile_counts(decoded, stored.read(), lateness_s)
 
 
 def arrival_delay_by_hour(spark: SparkSession, data_dir: str, *, lateness_s: int = LATENESS_S) -> DataFrame:

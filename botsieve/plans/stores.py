@@ -53,7 +53,7 @@ def history_upsert_last_write(
 def history_compaction(
     spark: SparkSession, data_dir: str, *, output: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """Compact the history's writes into one row per click, in key order, without losing a bot verdict.
+    """Compact the history's writes into one row per click, by hour and key, without losing a bot verdict.
 
     Returns each click with its ``first_batch_id``, ``last_batch_id`` and ``write_count``. An interrupted run can
     simply be repeated with the same ``output``.
@@ -89,14 +89,14 @@ def late_click_corrections(
     """Store the timely clicks, then merge in the untimely ones and the verdicts they change. Returns that merge.
 
     Each row is a click with ``is_bot`` and its earlier verdict ``was_bot``, which is null if it was not stored
-    before.
+    before. A rerun writes only the clicks and verdicts that the history lacks.
     """
     labelled = history_ops.label_with_and_without_late(read_clicks(spark, data_dir), lateness_s=lateness_s)
     was_bot = F.col("was_bot")
     corrections = cut_lineage(labelled.where(~was_bot.eqNullSafe(F.col("is_bot"))))
     history = ClickHistory(spark, work_folder(spark, output, "history"))
-    history.upsert(labelled.where(was_bot.isNotNull()).withColumn("is_bot", was_bot), batch_id=0)
-    log.info("Merged %d corrections", history.upsert(corrections, batch_id=1))
+    history.merge(labelled.where(was_bot.isNotNull()).withColumn("is_bot", was_bot))
+    log.info("Merged %d corrections", history.merge(corrections))
     return corrections.select("event_id", "ip", "event_time", "was_bot", "is_bot")
 
 

@@ -1,7 +1,7 @@
 """Jobs that replay a captured table through the streaming jobs and return what those have stored.
 
 A replay runs the same code as a live stream, in ``slices`` micro-batches of consecutive arrival times. Given the
-same ``output`` again, a job carries on from its checkpoint.
+same ``output`` again, a job carries on from its checkpoint with the rows that the table has gained.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from botsieve.operators.delivery import RECORD_KEY
 from botsieve.operators.joins import skew_join
 from botsieve.operators.rules import BurstRule
 from botsieve.session import work_folder
-from botsieve.sources.logs import follow_click_lines, write_click_lines
+from botsieve.sources.logs import as_click_lines, follow_click_lines
 from botsieve.sources.replay import Replay, play, replay_table
 from botsieve.sources.tables import read_table
 from botsieve.sources.topics import FolderTopic, KafkaTopic
@@ -30,7 +30,7 @@ from botsieve.streaming.activity import HotWindowAlerts, ListingPeriods, MinuteT
 from botsieve.streaming.detector import read_reports, start_detector, start_labelling
 from botsieve.streaming.enforcement import BanFilter, ListedClicks
 from botsieve.streaming.feed import VerdictFeed
-from botsieve.streaming.ingest import land_clicks, publish_clicks, typed_clicks
+from botsieve.streaming.ingest import LandedClicks, publish_clicks
 from botsieve.streaming.runtime import StreamSettings
 
 log = logging.getLogger(__name__)
@@ -184,27 +184,37 @@ def land_topic_clicks(
     Returns one row per distinct record, however late or unreadable, with nulls for what cannot be read.
     """
     run = Run.of(spark, data_dir, "click_topic", output, slices)
-    table = f"{run.folder}/clicks"
-    play([run.replay], [land_clicks(run.replay.stream, table, run.checkpoint, run.settings)])
-    return spark.read.schema(typed_clicks(run.replay.stream).schema).parquet(table)
+    landed = LandedClicks(spark, f"{run.folder}/clicks", KafkaTopic.origin)
+    play([run.replay], [landed.start(run.replay.stream, run.checkpoint, run.settings)])
+    return landed.read()
+
+
+def _export_new_lines(spark: SparkSession, lines: DataFrame, folder: Folder) -> None:
+    """Add to the log in ``folder`` those lines that it lacks, as whole files."""
+    if folder.names("log"):
+        lines = lines.exceptAll(spark.read.text(folder / "log"))
+    draft = draft_name()
+    lines.write.text(folder / draft)
+    folder.make("log")
+    for name in folder.names(draft):
+        folder.rename(f"{draft}/{name}", f"log/{name}")
+    folder.remove(draft)
 
 
 def resend_archive(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Send the archive down the ingest route again, as log files, through the topic and into a typed table.
 
     This feeds a new consumer with old clicks and shows that the route loses nothing: it returns the landed
-    ``type, ip, event_time, url``, which are the archive's own. The archive is exported once per ``output``.
+    ``type, ip, event_time, url``, which are the archive's own. A rerun sends only what the archive has gained.
     """
     folder = Folder(spark, work_folder(spark, output, "resend"))
-    if not folder.exists("log"):
-        draft = draft_name()
-        write_click_lines(read_table(spark, data_dir, "click_archive"), folder / draft)
-        folder.rename(draft, "log")
+    _export_new_lines(spark, as_click_lines(read_table(spark, data_dir, "click_archive")), folder)
     topic = FolderTopic(folder / "topic")
     ingest = publish_clicks(follow_click_lines(spark, folder / "log"), topic, folder / "ingest-checkpoint")
     records = topic.subscribe(spark, folder / "checkpoint")
-    play([], [ingest, land_clicks(records, folder / "clicks", folder / "checkpoint", drop_redelivered=False)])
-    return spark.read.schema(typed_clicks(records).schema).parquet(folder / "clicks").select(*WIRE_FIELDS)
+    landed = LandedClicks(spark, folder / "clicks", topic.origin)
+    play([], [ingest, landed.start(records, folder / "checkpoint", drop_redelivered=False)])
+    return landed.read().select(*WIRE_FIELDS)
 
 
 def stream_burst_labels(

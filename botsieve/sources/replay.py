@@ -1,8 +1,8 @@
 """Play a captured table back as a stream, in the order in which its rows arrived.
 
-The table is cut once into slices of consecutive arrival times. Slices are then moved, one at a time, into a folder
-that Spark's file source watches, and each becomes one micro-batch. A replay that finds its folder in use carries on
-from where it was, so it resumes together with the job that reads it.
+The table is cut into slices of consecutive arrival times. Slices are then moved, one at a time, into a folder that
+Spark's file source watches, and each becomes one micro-batch. A replay that finds its folder in use carries on from
+where it was, and adds whatever the table has gained as further slices, so it resumes with the job that reads it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ MIN_SLICES = 3
 _BYTES_PER_SLICE = 32 << 30
 _MIN_BYTES_PER_TASK = 256 << 10
 _MAX_BYTES_PER_TASK = 16 << 20
-_MAX_BYTES_ON_HEAP = 64 << 20
 _MAX_FILES_PER_TASK = 16
 
 
@@ -56,26 +55,45 @@ def _with_slice(rows: DataFrame, arrival: str, cuts: Sequence[int]) -> DataFrame
     return sliced.hint("rebalance", "slice") if len(cuts) > _MAX_FILES_PER_TASK else sliced
 
 
+def _not_staged(rows: DataFrame, staged: DataFrame, arrival: str) -> DataFrame:
+    """The rows that a growing table has gained. Whole rows are compared only if some came out of order."""
+    n_staged, last = staged.agg(F.count("*"), F.unix_micros(F.max(arrival))).first()
+    is_later = F.col(arrival) > F.timestamp_micros(F.lit(last))
+    earlier = rows.where(~is_later)
+    n_earlier = earlier.count()
+    if n_earlier < n_staged:
+        raise ValueError(f"The table has lost rows since {n_staged} of them were replayed; use a new output folder")
+    return rows.where(is_later) if n_earlier == n_staged else rows.where(is_later).union(earlier.exceptAll(staged))
+
+
 class Replay:
     """``rows`` as a ``stream`` whose batches end at ``cuts`` in the timestamp column ``arrival``."""
 
     def __init__(self, rows: DataFrame, arrival: str, path: str, cuts: Sequence[int]) -> None:
         self.cuts = list(cuts)
         self._folder = Folder(rows.sparkSession, path)
-        if not self._folder.exists("waiting"):
-            draft = draft_name()
-            _with_slice(rows, arrival, self.cuts).write.partitionBy("slice").parquet(self._folder / draft)
-            self._folder.make("released")
-            self._folder.make("played")
-            self._folder.rename(draft, "waiting")
+        self._stage(rows, arrival)
         self.waiting = sorted(int(name.removeprefix("slice=")) for name in self._folder.names("waiting"))
         self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self._folder / "released/*")
 
+    def _stage(self, rows: DataFrame, arrival: str) -> None:
+        """Add the new rows as slices, in order. Whatever an interruption leaves out is new again to the next run."""
+        folder, staged = self._folder, {}
+        for part in ("waiting", "released", "played"):
+            folder.make(part)
+            staged |= {int(name.removeprefix("slice=")): folder / f"{part}/{name}" for name in folder.names(part)}
+        if staged:
+            rows = _not_staged(rows, rows.sparkSession.read.schema(rows.schema).parquet(*staged.values()), arrival)
+        draft, first = draft_name(), max(staged, default=-1) + 1
+        _with_slice(rows, arrival, self.cuts).write.partitionBy("slice").parquet(folder / draft)
+        for number in sorted(int(name.removeprefix("slice=")) for name in folder.names(draft)):
+            folder.rename(f"{draft}/slice={number}", f"waiting/slice={first + number}")
+        folder.remove(draft)
+
     def settings(self) -> StreamSettings:
-        """Default stream settings, with the state laid out to suit the size of a slice."""
+        """Default stream settings, with as many partitions as suit the size of a slice."""
         slice_bytes = self._folder.size() // (len(self.cuts) + 1)
-        partitions = _tasks_for(self.stream.sparkSession, slice_bytes)
-        return StreamSettings(state_partitions=partitions, large_state=slice_bytes > _MAX_BYTES_ON_HEAP)
+        return StreamSettings(state_partitions=_tasks_for(self.stream.sparkSession, slice_bytes))
 
     def release(self, number: int) -> None:
         """Let the stream see a slice, if it is still waiting."""

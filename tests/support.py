@@ -25,6 +25,8 @@ START = 1_700_000_040
 
 def data_set(name: str) -> str:
     """The folder of one of the shared data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
