@@ -41,8 +41,9 @@ class Training:
     factors: int = 8
     steps: int = 1500
     learning_rate: float = 0.05
-    weight_penalty: float = 0.3
-    factor_penalty: float = 2.0
+    dropout: float = 0.3
+    weight_penalty: float = 4.0
+    factor_penalty: float = 10.0
 
 
 def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
@@ -119,22 +120,36 @@ def _choose_terms(sample: DataFrame, training: Training) -> np.ndarray:
     return np.sort(best.toArrow()["term"].to_numpy())
 
 
+def _log_ratios(bits: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """The logarithm of how much likelier a toxic text is to hold each term than a clean one."""
+    held = [np.unpackbits(bits[labels == label], axis=1, count=n_terms).sum(axis=0) for label in (0, 1)]
+    clean, toxic = ((held[label] + (labels == label).mean()) / ((labels == label).sum() + 1) for label in (0, 1))
+    return np.log(toxic / clean)
+
+
 def _fit(terms: np.ndarray, bits: np.ndarray, labels: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise log loss by Adam. Weights are penalised by their size, which zeroes most, and vectors by their square."""
+    """Minimise log loss by Adam, with terms hidden at random so that none leans on those that it usually comes with.
+
+    The more one-sided a term is, the less its weight is held back, as in Wang and Manning's NBSVM (2012).
+    """
     random = np.random.default_rng(0)
     bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)])
     weights, factors = np.zeros(len(terms)), random.normal(0, 0.02, (len(terms), training.factors))
+    if not len(terms):
+        return ToxicityModel(terms, bias, weights, factors)
+    restraint = training.weight_penalty / (np.square(_log_ratios(bits, labels, len(terms))) + 0.01)
     parameters = [bias, weights, factors]
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-    for step in range(1, training.steps + 1 if len(terms) else 0):
+    for step in range(1, training.steps + 1):
         rows = random.integers(len(labels), size=_ROWS_AT_ONCE)
-        present = np.unpackbits(bits[rows], axis=1, count=len(terms)).astype(np.float64)
+        present = np.unpackbits(bits[rows], axis=1, count=len(terms))
+        present = (present & (random.random(present.shape, np.float32) >= training.dropout)).astype(np.float64)
         errors = (_sigmoid(_logits(present, *parameters)) - labels[rows]) / len(rows)
         by_term = errors @ present
         pairwise = present.T @ (errors[:, None] * (present @ factors)) - by_term[:, None] * factors
         gradients = [
             errors.sum(keepdims=True),
-            by_term + training.weight_penalty * np.sign(weights) / len(labels),
+            by_term + restraint * weights / len(labels),
             pairwise + training.factor_penalty * factors / len(labels),
         ]
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
