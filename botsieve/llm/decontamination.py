@@ -71,7 +71,8 @@ def _fingerprint(texts: pa.Array, widths: Sequence[int], window: int, wanted: np
             before = words.span(max(first, place - width + size), place)[::-1]
             after = words.span(place + size, min(end, place + width))
             prints[owner].append((width, b" ".join(words.span(place, place + size)), bit, place - first, before, after))
-    return pa.StructArray.from_arrays([pa.array(words.counts), pa.array(prints, pa.list_(_PRINT))], ["n_words", "prints"])
+    columns = [pa.array(words.counts), pa.array(prints, pa.list_(_PRINT))]
+    return pa.StructArray.from_arrays(columns, ["n_words", "prints"])
 
 
 def _benchmark_prints(benchmark: DataFrame, window: int) -> DataFrame:
@@ -79,8 +80,12 @@ def _benchmark_prints(benchmark: DataFrame, window: int) -> DataFrame:
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_fingerprint(part, range(1, window + 1), window, None) for part in text_slices(texts)])
 
-    prints = benchmark.select("item_id", fingerprint("text").alias("found")).selectExpr("item_id", "inline(found.prints)")
-    return prints.selectExpr("item_id", "width", "gram", "bit", "before AS item_before", "after AS item_after").distinct()
+    return (
+        benchmark.select("item_id", fingerprint("text").alias("found"))
+        .selectExpr("item_id", "inline(found.prints)")
+        .selectExpr("item_id", "width", "gram", "bit", "before AS item_before", "after AS item_after")
+        .distinct()
+    )
 
 
 def _document_prints(docs: DataFrame, item_prints: DataFrame, window: int) -> DataFrame:

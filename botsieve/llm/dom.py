@@ -1,4 +1,4 @@
-"""One web page as a tree of layout nodes and a list of text blocks. Broken markup is read the way browsers mostly do."""
+"""One web page as a tree of layout nodes and a list of text blocks. Broken markup is read much as browsers do."""
 
 from __future__ import annotations
 

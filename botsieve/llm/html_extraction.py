@@ -58,8 +58,8 @@ def _outline(html: str | None, host: str) -> tuple:
         texts[node][_hash(_NUMBER.sub("0", text) if len(text) < 200 else text)] = len(text)
     longest = max((text for _, text in page.blocks), key=len, default="")
     title = next((text for node, text in page.blocks if page.nodes[node].has_title), "")
-    nodes = zip(_paths(page, host), page.nodes, texts)
-    return _hash(f"{host} {title} {longest}"), [(path, _hash(str(node.style)), [*own.items()]) for path, node, own in nodes]
+    styles = [_hash(str(node.style)) for node in page.nodes]
+    return _hash(f"{host} {title} {longest}"), list(zip(_paths(page, host), styles, (list(t.items()) for t in texts)))
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -128,7 +128,8 @@ def _importances(page: Page, figures: list[dict], weights: list[float]) -> list[
     importances = []
     for node, known, weight in zip(page.nodes, figures, weights):
         from_content = ATTENUATION ** known["n_styles"]
-        composite = from_content * known["content"] + (1 - from_content) * known["presentation"] * (known["content"] > 0)
+        variety = known["presentation"] if known["content"] else 0.0
+        composite = from_content * known["content"] + (1 - from_content) * variety
         importances.append(composite * weight * (1 - node.n_link_chars / max(node.n_chars, 1)))
     return importances
 
@@ -146,7 +147,8 @@ def _main_text(page: Page, figures: list[dict], min_importance: float) -> str:
     nodes, weights = page.nodes, _weights(page)
     importances = _importances(page, figures, weights)
     is_kept = [importance >= min_importance for importance in importances]
-    eligible = [n for n, node in enumerate(nodes) if node.n_chars and (is_kept[n] or node.in_article and weights[n] == 1)]
+    is_declared = [node.in_article and weight == 1 for node, weight in zip(nodes, weights)]
+    eligible = [n for n, node in enumerate(nodes) if node.n_chars and (is_kept[n] or is_declared[n])]
     if not eligible:
         return ""
     core = max(eligible, key=lambda n: (nodes[n].in_article, is_kept[n], nodes[n].n_chars * importances[n]))

@@ -57,9 +57,8 @@ def patience_align(text: Sequence, template: Sequence) -> list[tuple[int, int]]:
         while low < high and first < last < len(template) and text[high - 1] == template[last - 1]:
             high, last = high - 1, last - 1
             aligned.append((high, last))
-        in_template = _unique_places(template, first, last)
-        in_both = [(at, in_template[word]) for word, at in _unique_places(text, low, high).items() if word in in_template]
-        anchors = longest_increasing(in_both)
+        in_text, in_template = _unique_places(text, low, high), _unique_places(template, first, last)
+        anchors = longest_increasing([(at, in_template[word]) for word, at in in_text.items() if word in in_template])
         aligned += anchors
         if anchors:
             bounds = [(low - 1, first - 1), *anchors, (high, last)]
@@ -104,7 +103,7 @@ def _without_overlaps(matches: list[tuple]) -> list[tuple]:
     return sorted(chosen, key=lambda match: match[1])
 
 
-def _scan(texts: pa.Array, wordings: Sequence[_Wording], all_seeds: np.ndarray, min_coverage: float) -> list[list[tuple]]:
+def _scan(texts: pa.Array, wordings: Sequence[_Wording], all_seeds: np.ndarray, min_coverage: float) -> list[list]:
     words = Words(texts, LETTERS_AND_DIGITS)
     hashes, starts = words.hashes(), words.windows(SEED_WORDS)
     grams = gram_hashes(hashes, SEED_WORDS)[starts]

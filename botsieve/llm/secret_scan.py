@@ -17,7 +17,7 @@ from botsieve.operators.joins import skew_join
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of candidate: the ``group`` with which a match of ``pattern`` ends, if it has ``min_length`` characters."""
+    """A kind of candidate: the ``group`` that ends a match of ``pattern``, if it has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -79,7 +79,8 @@ def _ownership(sightings: DataFrame) -> DataFrame:
     """Distinct owners and repositories of each value, counted in steps so that a popular value meets in no one task."""
     holders = sightings.select("value_sha256", "holder").distinct()
     owners = holders.groupBy("value_sha256", "holder.owner").agg(F.count("*").alias("n_repositories"))
-    return owners.groupBy("value_sha256").agg(F.count("*").alias("n_owners"), F.sum("n_repositories").alias("n_repositories"))
+    totals = F.count("*").alias("n_owners"), F.sum("n_repositories").alias("n_repositories")
+    return owners.groupBy("value_sha256").agg(*totals)
 
 
 def find_secrets(

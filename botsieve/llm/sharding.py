@@ -62,7 +62,8 @@ def _arc_pieces(positions: Sequence[int], sector_bits: int) -> list[tuple[int, i
     sector_ends = [((sector + 1) << sector_bits) - 1 for sector in range(1 << (_RING_BITS - sector_bits))]
     highs = sorted({*positions, *sector_ends})
     lows = [0, *(high + 1 for high in highs)]
-    return [(high >> sector_bits, low, high, bisect_left(positions, high) % len(positions)) for low, high in zip(lows, highs)]
+    arcs = [bisect_left(positions, high) % len(positions) for high in highs]
+    return [(high >> sector_bits, low, high, arc) for low, high, arc in zip(lows, highs, arcs)]
 
 
 def assign_shards(

@@ -52,7 +52,8 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.ids, self.first = pa.array([], pa.large_string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.first = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -107,7 +108,8 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, first: np.ndarray, max_tokens: int)
     end = totals[owner] - (n_pieces[owner] - 1 - piece) * max_tokens
     start = np.maximum(end - max_tokens, 0)
     bounds = (4 * np.append(first[owner] + start, first[-1])).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))]
+    packed = pa.Array.from_buffers(pa.binary(), len(owner), buffers)
     columns = [doc_ids.take(owner), piece.astype(np.int32), start, end - start, packed]
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 

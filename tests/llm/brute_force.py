@@ -56,7 +56,8 @@ def near_groups(rows: Rows, threshold: float = 0.8, floor: float = 0.5) -> list[
     totals = [sum(n * idf[shingle] for shingle, n in bag.items()) for bag in bags]
     groups = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
-        common = sum(min(bags[a][shingle], bags[b][shingle]) * idf[shingle] for shingle in bags[a].keys() & bags[b].keys())
+        shared = bags[a].keys() & bags[b].keys()
+        common = sum(min(bags[a][shingle], bags[b][shingle]) * idf[shingle] for shingle in shared)
         if common / (totals[a] + totals[b] - common) >= threshold:
             groups = [groups[a] if group == groups[b] else group for group in groups]
     return groups
@@ -77,7 +78,8 @@ def contamination(rows: Rows, items: Rows, window: int = 10) -> list[tuple]:
         widths = {len(run) for run in holders}
         found = [(at, run) for width in widths for at, run in enumerate(runs(words, width)) if run in holders]
         hit = {at + step for at, run in found for step in range(len(run))}
-        result.append((doc_id, len(words), len(hit), tuple(sorted({i for _, run in found for i in holders[run]} - {None}))))
+        item_ids = {item_id for _, run in found for item_id in holders[run]} - {None}
+        result.append((doc_id, len(words), len(hit), tuple(sorted(item_ids))))
     return result
 
 

@@ -74,7 +74,8 @@ def test_a_rule_without_weight_for_common_shingles_is_refused():
 @pytest.mark.parametrize("window, vocabulary", [(50, 50_000), (6, 3)])
 def test_repeated_spans_against_brute_force(spark, window, vocabulary):
     first, second = prose(1, 150, vocabulary), prose(2, 120, vocabulary)
-    texts = [first, second, f"{first} {second}", edited(first, 1, 1), f"{second}\n{second}", " ".join(first.split()[:49])]
+    texts = [first, second, f"{first} {second}", edited(first, 1, 1), f"{second}\n{second}"]
+    texts += [" ".join(first.split()[:49])]
     texts += [f"{prose(seed, 30, vocabulary)}  {edited(second, seed, 1)}" for seed in range(10, 30)]
     texts += [" ".join(first.split()[30:90] + second.split()[10:75]), "la " * 200, "la " * 120]
     rows = [*enumerate(texts), (3, edited(first, 2, 1)), *odd_documents()]

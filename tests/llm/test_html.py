@@ -40,7 +40,8 @@ def test_a_template_without_telling_markup_is_learned_from_the_host(spark):
 
     rows = [(seed, f"https://Site.example/{seed}", page(seed)) for seed in range(10, 16)]
     rows += [(20 + copy, "https://site.example/copy", page(10)) for copy in range(40)]
-    texts = dict(picked(extract_main_text(documents(spark, [*rows, (99, "//lone.example", page(10))], PAGES)), "page_id", "text"))
+    rows += [(99, "//lone.example", page(10))]
+    texts = dict(picked(extract_main_text(documents(spark, rows, PAGES)), "page_id", "text"))
     for seed in range(10, 16):
         assert texts[seed] == f"{sentence(seed)} {sentence(seed + 100)} Often said. {sentence(seed + 200)}"
     assert texts[20] == texts[10]
@@ -54,17 +55,17 @@ def test_markup_sets_aside_what_changes_with_every_page_and_odd_rows_get_their_o
             f"<div class='adSlot'>{sentence(seed + 2)}</div><form>Search</form><p hidden>Hidden</p>"
         )
         comments = f"<section id=comments><article>{sentence(seed + 3) * 9}</article></section>"
-        article = f"<article><header><h1>{sentence(seed + 5)}</h1></header><p>{sentence(seed) * 12}</p>{comments}</article>"
+        title = f"<header><h1>{sentence(seed + 5)}</h1></header>"
+        article = f"<article>{title}<p>{sentence(seed) * 12}</p>{comments}</article>"
         return f"<div class=with-sidebar>{aside}<main>{article}</main><footer>{sentence(seed + 4)}</footer></div>"
 
-    cases = [
-        (page_id, url, page(seed), f"{sentence(seed + 5)} {sentence(seed) * 12}")
-        for page_id, url, seed in [(1, "http://a.example/", 10), (1, "http://a.example/", 20), (None, None, 30), (2, "?", 40)]
-    ]
+    places = [(1, "http://a.example/", 10), (1, "http://a.example/", 20), (None, None, 30), (2, "?", 40)]
+    cases = [(page_id, url, page(seed), f"{sentence(seed + 5)} {sentence(seed) * 12}") for page_id, url, seed in places]
     cases += [cases[0], (3, "http://a.example/", None, ""), (None, None, "", ""), (4, "", "<nav>Menu</nav>", "")]
     cases += [(5, "http://b.example/", "<div>" * 20_000 + "deep " * 50_000, ("deep " * 50_000).strip())]
     extracted = extract_main_text(documents(spark, [case[:3] for case in cases], PAGES))
-    assert_same_rows(picked(extracted, "page_id", "url", "html", "text", "figures"), [(*case, "extra") for case in cases])
+    actual = picked(extracted, "page_id", "url", "html", "text", "figures")
+    assert_same_rows(actual, [(*case, "extra") for case in cases])
 
 
 def test_no_rows_give_no_rows(spark):

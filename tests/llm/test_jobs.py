@@ -43,7 +43,8 @@ def test_repeated_span_removal(spark):
 @pytest.mark.parametrize("name, least_f1", [("sf0.01", 0.8), ("sf0.1", 0.95)])
 def test_toxicity_on_held_out_labels(spark, name, least_f1):
     labels = jobs.read_corpus_table(spark, data_set(name), "labels")
-    judged = picked(jobs.toxicity_scores(spark, data_set(name)).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
+    held_out = jobs.toxicity_scores(spark, data_set(name)).where("held_out")
+    judged = picked(held_out.join(labels, "doc_id"), "toxic", "predicted")
     assert 2 * judged.count((1, 1)) / sum(map(sum, judged)) >= least_f1
 
 
@@ -68,7 +69,8 @@ def test_secret_and_license_reports(spark):
     expected = [(doc_id, listed.count("assign"), listed.count("hex"), sha256(listed)) for doc_id, listed in spans]
     report = jobs.secret_report(spark, data_set("sf0.01"))
     assert_same_rows(picked(report, "doc_id", "n_assign", "n_hex", "base_sha256"), expected)
-    licensed = [(doc_id,) for doc_id, text in rows if re.search(r"(?i)licensed under|MIT License|rights reserved", text)]
+    notice = re.compile(r"(?i)licensed under|MIT License|rights reserved")
+    licensed = [(doc_id,) for doc_id, text in rows if notice.search(text)]
     assert_same_rows(picked(jobs.license_report(spark, data_set("sf0.01")).where("n_matches > 0"), "doc_id"), licensed)
 
 
@@ -84,7 +86,8 @@ def write_corpus(spark, folder, rows: list[tuple]) -> str:
     documents(spark, rows).write.parquet(table_path(str(folder), "documents"))
     labels = [(doc_id, int(doc_id % 4 == 3)) for doc_id in range(80)]
     pq.write_table(arrow_table(labels, "doc_id BIGINT, toxic INT"), table_path(str(folder), "labels"))
-    pq.write_table(arrow_table([(1, prose(500, 30))], "item_id BIGINT, text STRING"), table_path(str(folder), "benchmark"))
+    items = arrow_table([(1, prose(500, 30))], "item_id BIGINT, text STRING")
+    pq.write_table(items, table_path(str(folder), "benchmark"))
     return str(folder)
 
 

@@ -48,7 +48,8 @@ def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer_file, name):
     encoder, generator = Encoder(tokenizer.to_str()), random.Random(1)
     parts = [*"    \n\t\x1c\x85  　aé😀1.<'", "'s", "the", " of", "<|endoftext|>", "€", "\r\n"]
     for _ in range(30):
-        texts = ["".join(generator.choices(parts, k=generator.randrange(25))) for _ in range(generator.randrange(1, 200))]
+        lengths = generator.choices(range(25), k=generator.randrange(1, 200))
+        texts = ["".join(generator.choices(parts, k=length)) for length in lengths]
         ids, first = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [ids[start:end].tolist() for start, end in zip(first, first[1:])] == expected
@@ -80,7 +81,8 @@ def test_items_that_never_combine_end_the_levels_and_oversized_ones_are_refused(
 def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer_file):
     rows = [(at, prose(at, 7 * at)) for at in range(40)] + [(50, " a" * 127), (51, " a" * 128), *odd_documents()]
     packed = pack_pieces(token_pieces(documents(spark, rows), tokenizer_file, 128), 128)
-    sequences = {number: np.frombuffer(ids, "<u4") for number, ids in picked(assemble_sequences(packed), "sequence_id", "ids")}
+    assembled = picked(assemble_sequences(packed), "sequence_id", "ids")
+    sequences = {number: np.frombuffer(ids, "<u4") for number, ids in assembled}
     placed = picked(packed, "doc_id", "piece", "start", "length", "sequence_id", "offset")
     actual = [(*row[:3], *sequences[row[4]][row[5] : row[5] + row[3]].tolist()) for row in placed]
 

@@ -19,7 +19,8 @@ HELD = "doc_id BIGINT, text STRING, repository STRING, owner STRING"
 @pytest.mark.parametrize("vocabulary", [50_000, 2])
 def test_every_shared_window_is_found(spark, vocabulary):
     item = prose(1, 40, vocabulary)
-    items = [(1, item), (1, item), (2, "Short, ITEM é"), (3, None), (4, "?!"), (None, prose(901, 15)), (5, "x"), (6, item)]
+    items = [(1, item), (1, item), (2, "Short, ITEM é"), (3, None), (4, "?!")]
+    items += [(None, prose(901, 15)), (5, "x"), (6, item)]
     parts = [" ".join(item.split()[start : start + size]) for start in range(0, 30, 3) for size in (9, 10, 11, 25)]
     texts = [f"{prose(seed, 12, vocabulary)} {part.upper()}; {prose(seed, 3)}" for seed, part in enumerate(parts, 10)]
     rows = [*enumerate([*texts, item, edited(item, 1, 2), "a short-item é", "short item É"]), *odd_documents()]

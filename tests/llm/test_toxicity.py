@@ -32,7 +32,8 @@ def test_odd_rows_and_labels(spark):
     rows = [(at, prose(at, 20) + " Dunce" * (at % 2)) for at in range(60)] + [(70, prose(70, 50_000) + " dunces")]
     labels = [(at, at % 2) for at in range(60)] + [(1, 0), (2, 0), (None, 1), (4, None), (900, 0), (903, 0), (5000, 1)]
     docs = documents(spark, rows + odd_documents())
-    scored = picked(score_toxicity(docs, train_toxicity_model(docs, documents(spark, labels, LABELS))), "doc_id", "score")
+    model = train_toxicity_model(docs, documents(spark, labels, LABELS))
+    scored = picked(score_toxicity(docs, model), "doc_id", "score")
     assert len(scored) == len(rows + odd_documents()) and all(0 <= score <= 1 for _, score in scored)
     assert {doc_id for doc_id, score in scored if score >= 0.5} == {70, *range(1, 60, 2)}
 
