@@ -46,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every row's token ids in pieces, each with its sequence and its offset there. Other columns are dropped."""
+    """Return every row's token ids in pieces, each with its sequence and offset. Other columns are dropped."""
     return pack_pieces(tokenize(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
