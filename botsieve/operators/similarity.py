@@ -100,7 +100,9 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def similar_target_sets(targets: DataFrame, threshold: float = 0.5, min_targets: int = 5) -> tuple[DataFrame, DataFrame]:
+def similar_target_sets(
+    targets: DataFrame, threshold: float = 0.5, min_targets: int = 5
+) -> tuple[DataFrame, DataFrame]:
     """The compact form of ``similar_target_pairs``, in which addresses with equal targets are one set.
 
     Returns the ``ip, set_id, size`` of every address, and ``large_id, small_id, shared_urls, similarity`` for the pairs

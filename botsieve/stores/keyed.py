@@ -36,7 +36,8 @@ class KeyedTable:
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in versions.columns if name not in self.key))
-        return versions.groupBy(*self.key).agg(F.max_by(values, "batch_id").alias("_values")).select(*self.key, "_values.*")
+        latest = versions.groupBy(*self.key).agg(F.max_by(values, "batch_id").alias("_values"))
+        return latest.select(*self.key, "_values.*")
 
 
 class SpanTable:

@@ -63,7 +63,7 @@ def _overlaps(first: int | None, last: int | None, spans: Sequence[Span]) -> boo
 
 
 class BatchTable:
-    """Rows of one schema under ``path``. With ``time_column``, in epoch seconds, reads skip the folders of other times."""
+    """Rows of one schema under ``path``. With ``time_column``, in epoch seconds, a read can skip other times."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, time_column: str | None = None
@@ -124,7 +124,9 @@ class BatchTable:
         """Whether many batches have piled up, and ``batch_id`` is new, so that no repeated batch can need them."""
         return len(self._layout(None)[1]) >= BATCHES_PER_COMPACTION and batch_id > self.last_batch_id
 
-    def read(self, before: int | None = None, since: int | None = None, spans: Sequence[Span] | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, since: int | None = None, spans: Sequence[Span] | None = None
+    ) -> DataFrame:
         """The committed rows; optionally as they were ``before`` a batch, or only from the time ``since`` onwards.
 
         With ``spans``, all rows inside them are returned, and possibly some that lie between them.

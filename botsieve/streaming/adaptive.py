@@ -99,7 +99,8 @@ class AdaptiveScores:
         self, events: DataFrame, reviews: DataFrame, checkpoint: str, settings: StreamSettings = StreamSettings()
     ) -> StreamingQuery:
         """Start or resume the job on a stream of clicks and a stream of reviews."""
-        return fan_out(_observations(events, reviews, settings.lateness_s), [self._write], checkpoint, settings, _profiles)
+        observations = _observations(events, reviews, settings.lateness_s)
+        return fan_out(observations, [self._write], checkpoint, settings, prepare=_profiles)
 
     def _write(self, seen: DataFrame, batch_id: int) -> None:
         if self._profiles.is_due_for_compaction(batch_id):

@@ -74,7 +74,7 @@ def _minutes_around(seconds: DataFrame, reach: int) -> DataFrame:
 
 
 def _bot_seconds(clicks: DataFrame, stored: DataFrame, rule: Rule) -> DataFrame:
-    """The bot seconds of new and stored clicks, with ``clicks_before`` and ``was_bot`` as they are without the new ones.
+    """The bot seconds of new and stored clicks, with ``clicks_before`` and ``was_bot`` for the stored ones alone.
 
     A stored copy of a new click is not counted, so a repeated batch comes to the same result as its first attempt.
     """

@@ -40,7 +40,8 @@ def after_growth(request, spark, earlier, awkward, tmp_path_factory):
     folder = tmp_path_factory.mktemp("reruns")
 
     def run_twice(own, name: str):
-        options = {"output": str(folder / name)} | ({"slices": 1} if name in STREAM_SQL and name != "resend_archive" else {})
+        is_replayed = name in STREAM_SQL and name != "resend_archive"
+        options = {"output": str(folder / name)} | ({"slices": 1} if is_replayed else {})
         JOBS[name](own, earlier, **options)
         return JOBS[name](own, awkward, **options).toArrow()
 
@@ -56,7 +57,8 @@ def test_lines_are_picked_up_whenever_they_arrived_and_a_shrunken_log_is_refused
     lines = list(awkward_tables()["click_log"])[:20]
     output = str(tmp_path / "output")
     for number, part in enumerate([lines[::2], lines]):
-        published = streams.log_to_topic_ingest(spark, write_tables(tmp_path / str(number), click_log=part), output=output)
+        data_dir = write_tables(tmp_path / str(number), click_log=part)
+        published = streams.log_to_topic_ingest(spark, data_dir, output=output)
         assert sorted(rows_of(published.select("line_id"))) == sorted(line[:1] for line in part)
     with pytest.raises(ValueError, match="lost rows"):
         streams.log_to_topic_ingest(spark, str(tmp_path / "0"), output=output)
@@ -65,8 +67,9 @@ def test_lines_are_picked_up_whenever_they_arrived_and_a_shrunken_log_is_refused
 def test_new_corrections_reach_the_history(spark, earlier, awkward, tmp_path):
     for data_dir in (earlier, awkward):
         stores.late_click_corrections(spark, data_dir, output=str(tmp_path))
-    merged = ClickHistory.open(spark, str(tmp_path)).read().select("event_id", "ip", "event_time", "type", "url", "is_bot")
-    assert_matches_sql(merged, TABLE_SQL["windowed_bot_detection"], awkward)
+    merged = ClickHistory.open(spark, str(tmp_path)).read()
+    labelled = merged.select("event_id", "ip", "event_time", "type", "url", "is_bot")
+    assert_matches_sql(labelled, TABLE_SQL["windowed_bot_detection"], awkward)
 
 
 @pytest.mark.parametrize(

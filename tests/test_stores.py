@@ -89,7 +89,8 @@ def test_compaction_in_instalments_and_again_gives_the_same_sorted_files(spark,
 
 def test_compaction_repair_and_lookups_touch_only_their_own_hours(spark, tmp_path):
     def clicks(*rows: tuple[int, bool]):
-        return frame(spark, [("a", hour * 3600, f"id{hour}", "click", "u", is_bot) for hour, is_bot in rows], HISTORY_COLUMNS)
+        built = [("a", hour * 3600, f"id{hour}", "click", "u", is_bot) for hour, is_bot in rows]
+        return frame(spark, built, HISTORY_COLUMNS)
 
     def folders(rows) -> dict[str, Path]:
         return {Path(file).parent.name: Path(file).parent for file in rows.inputFiles()}

@@ -103,7 +103,8 @@ def lagging_topic(spark, tmp_path) -> Replay:
 
     records = [record(0, 0, 1_500, "other", 0), record(0, 1, 1_501, "other", 1)]
     records += [record(1, offset, 0, "a", 2 + offset // 15) for offset in range(25)] + [record(1, 0, 0, "a", 3)]
-    return replay(frame(spark, records, f"{SCHEMAS['click_topic']}, read_at TIMESTAMP"), "read_at", tmp_path / "topic", [0, 1, 2])
+    captured = frame(spark, records, f"{SCHEMAS['click_topic']}, read_at TIMESTAMP")
+    return replay(captured, "read_at", tmp_path / "topic", [0, 1, 2])
 
 
 @pytest.mark.parametrize("drop_redelivered", [True, False])
@@ -111,8 +112,8 @@ def test_a_lagging_partition_is_stored_and_labelled_like_any_other(spark, tmp_pa
     topic, checkpoint = lagging_topic(spark, tmp_path), str(tmp_path / "checkpoint")
     history = ClickHistory(spark, str(tmp_path / "history"), KafkaTopic.origin)
     registry = BotRegistry(spark, str(tmp_path / "registry"))
-    records = topic.stream.drop("read_at")
-    play([topic], [start_detector(records, history, registry, checkpoint, settings=SETTINGS, drop_redelivered=drop_redelivered)])
+    options = {"settings": SETTINGS, "drop_redelivered": drop_redelivered}
+    play([topic], [start_detector(topic.stream.drop("read_at"), history, registry, checkpoint, **options)])
     assert_same_rows(rows_of(history.read().select("ip", "is_bot")), [("other", False)] * 2 + [("a", True)] * 25)
     reports = [row[1:] for row in sorted(rows_of(read_reports(spark, checkpoint)))]
     assert reports == [(1, 0, 1, 0), (1, 0, 1, 0), (15, 0, 15, 0), (11, 0, 25, 1)]
@@ -126,8 +127,9 @@ def test_a_lagging_partition_is_landed_once(spark, tmp_path):
 
 
 def test_clicks_behind_evicted_counters_are_set_aside(spark, tmp_path):
-    rows = [(str(n), "click", "a", START + second, "url", at(second), at(n)) for n, second in enumerate([3_000, 3_001, 0])]
-    clicks = replay(frame(spark, rows, f"{SCHEMAS['click_events']}, read_at TIMESTAMP"), "read_at", tmp_path / "clicks", [0, 1])
+    rows = [(str(n), "click", "a", START + time, "url", at(time), at(n)) for n, time in enumerate([3_000, 3_001, 0])]
+    captured = frame(spark, rows, f"{SCHEMAS['click_events']}, read_at TIMESTAMP")
+    clicks = replay(captured, "read_at", tmp_path / "clicks", [0, 1])
     checkpoint = str(tmp_path / "checkpoint")
     play([clicks], [HotWindowAlerts(spark, str(tmp_path / "alerts")).start(clicks.stream, checkpoint, SETTINGS)])
     assert rows_of(stragglers(spark, checkpoint).read().select("ip", "event_time")) == [("a", START)]
@@ -142,9 +144,10 @@ def test_an_old_log_gets_the_window_rules_labels_as_a_backlog(spark, tmp_path):
     history = ClickHistory(spark, str(tmp_path / "history"), topic.origin)
     registry = BotRegistry(spark, str(tmp_path / "registry"))
     publisher = publish_clicks(follow_click_lines(spark, str(tmp_path / "log"), 1), topic, str(tmp_path / "ingest"))
-    detector = start_detector(topic.subscribe(spark, checkpoint), history, registry, checkpoint, settings=SETTINGS, backlog=True)
-    play([], [publisher, detector])
-    stored, labelled = (rows_of(rows.select("ip", "event_time", "is_bot")) for rows in (history.read(), detect_bots_windowed(archive)))
+    records = topic.subscribe(spark, checkpoint)
+    play([], [publisher, start_detector(records, history, registry, checkpoint, settings=SETTINGS, backlog=True)])
+    stored = rows_of(history.read().select("ip", "event_time", "is_bot"))
+    labelled = rows_of(detect_bots_windowed(archive).select("ip", "event_time", "is_bot"))
     assert_same_rows(stored, labelled)
     assert {is_bot for *_, is_bot in stored} == {True, False}
 
