@@ -17,9 +17,9 @@ from botsieve.llm.words import offsets_of, ranges, text_slices
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 2_000
-_MAX_CACHED_WORDS = 1_500_000
+_MAX_CACHED_WORDS = 600_000
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -56,9 +56,9 @@ class Encoder:
         self.ids, self.first = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = pa.array(encoded, pa.large_list(pa.uint32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+        """One text at a time: a batch would hold all its encodings at once, and start threads beside Spark's tasks."""
+        encoded = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
+        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
     def _learn(self, words: pa.Array) -> None:
         """Encode new words in long strings, and divide the ids among them by the bytes that each token covers."""
