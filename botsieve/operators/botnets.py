@@ -106,7 +106,8 @@ def propagate_suspicion(
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    visits = cut_lineage(clicks.where(F.col("url").isNotNull()).select("ip", "url").distinct())
+    with_url = clicks.where(F.col("url").isNotNull())
+    visits = cut_lineage(with_url.select("ip", text_key("url").alias("url")).distinct())
     base = (F.col("peak_count") >= rule.threshold).cast("double")
     addresses = _numbered(peak_counts(clicks, rule).select("ip", base.alias("base")), "address")
     targets = _numbered(visits.select("url").distinct(), "target")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.operators.decoding import LATENESS_S, is_timely
-from botsieve.operators.joins import salted_join
+from botsieve.operators.joins import lookup_join
 from botsieve.operators.registry import TTL_S, recent_bot_clicks
 from botsieve.operators.rules import WindowRule, detect_bots_windowed, with_second_flags
 from botsieve.operators.timeline import clicks_per_second, in_blocks, own_rows
@@ -98,8 +98,9 @@ def recent_clicks_of_listed(history: DataFrame, registry_writes: DataFrame, limi
     """
     listed = registry_writes.groupBy("ip").agg(F.unix_seconds(F.max("last_bot_activity")).alias("_until"))
     newest_first = Window.partitionBy("ip").orderBy(F.desc("event_time"), F.desc("event_id"))
+    weighed = listed.join(history.groupBy("ip").agg(F.count("*").alias("weight")), "ip")
     return (
-        salted_join(history, listed, ["ip"], spread_by="event_id")
+        lookup_join(history, weighed, ["ip"])
         .where(F.col("event_time") <= F.col("_until"))
         .withColumn("recency_rank", F.row_number().over(newest_first))
         .where(F.col("recency_rank") <= limit)

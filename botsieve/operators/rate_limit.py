@@ -7,8 +7,8 @@ second ``t`` and ``n(t)`` the clicks sent in it,
     A(t) = min(A(t - 1) + n(t), A(t - window) + limit).
 
 A block of seconds therefore acts on the last ``window`` values of ``A`` as a small matrix that can be computed
-without knowing them. The blocks of a busy address are summarised in parallel, one pass over its matrices finds the
-state at which each block is entered, and the blocks are then replayed in parallel.
+without knowing them. The blocks of a busy address are summarised in parallel. One pass over the matrices of each run
+of consecutive blocks finds the state at which they are entered, and they are then replayed in parallel.
 
 The functions that run in tasks are closures, so executors need NumPy and pandas but not this package.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.rules import WindowRule, labelled_seconds
+from botsieve.operators.running import with_chain_start
 from botsieve.session import cut_lineage
 
 _MIN_BLOCK_BITS = 7
@@ -51,13 +52,13 @@ def refusals_by_block(hot_seconds: DataFrame, rule: WindowRule) -> DataFrame:
         for blocks in batches:
             start = [np.tile(row, (len(blocks), 1)) for row in identity]
             last = list(islice(advance(start, sent_per_second(blocks)), size - window, None))
-            yield blocks[["ip", "block"]].assign(matrix=list(np.hstack(last)))
+            yield blocks[["ip", "chain_start", "block"]].assign(matrix=list(np.hstack(last)))
 
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         follows, state = None, None
         for blocks in batches:
             entries = []
-            for ip, block, matrix in blocks.itertuples(index=False):
+            for ip, _, block, matrix in blocks.itertuples(index=False):
                 if (ip, block) != follows:
                     state = np.zeros(window, dtype=np.int64)
                 entries.append(state)
@@ -83,8 +84,9 @@ def refusals_by_block(hot_seconds: DataFrame, rule: WindowRule) -> DataFrame:
         .select("ip", "block", F.col("cells.offset").alias("offsets"), F.col("cells.clicks").alias("counts"))
     )
     entries = (
-        blocks.mapInPandas(summarise, "ip STRING, block BIGINT, matrix ARRAY<BIGINT>")
-        .repartition("ip")
+        with_chain_start(blocks.withColumn("next_block", F.col("block") + 1), ["ip"], "block", "next_block")
+        .mapInPandas(summarise, "ip STRING, chain_start BIGINT, block BIGINT, matrix ARRAY<BIGINT>")
+        .repartition("ip", "chain_start")
         .sortWithinPartitions("ip", "block")
         .mapInPandas(enter, "ip STRING, block BIGINT, entry ARRAY<BIGINT>")
     )

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.identifiers import ipv4_subnet
-from botsieve.operators.joins import lookup_join, salted_join, skew_join
+from botsieve.functions.identifiers import ipv4_subnet, text_key
+from botsieve.operators.joins import lookup_join, skew_join
 from botsieve.operators.rules import WindowRule
 from botsieve.operators.running import with_chain_start
 from botsieve.operators.timeline import SECOND_KEY, along_block, clicks_per_second, in_blocks, own_rows
@@ -234,7 +234,7 @@ def hot_episodes(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFram
         "ip", F.inline("seconds"), F.col("chain_start").alias("episode_start"), "hot_until", "peak_count"
     )
     return (
-        lookup_join(clicks.select(*SECOND_KEY, "url"), episode_seconds, SECOND_KEY)
+        lookup_join(clicks.select(*SECOND_KEY, text_key("url").alias("url")), episode_seconds, SECOND_KEY)
         .groupBy("ip", "episode_start")
         .agg(
             F.max("hot_until").alias("episode_end"),
@@ -274,8 +274,9 @@ def detection_delay(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataF
             (F.unix_micros("alarm.detected_at") - F.unix_micros("alarm.first_at")).alias("delay_micros"),
         )
     )
+    weighed = alarms.join(clicks.groupBy("ip").agg(F.count("*").alias("weight")), "ip")
     return (
-        salted_join(clicks.select("ip", "received_at"), alarms, ["ip"], spread_by="received_at")
+        lookup_join(clicks.select("ip", "received_at"), weighed, ["ip"])
         .groupBy(*alarms.columns)
         .agg(F.count_if(F.col("received_at") > F.col("detected_at")).alias("later_clicks"))
     )
