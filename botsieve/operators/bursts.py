@@ -17,6 +17,9 @@ from botsieve.operators.running import highest, running, total
 from botsieve.operators.timeline import SECOND_KEY, along_block, clicks_per_second, in_blocks, own_rows
 from botsieve.session import cut_lineage
 
+# A second with more clicks of one address is a flood, and is never ranked in one task.
+FLOOD_CLICKS = 100_000
+
 
 def burst_span(seconds: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     """``ip, event_time, spans``: for a second's first clicks, the time since the ``threshold - 1``-th click before.
@@ -83,25 +86,41 @@ def flag_banned_clicks(rows: DataFrame, rule: BurstRule = BurstRule()) -> DataFr
     return rows.withColumn("is_bot", F.coalesce(is_banned, F.lit(False)))
 
 
+def _with_place(clicks: DataFrame) -> DataFrame:
+    return clicks.withColumn("place", F.row_number().over(Window.partitionBy(*SECOND_KEY).orderBy("event_id")))
+
+
+def _staged_clicks(clicks: DataFrame, seconds: DataFrame, stages: DataFrame, rule: BurstRule) -> DataFrame:
+    """Give each click the ``stages`` of its second and its ``place`` there. Ranking and joining share one shuffle.
+
+    Past the first ``threshold`` clicks of a second all stages are alike, so of a flood only those are ranked, and the
+    others get place 0.
+    """
+    floods = seconds.where(F.col("clicks") > FLOOD_CLICKS).select(*SECOND_KEY, F.col("clicks").alias("weight"))
+    if floods.isEmpty():
+        return _with_place(clicks).join(stages, [*SECOND_KEY])
+    marked = lookup_join(clicks, floods.withColumn("is_flood", F.lit(True)), SECOND_KEY, "left")
+    ordinary, flooding = (marked.where(f"is_flood IS {state}").drop("is_flood") for state in ("NULL", "NOT NULL"))
+    leaders = (
+        _with_place(flooding)
+        .where(F.col("place") <= rule.threshold)
+        .groupBy(*SECOND_KEY)
+        .agg(F.sort_array(F.collect_list("event_id")).alias("leaders"))
+    )
+    flood_stages = stages.join(leaders, [*SECOND_KEY]).withColumn("weight", F.col("clicks"))
+    place = F.array_position("leaders", F.col("event_id"))
+    placed = lookup_join(flooding, flood_stages, SECOND_KEY).withColumn("place", place)
+    return _with_place(ordinary).join(stages, [*SECOND_KEY]).unionByName(placed.drop("leaders"))
+
+
 def burst_click_trace(clicks: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     """Every stage of the burst rule for each click. Clicks of one second are ordered by ``event_id``."""
     clicks = clicks.select("event_id", "ip", "event_time")
     seconds = cut_lineage(burst_seconds(clicks_per_second(clicks), rule))
     sessions = flag_banned_clicks(session_last_activity(bot_sessions(seconds)), rule)
+    traced = _staged_clicks(clicks, seconds, sessions.join(burst_span(seconds, rule), [*SECOND_KEY]), rule)
 
-    # Past the first ``threshold`` clicks of a second all stages are alike, so only those are ranked.
-    rank = F.row_number().over(Window.partitionBy("ip", "event_time").orderBy("event_id"))
-    leaders = (
-        clicks.withColumn("rank", rank)
-        .where(F.col("rank") <= rule.threshold)
-        .groupBy("ip", "event_time")
-        .agg(F.sort_array(F.collect_list("event_id")).alias("leaders"))
-        .where(F.size("leaders") > 1)
-    )
-    stages = sessions.join(burst_span(seconds, rule), [*SECOND_KEY]).join(leaders, [*SECOND_KEY], "left")
-    traced = lookup_join(clicks, stages.withColumn("weight", F.col("clicks")), SECOND_KEY)
-
-    place = F.coalesce(F.array_position("leaders", F.col("event_id")), F.lit(1))
+    place = F.col("place")
     has_span = place.between(1, rule.threshold - 1)
     span = F.when(has_span, F.get("spans", (place - 1).cast("int"))).otherwise(F.lit(0))
     return traced.select(

@@ -19,6 +19,7 @@ from botsieve.operators.timeline import SECOND_KEY, along_block, clicks_per_seco
 from botsieve.session import cut_lineage
 
 CLICKS_PER_PART = 1_000
+IDS_PER_PART = 250_000
 
 # A subnet has up to 256 rows per second, so its blocks are shorter than an address's.
 _SUBNET_BLOCK_SIZE = 128
@@ -195,7 +196,7 @@ def _peak_window_clicks(clicks: DataFrame, rule: WindowRule) -> DataFrame:
 
 
 def peak_window_parts(
-    clicks: DataFrame, rule: WindowRule = WindowRule(), clicks_per_part: int = CLICKS_PER_PART
+    clicks: DataFrame, rule: WindowRule = WindowRule(), clicks_per_part: int = IDS_PER_PART
 ) -> DataFrame:
     """Each bot address's fullest window with the ``event_ids`` of its clicks, in parts that ascend with ``part``.
 

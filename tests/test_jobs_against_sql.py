@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.cli import jobs
-from botsieve.operators import joins
+from botsieve.operators import bursts, joins
 from botsieve.plans import (
     bans_sql,
     detection_sql,
@@ -66,6 +66,7 @@ def test_table_job_on_awkward_rows(on_awkward_rows, awkward, name):
 def test_table_job_when_nothing_may_be_broadcast(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(bursts, "FLOOD_CLICKS", 5)
     assert_matches_sql(JOBS[name](spark, awkward), TABLE_SQL[name], awkward)
 
 
