@@ -17,8 +17,8 @@ from botsieve.operators.decoding import LATENESS_S
 from botsieve.operators.rules import BurstRule, WindowRule
 from botsieve.plans import bans, detection, ingest, learning, networks, reports, stores, streams, summaries
 from botsieve.session import build_session
-from botsieve.sources.logs import follow_click_lines, stream_click_lines, write_click_lines
-from botsieve.sources.synthetic import Load, click_stream, click_table
+from botsieve.sources.logs import follow_click_lines, write_click_lines
+from botsieve.sources.synthetic import Load, click_table
 from botsieve.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from botsieve.stores.connectors import CassandraHistory, RedisRegistry
 from botsieve.stores.history import ClickHistory
@@ -76,11 +76,8 @@ def _serve(query: StreamingQuery, once: bool) -> None:
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     load = Load(args.users, args.events_per_second, args.seed)
-    if args.count is None:
-        _serve(stream_click_lines(click_stream(spark, load), args.log, args.checkpoint), once=False)
-    else:
-        start = int(time.time()) - args.count // load.events_per_second
-        log.info("Wrote %d clicks", write_click_lines(click_table(spark, args.count, start, load), args.log))
+    start = int(time.time()) - args.count // load.events_per_second
+    log.info("Wrote %d clicks", write_click_lines(click_table(spark, args.count, start, load), args.log))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,9 +144,7 @@ def _add_generate_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--users", type=int, default=1, help="how many addresses click (default: %(default)s)")
     parser.add_argument("--events-per-second", type=int, default=1, help="their joint rate (default: %(default)s)")
     parser.add_argument("--seed", type=int, default=0)
-    extent = parser.add_mutually_exclusive_group(required=True)
-    extent.add_argument("--count", type=int, help="write this many clicks at once, ending now")
-    extent.add_argument("--checkpoint", help="keep writing in real time, with the position kept here")
+    parser.add_argument("--count", type=int, required=True, help="write this many clicks, ending now")
 
 
 def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators.decoding import WIRE_FIELDS
 from botsieve.stores.files import Folder
@@ -42,9 +41,3 @@ def write_click_lines(clicks: DataFrame, path: str) -> int:
     written = Observation()
     as_click_lines(clicks).observe(written, F.count("*").alias("lines")).write.mode("append").text(path)
     return written.get["lines"]
-
-
-def stream_click_lines(clicks: DataFrame, path: str, checkpoint: str, every_s: int = 1) -> StreamingQuery:
-    """Keep appending a stream of clicks to a log folder, each exactly once."""
-    writer = as_click_lines(clicks).writeStream.format("text").option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=f"{every_s} seconds").start(path)

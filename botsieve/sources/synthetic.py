@@ -43,7 +43,7 @@ def _pool_address(rows: DataFrame, member: Column, seed: int) -> DataFrame:
 
 
 def synthesize_clicks(ticks: DataFrame, load: Load) -> DataFrame:
-    """Turn a table or stream of ``click_no, event_time`` into clicks. The address depends on the number and seed."""
+    """Turn a table of ``click_no, event_time`` into clicks. The address depends on the number and seed."""
     member = F.pmod(F.xxhash64(F.lit(load.seed), "click_no"), F.lit(load.users))
     return _pool_address(ticks, member, load.seed).select(
         "click_no", F.lit("click").alias("type"), "ip", "event_time", F.lit(load.url).alias("url")
@@ -54,9 +54,3 @@ def click_table(spark: SparkSession, count: int, start: int, load: Load) -> Data
     """The first ``count`` clicks of a load that begins at the epoch second ``start``, however the work is split."""
     ticks = spark.range(count).selectExpr("id AS click_no", f"{start} + id div {load.events_per_second} AS event_time")
     return synthesize_clicks(ticks, load)
-
-
-def click_stream(spark: SparkSession, load: Load) -> DataFrame:
-    """An endless stream of a load, paced and stamped by the wall clock."""
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", load.events_per_second).load()
-    return synthesize_clicks(ticks.selectExpr("value AS click_no", "unix_seconds(timestamp) AS event_time"), load)
