@@ -77,7 +77,8 @@ def keep_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], cond
 
     The operator sees the other columns only as one struct, so their names cannot clash with those that it adds.
     """
-    others = docs.drop("doc_id", "text").columns
-    quoted = [F.col(f"`{name.replace('`', '``')}`") for name in others]
-    judged = operator(docs.select("doc_id", "text", F.struct(F.lit(0), *quoted).alias("others"))).where(condition)
-    return judged.select(*(F.col("others")[name].alias(name) if name in others else name for name in docs.columns))
+    fields = {name: f"column_{place}" for place, name in enumerate(docs.drop("doc_id", "text").columns)}
+    hidden = [F.col(f"`{name.replace('`', '``')}`").alias(field) for name, field in fields.items()]
+    judged = operator(docs.select("doc_id", "text", F.struct(F.lit(0), *hidden).alias("others"))).where(condition)
+    restored = (F.col("others")[fields[name]].alias(name) if name in fields else name for name in docs.columns)
+    return judged.select(*restored)
