@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ class ClickHistory:
 
     def __init__(self, spark: SparkSession, path: str, origin: str = "", policy: MergePolicy = "any") -> None:
         schema = ", ".join(part for part in (HISTORY_COLUMNS, origin, _PROVENANCE_COLUMNS) if part)
-        self.table = BatchTable(spark, path, schema, time_column="event_time")
+        self.table = BatchTable(spark, path, schema, "event_time", partial(merge_versions, policy=policy), HISTORY_KEY)
         self.policy = policy
         Folder(spark, path).pin(_LAYOUT_FILE, json.dumps({"origin": origin, "policy": policy}))
 
@@ -61,8 +62,6 @@ class ClickHistory:
 
     def upsert(self, labels: DataFrame, batch_id: int) -> int:
         """Insert or update one row per click, and return their number. Repeating a batch changes nothing."""
-        if self.table.is_due_for_compaction(batch_id):
-            self.table.compact(self._merge, HISTORY_KEY)
         return self.table.append(as_versions(labels.withColumn("batch_id", F.lit(batch_id))), batch_id)
 
     def merge(self, labels: DataFrame) -> int:
@@ -80,7 +79,7 @@ class ClickHistory:
 
     def read(self) -> DataFrame:
         """One row per click, with the first and last batch that wrote it and their number."""
-        return self.table.read_merged(self._merge)
+        return self.table.read_merged()
 
     def clicks_in(self, minutes: DataFrame, spans: Sequence[Span]) -> DataFrame:
         """Every stored version of the clicks in the given minutes. Only folders that reach ``spans`` are scanned."""
@@ -89,19 +88,15 @@ class ClickHistory:
 
     def compact(self) -> int:
         """Fold the batches into one row per click, by hour and then in key order. Returns the number of clicks."""
-        self.table.compact(self._merge, HISTORY_KEY)
+        self.table.compact()
         return self.read().count()
 
     def amend(self, verdicts: DataFrame) -> None:
         """Set ``is_bot`` of the clicks with the given keys, whatever the policy. Compacted hours without any stay."""
 
-        def amended(versions: DataFrame) -> DataFrame:
-            given = verdicts.selectExpr(*HISTORY_KEY, "is_bot AS _amended")
-            joined = self._merge(versions).join(given, [*HISTORY_KEY], "left")
+        def amended(clicks: DataFrame) -> DataFrame:
+            joined = clicks.join(verdicts.selectExpr(*HISTORY_KEY, "is_bot AS _amended"), [*HISTORY_KEY], "left")
             return joined.withColumn("is_bot", F.coalesce("_amended", "is_bot"))
 
         if not verdicts.isEmpty():
-            self.table.compact(amended, HISTORY_KEY, touching=verdicts)
-
-    def _merge(self, versions: DataFrame) -> DataFrame:
-        return merge_versions(versions, self.policy)
+            self.table.compact(touching=verdicts, revise=amended)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.operators.running import chain_fragments
 from botsieve.session import cached
-from botsieve.stores.table import BatchTable
+from botsieve.stores.table import BatchTable, unchanged
 
 
 class KeyedTable:
@@ -18,20 +18,18 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time_column: str | None = None
     ) -> None:
-        self.table = BatchTable(spark, path, f"{schema}, batch_id BIGINT", time_column)
+        self.table = BatchTable(spark, path, f"{schema}, batch_id BIGINT", time_column, self._latest, key)
         self.key = list(key)
         self.columns = self.table.schema.names[:-1]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> int:
         """Insert or replace rows with distinct keys. Repeating a batch changes nothing."""
-        if self.table.is_due_for_compaction(batch_id):
-            self.table.compact(self._latest, self.key)
         return self.table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
         """The current rows; ``before`` and ``since`` are as in ``BatchTable.read``."""
         if before is None and since is None:
-            return self.table.read_merged(self._latest).select(*self.columns)
+            return self.table.read_merged().select(*self.columns)
         return self._latest(self.table.read(before, since)).select(*self.columns)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ class SpanTable:
 
     def __init__(self, spark: SparkSession, path: str, max_gap_s: int) -> None:
         self.max_gap_s = max_gap_s
-        self._settled = BatchTable(spark, f"{path}/settled", self._SCHEMA)
+        self._settled = BatchTable(spark, f"{path}/settled", self._SCHEMA, "last_time", unchanged, ["ip"])
         self._open = BatchTable(spark, f"{path}/open", self._SCHEMA)
 
     def extend(self, fragments: DataFrame, batch_id: int, as_of_micros: int, settled: int) -> None:

@@ -58,20 +58,35 @@ class Commit:
         return cls(int(batch_id), int(revision), kind, attempt, int(rows), *(int(t) if t else None for t in times))
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The merge of a table whose batches never write the same key."""
+    return rows
+
+
 def _overlaps(first: int | None, last: int | None, spans: Sequence[Span]) -> bool:
     return first is not None and any(first <= until and since <= last for since, until in spans)
 
 
 class BatchTable:
-    """Rows of one schema under ``path``. With ``time_column``, in epoch seconds, a read can skip other times."""
+    """Rows of one schema under ``path``. With ``time_column``, in epoch seconds, a read can skip other times.
+
+    ``merge`` folds the rows that several batches wrote for one key, and may leave rows as they are. A table that has it
+    compacts itself every ``BATCHES_PER_COMPACTION`` batches, and sorts each hour by ``order``.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, time_column: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        time_column: str | None = None,
+        merge: Merge | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
-        self._time_column = time_column
+        self._time_column, self._merge, self._order = time_column, merge, order
         self._commits = sorted(Commit.from_marker(name) for name in self._folder.names("commits"))
         self._own: list[Commit] = []
         self._hours: dict[Commit, dict[int, str]] = {}
@@ -92,6 +107,9 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Add a batch of rows. Returns how many the batch holds."""
+        # Compacting just before a new batch folds nothing that a repeated batch could need apart.
+        if self._merge and len(self._layout(None)[1]) >= BATCHES_PER_COMPACTION and batch_id > self.last_batch_id:
+            self.compact()
         return self._write(rows, batch_id, 0, "delta")
 
     def replace(self, rows: DataFrame, batch_id: int) -> int:
@@ -102,27 +120,23 @@ class BatchTable:
         """Make ``rows`` the table's whole content without taking the number of a batch that is still to come."""
         return self._write(rows, *self._next_revision(), "snapshot")
 
-    def compact(self, merge: Merge, order: Sequence[str] = (), touching: DataFrame | None = None) -> None:
-        """Replace the batches, and the hours that they or ``touching`` have times in, by ``merge`` of their rows.
+    def compact(self, touching: DataFrame | None = None, revise: Merge = unchanged) -> None:
+        """Merge the batches with the hours that they, or ``touching``, have times in, and ``revise`` those rows.
 
-        Each hour is sorted by ``order``. A table without times is rewritten whole.
+        A table without times is rewritten whole.
         """
         hours, batches = self._layout(None)
         if touching is None and not any(commit.kind == "delta" for commit in batches):
             return
         if not self._time_column:
-            self.rewrite(merge(self.read()))
+            self.rewrite(revise(self._merge(self.read())))
             return
         folders = [f"data/{commit.attempt}" for commit in batches if commit.rows]
         if hours:
             times = self._read(folders).select(self._time_column)
             times = times if touching is None else times.unionByName(touching.select(self._time_column))
             folders += [hours[hour] for (hour,) in times.select(self._hour()).distinct().collect() if hour in hours]
-        self._write(merge(self._read(folders)), *self._next_revision(), "hours", order)
-
-    def is_due_for_compaction(self, batch_id: int) -> bool:
-        """Whether many batches have piled up, and ``batch_id`` is new, so that no repeated batch can need them."""
-        return len(self._layout(None)[1]) >= BATCHES_PER_COMPACTION and batch_id > self.last_batch_id
+        self._write(revise(self._merge(self._read(folders))), *self._next_revision(), "hours")
 
     def read(
         self, before: int | None = None, since: int | None = None, spans: Sequence[Span] | None = None
@@ -140,7 +154,7 @@ class BatchTable:
         rows = self._read(folders)
         return rows.where(F.col(self._time_column).between(min(spans)[0], max(s[1] for s in spans))) if spans else rows
 
-    def read_merged(self, merge: Merge) -> DataFrame:
+    def read_merged(self) -> DataFrame:
         """The rows with ``merge`` applied wherever more than one write may hold a key. Compacted hours need none."""
         hours, batches = self._layout(None)
         filled = [commit for commit in batches if commit.rows]
@@ -149,7 +163,7 @@ class BatchTable:
         unmerged = [*reopened, *(f"data/{commit.attempt}" for commit in filled)]
         if len(unmerged) < 2:
             return self.read()
-        return merge(self._read(unmerged)).unionByName(self._read(list(hours.values())))
+        return self._merge(self._read(unmerged)).unionByName(self._read(list(hours.values())))
 
     def pending(self, writes: DataFrame, through: int) -> DataFrame | None:
         """The rows of a feed whose ``batch_id`` is new to the table and at most ``through``; None if no batch is."""
@@ -213,7 +227,7 @@ class BatchTable:
             return self.spark.sql(f"SELECT {nulls} WHERE false")
         return self.spark.read.schema(self.schema).parquet(*(self._folder / folder for folder in folders))
 
-    def _write(self, rows: DataFrame, batch_id: int, revision: int, kind: str, order: Sequence[str] = ()) -> int:
+    def _write(self, rows: DataFrame, batch_id: int, revision: int, kind: str) -> int:
         done = next((c for c in reversed(self._commits) if (c.batch_id, c.revision) == (batch_id, revision)), None)
         if done:
             return done.rows
@@ -225,8 +239,9 @@ class BatchTable:
         shaped = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
         if kind == "hours":
             # Files hold ranges of the whole order, so a busy hour is spread over many of them and still reads in order.
-            ranged = shaped.withColumn("hour", self._hour()).repartitionByRange("hour", *order)
-            writer = ranged.observe(written, *measures).sortWithinPartitions("hour", *order).write.partitionBy("hour")
+            order = ["hour", *self._order]
+            ranged = shaped.withColumn("hour", self._hour()).repartitionByRange(*order)
+            writer = ranged.observe(written, *measures).sortWithinPartitions(*order).write.partitionBy("hour")
         else:
             writer = shaped.observe(written, *measures).write
         writer.parquet(self._folder / f"data/{attempt}")

@@ -90,7 +90,7 @@ class AdaptiveScores:
     _SCORES = "ip STRING, click_count BIGINT, label BOOLEAN, split STRING, score DOUBLE, model_batch BIGINT"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._profiles = BatchTable(spark, f"{path}/profiles", self._PROFILES)
+        self._profiles = BatchTable(spark, f"{path}/profiles", self._PROFILES, merge=_merge_profiles)
         self._live = KeyedTable(spark, f"{path}/scores", self._SCORES, key=["ip"])
         self._models = Folder(spark, f"{path}/models")
         self._loaded: dict[int, PipelineModel] = {}
@@ -103,8 +103,6 @@ class AdaptiveScores:
         return fan_out(observations, [self._write], checkpoint, settings, prepare=_profiles)
 
     def _write(self, seen: DataFrame, batch_id: int) -> None:
-        if self._profiles.is_due_for_compaction(batch_id):
-            self._profiles.compact(_merge_profiles)
         if not self._profiles.append(seen, batch_id):
             return
         touched = compute_once(self._labelled(seen))

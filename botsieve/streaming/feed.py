@@ -36,7 +36,7 @@ class VerdictFeed:
     )
 
     def __init__(self, spark: SparkSession, path: str, round_s: int = MINUTE, rule: WindowRule = WindowRule()) -> None:
-        self._table = BatchTable(spark, path, self._SCHEMA, time_column="event_time")
+        self._table = BatchTable(spark, path, self._SCHEMA, "event_time", _merge_updates, ["ip", "event_time"])
         self._round_s = round_s
         self._rule = rule
 
@@ -51,8 +51,6 @@ class VerdictFeed:
         oldest = clicks.agg(F.min("event_time")).first()[0]
         if oldest is None:
             return
-        if self._table.is_due_for_compaction(batch_id):
-            self._table.compact(_merge_updates, ["ip", "event_time"])
         in_reach = self._table.read(before=batch_id, since=oldest - self._rule.before)
         known = in_reach.where("is_first").select(*clicks.columns)
         members = clicks.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
@@ -61,4 +59,4 @@ class VerdictFeed:
 
     def read(self) -> DataFrame:
         """``round_start, event_id, ip, event_time, is_bot``. A round that batches split is put together again."""
-        return self._table.read_merged(_merge_updates).select("round_start", *_CLICK_COLUMNS, "is_bot")
+        return self._table.read_merged().select("round_start", *_CLICK_COLUMNS, "is_bot")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators.decoding import conform_clicks, decode_records, with_event_id, wrap_envelope
 from botsieve.sources.topics import Topic, origin_of
-from botsieve.stores.table import BatchTable
+from botsieve.stores.table import BatchTable, unchanged
 from botsieve.streaming.runtime import StreamSettings, fan_out, refuse_foreign_stores, start
 
 
@@ -35,7 +35,8 @@ class LandedClicks:
     _COLUMNS = "event_id STRING, type STRING, ip STRING, url STRING, event_time BIGINT, datetime TIMESTAMP"
 
     def __init__(self, spark: SparkSession, path: str, origin: str) -> None:
-        self._table = BatchTable(spark, path, f"{origin}, {self._COLUMNS}, arrived BIGINT", time_column="arrived")
+        schema = f"{origin}, {self._COLUMNS}, arrived BIGINT"
+        self._table = BatchTable(spark, path, schema, "arrived", unchanged, ["arrived"])
 
     def start(
         self,

@@ -115,12 +115,15 @@ def test_compaction_repair_and_lookups_touch_only_their_own_hours(spark, tmp_pat
     assert sorted(rows_of(cleared)) == [("id0", True), ("id1", False), ("id2", True), ("id3", False)]
 
 
-@pytest.mark.parametrize("name", ["stream_bot_detection", "stream_hot_windows", "stream_verdict_updates"])
+@pytest.mark.parametrize(
+    "name",
+    ["stream_bot_detection", "stream_hot_windows", "stream_verdict_updates", "stream_visits", "land_topic_clicks"],
+)
 def test_streams_compact_their_tables_as_they_run(spark, awkward, tmp_path, monkeypatch, name):
     monkeypatch.setattr("botsieve.stores.table.BATCHES_PER_COMPACTION", 2)
     result = getattr(streams, name)(spark, awkward, output=str(tmp_path), slices=4)
     assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward)
-    assert list(tmp_path.glob("*/commits/*_hours_*"))
+    assert list(tmp_path.glob("**/commits/*_hours_*"))
 
 
 def test_a_repaired_history_needs_no_more_repairs(spark, awkward, tmp_path):
