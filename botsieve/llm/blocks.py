@@ -2,12 +2,16 @@
 
 A Spark row per word would outweigh the corpus many times. A block instead combines its values, and sends each bucket
 one row of packed integers. A value that a third of all documents hold reaches its bucket once per block.
+
+There are as many buckets as blocks. With more than ``FAN_OUT`` of them those rows would hold too few values each, so
+they travel in several shuffles, each of which settles some digits of the bucket's number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,9 @@ from botsieve.llm.frames import row_key, text_of
 from botsieve.llm.words import run_starts
 
 BLOCK_BYTES = 4 << 20
+FAN_OUT = 512
 KEY_BITS = 48
-MESSAGES = "receiver BIGINT, sender BIGINT, packed BINARY"
+MESSAGES = "receiver BIGINT, packed BINARY"
 
 _ROW_OVERHEAD_BYTES = 64
 
@@ -39,26 +44,59 @@ def unpack(packed: bytes, n_columns: int) -> np.ndarray:
     return np.cumsum((unsigned >> np.uint64(1)).view(np.int64) ^ -(unsigned.view(np.int64) & 1), axis=1)
 
 
-def send(sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """Rows of ``MESSAGES``: one for each run of equal ``receivers``, with its part of the columns."""
-    starts = run_starts(receivers)
-    bounds = [*starts, len(receivers)]
-    packed = [pack(*(column[start:end] for column in columns)) for start, end in zip(bounds, bounds[1:])]
-    return pa.table(
-        {
-            "receiver": pa.array(receivers[starts], pa.int64()),
-            "sender": pa.array(np.full(len(starts), sender), pa.int64()),
-            "packed": pa.array(packed, pa.binary()),
-        }
-    )
+def _entries(messages: pa.Table, n_columns: int) -> np.ndarray:
+    """The final receiver and the sender of every entry, and then the columns that were sent."""
+    parts = [unpack(packed, n_columns + 2) for packed in messages["packed"].to_pylist()]
+    return np.hstack([np.empty((n_columns + 2, 0), np.int64), *parts])
 
 
 def receive(messages: pa.Table, n_columns: int) -> np.ndarray:
-    """The sender of every entry and then the columns that were sent, in order of sender."""
-    messages = messages.sort_by("sender")
-    parts = [unpack(packed, n_columns) for packed in messages["packed"].to_pylist()]
-    senders = np.repeat(messages["sender"].to_numpy(), np.array([part.shape[1] for part in parts], np.int64))
-    return np.vstack([senders, np.hstack([np.empty((n_columns, 0), np.int64), *parts])])
+    """The sender of every entry and then the columns that were sent, by sender and then in the order of sending."""
+    entries = _entries(messages, n_columns)[1:]
+    return entries.take(np.argsort(entries[0], kind="stable"), axis=1)
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries integer columns between ``size`` blocks and as many buckets. No task writes to more than ``fan_out``."""
+
+    size: int
+    fan_out: int
+
+    @property
+    def n_hops(self) -> int:
+        """How many shuffles a message takes."""
+        return next(hops for hops in range(1, 64) if self.fan_out**hops >= self.size)
+
+    def buckets(self, keys: np.ndarray) -> np.ndarray:
+        """The bucket of each of some ``short_keys``. Sorted keys give sorted buckets."""
+        return keys // ((1 << KEY_BITS) // self.size + 1)
+
+    def send(self, sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """Rows of ``MESSAGES`` that take each entry of the columns towards its receiver. Receivers must be sorted."""
+        return self._forward(1, np.stack([receivers, np.full(len(receivers), sender), *columns]))
+
+    def deliver(self, messages: DataFrame, n_columns: int) -> DataFrame:
+        """Pass on what was sent until every row's ``receiver`` is the final one."""
+
+        def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+            def sort_and_forward(arrived: pa.Table) -> pa.Table:
+                entries = _entries(arrived, n_columns)
+                return self._forward(hop, entries.take(np.argsort(entries[0], kind="stable"), axis=1))
+
+            return sort_and_forward
+
+        for hop in range(2, self.n_hops + 1):
+            messages = messages.groupBy("receiver").applyInArrow(relay(hop), MESSAGES)
+        return messages
+
+    def _forward(self, hop: int, entries: np.ndarray) -> pa.Table:
+        """A relay is numbered by the leading digits of its receivers and senders, so it gets a block's worth."""
+        unit = self.fan_out ** (self.n_hops - hop)
+        stops = entries[0] // unit * unit + entries[1] // self.fan_out**hop
+        starts = run_starts(stops)
+        packed = [pack(*entries[:, start:end]) for start, end in zip(starts, [*starts[1:], len(stops)])]
+        return pa.table({"receiver": pa.array(stops[starts], pa.int64()), "packed": pa.array(packed, pa.binary())})
 
 
 def short_keys(hashes: np.ndarray) -> np.ndarray:
@@ -71,12 +109,12 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
-def _add_up(bucket: tuple[pa.Scalar], messages: pa.Table) -> pa.Table:
+def _add_up(post: Post, bucket: int, messages: pa.Table) -> pa.Table:
     senders, keys, counts = receive(messages, 2)
     _, distinct = np.unique(keys, return_inverse=True)
     totals = np.bincount(distinct, counts).astype(np.int64)[distinct]
     shared = totals > 1
-    return send(bucket[0].as_py(), senders[shared], keys[shared], totals[shared])
+    return post.send(bucket, senders[shared], keys[shared], totals[shared])
 
 
 @dataclass(frozen=True)
@@ -84,7 +122,7 @@ class Blocks:
     """``block, key, doc_id, text`` for every document. All steps of one query read the same shuffle of the texts."""
 
     texts: DataFrame
-    n_blocks: int
+    post: Post
     n_documents: int
 
     @classmethod
@@ -94,7 +132,8 @@ class Blocks:
         n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()
         least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_blocks = max(least, (n_bytes or 0) // BLOCK_BYTES + 1)
-        return cls(texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks))), n_blocks, n_documents)
+        dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
+        return cls(dealt, Post(n_blocks, FAN_OUT), n_documents)
 
     def visit(self, mail: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(number, documents, rows)`` for every block, with the rows whose ``receiver`` it is."""
@@ -104,16 +143,25 @@ class Blocks:
 
         return self.texts.groupBy("block").cogroup(mail.groupBy("receiver")).applyInArrow(visit_block, schema)
 
+    def answer(self, sent: DataFrame, n_columns: int, reply: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+        """Call ``reply(number, messages)`` for every bucket, and deliver as many columns back to the blocks."""
+
+        def visit_bucket(bucket: tuple[pa.Scalar], messages: pa.Table) -> pa.Table:
+            return reply(bucket[0].as_py(), messages)
+
+        replies = self.post.deliver(sent, n_columns).groupBy("receiver").applyInArrow(visit_bucket, MESSAGES)
+        return self.post.deliver(replies, n_columns)
+
     def shared_keys(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the ``short_keys`` that ``keys_of`` finds in each block over the whole corpus.
 
         Returns messages that tell each block its keys with a total above one, in order, and those totals.
         """
-        bucket_width = (1 << KEY_BITS) // self.n_blocks + 1
+        post = self.post
 
         def count_block(block: tuple[pa.Scalar], documents: pa.Table) -> pa.Table:
             keys, counts = np.unique(keys_of(documents.combine_chunks()), return_counts=True)
-            return send(block[0].as_py(), keys // bucket_width, keys, counts)
+            return post.send(block[0].as_py(), post.buckets(keys), keys, counts)
 
         counted = self.texts.groupBy("block").applyInArrow(count_block, MESSAGES)
-        return counted.groupBy("receiver").applyInArrow(_add_up, MESSAGES)
+        return self.answer(counted, 2, partial(_add_up, post))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.llm.blocks import MESSAGES, Blocks, receive, send, short_keys
+from botsieve.llm.blocks import KEY_BITS, MESSAGES, Blocks, Post, receive, short_keys
 from botsieve.llm.frames import settle
 from botsieve.llm.words import BETWEEN_BLANKS, Words, gram_hashes, look_up, mix, run_starts, sliding_minimum
 from botsieve.operators.joins import skew_join
@@ -62,7 +62,7 @@ def _owner_ids(documents: pa.Table, words: Words, starts: np.ndarray) -> np.ndar
     return documents["doc_id"].fill_null(0).to_numpy()[words.owners(starts)]
 
 
-def _announce_edges(window: int, n_buckets: int, block: int, documents: pa.Table, sieve: pa.Table) -> pa.Table:
+def _announce_edges(window: int, post: Post, block: int, documents: pa.Table, sieve: pa.Table) -> pa.Table:
     """Send each edge that passes the sieve once, with its first place and its last document in this block."""
     words, starts = _windows(documents, window)
     hashes = words.hashes()
@@ -73,11 +73,11 @@ def _announce_edges(window: int, n_buckets: int, block: int, documents: pa.Table
     ids = _owner_ids(documents, words, starts)
     first = run_starts(edges)
     later_by = np.maximum.reduceat(ids, first) - ids[first]
-    buckets = edges[first] // ((2**63 - 1) // (n_buckets + 1) + 1)
-    return send(block, buckets, edges[first], ids[first], starts[first], later_by)
+    buckets = post.buckets(edges[first] >> (63 - KEY_BITS))
+    return post.send(block, buckets, edges[first], ids[first], starts[first], later_by)
 
 
-def _name_edges(bucket: tuple[pa.Scalar], announced: pa.Table) -> pa.Table:
+def _name_edges(post: Post, bucket: int, announced: pa.Table) -> pa.Table:
     """Tell the blocks that repeat an edge its source coordinate."""
     blocks, edges, ids, starts, later_by = receive(announced, 4)
     order = np.lexsort((ids, edges))
@@ -86,7 +86,7 @@ def _name_edges(bucket: tuple[pa.Scalar], announced: pa.Table) -> pa.Table:
     source[order] = np.repeat(order[first], np.diff([*first, len(order)]))
     repeats = np.flatnonzero(ids + later_by > ids[source])
     source = source[repeats]
-    return send(bucket[0].as_py(), blocks[repeats], edges[repeats], ids[source], blocks[source], starts[source])
+    return post.send(bucket, blocks[repeats], edges[repeats], ids[source], blocks[source], starts[source])
 
 
 def _compact_walks(window: int, block: int, documents: pa.Table, named: pa.Table) -> pa.Table:
@@ -193,8 +193,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("A window needs at least one word")
     blocks = Blocks.deal(docs)
     sieve = blocks.shared_keys(partial(_sieve_keys, window))
-    announced = blocks.visit(sieve, partial(_announce_edges, window, blocks.n_blocks), MESSAGES)
-    named = announced.groupBy("receiver").applyInArrow(_name_edges, MESSAGES)
+    announced = blocks.visit(sieve, partial(_announce_edges, window, blocks.post), MESSAGES)
+    named = blocks.answer(announced, 4, partial(_name_edges, blocks.post))
     walk_schema = ", ".join(f"{name} BIGINT" for name in _WALK_COLUMNS)
     occurrences = _cut_at_branches(settle(blocks.visit(named, partial(_compact_walks, window), walk_schema)))
 

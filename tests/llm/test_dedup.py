@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from botsieve.llm import near_dedup
+from botsieve.llm import blocks, near_dedup
 from botsieve.llm.blocks import pack, unpack
 from botsieve.llm.exact_dedup import BASE, PRIMES, fingerprints, mark_exact_duplicates
 from botsieve.llm.near_dedup import NearDuplicateRule, mark_near_duplicates, weighted_jaccard, weighted_samples
@@ -55,6 +55,7 @@ def test_samples_agree_as_often_as_the_vectors_are_similar():
 
 def test_near_duplicate_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "TILE_BYTES", 8_000)
+    monkeypatch.setattr(blocks, "FAN_OUT", 3)
     crowd = [edited(prose(1, 200), seed, seed % 6) for seed in range(90)]
     chain = [prose(2, 200)]
     for seed in range(25):
@@ -71,8 +72,9 @@ def test_a_rule_without_weight_for_common_shingles_is_refused():
         NearDuplicateRule(idf_floor=0)
 
 
-@pytest.mark.parametrize("window, vocabulary", [(50, 50_000), (6, 3)])
-def test_repeated_spans_against_brute_force(spark, window, vocabulary):
+@pytest.mark.parametrize("window, vocabulary, fan_out", [(50, 50_000, 512), (6, 3, 512), (50, 50_000, 2)])
+def test_repeated_spans_against_brute_force(spark, monkeypatch, window, vocabulary, fan_out):
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     first, second = prose(1, 150, vocabulary), prose(2, 120, vocabulary)
     texts = [first, second, f"{first} {second}", edited(first, 1, 1), f"{second}\n{second}"]
     texts += [" ".join(first.split()[:49])]
