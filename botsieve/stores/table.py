@@ -71,7 +71,8 @@ class BatchTable:
     """Rows of one schema under ``path``. With ``time_column``, in epoch seconds, a read can skip other times.
 
     ``merge`` folds the rows that several batches wrote for one key, and may leave rows as they are. A table that has it
-    compacts itself every ``BATCHES_PER_COMPACTION`` batches, and sorts each hour by ``order``.
+    compacts itself every ``BATCHES_PER_COMPACTION`` batches, and sorts each hour by ``order``. It then removes the
+    batches of its own run that the compaction before has replaced.
     """
 
     def __init__(
@@ -107,8 +108,11 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Add a batch of rows. Returns how many the batch holds."""
+        _, unmerged = self._layout(None)
         # Compacting just before a new batch folds nothing that a repeated batch could need apart.
-        if self._merge and len(self._layout(None)[1]) >= BATCHES_PER_COMPACTION and batch_id > self.last_batch_id:
+        if self._merge and len(unmerged) >= BATCHES_PER_COMPACTION and batch_id > self.last_batch_id:
+            for folded in [own for own in self._own if own.kind == "delta" and own not in unmerged]:
+                self._retire(folded)
             self.compact()
         return self._write(rows, batch_id, 0, "delta")
 

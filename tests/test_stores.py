@@ -16,7 +16,7 @@ from botsieve.plans.detection_sql import WINDOWED_BOT_DETECTION
 from botsieve.stores.files import Folder
 from botsieve.stores.history import HISTORY_COLUMNS, ClickHistory
 from botsieve.stores.registry import BotRegistry
-from botsieve.stores.table import BatchTable
+from botsieve.stores.table import BatchTable, unchanged
 from tests.support import START, assert_matches_sql, at, frame, rows_of
 
 BOTS = "ip STRING, last_bot_activity TIMESTAMP"
@@ -66,6 +66,16 @@ def test_a_writer_retires_only_snapshots_of_its_own_run(spark, tmp_path, monkeyp
     assert (rows_of(cleared.read()), rows_of(cleared.read(before=4)), cleared.obsolete_paths()) == ([(4,)], [(3,)], [])
 
 
+def test_a_long_run_keeps_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("botsieve.stores.table.BATCHES_PER_COMPACTION", 2)
+    table = BatchTable(spark, str(tmp_path), "time BIGINT", "time", unchanged)
+    for batch_id in range(5):
+        table.append(numbers(spark, batch_id * 2_000), batch_id)
+    assert sorted(marker.name[0] for marker in tmp_path.glob("commits/[0-9]*_delta_*")) == ["2", "3", "4"]
+    reopened = BatchTable(spark, str(tmp_path), "time BIGINT", "time", unchanged)
+    assert sorted(rows_of(reopened.read())) == [(time,) for time in range(0, 10_000, 2_000)]
+
+
 @pytest.mark.parametrize("policy, verdict", [("any", True), ("latest", False)])
 def test_a_later_human_verdict_wins_only_by_the_latest_policy(spark, tmp_path, policy, verdict):
     history = ClickHistory(spark, str(tmp_path), policy=policy)
