@@ -19,10 +19,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.llm.frames import row_key, text_of
+from botsieve.llm.frames import row_key, settle, text_of
 from botsieve.llm.words import run_starts
+from botsieve.operators.joins import lookup_join
 
 BLOCK_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 FAN_OUT = 512
 KEY_BITS = 48
 MESSAGES = "receiver BIGINT, packed BINARY"
@@ -117,6 +119,19 @@ def _add_up(post: Post, bucket: int, messages: pa.Table) -> pa.Table:
     return post.send(bucket, senders[shared], keys[shared], totals[shared])
 
 
+def _in_parts(texts: DataFrame, floods: DataFrame, n_tasks: int) -> DataFrame:
+    """Add ``part``, which divides the copies of each row in ``floods`` into lots of ``PART_BYTES``, and is 0 elsewhere.
+
+    Nothing tells such copies apart, so they are made anew from one of them. Every run then gives the same parts.
+    """
+    n_parts = f"least(n_rows, ceil(n_bytes / {PART_BYTES})) AS n_parts"
+    tagged = lookup_join(texts, floods.selectExpr("key", "n_rows", "n_rows AS weight", n_parts), ["key"], "left")
+    originals = settle(tagged.where("n_parts IS NOT NULL").distinct())
+    parts = originals.selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part").repartition(n_tasks, "key", "part")
+    copies = parts.selectExpr(*texts.columns, "part", "explode(sequence(part, n_rows - 1, n_parts)) AS copy")
+    return tagged.where("n_parts IS NULL").selectExpr(*texts.columns, "0L AS part").unionByName(copies.drop("copy"))
+
+
 @dataclass(frozen=True)
 class Blocks:
     """``block, key, doc_id, text`` for every document. All steps of one query read the same shuffle of the texts."""
@@ -127,13 +142,20 @@ class Blocks:
 
     @classmethod
     def deal(cls, docs: DataFrame) -> Blocks:
-        """Measure the documents and spread them by id and text, so that copies and hot sources are spread too."""
+        """Measure the documents and spread them by id and text, so that copies and hot sources are spread too.
+
+        A row that repeats both id and text for more than ``PART_BYTES`` is dealt in parts to consecutive blocks.
+        """
         texts = docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), text_of().alias("text"))
-        n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()
+        size = F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("n_bytes")
+        weights = texts.groupBy("key").agg(F.count("*").alias("n_rows"), size)
+        is_flood = (F.col("n_rows") > 1) & (F.col("n_bytes") > PART_BYTES)
+        n_documents, n_bytes, n_floods = weights.agg(F.sum("n_rows"), F.sum("n_bytes"), F.count_if(is_flood)).first()
         least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_blocks = max(least, (n_bytes or 0) // BLOCK_BYTES + 1)
-        dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
-        return cls(dealt, Post(n_blocks, FAN_OUT), n_documents)
+        parted = _in_parts(texts, weights.where(is_flood), least) if n_floods else texts.withColumn("part", F.lit(0))
+        block = (F.pmod(F.xxhash64("key"), F.lit(n_blocks)) + F.col("part")) % n_blocks
+        return cls(parted.withColumn("block", block).drop("part"), Post(n_blocks, FAN_OUT), n_documents or 0)
 
     def visit(self, mail: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(number, documents, rows)`` for every block, with the rows whose ``receiver`` it is."""

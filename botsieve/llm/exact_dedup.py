@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequen
         raise ValueError("A chunk must hold between one byte and 8 MiB")
     texts = docs.select(row_key().alias("key"), text_of().alias("text"))
     is_huge = F.octet_length("text") > chunk_bytes
-    spread = _chunks(texts.where(is_huge), chunk_bytes).repartition("key", "number")
+    spread = _chunks(texts.where(is_huge), chunk_bytes).repartition("key", "number", F.spark_partition_id())
     hashed = _hash_chunks(_chunks(texts.where(~is_huge), chunk_bytes).unionByName(spread), chunk_bytes, primes)
     distinct = hashed.groupBy(*hashed.columns).agg(F.count("*").alias("n_rows"))
     halves = [(F.sum(F.col("terms")[half]) % prime).alias(f"half_{half}") for half, prime in enumerate(primes)]
@@ -109,4 +109,4 @@ def mark_exact_duplicates(
             break
         suspects = settle(_with_leaders(suspects.join(differing, "key", "left_semi").drop("leader")))
     sizes = confirmed.groupBy("leader").agg(F.sum("n_rows").alias("group_size"))
-    return mark_survivors(docs, skew_join(confirmed.select("key", "leader"), sizes, ["leader"]))
+    return mark_survivors(docs, skew_join(confirmed, sizes, ["leader"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.session import cut_lineage, session_options
@@ -51,25 +51,34 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     return keyed.join(findings.withColumnRenamed("key", name), name, "left").drop(name)
 
 
+def _keep_one_copy(copies: DataFrame, key: str) -> DataFrame:
+    """Set ``kept`` on one row of each ``key``. The rows are numbered where they lie, so no task needs all of a key."""
+    place = unused_name(copies, "place")
+    numbered = settle(copies.withColumn(place, F.monotonically_increasing_id()))
+    firsts = numbered.groupBy(key).agg(F.min(place).alias(place)).select(place, F.lit(True).alias("kept"))
+    return numbered.drop("kept").join(firsts, place, "left").withColumn("kept", F.col("kept").isNotNull()).drop(place)
+
+
 def mark_survivors(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``keep_id, group_size, kept`` to documents, from ``groups`` with columns ``key, leader, group_size``.
+    """Add ``keep_id, group_size, kept`` to documents, from ``groups`` with columns ``key, n_rows, leader, group_size``.
 
     A document that ``groups`` leaves out is alone. Of a leading row that is repeated, only one copy is kept.
     """
-    key, leader = unused_name(docs, "row_key"), unused_name(docs, "leader")
-    joined = (
-        docs.drop("group_size")
-        .withColumn(key, row_key())
-        .join(groups.withColumnsRenamed({"key": key, "leader": leader}), key, "left")
-    )
-    first_key = F.coalesce(leader, key)
-    is_first_copy = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))) == 1
+    key, found = unused_name(docs, "row_key"), unused_name(docs, "found")
+    is_contested = F.expr("key = leader AND n_rows > 1").alias("is_contested")
+    details, group = F.struct("leader", "group_size", is_contested), F.col(found)
+    findings = settle(groups.select(F.col("key").alias(key), details.alias(found)))
+    first_key = F.coalesce(group["leader"], key)
     marks = {
         "keep_id": first_key["id"],
-        "group_size": F.coalesce("group_size", F.lit(1).cast("long")),
-        "kept": (first_key == F.col(key)) & is_first_copy,
+        "group_size": F.coalesce(group["group_size"], F.lit(1).cast("long")),
+        "kept": first_key == F.col(key),
     }
-    return joined.withColumns(marks).drop(key, leader)
+    marked = docs.withColumn(key, row_key()).join(findings, key, "left").withColumns(marks)
+    if not findings.where(group["is_contested"]).isEmpty():
+        decided = marked.where(group.isNull() | ~group["is_contested"])
+        marked = decided.unionByName(_keep_one_copy(marked.where(group["is_contested"]), key))
+    return marked.drop(key, found)
 
 
 def keep_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:

@@ -250,4 +250,4 @@ def mark_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicat
     copies = vectors.groupBy("key", "digest").agg(F.count("*").alias("n_rows"))
     members = skew_join(copies, groups, ["digest"])
     leaders = members.groupBy("group").agg(F.min("key").alias("leader"), F.sum("n_rows").alias("group_size"))
-    return mark_survivors(docs, settle(skew_join(members, leaders, ["group"]).select("key", "leader", "group_size")))
+    return mark_survivors(docs, skew_join(members, leaders, ["group"]))

@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id BIGINT, text STRING"
 # Names that the operators add or use along the way.
 CLASHING_NAMES = (
     "key row_key leader kept keep_id group_size score predicted block chunk number item shard slot ring arc rank"
-    " sequence_id offset n_words n_hit contaminated licenses secrets figures others found size col1"
+    " sequence_id offset n_words n_hit contaminated licenses secrets figures others found size col1 place part"
 ).split()
 
 

@@ -6,15 +6,17 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.llm import blocks, near_dedup
-from botsieve.llm.blocks import pack, unpack
+from botsieve.llm.blocks import Blocks, pack, unpack
 from botsieve.llm.exact_dedup import BASE, PRIMES, fingerprints, mark_exact_duplicates
 from botsieve.llm.near_dedup import NearDuplicateRule, mark_near_duplicates, weighted_jaccard, weighted_samples
 from botsieve.llm.substring_dedup import remove_repeated_spans
+from botsieve.session import session_options
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_documents, picked, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 MARKS = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -94,6 +96,41 @@ def test_spans_are_cut_where_the_graph_branches_and_name_their_source(spark):
     assert cleaned[4].text == "keep\n\n\tthis"
 
 
+@pytest.fixture
+def flooded(monkeypatch) -> list[tuple]:
+    """Rows of which a third are one row, and a further sixth have neither id nor text."""
+    monkeypatch.setattr(blocks, "PART_BYTES", 2_000)
+    flood = prose(1, 120)
+    others = [(at, prose(at, 120)) for at in range(10, 156)]
+    others += [(1, f"{prose(2, 90)} {' '.join(flood.split()[:60])}"), (6, flood), (7, edited(flood, 1, 1)), (8, "")]
+    return random.Random(0).sample([*[(5, flood)] * 100, *[(None, None)] * 50, *others], 300)
+
+
+def test_a_flood_of_one_row_is_dealt_over_all_blocks(spark, flooded):
+    dealt = Blocks.deal(documents(spark, flooded)).texts
+    assert_same_rows(picked(dealt, "doc_id", "text"), [(doc_id, text or "") for doc_id, text in flooded])
+    shares = [count for _, count in rows_of(dealt.where("doc_id = 5").groupBy("block").count())]
+    assert len(shares) == 8 and max(shares) < 20
+
+
+def test_a_flood_of_one_row_changes_no_result(spark, flooded):
+    docs = documents(spark, flooded)
+    expected = brute_force.survivors(flooded, brute_force.near_groups(flooded))
+    assert_same_rows(picked(mark_near_duplicates(docs), *MARKS), expected)
+    cleaned = picked(remove_repeated_spans(docs), "doc_id", "n_words", "n_removed", "text")
+    actual = [(*counts, " ".join(brute_force.blank_words(text))) for *counts, text in cleaned]
+    assert_same_rows(actual, brute_force.remove_repeats(flooded, 50))
+
+
+def test_one_copy_of_a_flood_is_kept_without_gathering_it_in_one_task(spark, flooded):
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        marked = mark_exact_duplicates(documents(spark, flooded).repartition(8), chunk_bytes=256)
+        rows = picked(marked.withColumn("task", F.spark_partition_id()), *MARKS, "task")
+    expected = brute_force.survivors(flooded, [brute_force.squeezed(text) for _, text in flooded])
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert len({task for doc_id, *_, task in rows if doc_id == 5}) > 1
+
+
 @pytest.mark.parametrize("operator", [mark_exact_duplicates, mark_near_duplicates, remove_repeated_spans])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
