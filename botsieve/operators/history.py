@@ -100,7 +100,7 @@ def recent_clicks_of_listed(history: DataFrame, registry_writes: DataFrame, limi
     newest_first = Window.partitionBy("ip").orderBy(F.desc("event_time"), F.desc("event_id"))
     weighed = listed.join(history.groupBy("ip").agg(F.count("*").alias("weight")), "ip")
     return (
-        lookup_join(history, weighed, ["ip"])
+        lookup_join(history, weighed, ["ip"], screen_by=["ip"])
         .where(F.col("event_time") <= F.col("_until"))
         .withColumn("recency_rank", F.row_number().over(newest_first))
         .where(F.col("recency_rank") <= limit)

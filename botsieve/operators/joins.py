@@ -14,6 +14,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 100_000
 DEFAULT_SALTS = 8
+SCREEN_BITS = 1 << 26
 
 _ROW_OVERHEAD_BYTES = 24
 
@@ -40,18 +41,45 @@ def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "
     return _routed(many, keys).join(_routed(few, keys), ["_route", *keys], how).drop("_route")
 
 
-def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def screen(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``many``, without a shuffle, into the rows whose ``keys`` may occur in ``few`` and those whose cannot.
+
+    The broadcast is a bitmap of ``SCREEN_BITS`` bits at any size of ``few``. As it fills up, more rows pass.
+    """
+    bit = f"pmod(xxhash64({', '.join(keys)}), {SCREEN_BITS})"
+    slot, mask = F.expr(f"{bit} div 64 AS _slot"), f"shiftleft(1L, int({bit} % 64))"
+    bitmap = few.groupBy(slot).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    marked = many.select("*", slot).join(F.broadcast(bitmap), "_slot", "left")
+    passes = F.expr(f"coalesce(_bits & {mask}, 0) != 0")
+    return marked.where(passes).drop("_slot", "_bits"), marked.where(~passes).drop("_slot", "_bits")
+
+
+def lookup_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", screen_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``many`` to one row per key of ``few``, whose column ``weight`` says how many rows each key will match.
 
     ``few`` is computed once and measured. If it is small it is broadcast, and ``many`` is not shuffled at all.
     Otherwise each heavy key gets one salt per ``ROWS_PER_SALT`` rows, and all others get a single one. Only the
     heaviest keys are listed for that, which bounds the list; whatever is left holds too small a share to matter.
     The salt comes from a row's input partition, so it separates identical rows and is the same on a retry.
+
+    ``screen_by`` names some of the keys. Rows whose values of these ``few`` lacks then skip the shuffle, at the price
+    of a second scan of ``many`` if the join keeps them.
     """
     few = compute_once(few)
     if fits_broadcast(few):
         return many.join(F.broadcast(few.drop("weight")), list(keys), how)
+    if not screen_by:
+        return _join_salted_by_weight(many, few, keys, how)
+    if how not in ("inner", "left"):
+        raise ValueError(f"Only inner and left joins can be screened, not {how}")
+    candidates, strangers = screen(many, few, screen_by)
+    joined = _join_salted_by_weight(candidates, few, keys, how)
+    return joined.unionByName(strangers, allowMissingColumns=True) if how == "left" else joined
+
 
+def _join_salted_by_weight(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     few = _routed(few, keys)
     heavy = F.broadcast(
         few.where(F.col("weight") > ROWS_PER_SALT)

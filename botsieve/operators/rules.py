@@ -124,7 +124,8 @@ def with_second_flags(clicks: DataFrame, seconds: DataFrame, flags: Sequence[str
     """Give each click the boolean columns ``flags`` of its second in per-second counts; false if that is not listed.
 
     The flagged seconds of an address are packed 64 to a word, which makes their side of the join small even when
-    bots send most of the clicks. A null ``ip`` matches a null ``ip``.
+    bots send most of the clicks. If it is still too large to broadcast, the clicks of unflagged addresses are screened
+    out before the shuffle. A null ``ip`` matches a null ``ip``.
     """
     word = {"_no_ip": "ip IS NULL", "_ip": "coalesce(ip, '')", "_word": "shiftright(event_time, 6)"}
     keyed = ["*", *(f"{value} AS {name}" for name, value in word.items())]
@@ -136,7 +137,7 @@ def with_second_flags(clicks: DataFrame, seconds: DataFrame, flags: Sequence[str
         .agg(F.sum("clicks").alias("weight"), *(F.expr(f"bit_or(if({name}, {bit}, 0)) AS _{name}") for name in flags))
     )
     return (
-        lookup_join(clicks.selectExpr(*keyed), words, list(word), "left")
+        lookup_join(clicks.selectExpr(*keyed), words, list(word), "left", screen_by=["_ip"])
         .withColumns({name: F.expr(f"coalesce((_{name} & {bit}) != 0, false)") for name in flags})
         .drop(*word, *(f"_{name}" for name in flags))
     )

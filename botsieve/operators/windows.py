@@ -192,7 +192,7 @@ def _peak_window_clicks(clicks: DataFrame, rule: WindowRule) -> DataFrame:
             F.explode(F.sequence("peak.window_start", "peak.event_time")).alias("event_time"),
         )
     )
-    return lookup_join(clicks.select(*SECOND_KEY, "event_id"), peak_seconds, SECOND_KEY)
+    return lookup_join(clicks.select(*SECOND_KEY, "event_id"), peak_seconds, SECOND_KEY, screen_by=["ip"])
 
 
 def peak_window_parts(
@@ -277,7 +277,7 @@ def detection_delay(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataF
     )
     weighed = alarms.join(clicks.groupBy("ip").agg(F.count("*").alias("weight")), "ip")
     return (
-        lookup_join(clicks.select("ip", "received_at"), weighed, ["ip"])
+        lookup_join(clicks.select("ip", "received_at"), weighed, ["ip"], screen_by=["ip"])
         .groupBy(*alarms.columns)
         .agg(F.count_if(F.col("received_at") > F.col("detected_at")).alias("later_clicks"))
     )

@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from botsieve.operators import joins, registry, similarity, windows
+from botsieve.operators import joins, registry, rules, similarity, windows
 from botsieve.operators.running import highest, lowest_later, running, total
 from botsieve.session import session_options
 from botsieve.sources.tables import latest_arrival, read_clicks
@@ -59,6 +59,27 @@ def test_lookup_join_spreads_identical_and_null_keys(spark, a_third_identical, m
     assert max(task.rows for task in tasks) < 25_000
 
 
+@pytest.mark.parametrize("bits, most_passing", [(joins.SCREEN_BITS, 1_010), (128, 20_000)])
+def test_a_screen_loses_no_partner_however_full_it_is(spark, monkeypatch, bits, most_passing):
+    monkeypatch.setattr(joins, "SCREEN_BITS", bits)
+    candidates, strangers = joins.screen(spark.range(20_000), spark.range(0, 20_000, 20), ["id"])
+    passing, rest = rows_of(candidates), rows_of(strangers)
+    assert_same_rows(passing + rest, [(key,) for key in range(20_000)])
+    assert all(key % 20 for key, in rest) and len(passing) <= most_passing
+
+
+def test_clicks_of_unflagged_addresses_stay_in_their_input_partitions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    clicks = spark.range(0, 3_000, 1, 5).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 'bot' WHEN 1 THEN string(id) END AS ip", "id div 100 AS event_time"
+    )
+    with session_options(spark, SHUFFLED_AS_PLANNED):
+        labelled = rules.detect_bots_windowed(clicks).select("id", "is_bot", F.spark_partition_id())
+        rows = rows_of(labelled)
+    assert_same_rows([row[:2] for row in rows], [(number, number % 3 != 1) for number in range(3_000)])
+    assert len({(number // 600, task) for number, is_bot, task in rows if not is_bot}) == 5
+
+
 def test_lookup_join_broadcasts_only_what_it_has_measured(spark, monkeypatch):
     few = spark.range(10).selectExpr("id AS key", "1 AS weight", "repeat('x', 1000) AS text")
     assert joins.fits_broadcast(few)
