@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 Rows = list[tuple[int | None, str | None]]
 
@@ -97,3 +98,67 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def _cheapest_repair(turns: list[tuple[str, str, str | None]]) -> tuple[int, str, tuple]:
+    """``cost, audit, lines`` for turns of ``role, text, fault``, keeping the best way to each last role in full."""
+    may_follow = {"": "su", "s": "u", "u": "a", "a": "u"}
+    best = {"": (0, "", ())}
+
+    def advanced(options: list[tuple], kept: dict) -> dict:
+        for last, (cost, audit, lines) in best.items():
+            for edit, price, role, text in options:
+                if role is None or (role and role[0] in may_follow[last]):
+                    way = (cost + price, audit + edit, lines if role is None else (*lines, f"{role}:{text}"))
+                    reached = last if role is None else role[0]
+                    kept[reached] = min(kept.get(reached, way), way)
+        return kept
+
+    for turn in [*turns, None]:
+        for _ in range(2):
+            best = advanced([("I", 3, role, "") for role in ("user", "assistant")], dict(best))
+        if turn:
+            role, text, fault = turn
+            extra = 3 * (fault == "truncated")
+            stays = [("K", extra, role, text), ("R", 3 + extra, "user", text), ("R", 3 + extra, "assistant", text)]
+            best = advanced([("D", 4, None, None), *stays * (fault in (None, "truncated"))], {})
+    return min(best[last] for last in ("", "a"))
+
+
+def conversation_repairs(rows: list[tuple]) -> list[tuple]:
+    """``conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit, checksum`` for each conversation."""
+    conversations, result = defaultdict(list), []
+    for conv_id, turn, *said in rows:
+        conversations[conv_id].append((turn is not None, turn or 0, *(" " if part is None else part for part in said)))
+    for conv_id, own in conversations.items():
+        turns, seen = [], set()
+        for *_, role, text in sorted(own):
+            visible = "".join(blank_words(text))
+            faults = {"blank": not visible, "duplicate": (role, text) in seen, "truncated": visible[-1:] not in ".!?"}
+            turns.append((role, text, next((name for name, holds in faults.items() if holds), None)))
+            seen.add((role, text))
+        numbers = {turn for is_numbered, turn, *_ in own if is_numbered}
+        gaps = min(max(numbers) - min(numbers) + 1 - len(numbers), 2**63 - 1) if numbers else 0
+        counts = [sum(fault == name for *_, fault in turns) for name in ("blank", "duplicate", "truncated")]
+        illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(turns))
+        cost, audit, lines = _cheapest_repair(turns)
+        checksum = hashlib.sha256("\n".join(lines).encode()).hexdigest()
+        result.append((conv_id, gaps, *counts, illegal, cost, audit, checksum))
+    return result
+
+
+def hard_negatives(rows: list[tuple], anchor_step: int, scale: int = 256) -> list[tuple]:
+    """The mined rows for ``vec_id, embedding, label``, with anchors at every multiple of ``anchor_step``."""
+    usable = [
+        (vec_id, tuple(math.floor(scale * value) for value in vector), label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and all(value is not None and math.isfinite(value) for value in vector)
+    ]
+    result = []
+    for anchor_id, anchor, own_label in {row for row in usable if row[0] % anchor_step == 0}:
+        scored = [(sum(a * b for a, b in zip(anchor, vector)), vec_id, label) for vec_id, vector, label in usable]
+        scored.sort(key=lambda row: (-row[0], row[1]))
+        for best, positive_id, _ in [row for row in scored if row[2] == own_label and row[1] != anchor_id][:5]:
+            hard = [row for row in scored if row[2] != own_label and 30 * best <= 100 * row[0] <= 90 * best]
+            result += [(anchor_id, positive_id, rank, row[1], best, row[0]) for rank, row in enumerate(hard[:10], 1)]
+    return result
