@@ -17,15 +17,18 @@ from botsieve.llm.packing import pack_pieces
 from botsieve.llm.secret_scan import BASE_SHAPES, find_secrets
 from botsieve.llm.sharding import assign_shards
 from botsieve.llm.substring_dedup import remove_repeated_spans
+from botsieve.llm.token_files import ids_crc32, read_token_files, write_token_files
 from botsieve.llm.tokens import token_pieces
 from botsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from botsieve.session import work_folder
 from botsieve.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+    """One of ``documents``, ``pages``, ``labels``, ``benchmark``, ``conversations`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -80,6 +83,16 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
+def token_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents as ORC files, and say what the files hold for each document."""
+    folder = work_folder(spark, output, "tokens")
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer_file)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
