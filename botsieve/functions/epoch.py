@@ -13,6 +13,7 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
+LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 LAST_SECOND_OF_YEAR_9999 = 253_402_300_799
 

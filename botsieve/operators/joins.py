@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
@@ -19,13 +19,17 @@ SCREEN_BITS = 1 << 26
 _ROW_OVERHEAD_BYTES = 24
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` take at most ``MAX_BROADCAST_BYTES``. This reads them, so they should be stored."""
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of the rows takes in a broadcast."""
     has_length = (StringType, BinaryType, ArrayType, StructType)
     varying = [field.name for field in rows.schema if isinstance(field.dataType, has_length)]
     lengths = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
-    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)), *lengths])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.expr(" + ".join([str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)), *lengths]))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` take at most ``MAX_BROADCAST_BYTES``. This reads them, so they should be stored."""
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

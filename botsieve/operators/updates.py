@@ -18,7 +18,7 @@ from botsieve.operators.timeline import SECOND_KEY, along_block, in_blocks, own_
 def verdict_updates(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
     """Add ``round_start`` and ``is_bot`` to each click, once for every round that changes a window around it.
 
-    Each click has ``arrival_round``, and ``is_new``, which is false if it is only there to be counted and sent again.
+    Each click has ``arrival_round``, and ``is_new``. Rounds before that of the first new click nearby are left out.
     Only timely clicks should be passed: they keep the rounds that can touch a second down to about twenty.
     """
     if rule.slide_s != 1:
@@ -28,18 +28,19 @@ def verdict_updates(clicks: DataFrame, rule: WindowRule = WindowRule()) -> DataF
     )
     # A second matters in the rounds that bring a click close enough to share a window with it.
     nearby = along_block().rangeBetween(-rule.before, rule.after)
+    first_new = F.expr("min(if(is_new, arrival_round, NULL))")
     snapshots = (
         in_blocks(arrivals, rule.before, rule.after)
-        .withColumn("rounds", F.expr("collect_set(if(is_new, arrival_round, NULL))").over(nearby))
+        .withColumns({"rounds": F.collect_set("arrival_round").over(nearby), "first_new": first_new.over(nearby)})
         .withColumn("round_start", F.explode("rounds"))
-        .where("arrival_round <= round_start")
+        .where("arrival_round <= round_start AND first_new <= round_start")
     )
     # A window can slide forward to its first click and stay as full and as changed, so only those are examined.
     in_time = along_block(["ip", "round_start"])
     from_here, up_to_here = in_time.rangeBetween(0, rule.after), in_time.rangeBetween(-rule.before, 0)
     windows = snapshots.withColumns(
         {
-            "has_changed": F.expr("bool_or(is_new AND arrival_round = round_start)").over(from_here),
+            "has_changed": F.expr("bool_or(arrival_round = round_start)").over(from_here),
             "click_count": F.sum("clicks").over(from_here),
         }
     )

@@ -73,4 +73,5 @@ def stream_adaptive_bot_model(
     reviews = replay_table(spark, data_dir, "ip_reviews", f"{run.folder}/ip_reviews", cuts=run.replay.cuts)
     scores = AdaptiveScores(spark, run.folder)
     play([run.replay, reviews], [scores.start(run.replay.stream, reviews.stream, run.checkpoint, run.settings)])
+    scores.retrain()
     return scores.read()

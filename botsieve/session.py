@@ -26,6 +26,7 @@ SESSION_DEFAULTS = {
 }
 
 _micro_batch_caches: ContextVar[ExitStack | None] = ContextVar("micro_batch_caches", default=None)
+_micro_batch_session: ContextVar[SparkSession] = ContextVar("micro_batch_session")
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -73,14 +74,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def micro_batch() -> Iterator[None]:
+def micro_batch(spark: SparkSession) -> Iterator[None]:
     """The work on one micro-batch. Whatever it passes to ``compute_once`` is released when the block ends."""
     with ExitStack() as caches:
-        token = _micro_batch_caches.set(caches)
-        try:
-            yield
-        finally:
-            _micro_batch_caches.reset(token)
+        caches.callback(_micro_batch_caches.reset, _micro_batch_caches.set(caches))
+        caches.callback(_micro_batch_session.reset, _micro_batch_session.set(spark))
+        yield
+
+
+def current_session(spark: SparkSession) -> SparkSession:
+    """``spark`` or, within a ``micro_batch``, the stream's own session, which has the stream's settings."""
+    return _micro_batch_session.get(spark)
 
 
 def compute_once(rows: DataFrame) -> DataFrame:

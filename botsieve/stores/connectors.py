@@ -6,7 +6,7 @@ options; there are no defaults for them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.epoch import MICROS, MINUTE, floor_div
 from botsieve.session import cached
+from botsieve.stores.lookup import Lookup
 from botsieve.stores.registry import BotRegistry
-from botsieve.stores.table import Span
 
 # The history's table. The minute in the partition key spreads a busy address, and keeps the key from being empty.
 CASSANDRA_TABLE = """
@@ -52,14 +52,14 @@ class CassandraHistory:
             rows.write.format(self.source).options(**self._options()).mode("append").save()
             return rows.count()
 
-    def clicks_in(self, minutes: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    def clicks_in(self, minutes: Lookup) -> DataFrame:
         """The stored clicks of the given ``ip, minute`` pairs.
 
         The join is on the partition key. With the connector's Catalyst extensions and ``directJoinSetting=on`` it
         becomes one lookup per pair instead of a scan.
         """
         stored = self.spark.read.format(self.source).options(directJoinSetting="on", **self._options()).load()
-        return minutes.join(stored, ["ip", "minute"]).select(*_HISTORY_FIELDS)
+        return minutes.keys.join(stored, ["ip", "minute"]).select(*_HISTORY_FIELDS)
 
 
 @dataclass(frozen=True)

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import MINUTE, floor_div
 from botsieve.operators.history import HISTORY_KEY, MergePolicy, as_versions, merge_versions, merge_writes
-from botsieve.operators.joins import skew_join
 from botsieve.stores.files import Folder
-from botsieve.stores.table import BatchTable, Span
+from botsieve.stores.lookup import Lookup
+from botsieve.stores.table import BatchTable
 
 HISTORY_COLUMNS = "ip STRING, event_time BIGINT, event_id STRING, type STRING, url STRING, is_bot BOOLEAN"
 
@@ -32,8 +30,8 @@ class HistoryStore(Protocol):
     def upsert(self, labels: DataFrame, batch_id: int) -> int:
         """Insert or update one row per click, and return their number. Repeating a batch changes nothing."""
 
-    def clicks_in(self, minutes: DataFrame, spans: Sequence[Span]) -> DataFrame:
-        """The stored clicks of the given ``ip, minute`` pairs, at least within ``spans``. A click may come twice."""
+    def clicks_in(self, minutes: Lookup) -> DataFrame:
+        """The stored clicks of the given ``ip, minute`` pairs. A click may come twice."""
 
 
 class ClickHistory:
@@ -47,7 +45,7 @@ class ClickHistory:
     def __init__(self, spark: SparkSession, path: str, origin: str = "", policy: MergePolicy = "any") -> None:
         schema = ", ".join(part for part in (HISTORY_COLUMNS, origin, _PROVENANCE_COLUMNS) if part)
         self.table = BatchTable(spark, path, schema, "event_time", partial(merge_versions, policy=policy), HISTORY_KEY)
-        self.policy = policy
+        self.path, self.policy = path, policy
         Folder(spark, path).pin(_LAYOUT_FILE, json.dumps({"origin": origin, "policy": policy}))
 
     @property
@@ -81,10 +79,9 @@ class ClickHistory:
         """One row per click, with the first and last batch that wrote it and their number."""
         return self.table.read_merged()
 
-    def clicks_in(self, minutes: DataFrame, spans: Sequence[Span]) -> DataFrame:
-        """Every stored version of the clicks in the given minutes. Only folders that reach ``spans`` are scanned."""
-        recent = self.table.read(spans=spans).withColumn("minute", floor_div("event_time", MINUTE))
-        return skew_join(recent, minutes, ["ip", "minute"], "left_semi").drop("minute")
+    def clicks_in(self, minutes: Lookup) -> DataFrame:
+        """Every stored version of the clicks in the given minutes. Only the folders of those times are opened."""
+        return minutes.select(self.table.read(spans=minutes.spans))
 
     def compact(self) -> int:
         """Fold the batches into one row per click, by hour and then in key order. Returns the number of clicks."""

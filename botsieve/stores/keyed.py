@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.operators.running import chain_fragments
-from botsieve.session import cached
-from botsieve.stores.table import BatchTable, unchanged
+from botsieve.session import compute_once
+from botsieve.stores.lookup import Lookup
+from botsieve.stores.table import BatchTable
 
 
 class KeyedTable:
@@ -39,30 +40,65 @@ class KeyedTable:
 
 
 class SpanTable:
-    """Stretches of activity per address, which later rows can extend or unite until they are settled.
+    """Stretches of activity per address, which later rows can extend or unite.
 
-    Settled spans are appended once. The open ones are replaced by every batch, so no superseded span is ever read.
+    The open spans are replaced by every batch, and settled ones are appended. If a lagging source reaches a settled
+    span, the same batch appends it again with negated counts and chains it anew. No superseded span is ever read.
     """
 
     COUNTS = ("click_count", "bot_clicks")
 
-    _SCHEMA = "ip STRING, first_time BIGINT, last_time BIGINT, click_count BIGINT, bot_clicks BIGINT, as_of TIMESTAMP"
+    _KEY = ("ip", "first_time", "last_time")
+    _SCHEMA = "ip STRING, first_time BIGINT, last_time BIGINT, click_count BIGINT, bot_clicks BIGINT"
 
     def __init__(self, spark: SparkSession, path: str, max_gap_s: int) -> None:
         self.max_gap_s = max_gap_s
-        self._settled = BatchTable(spark, f"{path}/settled", self._SCHEMA, "last_time", unchanged, ["ip"])
-        self._open = BatchTable(spark, f"{path}/open", self._SCHEMA)
-
-    def extend(self, fragments: DataFrame, batch_id: int, as_of_micros: int, settled: int) -> None:
-        """Add fragments and their counts to the spans. No later fragment may start before the second ``settled``."""
-        known = self._open.read(before=batch_id).drop("as_of")
-        spans = chain_fragments(fragments.unionByName(known), self.max_gap_s, self.COUNTS)
-        is_settled = F.col("last_time") + self.max_gap_s < settled
-        with cached(spans.withColumn("as_of", F.timestamp_micros(F.lit(as_of_micros)))) as dated:
-            self._settled.append(dated.where(is_settled), batch_id)
-            self._open.replace(dated.where(~is_settled), batch_id)
+        self._settled = BatchTable(spark, f"{path}/settled", self._SCHEMA, "last_time", self._net, ["ip"])
+        self._open = BatchTable(spark, f"{path}/open", f"{self._SCHEMA}, clock BIGINT", "clock")
+
+    @property
+    def clock(self) -> int | None:
+        """The latest second of arrival that any batch has seen."""
+        return self._open.newest()
+
+    def extend(self, fragments: DataFrame, since: int | None, batch_id: int, clock: int, open_s: int) -> None:
+        """Add fragments, none before the second ``since``, and settle the spans that are out of reach.
+
+        Punctual fragments are at most ``open_s`` before the ``clock``. A lagging batch does not set the clock back.
+        """
+        clock = max(clock, self._open.newest(before=batch_id) or clock)
+        known = self._open.read(before=batch_id).where("ip IS NOT NULL").drop("clock")
+        retracted = known.limit(0)
+        last_settled = self._settled.newest(before=batch_id)
+        if since is not None and last_settled is not None and since <= last_settled + self.max_gap_s:
+            fragments = compute_once(fragments)
+            lagging = fragments.where(F.col("first_time") <= last_settled + self.max_gap_s)
+            reopened = compute_once(self._settled_near(lagging, since, batch_id))
+            known = known.unionByName(reopened)
+            retracted = reopened.withColumns({name: -F.col(name) for name in self.COUNTS})
+        spans = compute_once(chain_fragments(fragments.unionByName(known), self.max_gap_s, self.COUNTS))
+        is_settled = F.col("last_time") + self.max_gap_s < clock - open_s
+        self._settled.append(spans.where(is_settled).unionByName(retracted), batch_id)
+        # A row without an address carries the clock even when no span is open.
+        still_open = spans.where(~is_settled).unionByName(spans.sparkSession.range(0, 1, 1, 1), True)
+        self._open.replace(still_open.withColumn("clock", F.lit(clock)), batch_id)
 
     def read(self) -> DataFrame:
-        """All spans, each with the stream's clock ``as_of`` its last revision."""
+        """``ip, first_time, last_time, click_count, bot_clicks`` as of the last finished batch."""
         complete = self._open.last_batch_id
-        return self._settled.read(before=0 if complete is None else complete + 1).unionByName(self._open.read())
+        settled = self._settled.read_merged(before=0 if complete is None else complete + 1)
+        return self._standing(settled.unionByName(self._open.read().drop("clock")))
+
+    def _settled_near(self, fragments: DataFrame, since: int, batch_id: int) -> DataFrame:
+        reach = fragments.groupBy("ip").agg(
+            (F.min("first_time") - self.max_gap_s).alias("low"), (F.max("last_time") + self.max_gap_s).alias("high")
+        )
+        versions = Lookup.of(reach.select("ip")).select(self._settled.read(batch_id, since - self.max_gap_s))
+        near = reach.join(versions, "ip").where("last_time >= low AND first_time <= high")
+        return self._standing(self._net(near))
+
+    def _net(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in self.COUNTS))
+
+    def _standing(self, spans: DataFrame) -> DataFrame:
+        return spans.where(" OR ".join(f"{name} > 0" for name in self.COUNTS))

@@ -4,75 +4,46 @@ Each attempt at a batch goes to a new subfolder of ``data/`` and counts only onc
 exists in ``commits/``. Nothing is overwritten, and a batch that is already committed is not written again.
 One job at a time may write to a table, and a stream's tables belong to its checkpoint, which numbers the batches.
 
-Compaction folds the batches into one folder per hour, and rewrites only the hours that they touch.
+Compaction folds the batches into one folder per hour. A running job folds an hour once, when it has become sealed.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Literal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from botsieve.functions.epoch import HOUR, floor_div
+from botsieve.functions.epoch import HOUR, LONG_MAX, LONG_MIN, floor_div
+from botsieve.session import current_session
+from botsieve.stores.commits import Commit, CommitLog, Part, Span
 from botsieve.stores.files import Folder
 
 # How many of its own snapshots a writer keeps, so that a slow reader can finish with an older one.
 RETAINED_SNAPSHOTS = 100
 BATCHES_PER_COMPACTION = 100
+# An hour is sealed when a batch is this far past its end. Only a lagging source can add to it after that.
+SEALED_AFTER_S = 1_800
+# Files are sorted, so a filter on the leading column decodes only the pages that hold its values.
+ROWS_PER_PAGE = 2_000
 
-# The first and the last second of a stretch of time.
-Span = tuple[int, int]
 Merge = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True, order=True)
-class Commit:
-    """A finished write, with the greatest and the least time that it holds.
-
-    A ``snapshot`` replaces everything before it, and ``hours`` replace all earlier batches and the same hours. A
-    batch's own write is revision 0. Higher revisions are rewrites of the table between that batch and the next.
-    """
-
-    batch_id: int
-    revision: int
-    kind: Literal["delta", "snapshot", "hours"]
-    attempt: str
-    rows: int
-    newest: int | None
-    oldest: int | None
-
-    @property
-    def marker(self) -> str:
-        """The name of the file that records this commit."""
-        return "_".join("" if value is None else str(value) for value in vars(self).values())
-
-    @classmethod
-    def from_marker(cls, name: str) -> Commit:
-        """Read back a ``marker``."""
-        batch_id, revision, kind, attempt, rows, *times = name.split("_")
-        return cls(int(batch_id), int(revision), kind, attempt, int(rows), *(int(t) if t else None for t in times))
-
-
 def unchanged(rows: DataFrame) -> DataFrame:
     """The merge of a table whose batches never write the same key."""
     return rows
 
 
-def _overlaps(first: int | None, last: int | None, spans: Sequence[Span]) -> bool:
-    return first is not None and any(first <= until and since <= last for since, until in spans)
-
-
 class BatchTable:
-    """Rows of one schema under ``path``. With ``time_column``, in epoch seconds, a read can skip other times.
+    """Rows of one schema under ``path``, in files sorted by ``order``.
 
-    ``merge`` folds the rows that several batches wrote for one key, and may leave rows as they are. A table that has it
-    compacts itself every ``BATCHES_PER_COMPACTION`` batches, and sorts each hour by ``order``. It then removes the
-    batches of its own run that the compaction before has replaced.
+    With ``time_column``, in epoch seconds, a read can skip other times. ``merge`` folds the rows that several batches
+    wrote for one key, and may leave rows as they are. A table that has it compacts its sealed hours, at most every
+    ``BATCHES_PER_COMPACTION`` batches, and as many batches later removes those of the replaced folders that it wrote.
     """
 
     def __init__(
@@ -87,34 +58,31 @@ class BatchTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
+        self.log = CommitLog(self._folder)
         self._time_column, self._merge, self._order = time_column, merge, order
-        self._commits = sorted(Commit.from_marker(name) for name in self._folder.names("commits"))
-        self._own: list[Commit] = []
-        self._hours: dict[Commit, dict[int, str]] = {}
 
     @property
     def last_batch_id(self) -> int | None:
         """The greatest committed batch, or None while the table is new."""
-        return self._commits[-1].batch_id if self._commits else None
+        return self.log.commits[-1].batch_id if self.log.commits else None
 
     @property
     def has_batches(self) -> bool:
         """Whether any numbered batch has been committed. Rewriting a new table does not count."""
-        return bool(self._commits) and self.last_batch_id >= 0
+        return bool(self.log.commits) and self.last_batch_id >= 0
 
     def newest(self, before: int | None = None) -> int | None:
-        """The greatest time in the table, if it has any."""
-        return max((commit.newest for commit in self._live(before) if commit.newest is not None), default=None)
-
-    def append(self, rows: DataFrame, batch_id: int) -> int:
-        """Add a batch of rows. Returns how many the batch holds."""
-        _, unmerged = self._layout(None)
-        # Compacting just before a new batch folds nothing that a repeated batch could need apart.
-        if self._merge and len(unmerged) >= BATCHES_PER_COMPACTION and batch_id > self.last_batch_id:
-            for folded in [own for own in self._own if own.kind == "delta" and own not in unmerged]:
-                self._retire(folded)
-            self.compact()
-        return self._write(rows, batch_id, 0, "delta")
+        """The greatest time that was written to the table, if there is any."""
+        return max((commit.newest for commit in self.log.live(before) if commit.newest is not None), default=None)
+
+    def append(self, rows: DataFrame, batch_id: int, forget_before: int | None = None) -> int:
+        """Add a batch of rows, and drop the earlier rows with a time below ``forget_before``. Returns its size."""
+        if self._merge and self.has_batches and batch_id > self.last_batch_id:
+            self._fold_sealed_hours()
+        n_rows = self._write(rows, batch_id, 0, "delta", forget_before)
+        if forget_before is not None:
+            self.log.release()
+        return n_rows
 
     def replace(self, rows: DataFrame, batch_id: int) -> int:
         """Make ``rows`` the table's whole content as of a batch. Returns how many there are."""
@@ -122,51 +90,59 @@ class BatchTable:
 
     def rewrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content without taking the number of a batch that is still to come."""
-        return self._write(rows, *self._next_revision(), "snapshot")
+        return self._write(rows, *self.log.next_revision(), "snapshot")
+
+    def expire(self, cutoff: int, name: str) -> None:
+        """Drop the rows before ``cutoff`` in one commit of that ``name``, and rewrite the folders that straddle it."""
+        self.log.add(Commit(*self.log.next_revision(), "expiry", name, 0, None, None, cutoff))
+        self.compact()
+        self.log.release()
 
-    def compact(self, touching: DataFrame | None = None, revise: Merge = unchanged) -> None:
+    def compact(self, touching: DataFrame | None = None, revise: Merge = unchanged, until: int | None = None) -> None:
         """Merge the batches with the hours that they, or ``touching``, have times in, and ``revise`` those rows.
 
-        A table without times is rewritten whole.
+        Rows from ``until`` on, which is the start of an hour, stay in their batches. A table without times is
+        rewritten whole.
         """
-        hours, batches = self._layout(None)
-        if touching is None and not any(commit.kind == "delta" for commit in batches):
+        hours, batches = self.log.layout()
+        reopened = {hour for hour, part in hours.items() if part.is_cut}
+        if touching is None and not batches and not reopened:
             return
         if not self._time_column:
             self.rewrite(revise(self._merge(self.read())))
             return
-        folders = [f"data/{commit.attempt}" for commit in batches if commit.rows]
+        rows = self._read([part for part in batches if until is None or part.oldest is None or part.oldest < until])
+        rows = rows if until is None else rows.where(f"({self._time_column} >= {until}) IS NOT TRUE")
         if hours:
-            times = self._read(folders).select(self._time_column)
+            times = rows.select(self._time_column)
             times = times if touching is None else times.unionByName(touching.select(self._time_column))
-            folders += [hours[hour] for (hour,) in times.select(self._hour()).distinct().collect() if hour in hours]
-        self._write(revise(self._merge(self._read(folders))), *self._next_revision(), "hours")
+            reopened |= {hour for (hour,) in times.select(self._hour()).distinct().collect() if hour in hours}
+        rows = rows.unionByName(self._read([hours[hour] for hour in reopened]))
+        self._write(revise(self._merge(rows)), *self.log.next_revision(), "hours", until)
 
     def read(
         self, before: int | None = None, since: int | None = None, spans: Sequence[Span] | None = None
     ) -> DataFrame:
-        """The committed rows; optionally as they were ``before`` a batch, or only from the time ``since`` onwards.
-
-        With ``spans``, all rows inside them are returned, and possibly some that lie between them.
-        """
-        hours, batches = self._layout(before)
-        spans = spans if since is None else [(since, 2**63 - 1)]
+        """The committed rows; optionally as they were ``before`` a batch, ``since`` a time or within ``spans``."""
+        hours, batches = self.log.layout(before)
+        spans = spans if since is None else [(since, LONG_MAX)]
         if spans is None:
-            return self._read([*hours.values(), *(f"data/{commit.attempt}" for commit in batches if commit.rows)])
-        folders = [folder for hour, folder in hours.items() if _overlaps(hour * HOUR, (hour + 1) * HOUR - 1, spans)]
-        folders += [f"data/{commit.attempt}" for commit in batches if _overlaps(commit.oldest, commit.newest, spans)]
-        rows = self._read(folders)
-        return rows.where(F.col(self._time_column).between(min(spans)[0], max(s[1] for s in spans))) if spans else rows
+            return self._read([*hours.values(), *batches])
+        ranges = (f"{self._time_column} BETWEEN {max(low, LONG_MIN)} AND {min(high, LONG_MAX)}" for low, high in spans)
+        rows = self._read([part for part in (*hours.values(), *batches) if part.overlaps(spans)])
+        return rows.where(" OR ".join(ranges) or "false")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that the latest batch, which is ``batch_id``, has written."""
+        return self._read(self.log.parts(self.log.find(batch_id, 0)))
 
-    def read_merged(self) -> DataFrame:
+    def read_merged(self, before: int | None = None) -> DataFrame:
         """The rows with ``merge`` applied wherever more than one write may hold a key. Compacted hours need none."""
-        hours, batches = self._layout(None)
-        filled = [commit for commit in batches if commit.rows]
-        spans = [(commit.oldest, commit.newest) for commit in filled if commit.oldest is not None]
-        reopened = [hours.pop(hour) for hour in list(hours) if _overlaps(hour * HOUR, (hour + 1) * HOUR - 1, spans)]
-        unmerged = [*reopened, *(f"data/{commit.attempt}" for commit in filled)]
+        hours, batches = self.log.layout(before)
+        spans = [(part.oldest, part.newest) for part in batches if part.oldest is not None]
+        unmerged = [*(hours.pop(hour) for hour, part in list(hours.items()) if part.overlaps(spans)), *batches]
         if len(unmerged) < 2:
-            return self.read()
+            return self.read(before)
         return self._merge(self._read(unmerged)).unionByName(self._read(list(hours.values())))
 
     def pending(self, writes: DataFrame, through: int) -> DataFrame | None:
@@ -176,90 +152,57 @@ class BatchTable:
             return writes.where(F.col("batch_id") <= through)
         return writes.where(F.col("batch_id").between(last + 1, through)) if last < through else None
 
-    def forget(self, horizon: int) -> None:
-        """Remove the batches that this very object appended and that have no time from ``horizon`` on."""
-        for commit in [c for c in self._own[:-1] if c.kind == "delta" and (c.newest is None or c.newest < horizon)]:
-            self._retire(commit)
-
     def obsolete_paths(self) -> list[str]:
-        """The markers and folders of replaced or broken writes, which are safe to clear while no job uses the table.
-
-        A stream may repeat its last batch after a restart, so what that batch read is not among them.
-        """
-        may_repeat = self._commits and self._commits[-1].revision == 0
-        needed = {f"data/{commit.attempt}" for commit in self._commits[-1:]}
-        for hours, batches in map(self._layout, [None, self.last_batch_id] if may_repeat else [None]):
-            needed |= {*hours.values(), *(f"data/{commit.attempt}" for commit in batches)}
-        attempts = {folder.split("/")[1] for folder in needed}
-        markers = [f"commits/{commit.marker}" for commit in self._commits if commit.attempt not in attempts]
-        folders = [f"data/{name}" for name in self._folder.names("data") if name not in attempts]
-        for commit in (c for c in self._commits if c.kind == "hours" and c.attempt in attempts):
-            folders += [folder for folder in self._hour_folders(commit).values() if folder not in needed]
-        return [self._folder / name for name in markers + folders]
+        """The markers and folders of replaced or broken writes, which are safe to clear while no job uses the table."""
+        return [self._folder / name for name in self.log.obsolete()]
 
     def _hour(self) -> Column:
         return F.coalesce(floor_div(self._time_column, HOUR), F.lit(0))
 
-    def _next_revision(self) -> tuple[int, int]:
-        return (self._commits[-1].batch_id, self._commits[-1].revision + 1) if self._commits else (-1, 1)
-
-    def _live(self, before: int | None) -> list[Commit]:
-        visible = [commit for commit in self._commits if before is None or commit.batch_id < before]
-        start = max((index for index, commit in enumerate(visible) if commit.kind == "snapshot"), default=0)
-        return visible[start:]
-
-    def _hour_folders(self, commit: Commit) -> dict[int, str]:
-        if commit not in self._hours:
-            names = self._folder.names(f"data/{commit.attempt}")
-            self._hours[commit] = {int(name.removeprefix("hour=")): f"data/{commit.attempt}/{name}" for name in names}
-        return self._hours[commit]
-
-    def _layout(self, before: int | None) -> tuple[dict[int, str], list[Commit]]:
-        """The folder of each compacted hour, and the writes since the last compaction."""
-        hours, batches = {}, []
-        for commit in self._live(before):
-            if commit.kind == "hours":
-                hours.update(self._hour_folders(commit))
-                batches.clear()
-            else:
-                batches.append(commit)
-        return hours, batches
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _fold_sealed_hours(self) -> None:
+        """Called just before a new batch, so it folds nothing that a repeated batch could need apart."""
+        compaction, recent = self.log.since_compaction()
+        if len(recent) < BATCHES_PER_COMPACTION:
+            return
+        self.log.release()
+        timed = [part for part in self.log.layout()[1] if part.newest is not None]
+        if not self._time_column:
+            self.compact()
+        elif timed:
+            until = (timed[-1].newest - SEALED_AFTER_S) // HOUR * HOUR
+            if any(part.oldest < until for part in timed) and not (compaction and compaction.horizon == until):
+                self.compact(until=until)
+
+    def _read(self, parts: Sequence[Part]) -> DataFrame:
+        spark = current_session(self.spark)
+        if not parts:
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        return self.spark.read.schema(self.schema).parquet(*(self._folder / folder for folder in folders))
-
-    def _write(self, rows: DataFrame, batch_id: int, revision: int, kind: str) -> int:
-        done = next((c for c in reversed(self._commits) if (c.batch_id, c.revision) == (batch_id, revision)), None)
-        if done:
+            return spark.sql(f"SELECT {nulls} WHERE false")
+        paths: dict[str, list[str]] = {}
+        for part in parts:
+            counts = f"{self._time_column} >= {part.oldest}" if part.is_cut else "true"
+            paths.setdefault(counts, []).append(self._folder / part.folder)
+        scans = (spark.read.schema(self.schema).parquet(*some).where(counts) for counts, some in paths.items())
+        return reduce(DataFrame.union, scans)
+
+    def _write(self, rows: DataFrame, batch_id: int, revision: int, kind: str, horizon: int | None = None) -> int:
+        if done := self.log.find(batch_id, revision):
             return done.rows
-        if self._commits and batch_id < self.last_batch_id:
+        if self.log.commits and batch_id < self.last_batch_id:
             raise ValueError(f"Batch {batch_id} is older than batch {self.last_batch_id} of {self._folder.path}")
         attempt = f"{batch_id:010d}-{uuid.uuid4().hex}"
         written, time = Observation(), self._time_column or "bigint(NULL)"
         measures = map(F.expr, ["count(*) AS rows", f"max({time}) AS newest", f"min({time}) AS oldest"])
         shaped = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
-        if kind == "hours":
+        folders = ["hour"] if kind == "hours" else []
+        order = [*folders, *self._order]
+        if folders:
             # Files hold ranges of the whole order, so a busy hour is spread over many of them and still reads in order.
-            order = ["hour", *self._order]
-            ranged = shaped.withColumn("hour", self._hour()).repartitionByRange(*order)
-            writer = ranged.observe(written, *measures).sortWithinPartitions(*order).write.partitionBy("hour")
-        else:
-            writer = shaped.observe(written, *measures).write
-        writer.parquet(self._folder / f"data/{attempt}")
-        commit = Commit(batch_id, revision, kind, attempt, **written.get)
-        self._folder.touch(f"commits/{commit.marker}")
-        self._commits.append(commit)
-        self._own.append(commit)
-        for snapshot in [own for own in self._own if own.kind == "snapshot"][:-RETAINED_SNAPSHOTS]:
-            self._retire(snapshot)
+            shaped = shaped.withColumn("hour", self._hour()).repartitionByRange(*order)
+        observed = shaped.observe(written, *measures)
+        writer = (observed.sortWithinPartitions(*order) if order else observed).write.partitionBy(*folders)
+        writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(self._folder / f"data/{attempt}")
+        commit = Commit(batch_id, revision, kind, attempt, **written.get, horizon=horizon)
+        self.log.add(commit)
+        self.log.retire_snapshots(RETAINED_SNAPSHOTS)
         return commit.rows
-
-    def _retire(self, commit: Commit) -> None:
-        """Keep a long run from piling up writes. Only those that this very object made are ever removed."""
-        self._own.remove(commit)
-        self._commits.remove(commit)
-        self._folder.remove(f"commits/{commit.marker}")
-        self._folder.remove(f"data/{commit.attempt}")

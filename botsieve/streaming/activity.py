@@ -2,7 +2,7 @@
 
 Each class is one table together with the job that maintains it. ``start`` takes a stream of decoded clicks with
 ``received_at``, and ``read`` gives the table as of the last finished batch, so rows appear without waiting for a
-watermark and are revised as late clicks come in.
+watermark and are revised as late clicks come in, also from a source that lags far behind the others.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class HotWindowAlerts:
         return watch_counters(events, 0, self._rule.after, self._write, checkpoint, settings)
 
     def _write(self, changes: Changes) -> None:
-        counts = count_block_windows(counted_blocks(changes.counters, 0, self._rule.threshold), self._rule)
+        counts = count_block_windows(counted_blocks(changes.counters, self._rule.threshold), self._rule)
         alerts = flag_hot_windows(with_window_end(counts, self._rule), self._rule).where("is_hot")
         self._table.upsert(alerts, changes.batch_id)
 
@@ -90,7 +90,7 @@ def _extend_spans(spans: SpanTable, changes: Changes, seconds: DataFrame) -> Non
         (F.col("bot_clicks") - F.col("bot_clicks_before")).alias("bot_clicks"),
     )
     fragments = gains.where("click_count > 0 OR bot_clicks > 0")
-    spans.extend(fragments, changes.batch_id, changes.clock_micros, changes.settled)
+    spans.extend(fragments, changes.oldest, changes.batch_id, changes.clock, changes.open_s)
 
 
 class Visits:
@@ -143,5 +143,5 @@ class ListingPeriods:
             F.col("first_time").alias("listed_from"),
             listed_until.alias("listed_until"),
             "bot_clicks",
-            (listed_until > F.unix_seconds("as_of")).alias("is_open"),
+            (listed_until > self._spans.clock).alias("is_open"),
         )

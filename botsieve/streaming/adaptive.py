@@ -1,4 +1,4 @@
-"""Score addresses on the click stream with a model that is retrained whenever analysts' verdicts arrive."""
+"""Score addresses on the click stream with a model that is retrained as analysts' verdicts arrive."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsieve.functions.epoch import MINUTE, floor_div
+from botsieve.functions.epoch import HOUR, MINUTE, floor_div
 from botsieve.models import scoring
 from botsieve.models.classifier import with_split
 from botsieve.models.features import is_other_type
@@ -16,6 +16,7 @@ from botsieve.operators.rules import WindowRule
 from botsieve.session import compute_once
 from botsieve.stores.files import Folder, draft_name
 from botsieve.stores.keyed import KeyedTable
+from botsieve.stores.lookup import Lookup
 from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out
 
@@ -33,8 +34,9 @@ def _observations(events: DataFrame, reviews: DataFrame, lateness_s: int) -> Dat
         F.col("event_time").alias("seconds"),
         floor_div("event_time", MINUTE).alias("minutes"),
         is_other_type().alias("is_other"),
+        F.col("received_at").alias("seen_at"),
     )
-    decided = reviews.where(F.col("is_bot").isNotNull()).select("ip", "review_id", "is_bot")
+    decided = reviews.where("is_bot IS NOT NULL").selectExpr("ip", "review_id", "is_bot", "reviewed_at AS seen_at")
     return clicks.unionByName(decided, allowMissingColumns=True)
 
 
@@ -49,6 +51,7 @@ def _profiles(observations: DataFrame) -> DataFrame:
         *(F.theta_sketch_agg(name, _SKETCH_PRECISION).alias(name) for name in _SKETCHES),
         F.max("review_id").alias("review_id"),
         F.max_by("is_bot", "review_id").alias("is_bot"),
+        F.unix_seconds(F.max("seen_at")).alias("last_seen"),
     )
 
 
@@ -77,10 +80,10 @@ def _with_features(profiles: DataFrame) -> DataFrame:
 class AdaptiveScores:
     """The profiles of all addresses, the models fitted to them, and the job that keeps both up to date.
 
-    Each batch appends what it saw of its addresses, so an idle address takes no state. If the batch changed a training
-    example, by a verdict or by clicks, a new model is fitted to all reviewed addresses and saved under the batch's
-    number; the latest model therefore does not depend on where batches ended. Held-out verdicts are never trained on.
-    Until both a bot and a human are confirmed, scores come from the click rate and have no model.
+    Each batch appends what it saw of its addresses and looks up only their profiles, so an idle address takes no work.
+    At most once in every ``retrain_s`` seconds of arrival, a batch that changes a training example has a new model
+    fitted to all reviewed addresses and saved under its number. Held-out verdicts are never trained on. Until both a
+    bot and a human are confirmed, scores come from the click rate and have no model.
     """
 
     _PROFILES = (
@@ -89,8 +92,9 @@ class AdaptiveScores:
     )
     _SCORES = "ip STRING, click_count BIGINT, label BOOLEAN, split STRING, score DOUBLE, model_batch BIGINT"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._profiles = BatchTable(spark, f"{path}/profiles", self._PROFILES, merge=_merge_profiles)
+    def __init__(self, spark: SparkSession, path: str, retrain_s: int = HOUR) -> None:
+        self._retrain_s, self._trained_period = retrain_s, None
+        self._profiles = BatchTable(spark, f"{path}/profiles", self._PROFILES, merge=_merge_profiles, order=["ip"])
         self._live = KeyedTable(spark, f"{path}/scores", self._SCORES, key=["ip"])
         self._models = Folder(spark, f"{path}/models")
         self._loaded: dict[int, PipelineModel] = {}
@@ -100,19 +104,21 @@ class AdaptiveScores:
     ) -> StreamingQuery:
         """Start or resume the job on a stream of clicks and a stream of reviews."""
         observations = _observations(events, reviews, settings.lateness_s)
-        return fan_out(observations, [self._write], checkpoint, settings, prepare=_profiles)
+        return fan_out(observations, [self._write], checkpoint, settings, prepare=lambda batch, _: _profiles(batch))
 
     def _write(self, seen: DataFrame, batch_id: int) -> None:
         if not self._profiles.append(seen, batch_id):
             return
         touched = compute_once(self._labelled(seen))
-        if not self._models.exists(str(batch_id)) and not touched.where("split = 'train'").isEmpty():
-            self._retrain(batch_id)
+        period = seen.agg(F.max("last_seen")).first()[0] // self._retrain_s
+        is_due = self._trained_period is None or period > self._trained_period
+        if is_due and not touched.where("split = 'train'").isEmpty() and self.retrain():
+            self._trained_period = period
         self._live.upsert(self._scored(touched), batch_id)
 
     def _labelled(self, addresses: DataFrame | None = None) -> DataFrame:
         parts = self._profiles.read()
-        parts = parts if addresses is None else parts.join(addresses.select("ip"), "ip", "left_semi")
+        parts = parts if addresses is None else Lookup.of(addresses.select("ip")).select(parts)
         return with_split(_with_features(_merge_profiles(parts)).withColumnRenamed("is_bot", "label"))
 
     def _scored(self, labelled: DataFrame) -> DataFrame:
@@ -121,13 +127,16 @@ class AdaptiveScores:
         scored = scoring.with_score(labelled, self._model(model_batch), pace / (pace + WindowRule().threshold))
         return scored.withColumn("model_batch", F.lit(model_batch).cast("long")).select(*self._live.columns)
 
-    def _retrain(self, batch_id: int) -> None:
-        examples = self._labelled(self._profiles.read().where("review_id IS NOT NULL")).where("split = 'train'")
-        model = scoring.train(compute_once(examples), ["ip"], _FEATURES, scoring.forest())
-        if model is not None:
-            draft = draft_name()
-            model.save(self._models / draft)
-            self._models.rename(draft, str(batch_id))
+    def retrain(self) -> bool:
+        """Fit a model to all that was seen so far, wherever batches ended. Returns whether there is such a model."""
+        name = str(self._profiles.last_batch_id)
+        if self._profiles.has_batches and not self._models.exists(name):
+            examples = self._labelled(self._profiles.read().where("review_id IS NOT NULL")).where("split = 'train'")
+            if model := scoring.train(compute_once(examples), ["ip"], _FEATURES, scoring.forest()):
+                draft = draft_name()
+                model.save(self._models / draft)
+                self._models.rename(draft, name)
+        return self._models.exists(name)
 
     def _model(self, model_batch: int | None) -> PipelineModel | None:
         if model_batch is not None and model_batch not in self._loaded:

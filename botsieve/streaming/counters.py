@@ -1,14 +1,15 @@
-"""The state behind the streaming rules: clicks per second, kept for each address and minute.
+"""The state behind the live tables: clicks per second, kept for each address and minute.
 
-Spark's windowed aggregation holds one row of counters per address and minute, wide enough to include the seconds on
-either side that a rule can see. A row has the same size whether it counts one click or a billion, tasks add up their
-counts before the shuffle, and the watermark evicts a row once no acceptable click can reach it. The row
-has one counter per second in sight, which suits windows of up to a minute or two.
+Spark's windowed aggregation holds one row per address and minute, which includes the seconds on either side that a
+rule can see. The row is a histogram with room for a bin per second, so it is exact, and has bins only for the seconds
+with clicks. Tasks add up their counts before the shuffle, a batch fetches only the rows that it changes, and the
+watermark evicts a row once no punctual source can reach it.
 
-Each micro-batch carries the rows that changed together with the clicks that changed them. Subtracting the one from
-the other gives the counts as they were, so a rule can be applied to both and say exactly what the batch altered.
+A source that lags can still bring acceptable clicks for an evicted row. Every batch therefore also appends its counts
+to a table, from which such a row is counted again. The result is the same however far a source lags.
 
-A click that comes after its row was evicted is a straggler. It cannot be counted, so it is logged and set aside.
+Each micro-batch carries the rows that changed together with the counts that changed them. Subtracting the one from
+the other gives the counts as they were, so a rule can be applied to both and say exactly what the batch altered.
 """
 
 from __future__ import annotations
@@ -17,49 +18,66 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsieve.functions.epoch import MICROS, MINUTE
+from botsieve.functions.epoch import MINUTE
 from botsieve.operators.rules import Rule
-from botsieve.operators.timeline import SECOND_KEY, clicks_per_second, own_rows
-from botsieve.stores.files import Folder
-from botsieve.stores.table import BatchTable
-from botsieve.streaming.runtime import StreamSettings, fan_out, with_lateness
+from botsieve.operators.timeline import BLOCK_COLUMNS, SECOND_KEY, own_rows
+from botsieve.stores.counts import ClickCounts, count_arrivals
+from botsieve.stores.lookup import Lookup, with_minutes
+from botsieve.streaming.runtime import StreamSettings, fan_out, pin_sight, with_lateness
 
 log = logging.getLogger(__name__)
 
 
 def minute_counters(clicks: DataFrame, before: int, after: int) -> DataFrame:
-    """``ip, minute_start, counters`` from watermarked clicks. The counters start ``before`` seconds early."""
+    """``ip, minute, counters`` from watermarked clicks: ``y`` clicks came ``x`` seconds after the minute's start.
+
+    A histogram merges bins only when it has more than there are seconds in sight, and then the closest ones, which are
+    those of one second. Until then, a second may have several.
+    """
     length = before + MINUTE + after
     sight = F.window("datetime", f"{length} seconds", f"{MINUTE} seconds", f"{-before % MINUTE} seconds")
-    counters = ", ".join(f"count_if(place = {place})" for place in range(length))
+    start = f"(unix_seconds(sight.start) + {before})"
     return (
         clicks.select("ip", "event_time", sight.alias("sight"))
-        .withColumn("place", F.col("event_time") - F.unix_seconds("sight.start"))
+        .withColumn("offset", F.expr(f"double(event_time - {start})"))
         .groupBy("ip", "sight")
-        .agg(F.expr(f"array({counters})").alias("counters"))
-        .select("ip", (F.unix_seconds("sight.start") + before).alias("minute_start"), "counters")
+        .agg(F.histogram_numeric("offset", F.lit(length)).alias("counters"))
+        .selectExpr("ip", f"{start} div {MINUTE} AS minute", "counters")
     )
 
 
-def counted_blocks(counters: DataFrame, before: int, min_clicks: int = 1) -> DataFrame:
-    """Turn ``minute_counters`` into per-second counts in blocks, leaving out rows with fewer than ``min_clicks``."""
+def _as_blocks(counts: DataFrame, *values: str) -> DataFrame:
+    """Shape rows of ``ip, minute, offset`` as the rules expect them, with one block per minute."""
+    place = [f"minute * {MINUTE} + offset AS event_time", "minute AS block", f"{MINUTE} AS block_size", "offset"]
+    return counts.selectExpr("ip", *place, *values)
+
+
+def _in_sight(counts: DataFrame, before: int, after: int) -> DataFrame:
+    """Repeat per-second counts for each ``minute`` that sees them, with their ``offset`` from its start."""
+    return with_minutes(counts, after, before).withColumn("offset", F.col("event_time") - F.col("minute") * MINUTE)
+
+
+def counted_blocks(counters: DataFrame, min_clicks: int = 1) -> DataFrame:
+    """Turn ``minute_counters`` into a row per bin, in blocks, leaving out minutes with fewer than ``min_clicks``."""
     if min_clicks > 1:
-        counters = counters.where(f"aggregate(counters, 0L, (subtotal, count) -> subtotal + count) >= {min_clicks}")
+        counters = counters.where(f"aggregate(counters.y, 0D, (subtotal, count) -> subtotal + count) >= {min_clicks}")
+    bins = counters.selectExpr("ip", "minute", "inline(counters)").withColumn("offset", F.expr("bigint(rint(x))"))
+    return _as_blocks(bins, "bigint(y) AS clicks")
+
+
+def recount(counts: ClickCounts, minutes: DataFrame, before: int, after: int, batch_id: int) -> DataFrame:
+    """The ``minute_counters`` of some ``ip, minute`` pairs as of a batch, from the stored counts."""
+    starts = minutes.selectExpr("ip", f"minute * {MINUTE} AS event_time")
+    stored = counts.read(Lookup.around(starts, before, MINUTE - 1 + after), before=batch_id + 1)
     return (
-        counters.selectExpr("ip", "minute_start", "posexplode(counters) AS (place, clicks)")
-        .where("clicks > 0")
-        .selectExpr(
-            "ip",
-            f"minute_start + place - {before} AS event_time",
-            "clicks",
-            "minute_start AS block",
-            f"{MINUTE} AS block_size",
-            f"place - {before} AS offset",
-        )
+        _in_sight(stored.groupBy(*SECOND_KEY).agg(F.sum("clicks").alias("clicks")), before, after)
+        .join(minutes, ["ip", "minute"], "left_semi")
+        .groupBy("ip", "minute")
+        .agg(F.expr("collect_list(struct(double(offset) AS x, double(clicks) AS y)) AS counters"))
     )
 
 
@@ -67,17 +85,17 @@ def counted_blocks(counters: DataFrame, before: int, min_clicks: int = 1) -> Dat
 class Changes:
     """What one micro-batch did.
 
-    ``clicks`` are its accepted rows, and ``counters`` the rows of ``minute_counters`` that they changed, none older
-    than ``oldest``. No second before ``settled`` will change again. ``clock_micros`` is the latest arrival among all
-    its rows, accepted or not.
+    ``added`` has its accepted clicks per address and second, and ``counters`` the rows of ``minute_counters`` that they
+    changed, of which the first starts at the second ``oldest``. ``clock`` is the second of its latest arrival, accepted
+    or not. Only a lagging source can change a second that is more than ``open_s`` before the clock.
     """
 
     batch_id: int
-    clicks: DataFrame
+    added: DataFrame
     counters: DataFrame
-    clock_micros: int
     oldest: int | None
-    settled: int
+    clock: int
+    open_s: int
 
 
 def changed_seconds(changes: Changes, rule: Rule, bots_only: bool = False) -> DataFrame:
@@ -86,11 +104,14 @@ def changed_seconds(changes: Changes, rule: Rule, bots_only: bool = False) -> Da
     Returns ``ip, event_time, clicks, bot_clicks, clicks_before, bot_clicks_before``. Keeping to seconds with bot clicks
     is much cheaper.
     """
-    added = clicks_per_second(changes.clicks).withColumnRenamed("clicks", "added")
+    added = _as_blocks(_in_sight(changes.added, rule.before, rule.after), "clicks AS added")
     blocks = (
-        counted_blocks(changes.counters, rule.before, rule.threshold if bots_only else 1)
-        .join(added, [*SECOND_KEY], "left")
-        .selectExpr("*", "clicks - coalesce(added, 0) AS clicks_before")
+        counted_blocks(changes.counters, rule.threshold if bots_only else 1)
+        .unionByName(added, allowMissingColumns=True)
+        .repartition("ip", "block")
+        .groupBy(*SECOND_KEY, *BLOCK_COLUMNS)
+        .agg(F.expr("sum(clicks) AS clicks"), F.expr("sum(clicks) - coalesce(sum(added), 0) AS clicks_before"))
+        .where("clicks > 0")
     )
     judged = own_rows(rule.with_verdict(rule.with_verdict(blocks), "was_bot", count="clicks_before"))
     return (judged.where("is_bot") if bots_only else judged).selectExpr(
@@ -102,11 +123,6 @@ def changed_seconds(changes: Changes, rule: Rule, bots_only: bool = False) -> Da
     )
 
 
-def stragglers(spark: SparkSession, checkpoint: str) -> BatchTable:
-    """The accepted clicks that the job of a checkpoint could not count in all their windows."""
-    return BatchTable(spark, f"{checkpoint}/stragglers", "ip STRING, event_time BIGINT, received_at TIMESTAMP")
-
-
 def watch_counters(
     events: DataFrame,
     before: int,
@@ -119,26 +135,30 @@ def watch_counters(
 
     What the stored counters mean depends on how far they look, so that cannot change for a ``checkpoint``.
     """
-    Folder(events.sparkSession, checkpoint).pin("sight", f"a rule that sees {before} s back, {after} s ahead")
-    uncounted = stragglers(events.sparkSession, checkpoint)
+    pin_sight(events.sparkSession, checkpoint, before, after)
+    counts = ClickCounts(events.sparkSession, checkpoint)
     dated = with_lateness(events, "received_at", settings)
     counters = minute_counters(dated.where("is_accepted"), before, after)
     arrivals = dated.select(*SECOND_KEY, "received_at", "is_accepted")
+    open_s = settings.disorder_s + settings.lateness_s + after
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        clock_micros, earliest, oldest = batch.selectExpr(
-            "unix_micros(max(received_at))", "min(if(is_accepted, event_time, NULL))", "min(minute_start)"
+        clock, earliest, first_held = batch.selectExpr(
+            "unix_seconds(max(received_at))", "min(if(is_accepted, event_time, NULL))", "min(minute)"
         ).first()
-        if clock_micros is None:
+        if clock is None:
             return
-        clicks = batch.where("is_accepted").select(*SECOND_KEY, "received_at")
+        clicks = batch.where("is_accepted").withColumn("arrived", F.unix_micros("received_at"))
+        added = counts.add(count_arrivals(clicks), batch_id)
+        changed = batch.where("minute IS NOT NULL").select(*counters.columns)
+        first_reached = None if earliest is None else (earliest - after) // MINUTE
         # Every row that a click reaches is in the batch, unless it was evicted, and the oldest rows go first.
-        if earliest is not None and (oldest is None or earliest - after < oldest):
-            behind = clicks if oldest is None else clicks.where(F.col("event_time") - after < oldest)
-            n_behind = uncounted.append(behind, batch_id)
-            log.warning("%d clicks lag by more than %d s; see %s/stragglers", n_behind, settings.disorder_s, checkpoint)
-        changed = batch.where("minute_start IS NOT NULL").select(*counters.columns)
-        settled = clock_micros // MICROS - settings.disorder_s - settings.lateness_s - after
-        on_changes(Changes(batch_id, clicks, changed, clock_micros, oldest, settled))
+        if first_reached != first_held:
+            log.info("Batch %d reaches evicted minutes, which are counted again", batch_id)
+            reached = with_minutes(added, after, before).select("ip", "minute")
+            evicted = reached if first_held is None else reached.where(F.col("minute") < first_held)
+            changed = changed.unionByName(recount(counts, evicted, before, after, batch_id))
+        oldest = None if earliest is None else first_reached * MINUTE
+        on_changes(Changes(batch_id, added, changed, oldest, clock, open_s))
 
     return fan_out(arrivals.unionByName(counters, allowMissingColumns=True), [report], checkpoint, settings)

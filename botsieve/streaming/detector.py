@@ -2,10 +2,6 @@
 
 A click is stored as soon as it arrives, with the verdict that holds so far. When later clicks make its window hot, it
 is stored again as a bot click, and a verdict never goes back to human.
-
-The open windows are the history's own recent clicks: a batch counts its clicks together with those stored around them.
-There is no second copy in Spark's state and no watermark to fall behind, so a lagging partition or a backlog gets the
-same verdicts as punctual input, and a record that comes twice is counted once by its key.
 """
 
 from __future__ import annotations
@@ -20,20 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsieve.functions.epoch import HOUR, MICROS, MINUTE, floor_div
+from botsieve.functions.epoch import LONG_MIN, MICROS
 from botsieve.operators.decoding import decode_records, is_acceptable, with_event_id
 from botsieve.operators.history import HISTORY_KEY
-from botsieve.operators.joins import skew_join
 from botsieve.operators.registry import last_bot_activity, recent_bot_clicks
 from botsieve.operators.rules import Rule, WindowRule
-from botsieve.operators.timeline import SECOND_KEY, clicks_per_second, in_blocks, own_rows
-from botsieve.session import compute_once
 from botsieve.sources.topics import origin_of
+from botsieve.stores.counts import ClickCounts
 from botsieve.stores.files import Folder
 from botsieve.stores.history import HistoryStore
 from botsieve.stores.registry import RegistryStore
-from botsieve.stores.table import Span
-from botsieve.streaming.runtime import StreamSettings, fan_out, refuse_foreign_stores
+from botsieve.streaming.labelling import Labeller
+from botsieve.streaming.runtime import Prepare, StreamSettings, fan_out, pin_sight, refuse_foreign_stores
 
 log = logging.getLogger(__name__)
 
@@ -68,70 +62,22 @@ def read_reports(spark: SparkSession, checkpoint: str) -> DataFrame:
     return spark.read.schema(", ".join(f"{name} BIGINT" for name in BatchReport.__annotations__)).json(reports.path)
 
 
-def _minutes_around(seconds: DataFrame, reach: int) -> DataFrame:
-    first, last = (floor_div(F.col("event_time") + shift, MINUTE) for shift in (-reach, reach))
-    return seconds.select("ip", F.explode(F.sequence(first, last)).alias("minute")).distinct()
-
-
-def _bot_seconds(clicks: DataFrame, stored: DataFrame, rule: Rule) -> DataFrame:
-    """The bot seconds of new and stored clicks, with ``clicks_before`` and ``was_bot`` for the stored ones alone.
-
-    A stored copy of a new click is not counted, so a repeated batch comes to the same result as its first attempt.
-    """
-    marked = [rows.select(*HISTORY_KEY, F.lit(rows is clicks).alias("is_new")) for rows in (clicks, stored)]
-    distinct = DataFrame.unionByName(*marked).groupBy(*HISTORY_KEY).agg(F.bool_or("is_new").alias("is_new"))
-    seconds = clicks_per_second(distinct, F.count_if(~F.col("is_new")).alias("clicks_before"))
-    blocks = rule.with_verdict(in_blocks(seconds, rule.before, rule.after))
-    return own_rows(rule.with_verdict(blocks, "was_bot", count="clicks_before")).where("is_bot")
-
-
-def label_batch(
-    clicks: DataFrame, spans: Sequence[Span], history: HistoryStore, rule: Rule, batch_id: int
-) -> tuple[int, DataFrame]:
-    """Upsert distinct clicks, whose times lie in ``spans``, and the stored clicks that they turn into bot clicks.
-
-    Returns how many rows that is, and the seconds that gained a bot click.
-    """
-    reach = rule.before + rule.after
-    spans = [(since - reach, until + reach) for since, until in spans]
-    seconds = compute_once(_bot_seconds(clicks, history.clicks_in(_minutes_around(clicks, reach), spans), rule))
-    labels = skew_join(clicks, seconds.select(*SECOND_KEY, "is_bot"), SECOND_KEY, "left").fillna({"is_bot": False})
-    promoted = seconds.where("clicks_before > 0 AND NOT was_bot").select(*SECOND_KEY)
-    if promoted.count():
-        earlier = (
-            history.clicks_in(_minutes_around(promoted, 0), spans)
-            .where("NOT is_bot")
-            .join(promoted, [*SECOND_KEY], "left_semi")
-            .join(clicks, "event_id", "left_anti")
-            .withColumn("is_bot", F.lit(True))
-        )
-        shared = [name for name in labels.columns if name in earlier.columns]
-        labels = labels.unionByName(earlier.select(*shared).distinct(), allowMissingColumns=True)
-    return history.upsert(labels, batch_id), seconds.where("clicks > clicks_before OR NOT was_bot")
-
-
 def _start(
     rows: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
+    prepare: Prepare,
     history: HistoryStore,
     rule: Rule,
     on_labelled: Callable[[Labelled], None],
     checkpoint: str,
     settings: StreamSettings,
 ) -> StreamingQuery:
-    """Label a stream into a history. ``prepare`` gives each batch's clicks, with ``is_accepted`` and ``arrived``."""
-    Folder(rows.sparkSession, checkpoint).pin("sight", f"a rule that sees {rule.before} s back, {rule.after} s ahead")
+    labeller = Labeller(history, ClickCounts(rows.sparkSession, checkpoint), rule)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hour = F.when(F.col("is_accepted"), floor_div("event_time", HOUR)).alias("hour")
-        measures = ["count(*) AS size", "max(arrived) AS clock", "min(event_time) AS since", "max(event_time) AS until"]
-        hours = batch.groupBy(hour).agg(*map(F.expr, measures)).collect()
-        if hours:
-            clicks = batch.where("is_accepted").drop("is_accepted", "arrived")
-            spans = [(row.since, row.until) for row in hours if row.hour is not None]
-            received, rejected = sum(row.size for row in hours), sum(row.size for row in hours if row.hour is None)
-            written = label_batch(clicks, spans, history, rule, batch_id)
-            on_labelled(Labelled(batch_id, received, rejected, max(row.clock for row in hours), *written))
+        received, rejected, clock = batch.selectExpr("count(*)", "count_if(NOT is_accepted)", "max(arrived)").first()
+        if received:
+            written = labeller.label(batch.where("is_accepted").drop("is_accepted"), batch_id)
+            on_labelled(Labelled(batch_id, received, rejected, clock, *written))
 
     return fan_out(rows, [write], checkpoint, settings, prepare)
 
@@ -141,6 +87,40 @@ def _judged(rows: DataFrame, arrival: str, keep: Sequence[str], lateness_s: int,
     return rows.select(*HISTORY_KEY, "type", "url", *keep, accepted, F.unix_micros(arrival).alias("arrived"))
 
 
+def start_detection(
+    rows: DataFrame,
+    prepare: Prepare,
+    history: HistoryStore,
+    registry: RegistryStore,
+    checkpoint: str,
+    rule: Rule,
+    settings: StreamSettings,
+    wall_clock: bool = False,
+) -> StreamingQuery:
+    """Keep both stores up to date from any stream, and leave a report for each batch.
+
+    ``prepare`` turns a batch into the history's columns, with ``is_accepted`` and the epoch microsecond at which each
+    row ``arrived``. Entries expire by the latest arrival so far, which a lagging batch does not set back, or else by
+    the ``wall_clock``.
+    """
+    refuse_foreign_stores(rows.sparkSession, checkpoint, history.has_batches or registry.has_batches)
+    pin_sight(rows.sparkSession, checkpoint, rule.before, rule.after)
+    reports = Folder(rows.sparkSession, f"{checkpoint}/reports")
+    clock = max((json.loads(reports.read_text(name))["clock"] for name in reports.names()[-1:]), default=LONG_MIN)
+
+    def list_bots(done: Labelled) -> None:
+        nonlocal clock
+        clock = max(clock, done.clock_micros)
+        as_of = F.timestamp_micros(F.lit(int(time.time() * MICROS) if wall_clock else clock))
+        bots = last_bot_activity(recent_bot_clicks(done.gained, as_of, registry.ttl_s))
+        registry.upsert(bots, done.batch_id, as_of)
+        report = BatchReport(done.batch_id, done.received, done.rejected, done.history_rows, bots.count())
+        reports.write_once(f"{done.batch_id:010d}.json", json.dumps({**asdict(report), "clock": clock}))
+        log.info("%s", report)
+
+    return _start(rows, prepare, history, rule, list_bots, checkpoint, settings)
+
+
 def start_detector(
     records: DataFrame,
     history: HistoryStore,
@@ -161,23 +141,13 @@ def start_detector(
     can be turned off for a source that never repeats a position within a batch, as is the case with Kafka. With
     ``backlog``, a click is accepted however long ago it was sent, as suits old or slowly rolled logs.
     """
-    spark, origin = records.sparkSession, origin_of(records)
-    refuse_foreign_stores(spark, checkpoint, history.has_batches or registry.has_batches)
-    reports = Folder(spark, f"{checkpoint}/reports")
+    origin = origin_of(records)
 
-    def decode(batch: DataFrame) -> DataFrame:
+    def decode(batch: DataFrame, batch_id: int) -> DataFrame:
         decoded = with_event_id(decode_records(batch.distinct() if drop_redelivered else batch), origin, source)
         return _judged(decoded, "appended_at", origin, settings.lateness_s, backlog)
 
-    def list_bots(done: Labelled) -> None:
-        as_of = F.timestamp_micros(F.lit(int(time.time() * MICROS) if wall_clock else done.clock_micros))
-        bots = last_bot_activity(recent_bot_clicks(done.gained, as_of, registry.ttl_s))
-        registry.upsert(bots, done.batch_id, as_of)
-        report = BatchReport(done.batch_id, done.received, done.rejected, done.history_rows, bots.count())
-        reports.write_once(f"{done.batch_id:010d}.json", json.dumps(asdict(report)))
-        log.info("%s", report)
-
-    return _start(records, decode, history, rule, list_bots, checkpoint, settings)
+    return start_detection(records, decode, history, registry, checkpoint, rule, settings, wall_clock)
 
 
 def start_labelling(
@@ -185,8 +155,9 @@ def start_labelling(
 ) -> StreamingQuery:
     """Label a stream of decoded clicks, which have ``event_id`` and ``received_at``, into a history by either rule."""
     refuse_foreign_stores(events.sparkSession, checkpoint, history.has_batches)
+    pin_sight(events.sparkSession, checkpoint, rule.before, rule.after)
 
-    def judge(batch: DataFrame) -> DataFrame:
+    def judge(batch: DataFrame, batch_id: int) -> DataFrame:
         return _judged(batch, "received_at", (), settings.lateness_s)
 
     def report(done: Labelled) -> None:

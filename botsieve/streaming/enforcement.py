@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,21 +13,26 @@ from botsieve.operators.registry import TTL_S, clicks_while_listed
 from botsieve.session import compute_once, cut_lineage
 from botsieve.stores.files import Folder
 from botsieve.stores.keyed import KeyedTable
-from botsieve.stores.table import BatchTable
+from botsieve.stores.table import BatchTable, unchanged
 from botsieve.streaming.runtime import StreamSettings, fan_out
 
+log = logging.getLogger(__name__)
+
 
 class BanFilter:
-    """Routes every row of a click stream, however late or incomplete, to the ``passed`` or the ``blocked`` table."""
+    """Routes every row of a click stream, however late or incomplete, to the ``passed`` or the ``blocked`` table.
+
+    Both are laid out by the ``second`` of arrival, so that a long run leaves one folder per hour.
+    """
 
     _SCHEMA = (
         "event_id STRING, ip STRING, event_time BIGINT, type STRING, url STRING,"
-        " is_blocked BOOLEAN, banned_since TIMESTAMP"
+        " is_blocked BOOLEAN, banned_since TIMESTAMP, second BIGINT"
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.passed = BatchTable(spark, f"{path}/passed", self._SCHEMA)
-        self.blocked = BatchTable(spark, f"{path}/blocked", self._SCHEMA)
+        self.passed = BatchTable(spark, f"{path}/passed", self._SCHEMA, "second", unchanged, ["second"])
+        self.blocked = BatchTable(spark, f"{path}/blocked", self._SCHEMA, "second", unchanged, ["second"])
 
     def start(
         self, events: DataFrame, bans: DataFrame, checkpoint: str, settings: StreamSettings = StreamSettings()
@@ -40,11 +47,12 @@ class BanFilter:
             self.passed.append(checked.where("NOT is_blocked"), batch_id)
             self.blocked.append(checked.where("is_blocked"), batch_id)
 
-        return fan_out(events.select("event_id", "ip", "event_time", "type", "url"), [route], checkpoint, settings)
+        clicks = events.selectExpr("event_id", "ip", "event_time", "type", "url", "unix_seconds(received_at) AS second")
+        return fan_out(clicks, [route], checkpoint, settings)
 
     def read(self) -> DataFrame:
         """Both outputs together."""
-        return self.passed.read().unionByName(self.blocked.read())
+        return self.passed.read().unionByName(self.blocked.read()).drop("second")
 
 
 class ListedClicks:
@@ -53,7 +61,8 @@ class ListedClicks:
     Spark's stream-stream join would pair every click of a busy address with all its live writes. This job does an
     as-of lookup instead. Both streams are appended to tables, of which a batch reads only the times that its own rows
     can reach, so its work is the same however far one stream runs ahead. A click is matched at once, and again if a
-    better write comes. Rows are forgotten when both streams have passed them by ``disorder_s``.
+    better write comes. Rows are forgotten when both streams have passed them by ``disorder_s``, also those that
+    were pending at a restart. Each stream must therefore keep its own order to within that time.
     """
 
     _CLICKS = "event_id STRING, ip STRING, received_at TIMESTAMP, second BIGINT"
@@ -84,14 +93,14 @@ class ListedClicks:
 
     def _write(self, batch: DataFrame, batch_id: int, settings: StreamSettings) -> None:
         clocks = [table.newest(before=batch_id) for table in (self.clicks, self.writes)]
-        if None not in clocks:
-            self.clicks.forget(min(clocks) - settings.disorder_s)
-            self.writes.forget(min(clocks) - settings.disorder_s - self._ttl_s)
+        passed = None if None in clocks else min(clocks) - settings.disorder_s
         is_click = F.col("received_at").isNotNull()
-        self.clicks.append(batch.where(is_click), batch_id)
-        self.writes.append(batch.where(~is_click), batch_id)
+        self.clicks.append(batch.where(is_click), batch_id, passed)
+        self.writes.append(batch.where(~is_click), batch_id, None if passed is None else passed - self._ttl_s)
 
         new = batch.groupBy(is_click).agg(F.min("second"), F.max("second")).collect()
+        if passed is not None and any(first < passed for _, first, _ in new):
+            log.warning("Batch %d is over %d s out of order, and may miss matches", batch_id, settings.disorder_s)
         relisted = [(first, last + self._ttl_s) for of_clicks, first, last in new if not of_clicks]
         reached = [*relisted, *((first, last) for of_clicks, first, last in new if of_clicks)]
         earlier = self.clicks.read(before=batch_id, spans=relisted)

@@ -11,6 +11,8 @@ from botsieve.operators.decoding import is_acceptable
 from botsieve.operators.rules import WindowRule
 from botsieve.operators.updates import verdict_updates
 from botsieve.operators.windows import resolve_click_labels
+from botsieve.session import compute_once
+from botsieve.stores.lookup import Lookup
 from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out
 
@@ -27,7 +29,8 @@ class VerdictFeed:
     """The feed and its job. Updates go out per round of ``round_s`` seconds of arrival, whatever the batches are.
 
     The members of a window are not held in Spark's state, where a busy address would make one row grow without
-    bound. The feed has each click from its first update on, and a batch reads back only the part that it can reach.
+    bound. The feed has each click from its first update on, and a batch looks up just the addresses and minutes whose
+    windows it changes. A lagging batch also completes the later rounds that its clicks belong to.
     """
 
     _SCHEMA = (
@@ -48,11 +51,11 @@ class VerdictFeed:
         return fan_out(clicks, [self._write], checkpoint, settings)
 
     def _write(self, clicks: DataFrame, batch_id: int) -> None:
-        oldest = clicks.agg(F.min("event_time")).first()[0]
-        if oldest is None:
+        changed = Lookup.around(clicks, self._rule.before, self._rule.after)
+        if not changed:
             return
-        in_reach = self._table.read(before=batch_id, since=oldest - self._rule.before)
-        known = in_reach.where("is_first").select(*clicks.columns)
+        sent = self._table.read(before=batch_id, spans=changed.spans)
+        known = compute_once(changed.select(sent.where("is_first").select(*clicks.columns)))
         members = clicks.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         is_first = F.col("is_new") & (F.col("round_start") == F.col("arrival_round"))
         self._table.append(verdict_updates(members, self._rule).withColumn("is_first", is_first), batch_id)

@@ -12,14 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from botsieve.operators.decoding import LATENESS_S, is_acceptable
 from botsieve.session import compute_once, micro_batch, session_options
 from botsieve.stores.files import Folder, draft_name
+from botsieve.stores.lookup import MAX_NAMED_KEYS
 
 Sink = Callable[[DataFrame, int], None]
+Prepare = Callable[[DataFrame, int], DataFrame]
 
 _STREAM_OPTIONS = {
     # No job waits for the watermark before it writes, so a batch without input would have nothing to add.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # A wide row of counters can generate a method so long that the JVM would never compile it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Parquet then checks its page index for each address of a lookup, not just for the range of them all.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_NAMED_KEYS),
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,9 +36,9 @@ class StreamSettings:
     A click is accepted if its ``event_time`` is at most ``lateness_s`` from its own arrival. Batches start every
     ``trigger_s`` seconds, or as soon as there is input.
 
-    The jobs that keep counters expect rows in order of arrival: ``disorder_s`` is how far one batch may fall behind an
-    earlier one. Their state is in RocksDB, in ``state_partitions`` parts, by default the session's shuffle partitions;
-    the first run fixes that number.
+    The live tables keep counters in state for as long as a batch that is ``disorder_s`` behind an earlier one can reach
+    them; a batch that lags further costs a recount. The state is in RocksDB, in ``state_partitions`` parts, by default
+    the session's shuffle partitions; the first run fixes that number.
     """
 
     lateness_s: int = LATENESS_S
@@ -51,7 +53,7 @@ class StreamSettings:
 
 
 def with_lateness(rows: DataFrame, arrival: str, settings: StreamSettings) -> DataFrame:
-    """Add ``is_accepted`` and a watermark on ``datetime`` that no acceptable click can fall behind.
+    """Add ``is_accepted`` and a watermark on ``datetime`` that only the clicks of a lagging source can fall behind.
 
     A rejected row is dated by its arrival, so that a wild ``event_time`` cannot move the watermark.
     """
@@ -63,6 +65,11 @@ def with_lateness(rows: DataFrame, arrival: str, settings: StreamSettings) -> Da
     )
 
 
+def pin_sight(spark: SparkSession, checkpoint: str, before: int, after: int) -> None:
+    """Refuse to resume the counts under ``checkpoint`` with a rule that looks further or less far than the first."""
+    Folder(spark, checkpoint).pin("sight", f"counts for a rule that sees {before} s back, {after} s ahead")
+
+
 def is_new_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
     """Whether no batch has been logged under ``checkpoint`` yet. Half-written temporary files do not count."""
     folder = Folder(spark, checkpoint)
@@ -95,7 +102,7 @@ def fan_out(
     sinks: Sequence[Sink],
     checkpoint: str,
     settings: StreamSettings,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    prepare: Prepare | None = None,
 ) -> StreamingQuery:
     """Compute each micro-batch once, after ``prepare`` if that is given, and pass it to the sinks in turn.
 
@@ -103,9 +110,10 @@ def fan_out(
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         # Spark turns adaptive execution off for a stateful stream. The sinks' own joins need it to split hot keys.
-        with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), micro_batch():
-            batch = compute_once(prepare(batch) if prepare else batch)
+        with session_options(spark, {"spark.sql.adaptive.enabled": "true"}), micro_batch(spark):
+            batch = compute_once(prepare(batch, batch_id) if prepare else batch)
             for sink in sinks:
                 sink(batch, batch_id)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from botsieve.session import session_options
 from botsieve.sources.tables import SCHEMAS, table_path
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -99,6 +100,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def decoded_rows(rows: DataFrame) -> int:
+    """How many rows the file scans of a result yield, before any filter or join."""
+    with session_options(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.selectExpr("*", "0 AS measured")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if leaves.apply(at).nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare as multisets, and show a few of the rows that differ."""
     actual, expected = Counter(actual), Counter(expected)

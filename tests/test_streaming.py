@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.rules import BurstRule, detect_bots_windowed
+from botsieve.operators.timeline import clicks_per_second, own_rows
 from botsieve.plans import ingest, streams, streams_sql
 from botsieve.sources.logs import follow_click_lines, write_click_lines
 from botsieve.sources.replay import Replay, play
@@ -18,7 +19,7 @@ from botsieve.stores.history import ClickHistory
 from botsieve.stores.registry import BotRegistry
 from botsieve.streaming import enforcement
 from botsieve.streaming.activity import HotWindowAlerts, ListingPeriods, Visits
-from botsieve.streaming.counters import stragglers
+from botsieve.streaming.counters import counted_blocks, minute_counters
 from botsieve.streaming.detector import read_reports, start_detector, start_labelling
 from botsieve.streaming.enforcement import ListedClicks
 from botsieve.streaming.feed import VerdictFeed
@@ -116,7 +117,8 @@ def test_a_lagging_partition_is_stored_and_labelled_like_any_other(spark, tmp_pa
     play([topic], [start_detector(topic.stream.drop("read_at"), history, registry, checkpoint, **options)])
     assert_same_rows(rows_of(history.read().select("ip", "is_bot")), [("other", False)] * 2 + [("a", True)] * 25)
     reports = [row[1:] for row in sorted(rows_of(read_reports(spark, checkpoint)))]
-    assert reports == [(1, 0, 1, 0), (1, 0, 1, 0), (15, 0, 15, 0), (11, 0, 25, 1)]
+    assert reports == [(1, 0, 1, 0), (1, 0, 1, 0), (15, 0, 15, 0), (11, 0, 25, 0)]
+    assert registry.read().isEmpty(), "the burst had expired by the latest arrival"
 
 
 def test_a_lagging_partition_is_landed_once(spark, tmp_path):
@@ -126,13 +128,51 @@ def test_a_lagging_partition_is_landed_once(spark, tmp_path):
     assert_same_rows(rows_of(landed.read().select("partition_id", "record_offset")), positions)
 
 
-def test_clicks_behind_evicted_counters_are_set_aside(spark, tmp_path):
-    rows = [(str(n), "click", "a", START + time, "url", at(time), at(n)) for n, time in enumerate([3_000, 3_001, 0])]
-    captured = frame(spark, rows, f"{SCHEMAS['click_events']}, read_at TIMESTAMP")
-    clicks = replay(captured, "read_at", tmp_path / "clicks", [0, 1])
-    checkpoint = str(tmp_path / "checkpoint")
-    play([clicks], [HotWindowAlerts(spark, str(tmp_path / "alerts")).start(clicks.stream, checkpoint, SETTINGS)])
-    assert rows_of(stragglers(spark, checkpoint).read().select("ip", "event_time")) == [("a", START)]
+def lagging_clicks(spark, tmp_path, *patterns: str) -> Replay:
+    """A batch of punctual clicks for each pattern of event times, read in the order given."""
+    rows = [
+        (f"{batch}-{number}", "click", "a", START + time, "url", at(time), at(batch))
+        for batch, pattern in enumerate(patterns)
+        for number, time in enumerate(offsets(pattern))
+    ]
+    captured = frame(spark, rows, f"{SCHEMAS['click_events']}, read_at TIMESTAMP").repartition(3)
+    return replay(captured, "read_at", tmp_path / "clicks", list(range(len(patterns) - 1)))
+
+
+def test_clicks_behind_evicted_counters_are_counted_with_the_evicted_ones(spark, tmp_path):
+    clicks = lagging_clicks(spark, tmp_path, "12@58", "1@3000", "1@3001", "8@61 19@3005", "3@61")
+    alerts = HotWindowAlerts(spark, str(tmp_path / "alerts"))
+    query = alerts.start(clicks.stream, str(tmp_path / "checkpoint"), SETTINGS)
+    play([clicks], [query])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    counts = dict(rows_of(alerts.read().selectExpr(f"window_start - {START}", "click_count")))
+    assert counts == dict.fromkeys(range(52, 59), 23) | dict.fromkeys(range(2_996, 3_001), 21) | {3_001: 20}
+
+
+def test_a_lagging_click_reopens_and_unites_settled_visits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("botsieve.stores.table.BATCHES_PER_COMPACTION", 1)
+    clicks = lagging_clicks(spark, tmp_path, "19@0 1@3000 1@9000 1@20000", "1@1500", "1@9")
+    visits = Visits(spark, str(tmp_path / "visits"))
+    query = visits.start(clicks.stream, str(tmp_path / "checkpoint"), SETTINGS)
+    spans = (f"visit_start - {START}", f"visit_end - {START}", "click_count", "has_bot_click")
+    seen = after_each_batch(clicks, query, lambda: sorted(rows_of(visits.read().selectExpr(*spans)))[:-2])
+    assert seen == [[(0, 0, 19, False), (3_000, 3_000, 1, False)], [(0, 3_000, 21, False)], [(0, 3_000, 22, True)]]
+
+
+def test_a_lagging_batch_does_not_set_the_clock_of_the_listings_back(spark, tmp_path):
+    clicks = lagging_clicks(spark, tmp_path, "1@9000", "20@0")
+    periods = ListingPeriods(spark, str(tmp_path / "periods"))
+    play([clicks], [periods.start(clicks.stream, str(tmp_path / "checkpoint"), SETTINGS)])
+    assert rows_of(periods.read()) == [("a", START, START + 600, 20, False)]
+
+
+def test_counters_have_a_bin_per_active_second_and_stay_exact_in_a_flood(spark):
+    numbers = spark.range(0, 300_000, 1, 24)
+    clicks = numbers.selectExpr("if(id = 0, 'lone', 'flood') AS ip", "id * id % 211 AS event_time")
+    counters = minute_counters(clicks.withColumn("datetime", F.timestamp_seconds("event_time")), 9, 9)
+    assert dict(rows_of(counters.groupBy("ip").agg(F.max(F.size("counters"))))) == {"lone": 1, "flood": 78}
+    counted = own_rows(counted_blocks(counters)).groupBy("ip", "event_time").agg(F.sum("clicks"))
+    assert_same_rows(rows_of(counted), rows_of(clicks_per_second(clicks)))
 
 
 def test_an_old_log_gets_the_window_rules_labels_as_a_backlog(spark, tmp_path):
@@ -240,6 +280,18 @@ def test_an_idle_write_stream_adds_no_work_and_passed_rows_are_forgotten(spark,
     assert (matches.read().count(), matches.clicks.read().count()) == (3, 3)
 
 
+def test_rows_that_were_pending_at_a_restart_are_forgotten_too(spark, tmp_path):
+    clicks = click_batches(spark, tmp_path, {100: "3@0", 7_000: "1@0", 7_010: "1@0"})
+    written = [("a", at(0), 1, at(when)) for when in (0, 7_000, 7_010)]
+    writes = replay(frame(spark, written, SCHEMAS["registry_writes"]), "written_at", tmp_path / "writes", [0, 7_000])
+    for number in range(3):
+        matches = ListedClicks(spark, str(tmp_path / "matches"))
+        clicks.release(number)
+        writes.release(number)
+        play([], [matches.start(clicks.stream, writes.stream, str(tmp_path / "checkpoint"), SETTINGS)])
+    assert [table.read().count() for table in (matches, matches.clicks, matches.writes)] == [5, 2, 2]
+
+
 def test_the_restart_drill_repeats_a_middle_batch_and_stores_it_once(spark, awkward, tmp_path, caplog):
     with caplog.at_level("INFO", logger="botsieve"):
         summary = streams.stream_detection_restart(spark, awkward, output=str(tmp_path))
