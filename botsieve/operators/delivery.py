@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import HOUR, distance, floor_div, floor_to
+from botsieve.functions.epoch import HOUR, MICROS, distance, floor_div, floor_to
 from botsieve.operators.decoding import LATENESS_S, is_timely
 from botsieve.operators.joins import lookup_join
 from botsieve.operators.rules import WindowRule
 from botsieve.operators.running import SEQUENCE_STRIDE, highest, running, total
-from botsieve.session import cut_lineage
+from botsieve.session import compute_once
 
 RECORD_KEY = ("partition_id", "record_offset")
 
@@ -88,6 +88,27 @@ def arrival_delay_by_hour(events: DataFrame, lateness_s: int = LATENESS_S) -> Da
     )
 
 
+def with_newest_earlier(rows: DataFrame, arrival_micros: Column, time: Column) -> DataFrame:
+    """Add ``newest``: the greatest ``time`` among the rows that arrived strictly earlier; null if there is none."""
+    arrivals = rows.withColumns({"_micros": arrival_micros, "_second": floor_div(arrival_micros, MICROS)})
+    # Only the first arrival of each time can be a step upwards, and only if no later time came before it.
+    firsts = arrivals.groupBy("_second", time.alias("time")).agg(
+        F.min("_micros").alias("micros"), F.count("*").alias("rows")
+    )
+    later_times = Window.partitionBy("_second").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
+    is_step = F.coalesce(F.col("micros") < F.min("micros").over(later_times), F.lit(True))
+    seconds = compute_once(
+        firsts.withColumn("step", F.when(is_step, F.struct("micros", "time")))
+        .groupBy("_second")
+        .agg(F.collect_list("step").alias("_steps"), F.max("time").alias("top"), F.sum("rows").alias("weight"))
+    )
+    # With no key, the strides meet in one window, but each is a single row for about 18 hours of arrivals.
+    timeline = running(seconds, [], "_second", _top_before=highest("top")).drop("top")
+    earlier_steps = F.filter("_steps", lambda step: step["micros"] < F.col("_micros"))
+    newest = F.greatest("_top_before", F.array_max(earlier_steps["time"]))
+    return lookup_join(arrivals, timeline, ["_second"]).select(*rows.columns, newest.alias("newest"))
+
+
 def watermark_losses(clicks: DataFrame, lateness_s: int = LATENESS_S, rule: WindowRule = WindowRule()) -> DataFrame:
     """The clicks that a plain watermark would keep out of some or all of their windows.
 
@@ -95,29 +116,10 @@ def watermark_losses(clicks: DataFrame, lateness_s: int = LATENESS_S, rule: Wind
     number of the click's ``open_windows``. One future-dated click is enough to cut off many punctual ones, which is
     why the streaming jobs check a click against its own arrival instead.
     """
-    arrivals = clicks.withColumns({"micros": F.unix_micros("received_at"), "second": F.unix_seconds("received_at")})
-    # Only the first arrival of each event time can raise the cutoff, and only if no later time came before it.
-    firsts = arrivals.groupBy("second", "event_time").agg(F.min("micros").alias("micros"), F.count("*").alias("clicks"))
-    later_times = Window.partitionBy("second").orderBy(F.desc("event_time")).rowsBetween(Window.unboundedPreceding, -1)
-    is_step = F.coalesce(F.col("micros") < F.min("micros").over(later_times), F.lit(True))
-    seconds = cut_lineage(
-        firsts.withColumn("step", F.when(is_step, F.struct("micros", "event_time")))
-        .groupBy("second")
-        .agg(
-            F.collect_list("step").alias("steps"),
-            F.max("event_time").alias("newest"),
-            F.sum("clicks").alias("weight"),
-        )
-    )
-    # With no key, the strides meet in one window, but each is a single row for about 18 hours of arrivals.
-    timeline = running(seconds, [], "second", newest_before=highest("newest")).drop("newest")
-
-    earlier_steps = F.filter("steps", lambda step: step["micros"] < F.col("micros"))
-    newest = F.greatest("newest_before", F.array_max(earlier_steps["event_time"]))
     open_windows = F.greatest(rule.window_s - distance("cutoff", "event_time"), F.lit(0)).cast("int")
     return (
-        lookup_join(arrivals, timeline, ["second"])
-        .withColumn("cutoff", F.try_subtract(newest, F.lit(lateness_s)))
+        with_newest_earlier(clicks, F.unix_micros("received_at"), F.col("event_time"))
+        .withColumn("cutoff", F.try_subtract("newest", F.lit(lateness_s)))
         .where(F.col("event_time") < F.col("cutoff"))
         .select(*clicks.columns, "cutoff", open_windows.alias("open_windows"))
     )

@@ -27,6 +27,7 @@ from botsieve.stores.files import Folder, draft_name
 from botsieve.stores.history import ClickHistory
 from botsieve.stores.registry import ENTRY_COLUMNS, BotRegistry
 from botsieve.streaming.activity import HotWindowAlerts, ListingPeriods, MinuteTraffic, Visits
+from botsieve.streaming.backlog import BacklogDetector
 from botsieve.streaming.detector import read_reports, start_detector, start_labelling
 from botsieve.streaming.enforcement import BanFilter, ListedClicks
 from botsieve.streaming.feed import VerdictFeed
@@ -140,6 +141,24 @@ def stream_detection_restart(
     return stored_by_address(*_detect_from_topic(spark, run, ttl_minutes))
 
 
+def stream_backlog_detection(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None, ttl_minutes: int = 10
+) -> DataFrame:
+    """Catch up on an old log: label and store its clicks, measuring lateness against the newest event time.
+
+    Returns every line with an address and a time: ``rejected`` as future or late, or else stored with its ``is_bot``.
+    Age alone rejects nothing. ``output`` holds the history, the registry and the lines that were set aside.
+    """
+    run = Run.of(spark, data_dir, "click_log", output, slices)
+    history, registry = _detector_stores(spark, run, _LINE_ORIGIN, ttl_minutes)
+    backlog = BacklogDetector(spark, run.folder, _LINE_ORIGIN)
+    play([run.replay], [backlog.start(run.replay.stream, history, registry, run.checkpoint, run.settings)])
+    is_unusable = F.col("rejected") == "unusable"
+    log.info("%d lines have no address or no time", backlog.rejected().where(is_unusable).count())
+    clicks = history.read().unionByName(backlog.rejected().where(~is_unusable), allowMissingColumns=True)
+    return clicks.select("line_id", "ip", "event_time", "type", "url", "rejected", "is_bot")
+
+
 def log_to_topic_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None, slices: int | None = None
 ) -> DataFrame:

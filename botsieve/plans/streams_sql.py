@@ -50,6 +50,21 @@ LOG_TO_STORES_END_TO_END = f"""
 WITH decoded AS ({json_click('click_log', 'line')}), {_stores('click_log')}
 SELECT line_id, ip, event_time, type, url, is_bot, ip IN (SELECT ip FROM registry) AS is_listed FROM labelled"""
 
+STREAM_BACKLOG_DETECTION = f"""
+WITH usable AS (
+    SELECT *, event_time > {epoch_seconds('appended_at')} + 600 AS is_future
+    FROM ({json_click('click_log', 'line')}) WHERE ip IS NOT NULL AND event_time IS NOT NULL
+),
+judged AS (
+    SELECT line_id, ip, event_time, type, url, CASE
+        WHEN is_future THEN 'future'
+        WHEN event_time::HUGEINT + 600 < max(event_time) FILTER (NOT is_future) OVER earlier THEN 'late'
+    END AS rejected
+    FROM usable WINDOW earlier AS (ORDER BY epoch_us(appended_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+clicks AS (SELECT * FROM judged WHERE rejected IS NULL), {window_rule('clicks')}
+SELECT * FROM labelled UNION ALL SELECT *, NULL FROM judged WHERE rejected IS NOT NULL"""
+
 LAND_TOPIC_CLICKS = f"""
 WITH {DECODED_RECORDS}
 SELECT partition_id, record_offset, event_id, type, ip, url, event_time,

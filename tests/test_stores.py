@@ -16,7 +16,7 @@ from botsieve.plans.detection_sql import WINDOWED_BOT_DETECTION
 from botsieve.stores.files import Folder
 from botsieve.stores.history import HISTORY_COLUMNS, ClickHistory
 from botsieve.stores.registry import BotRegistry
-from botsieve.stores.table import BatchTable, unchanged
+from botsieve.stores.table import SEALED_AFTER_S, BatchTable, unchanged
 from tests.support import START, assert_matches_sql, at, frame, rows_of
 
 BOTS = "ip STRING, last_bot_activity TIMESTAMP"
@@ -66,14 +66,22 @@ def test_a_writer_retires_only_snapshots_of_its_own_run(spark, tmp_path, monkeyp
     assert (rows_of(cleared.read()), rows_of(cleared.read(before=4)), cleared.obsolete_paths()) == ([(4,)], [(3,)], [])
 
 
-def test_a_long_run_keeps_few_batches(spark, tmp_path, monkeypatch):
+def test_a_long_run_folds_each_sealed_hour_once_and_keeps_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("botsieve.stores.table.BATCHES_PER_COMPACTION", 2)
-    table = BatchTable(spark, str(tmp_path), "time BIGINT", "time", unchanged)
-    for batch_id in range(5):
-        table.append(numbers(spark, batch_id * 2_000), batch_id)
-    assert sorted(marker.name[0] for marker in tmp_path.glob("commits/[0-9]*_delta_*")) == ["2", "3", "4"]
+    table, times, folded = BatchTable(spark, str(tmp_path), "time BIGINT", "time", unchanged), [], set()
+    for batch_id in range(19):
+        newest = 1_000 + 900 * batch_id
+        batch = [newest - 950, newest, *[5] * (batch_id == 12)]
+        table.append(numbers(spark, *batch), batch_id)
+        times += batch
+        folded |= set(tmp_path.glob("data/*/hour=*"))
+        assert all((int(folder.name[5:]) + 1) * 3_600 + SEALED_AFTER_S <= newest for folder in folded)
+        assert len(list(tmp_path.glob("commits/[0-9]*_delta_*"))) <= 9
+    # Only the first hour, which a lagging row came back to, was written twice. Its replaced folder is gone.
+    assert sorted(folder.name for folder in folded) == ["hour=0", "hour=0", "hour=1", "hour=2", "hour=3"]
+    assert len(list(tmp_path.glob("data/*/hour=*"))) == 4
     reopened = BatchTable(spark, str(tmp_path), "time BIGINT", "time", unchanged)
-    assert sorted(rows_of(reopened.read())) == [(time,) for time in range(0, 10_000, 2_000)]
+    assert sorted(rows_of(reopened.read())) == sorted(rows_of(reopened.read_merged())) == sorted(zip(times))
 
 
 @pytest.mark.parametrize("policy, verdict", [("any", True), ("latest", False)])
@@ -127,7 +135,15 @@ def test_compaction_repair_and_lookups_touch_only_their_own_hours(spark, tmp_pat
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_bot_detection", "stream_hot_windows", "stream_verdict_updates", "stream_visits", "land_topic_clicks"],
+    [
+        "stream_bot_detection",
+        "stream_backlog_detection",
+        "stream_hot_windows",
+        "stream_verdict_updates",
+        "stream_visits",
+        "stream_ban_filter",
+        "land_topic_clicks",
+    ],
 )
 def test_streams_compact_their_tables_as_they_run(spark, awkward, tmp_path, monkeypatch, name):
     monkeypatch.setattr("botsieve.stores.table.BATCHES_PER_COMPACTION", 2)

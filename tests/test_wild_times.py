@@ -13,7 +13,13 @@ from tests.support import run_side_by_side, write_tables
 WILD = "wild"
 
 # The other streams drop untimely rows in the same first step as these do.
-STREAMS = ("stream_bot_detection", "stream_ban_filter", "stream_verdict_updates", "land_topic_clicks")
+STREAMS = (
+    "stream_bot_detection",
+    "stream_backlog_detection",
+    "stream_ban_filter",
+    "stream_verdict_updates",
+    "land_topic_clicks",
+)
 
 JOBS = {
     name: job
@@ -29,6 +35,7 @@ def wild(tmp_path_factory) -> str:
     for number, time in enumerate(times):
         line = json.dumps({"ip": WILD, "event_time": time})
         tables["click_events"].append((f"{WILD}{number}", "click", WILD, time, f"/{number}", arrived))
+        tables["click_log"].append((-1 - number, "wild.log", moment(0), line))
         tables["click_archive"].append(("click", WILD, time, None, "/"))
         tables["click_topic"].append((9, number, arrived, json.dumps({"payload": line}).encode()))
         tables["history_writes"].append((WILD, time, f"{WILD}{number}", None, None, True, 1, arrived))
