@@ -7,6 +7,7 @@ import inspect
 import logging
 import time
 import typing
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.functions.epoch import MINUTE
 from botsieve.operators.decoding import LATENESS_S
-from botsieve.operators.rules import BurstRule, WindowRule
+from botsieve.operators.rules import BurstRule, Rule, WindowRule
 from botsieve.plans import bans, detection, ingest, learning, networks, reports, stores, streams, summaries
 from botsieve.session import build_session
 from botsieve.sources.logs import follow_click_lines, write_click_lines
 from botsieve.sources.synthetic import Load, click_table
+from botsieve.sources.tables import read_table
 from botsieve.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from botsieve.stores.audit import audit_history
 from botsieve.stores.connectors import CassandraHistory, RedisRegistry
+from botsieve.stores.counts import ClickCounts
 from botsieve.stores.history import ClickHistory
 from botsieve.stores.registry import BotRegistry
+from botsieve.stores.retention import expire_clicks
 from botsieve.streaming.ingest import publish_clicks
 from botsieve.streaming.live import start_live_detector
 from botsieve.streaming.runtime import StreamSettings
@@ -49,15 +54,22 @@ def _job_options(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
-    result = args.job(spark, args.data, **options)
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.result:
         result.write.parquet(args.result)
     else:
         result.show(truncate=60)
 
 
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
+    _present(args.job(spark, args.data, **options), args)
+
+
+def _rule(args: argparse.Namespace) -> Rule:
+    return {"window": WindowRule, "burst": BurstRule}[args.rule](args.threshold, args.window_s)
+
+
 def _topic(args: argparse.Namespace) -> Topic:
     if args.kafka:
         return KafkaTopic(args.kafka, args.topic, dict(args.kafka_option))
@@ -94,7 +106,6 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     registry = BotRegistry(spark, args.registry, args.ttl_minutes * MINUTE, args.expiry)
     if args.redis_table:
         registry = RedisRegistry(registry, args.redis_table, dict(args.redis_option))
-    rule = {"window": WindowRule, "burst": BurstRule}[args.rule](args.threshold, args.window_s)
     settings = StreamSettings(args.lateness_s, state_partitions=args.partitions, trigger_s=args.trigger_s)
     query = start_live_detector(
         spark,
@@ -103,7 +114,7 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
         registry,
         args.checkpoint,
         starting=args.starting,
-        rule=rule,
+        rule=_rule(args),
         settings=settings,
         backlog=args.backlog,
     )
@@ -117,6 +128,23 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(path)
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    history, cutoff = ClickHistory.open(spark, args.history), int(time.time()) - args.retention_s
+    expire_clicks(history, cutoff)
+    tables = [history.table]
+    if args.checkpoint:
+        tables.append(ClickCounts(spark, args.checkpoint).table)
+        tables[-1].expire(cutoff, uuid.uuid4().hex)
+    for table in tables:
+        for path in table.obsolete_paths():
+            print(path)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    records, history = read_table(spark, args.data, "click_topic"), ClickHistory.open(spark, args.history)
+    _present(audit_history(records, history, _rule(args), args.lateness_s).problems, args)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -153,6 +181,18 @@ def _add_ingest_arguments(parser: argparse.ArgumentParser) -> None:
     _add_stream_arguments(parser)
 
 
+def _add_rule_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rule", choices=("window", "burst"), default="window")
+    parser.add_argument("--threshold", type=int, default=20, help="clicks that make a bot (default: %(default)s)")
+    parser.add_argument("--window-s", type=int, default=10, help="within these seconds (default: %(default)s)")
+    parser.add_argument("--lateness-s", type=int, default=LATENESS_S, help="how late or early a click may be")
+
+
+def _add_data_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="the folder of the captured tables")
+    parser.add_argument("--result", help="write the returned rows to this new folder instead of showing a few")
+
+
 def _add_detect_arguments(parser: argparse.ArgumentParser) -> None:
     _add_stream_arguments(parser)
     parser.add_argument("--starting", choices=("latest", "earliest"), default="latest", help="on the first run")
@@ -165,17 +205,13 @@ def _add_detect_arguments(parser: argparse.ArgumentParser) -> None:
     _add_settings(parser, "--redis-option", "an option of its connector, such as host")
     parser.add_argument("--ttl-minutes", type=int, default=10, help="how long a bot is listed (default: %(default)s)")
     parser.add_argument("--expiry", choices=("event", "write"), default="event", help="what that time counts from")
-    parser.add_argument("--rule", choices=("window", "burst"), default="window")
-    parser.add_argument("--threshold", type=int, default=20, help="clicks that make a bot (default: %(default)s)")
-    parser.add_argument("--window-s", type=int, default=10, help="within these seconds (default: %(default)s)")
-    parser.add_argument("--lateness-s", type=int, default=LATENESS_S, help="how late or early a click may be")
+    _add_rule_arguments(parser)
     parser.add_argument("--backlog", action="store_true", help="accept old clicks, as in old or slowly rolled logs")
     parser.add_argument("--partitions", "--state-partitions", type=int, help="shuffle partitions of a batch")
 
 
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
-    parser.add_argument("--data", required=True, help="the folder of the captured tables")
-    parser.add_argument("--result", help="write the returned rows to this new folder instead of showing a few")
+    _add_data_arguments(parser)
     hints = typing.get_type_hints(job)
     for option in _job_options(job):
         kind = (typing.get_args(hints[option.name]) or (hints[option.name],))[0]
@@ -201,7 +237,14 @@ def build_parser() -> argparse.ArgumentParser:
     _add_ingest_arguments(add_command("ingest", _ingest, "Follow a log folder and publish its lines to the topic."))
     _add_detect_arguments(add_command("detect", _detect, "Run the detector on a live topic."))
     compact = add_command("compact", _compact, "Compact a history and print the paths that it no longer needs.")
-    compact.add_argument("--history", required=True, help="the folder of the click history")
+    expire = add_command("expire", _expire, "Replace old clicks by daily totals, and print the paths no longer needed.")
+    audit = add_command("audit", _audit, "List the topic's clicks that a history lacks or has labelled wrongly.")
+    for upkeep in (compact, expire, audit):
+        upkeep.add_argument("--history", required=True, help="the folder of the click history")
+    expire.add_argument("--retention-s", type=int, required=True, help="keep the clicks of so many seconds before now")
+    expire.add_argument("--checkpoint", help="the detector's checkpoint, whose counts then expire with the clicks")
+    _add_data_arguments(audit)
+    _add_rule_arguments(audit)
     for name, job in jobs().items():
         _add_job_arguments(add_command(name, _run_job, inspect.getdoc(job)), job)
     return parser

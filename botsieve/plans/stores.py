@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.epoch import MINUTE
+from botsieve.functions.epoch import DAY, MINUTE
 from botsieve.operators import history as history_ops
 from botsieve.operators import registry as registry_ops
 from botsieve.operators.decoding import LATENESS_S
@@ -16,6 +16,7 @@ from botsieve.session import cut_lineage, work_folder
 from botsieve.sources.tables import latest_arrival, read_clicks, read_table
 from botsieve.stores.history import ClickHistory
 from botsieve.stores.registry import ENTRY_COLUMNS, BotRegistry
+from botsieve.stores.retention import expire_clicks, retention_report
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,27 @@ def history_compaction(
     return history.read()
 
 
+def history_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    history: str | None = None,
+    retention_s: int = DAY,
+) -> DataFrame:
+    """Delete the clicks that are past their retention, keeping each address's daily totals of clicks and bot clicks.
+
+    Age counts from the last of the history's writes. The job works on the ``history`` in a given folder, or else loads
+    one from those writes. Returns ``ip, epoch_day`` with the expired and the kept clicks and bot clicks.
+    """
+    writes = read_table(spark, data_dir, "history_writes")
+    stored = ClickHistory.open(spark, history) if history else _loaded_history(spark, data_dir, output, "latest", 1)
+    last_write = writes.agg(F.unix_seconds(F.max("written_at"))).first()[0]
+    if last_write is not None:
+        expire_clicks(stored, last_write - retention_s, feed=None if history else writes)
+    return retention_report(stored)
+
+
 def history_verdict_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored clicks whose bot verdict was overwritten by a later human one, the flaw of last-write upserts.
 

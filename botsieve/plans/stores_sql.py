@@ -17,6 +17,17 @@ SELECT ip, event_time, event_id, l.type, l.url, bool_or(w.is_bot) AS is_bot, min
     max(w.batch_id) AS last_batch_id, count(DISTINCT w.batch_id) AS write_count
 FROM last_writes l JOIN history_writes w USING (ip, event_time, event_id) GROUP BY ALL"""
 
+HISTORY_RETENTION = f"""
+WITH {_LAST_WRITES},
+aged AS (
+    SELECT *, event_time < (SELECT {epoch_seconds('max(written_at)')} - 86400 FROM history_writes) AS is_expired
+    FROM last_writes
+)
+SELECT ip, {floor_to('event_time', 86_400)} // 86400 AS epoch_day,
+    count(*) FILTER (is_expired) AS expired_clicks, count(*) FILTER (is_expired AND is_bot) AS expired_bot_clicks,
+    count(*) FILTER (NOT is_expired) AS kept_clicks, count(*) FILTER (NOT is_expired AND is_bot) AS kept_bot_clicks
+FROM aged GROUP BY ALL"""
+
 HISTORY_VERDICT_FLIPS = """
 WITH steps AS (
     SELECT *, lag(is_bot) OVER (PARTITION BY ip, event_time, event_id ORDER BY batch_id) AS was_bot

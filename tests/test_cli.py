@@ -1,4 +1,4 @@
-"""The command line, from generated log to compacted history."""
+"""The command line, from generated log to compacted and expired history."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import pytest
 
 from botsieve.cli import build_parser
 from botsieve.session import CHECKPOINT_SETTING, cut_lineage, shared_folder, work_folder
+from botsieve.stores.counts import ClickCounts
 from botsieve.stores.history import ClickHistory
 from botsieve.stores.registry import BotRegistry
+from botsieve.stores.retention import retention_report
 
 
 def run(spark, command: str) -> None:
@@ -38,6 +40,11 @@ def test_a_live_run_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_pat
     assert [row.ip for row in listed.collect()] == [history.where("is_bot").first().ip]
     assert f"{tmp_path}/history/data/" in capsys.readouterr().out
 
+    run(spark, f"expire --history {tmp_path}/history --checkpoint {tmp_path}/detector --retention-s 0")
+    expired = ClickHistory.open(spark, f"{tmp_path}/history")
+    assert expired.read().isEmpty() and ClickCounts(spark, f"{tmp_path}/detector").table.read().isEmpty()
+    assert retention_report(expired).selectExpr("sum(expired_clicks)", "sum(expired_bot_clicks)").first() == (119, 100)
+
 
 def test_a_job_takes_its_keywords_as_options(spark, awkward, tmp_path):
     run(spark, f"top_bot_ips_by_day --data {awkward} --limit 1 --result {tmp_path}/top")

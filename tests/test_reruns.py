@@ -16,6 +16,7 @@ RESUMING_TABLE_JOBS = [
     "late_click_corrections",
     "history_upsert_last_write",
     "history_compaction",
+    "history_retention",
     "active_bots",
     "registry_upsert_write_ttl",
 ]
