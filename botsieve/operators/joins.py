@@ -51,11 +51,13 @@ def screen(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     The broadcast is a bitmap of ``SCREEN_BITS`` bits at any size of ``few``. As it fills up, more rows pass.
     """
     bit = f"pmod(xxhash64({', '.join(keys)}), {SCREEN_BITS})"
-    slot, mask = F.expr(f"{bit} div 64 AS _slot"), f"shiftleft(1L, int({bit} % 64))"
-    bitmap = few.groupBy(slot).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    marked = many.select("*", slot).join(F.broadcast(bitmap), "_slot", "left")
-    passes = F.expr(f"coalesce(_bits & {mask}, 0) != 0")
-    return marked.where(passes).drop("_slot", "_bits"), marked.where(~passes).drop("_slot", "_bits")
+    # Longer than any name in ``many``, so that they cannot clash.
+    slot, bits = (name.ljust(1 + max(map(len, many.columns)), "_") for name in ("_slot", "_bits"))
+    place, mask = F.expr(f"{bit} div 64 AS {slot}"), f"shiftleft(1L, int({bit} % 64))"
+    bitmap = few.groupBy(place).agg(F.expr(f"bit_or({mask}) AS {bits}"))
+    marked = many.select("*", place).join(F.broadcast(bitmap), slot, "left")
+    passes = F.expr(f"coalesce({bits} & {mask}, 0) != 0")
+    return marked.where(passes).drop(slot, bits), marked.where(~passes).drop(slot, bits)
 
 
 def lookup_join(
