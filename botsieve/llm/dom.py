@@ -25,67 +25,152 @@ _LAYOUT_TAGS = frozenset(
     address center hgroup""".split()
 )
 _SIBLING_TAGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+CONTAINER_TAGS = frozenset("body div section article main header footer nav aside form center td".split())
 
-# Markup by which authors say that an element is not part of the article.
-_SIDE_TAGS = frozenset("nav aside footer menu dialog template select button svg object canvas video audio".split())
+# How likely an element is to belong to the article by its markup alone, where 1 is that of a plain one.
+DOUBTFUL, NAMED_ASIDE, TAGGED_ASIDE = 0.3, 0.03, 0.01
+
+# Markup by which authors say that an element is not text, or not part of the article.
+_CONTROL_TAGS = frozenset("template select button svg object canvas video audio".split())
+_SIDE_TAGS = frozenset("nav aside footer menu dialog".split())
 _SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
 _SIDE_NAMES = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
-    breadcrumbs pagination masthead footer sidebar widget related recommended share sharing social comment comments
-    reply replies cookie cookies consent notice popup modal newsletter subscribe signup login copyright""".split()
+    """ad ads advert adverts advertisement sponsored promo nav navbar breadcrumb breadcrumbs pagination masthead footer
+    sidebar comment comments cookie consent popup modal newsletter subscribe signup login""".split()
+)
+# Words that name such an element only alone or beside the filler words: "related-posts", but not "related-work".
+_AMBIGUOUS_NAMES = frozenset(
+    """sponsor banner navigation menu widget related recommended share sharing social reply replies cookies notice
+    copyright""".split()
+)
+_FILLER_NAMES = frozenset(
+    """area articles bar block bottom box button buttons container content icons item links list main media page panel
+    post posts section site slot stories this tools top wrap wrapper""".split()
 )
+# A name that starts with one of these describes a state or a topic, as in "has-comments".
+_STATE_PREFIXES = frozenset("has with without no is tag category".split())
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments|responses|replies)\W*\d*\W*|leave a (comment|reply)")
 
 
 @dataclass(slots=True)
 class Node:
-    """A layout element. ``label`` tells it from its siblings, and ``style`` lists the kinds of its children."""
+    """A layout element. ``label`` tells it from its siblings, and ``style`` lists the kinds of its children.
+
+    ``container`` is the nearest node, itself included, that is more than a paragraph, list or table. ``header_prior``
+    is below 1 within what may be the site's header. The counts are of its own text, without its children's.
+    """
 
     parent: int
     tag: str
-    label: str
+    kind: str = ""
+    label: str = ""
+    classes: str = ""
+    prior: float = 1.0
+    container: int = 0
     in_article: bool = False
-    is_aside: bool = False
-    named_aside: bool = False
-    has_title: bool = False
+    in_main: bool = False
+    is_header: bool = False
+    header_prior: float = 1.0
     n_chars: int = 0
     n_link_chars: int = 0
+    n_heading_chars: int = 0
     style: list[str] = field(default_factory=list)
 
+    def is_like(self, other: Node) -> bool:
+        """Whether two elements are siblings that the author has marked as being of one kind."""
+        is_marked = bool(self.classes) or self.tag == "section"
+        return is_marked and (self.parent, self.tag, self.classes) == (other.parent, other.tag, other.classes)
+
+
+def _name_prior(name: str, may_be_topic: bool) -> float:
+    """What one class or id says. An id that ``may_be_topic`` is often just the words of a heading."""
+    words = [part.lower() for part in _NAME_PART.findall(name)]
+    others = set(words) - _SIDE_NAMES - _AMBIGUOUS_NAMES
+    if others == set(words) or words[0] in _STATE_PREFIXES:
+        return 1.0
+    is_plain = others <= _FILLER_NAMES or not (may_be_topic or _SIDE_NAMES.isdisjoint(words))
+    return NAMED_ASIDE if is_plain else DOUBTFUL
+
+
+def _prior(tag: str, values: dict[str, str]) -> float:
+    if tag in _CONTROL_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        return 0.0
+    if tag in _SIDE_TAGS or values.get("role") in _SIDE_ROLES:
+        return TAGGED_ASIDE
+    priors = [_name_prior(name, False) for name in values.get("class", "").split()]
+    if "id" in values and tag not in _HEADING_LEVELS:
+        priors.append(_name_prior(values["id"], tag == "section"))
+    return min(priors + [NAMED_ASIDE if tag == "form" else 1.0])
+
 
 class Page:
     """``nodes``, parents before their children, and ``blocks`` of ``node, text`` in page order.
 
-    Plain paragraphs, headings and list items are not nodes: their text belongs to the layout element around them.
+    Headings, plain paragraphs and list items are not nodes: their text belongs to the layout element around them.
+    ``headings`` has the level of each block that is one, and ``title`` is that of the page's head.
     """
 
     def __init__(self, html: str | None) -> None:
-        self.nodes, self.blocks = [Node(-1, "body", "")], []
+        self.nodes, self.blocks, self.headings, self.title = [Node(-1, "body")], [], {}, ""
         self._open, self._n_open, self._siblings = [("", 0)], Counter(), Counter()
-        self._pieces, self._held, self._in_link = [], [], False
+        self._pieces, self._held, self._in_link, self._level = [], [], False, 0
         html, done = html or "", 0
         for token in _TOKEN.finditer(html):
             if token.start() > done:
                 self._add_text(html[done : token.start()])
             done = token.end()
-            _, closing, tag, attributes = token.groups()
+            raw, closing, tag, attributes = token.groups()
             if closing:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw and raw.lower() == "title" and not self.title:
+                self.title = " ".join(unescape(token[0].partition(">")[2].rpartition("</")[0]).split())
         self._add_text(html[done:])
         self._end_block()
 
+    def lineage(self, number: int) -> list[int]:
+        """A node and its ancestors, innermost first."""
+        chain = [number]
+        while chain[-1]:
+            chain.append(self.nodes[chain[-1]].parent)
+        return chain
+
+    def blocks_within(self, numbers: list[int]) -> range:
+        """The blocks from the first to the last of those that lie in any of some nodes or below them."""
+        inside = set(numbers)
+        for number in range(min(numbers) + 1, len(self.nodes)):
+            if self.nodes[number].parent in inside:
+                inside.add(number)
+        places = [place for place, (number, _) in enumerate(self.blocks) if number in inside]
+        return range(places[0], places[-1] + 1) if places else range(0)
+
+    def link_shares(self) -> list[float]:
+        """How much of the text in each node and below it is that of links."""
+        totals = [[node.n_link_chars, node.n_chars] for node in self.nodes]
+        for node, (n_link_chars, n_chars) in zip(self.nodes[:0:-1], totals[:0:-1]):
+            totals[node.parent][0] += n_link_chars
+            totals[node.parent][1] += n_chars
+        return [n_link_chars / max(n_chars, 1) for n_link_chars, n_chars in totals]
+
     def _add_text(self, text: str) -> None:
         text = unescape(text)
         self._pieces.append(text)
         node, size = self.nodes[self._open[-1][1]], len(text.strip())
         node.n_chars += size
         node.n_link_chars += size * self._in_link
+        node.n_heading_chars += size * (self._level > 0)
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append((self._open[-1][1], text))
+                node = self.nodes[number := self._open[-1][1]]
+                if self._level:
+                    self.headings[len(self.blocks)] = self._level
+                    if number and node.n_chars == node.n_heading_chars and _COMMENTS_HEADING.fullmatch(text):
+                        node.prior = min(node.prior, NAMED_ASIDE)
+                self.blocks.append((number, text))
             self._pieces = []
 
     def _end(self, tag: str) -> None:
@@ -98,6 +183,7 @@ class Page:
             self._open.pop()
             self._n_open[closed] -= 1
             self._in_link &= closed != "a"
+            self._level *= closed not in _HEADING_LEVELS
             if closed == tag:
                 break
 
@@ -122,11 +208,11 @@ class Page:
             self._end("a")
             self._in_link = "href" in attributes.lower()
         number = self._open[-1][1]
-        if tag in _LAYOUT_TAGS or tag in _SIDE_TAGS or (attributes and not _ONLY_LINK.fullmatch(attributes)):
+        if tag in _LAYOUT_TAGS or tag in _CONTROL_TAGS or (attributes and not _ONLY_LINK.fullmatch(attributes)):
             number = self._add_node(number, tag, attributes, is_block)
         elif is_block:
             self._add_style(number, tag)
-        self.nodes[number].has_title |= tag == "h1"
+        self._level = _HEADING_LEVELS.get(tag, 0 if is_block else self._level)
         self._open.append((tag, number))
         self._n_open[tag] += 1
 
@@ -138,21 +224,22 @@ class Page:
     def _add_node(self, parent: int, tag: str, attributes: str, is_block: bool) -> int:
         """Open a node and return its number, or that of ``parent`` for an element that is just part of the text."""
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = [part.lower() for part in _NAME_PART.findall(f"{values.get('class', '')} {values.get('id', '')}")]
-        role, in_article = values.get("role"), self.nodes[parent].in_article
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_aside = tag in _SIDE_TAGS or role in _SIDE_ROLES or is_hidden
-        is_header = not in_article and (tag == "header" or "header" in names)
-        named_aside = tag == "form" or is_header or not _SIDE_NAMES.isdisjoint(names)
-        if not (is_aside or named_aside or tag in _LAYOUT_TAGS or (is_block and names)):
+        names = {part.lower() for part in _NAME_PART.findall(f"{values.get('class', '')} {values.get('id', '')}")}
+        prior, above, number = _prior(tag, values), self.nodes[parent], len(self.nodes)
+        if not (prior < DOUBTFUL or tag in _LAYOUT_TAGS or (is_block and names and tag not in _HEADING_LEVELS)):
             return parent
-        kind = " ".join([tag, *sorted(set(names))])
+        kind = " ".join([tag, *sorted(names)])
         self._siblings[parent, kind] += 1
         self._add_style(parent, kind)
-        tag = "main" if role == "main" else tag
-        label, in_article = f"{kind} {self._siblings[parent, kind]}", in_article or tag in ("article", "main")
-        self.nodes.append(Node(parent, tag, label, in_article, is_aside, named_aside))
+        tag = "main" if values.get("role") == "main" else tag
+        is_header = tag in ("header", "hgroup") or "header" in names
+        node = Node(parent, tag, kind, f"{kind} {self._siblings[parent, kind]}", values.get("class", ""), prior)
+        node.container = number if tag in CONTAINER_TAGS else above.container
+        node.in_article, node.in_main = above.in_article or tag == "article", above.in_main or tag == "main"
+        node.is_header = is_header
+        node.header_prior = min(above.header_prior, (0.1 if parent else TAGGED_ASIDE) if is_header else 1)
+        self.nodes.append(node)
         if not is_block:
             self._held.append(self._pieces)
             self._pieces = []
-        return len(self.nodes) - 1
+        return number

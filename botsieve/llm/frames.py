@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.operators.joins import screen
 from botsieve.session import cut_lineage, session_options
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -51,6 +52,15 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     return keyed.join(findings.withColumnRenamed("key", name), name, "left").drop(name)
 
 
+def attach_rare(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+    """``attach`` for stored findings that most rows lack. Those rows are scanned a second time instead of shuffled."""
+    name = unused_name(rows, "row_key")
+    added, findings = findings.drop("key").schema, findings.withColumnRenamed("key", name)
+    candidates, others = screen(rows.withColumn(name, key).drop(*added.names), findings, [name])
+    nothing = {field.name: F.lit(None).cast(field.dataType) for field in added}
+    return candidates.join(findings, name, "left").drop(name).union(others.drop(name).withColumns(nothing))
+
+
 def _keep_one_copy(copies: DataFrame, key: str) -> DataFrame:
     """Set ``kept`` on one row of each ``key``. The rows are numbered where they lie, so no task needs all of a key."""
     place = unused_name(copies, "place")

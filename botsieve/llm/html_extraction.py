@@ -1,193 +1,104 @@
-"""Main text of web pages by a site style tree (Yi, Liu and Li, 2003).
-
-The layout trees of a host's pages are merged by the path to each node. A node that is laid out and worded alike on
-many pages has little entropy, and is part of the site's template. The merged tree is a table with a row per node, so
-no host is ever held in one place; each page is then pruned with the figures of its own nodes.
-
-Entropy cannot tell an article from comments or from adverts that change with every page, and says nothing about a host
-with one page. A node's importance is therefore also scaled down by its share of link text and by markup that sets it
-aside.
-"""
+"""Main text of web pages: merge each host's pages into a style tree, and prune every page by it."""
 
 from __future__ import annotations
 
 import hashlib
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.llm.article import Figures, main_text
 from botsieve.llm.dom import Page
-from botsieve.llm.frames import attach, row_key, settle, unused_name
+from botsieve.llm.frames import attach, attach_rare, row_key, settle, unused_name
+from botsieve.llm.style_tree import build_style_tree
 from botsieve.operators.joins import skew_join
+from botsieve.session import work_folder
+from botsieve.sources.tables import write_table
+from botsieve.stores.files import Folder
 
-ATTENUATION = 0.9
-ASIDE_WEIGHT = 0.1
-
-_NUMBER = re.compile(r"[0-9]+")
-_OUTLINE = (
-    "story BIGINT, nodes ARRAY<STRUCT<node: BIGINT, style: BIGINT, texts: ARRAY<STRUCT<text: BIGINT, size: BIGINT>>>>"
-)
-_TEXT = pa.struct([("text", pa.int64()), ("size", pa.int64())])
-_NODE = pa.struct([("node", pa.int64()), ("style", pa.int64()), ("texts", pa.list_(_TEXT))])
-_UNSEEN = {"n_styles": 1, "presentation": 1.0, "content": 1.0}
+_OUTLINE = "story BIGINT, nodes ARRAY<STRUCT<node: BIGINT, style: BIGINT, n_chars: BIGINT, text: STRING>>"
+_NODE = pa.struct([("node", pa.int64()), ("style", pa.int64()), ("n_chars", pa.int64()), ("text", pa.string())])
 
 
-def _hash(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
+def _hash(*values: object) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(map(str, values)).encode(), digest_size=8).digest(), signed=True)
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def _paths(page: Page, host: str | None) -> list[int]:
+def node_paths(page: Page, host: str | None) -> list[int]:
     """Each node's place in its host's tree."""
     paths = [_hash(host or "")]
     for node in page.nodes[1:]:
-        paths.append(_hash(f"{paths[node.parent]} {node.label}"))
+        paths.append(_hash(paths[node.parent], node.label))
     return paths
 
 
+def _story(page: Page, host: str) -> int:
+    """A hash that the copies of a page share whatever adverts they show: its titles and its longest block."""
+    texts = [text for _, text in page.blocks]
+    if page.headings:
+        texts = [page.title, max(texts, key=len), *(texts[block] for block in page.headings)]
+    return _hash(host, *texts)
+
+
 def _outline(html: str | None, host: str) -> tuple:
-    """A page's nodes with hashes of their style and texts, and a hash of its story, which its copies share."""
     page = Page(html)
-    texts = [{} for _ in page.nodes]
-    for node, text in page.blocks:
-        texts[node][_hash(_NUMBER.sub("0", text) if len(text) < 200 else text)] = len(text)
-    longest = max((text for _, text in page.blocks), key=len, default="")
-    title = next((text for node, text in page.blocks if page.nodes[node].has_title), "")
-    styles = [_hash(str(node.style)) for node in page.nodes]
-    return _hash(f"{host} {title} {longest}"), list(zip(_paths(page, host), styles, (list(t.items()) for t in texts)))
+    texts = [[] for _ in page.nodes]
+    for number, text in page.blocks:
+        texts[number].append(text)
+    nodes = zip(node_paths(page, host), page.nodes, texts)
+    return _story(page, host), [(path, _hash(*node.style), node.n_chars, " ".join(own)) for path, node, own in nodes]
+
 
+def outline_pages(pages: DataFrame) -> DataFrame:
+    """``key, row, story, nodes`` for each page that has a host. ``row`` is stable only once the result is stored."""
 
-def _outlines(pages: DataFrame) -> DataFrame:
     @F.arrow_udf(_OUTLINE)
     def outline(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
         found = [_outline(html.as_py(), host.as_py()) for html, host in zip(htmls, hosts)]
         return pa.array(found, pa.struct([("story", pa.int64()), ("nodes", pa.list_(_NODE))]))
 
     keyed = pages.select(row_key("page_id", "url", "html").alias("key"), "html", _host().alias("host"))
-    return keyed.where("host != ''").select("key", outline("html", "host").alias("found")).select("key", "found.*")
+    outlined = keyed.where("host != ''").select("key", outline("html", "host").alias("found"))
+    return outlined.select("key", F.monotonically_increasing_id().alias("row"), "found.*")
 
 
-def _style_tree(outlines: DataFrame) -> DataFrame:
-    """``node, n_styles, presentation, content`` for every node that two stories have, with entropies to base ``n``.
+def merge_outlines(outlines: DataFrame) -> DataFrame:
+    """The style tree of stored outlines, to which the copies of a story count once."""
+    copied = outlines.groupBy(F.col("story").alias("key")).agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    marked = attach_rare(outlines, F.col("story"), settle(copied.where("first < last")))
+    return build_style_tree(marked.where("first IS NULL OR first = row").select(F.inline("nodes")))
 
-    ``presentation`` is the entropy of the node's styles. ``content`` is one minus the mean entropy of its texts over
-    the pages, weighted by length: 1 if every text is on one page only, and 0 if every page has them all.
-    """
-    nodes = outlines.groupBy("story").agg(F.min("nodes").alias("nodes")).select(F.inline("nodes"))
-    styles = (
-        nodes.groupBy("node", "style")
-        .agg(F.count("*").alias("n"))
-        .groupBy("node")
-        .agg(F.expr("sum(n) AS n_pages"), F.expr("count(*) AS n_styles"), F.expr("sum(n * ln(n)) / sum(n) AS sameness"))
-    )
-    texts = (
-        nodes.select("node", F.inline("texts"))
-        .groupBy("node", "text")
-        .agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-        .groupBy("node")
-        .agg(F.expr("sum(size * ln(n)) / sum(size) AS spread"))
-    )
-    return styles.where("n_pages > 1").join(texts, "node", "left").selectExpr(
-        "node",
-        "n_styles",
-        "round(1 - sameness / ln(n_pages), 9) AS presentation",
-        "round(1 - coalesce(spread, 0) / ln(n_pages), 9) AS content",
-    )
-
-
-def _weights(page: Page) -> list[float]:
-    """``ASIDE_WEIGHT`` within elements that the markup sets aside, and 1 elsewhere.
-
-    A mere name does not count for a wrapper of the whole article, such as ``class="with-sidebar"``.
-    """
-    prose = [node.n_chars - node.n_link_chars for node in page.nodes]
-    titled = [node.has_title for node in page.nodes]
-    holds_main = [node.tag == "main" for node in page.nodes]
-    for number in range(len(page.nodes) - 1, 0, -1):
-        parent = page.nodes[number].parent
-        prose[parent] += prose[number]
-        titled[parent] |= titled[number]
-        holds_main[parent] |= holds_main[number]
-    weights = [1.0]
-    for number, node in enumerate(page.nodes[1:], 1):
-        is_wrapper = holds_main[number] or (titled[number] and 2 * prose[number] > prose[0])
-        weights.append(ASIDE_WEIGHT if node.is_aside or (node.named_aside and not is_wrapper) else weights[node.parent])
-    return weights
-
-
-def _importances(page: Page, figures: list[dict], weights: list[float]) -> list[float]:
-    """The composite importance of each node: the more styles it has, the more their entropy counts beside its content.
-
-    A branch goes if all its nodes are unimportant, and an important node keeps only its own text.
-    """
-    importances = []
-    for node, known, weight in zip(page.nodes, figures, weights):
-        from_content = ATTENUATION ** known["n_styles"]
-        variety = known["presentation"] if known["content"] else 0.0
-        composite = from_content * known["content"] + (1 - from_content) * variety
-        importances.append(composite * weight * (1 - node.n_link_chars / max(node.n_chars, 1)))
-    return importances
-
-
-def _lineage(page: Page, number: int) -> list[int]:
-    """A node and its ancestors, innermost first."""
-    chain = [number]
-    while chain[-1]:
-        chain.append(page.nodes[chain[-1]].parent)
-    return chain
-
-
-def _main_text(page: Page, figures: list[dict], min_importance: float) -> str:
-    """Drop the unimportant nodes, and whatever lies outside the branch that holds the article."""
-    nodes, weights = page.nodes, _weights(page)
-    importances = _importances(page, figures, weights)
-    is_kept = [importance >= min_importance for importance in importances]
-    is_declared = [node.in_article and weight == 1 for node, weight in zip(nodes, weights)]
-    eligible = [n for n, node in enumerate(nodes) if node.n_chars and (is_kept[n] or is_declared[n])]
-    if not eligible:
-        return ""
-    core = max(eligible, key=lambda n: (nodes[n].in_article, is_kept[n], nodes[n].n_chars * importances[n]))
-    is_kept[core], above = True, _lineage(page, core)
-    marked = [n for tag in ("article", "main") for n in reversed(above) if nodes[n].tag == tag]
-    titles = [n for n, node in enumerate(nodes) if node.has_title and is_kept[n]]
-    root = marked[0] if marked else 0
-    if titles:
-        with_title = set(_lineage(page, min(titles, key=lambda n: abs(n - core))))
-        common = next(n for n in above if n in with_title)
-        root = min(root, common) if marked else common
-    inside = [False] * len(nodes)
-    for number, node in enumerate(nodes):
-        inside[number] = number == root or (number > root and inside[node.parent])
-    return " ".join(text for number, text in page.blocks if inside[number] and is_kept[number])
-
-
-def extract_main_text(pages: DataFrame, min_importance: float = 0.3) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, min_importance: float = 0.15) -> DataFrame:
     """Add ``text`` to ``page_id, url, html``: the blocks of the article in page order, joined by single spaces.
 
+    A branch of the article is removed if it has less than ``min_importance`` of the article's own importance.
+
     Null and empty pages give an empty text, and pages of any length or depth are read whole. A page without a host is
     judged by itself. Copies of a story and repeated rows count once towards the tree, and rows with null or repeated
     ids get the text of their own page. Of equally likely articles the first wins. A column ``text`` is replaced, all
     others pass through, and no rows give no rows.
     """
-    outlines = settle(_outlines(pages))
-    tree = _style_tree(outlines)
-    places = outlines.select("key", F.explode("nodes.node").alias("node"))
-    name = unused_name(pages, "figures")
-    by_page = skew_join(places, tree, ["node"]).groupBy("key").agg(F.collect_set(F.struct(*tree.columns)).alias(name))
+    scratch = Folder(pages.sparkSession, work_folder(pages.sparkSession, None, "pages"))
+    outlines = write_table(outline_pages(pages), scratch / "outlines", {"compression": "zstd"})
+    tree, name = settle(merge_outlines(outlines)), unused_name(pages, "figures")
+    places = skew_join(outlines.select("key", F.explode("nodes.node").alias("node")), tree, ["node"])
+    by_page = settle(places.groupBy("key").agg(F.collect_set(F.struct(*tree.columns)).alias(name)))
+    scratch.remove("outlines")
 
     @F.arrow_udf("string")
     def prune(htmls: pa.Array, hosts: pa.Array, figures: pa.Array) -> pa.Array:
         texts = []
         for html, host, rows in zip(htmls, hosts, figures):
-            page, known = Page(html.as_py()), {row["node"]: row for row in rows.as_py() or []}
-            own = [known.get(path, _UNSEEN) for path in _paths(page, host.as_py())]
-            texts.append(_main_text(page, own, min_importance))
+            page, known = Page(html.as_py()), {row.pop("node"): Figures(**row) for row in rows.as_py() or []}
+            own = [known.get(path, Figures()) for path in node_paths(page, host.as_py())]
+            texts.append(main_text(page, own, min_importance))
         return pa.array(texts, pa.string())
 
-    joined = attach(pages, row_key("page_id", "url", "html"), settle(by_page))
+    joined = attach(pages, row_key("page_id", "url", "html"), by_page)
     return joined.withColumn("text", prune("html", _host(), name)).drop(name)

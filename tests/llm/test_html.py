@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
+from botsieve.llm import style_tree
+from botsieve.llm.article import Figures, main_text
 from botsieve.llm.dom import Page
-from botsieve.llm.html_extraction import extract_main_text
+from botsieve.llm.frames import settle
+from botsieve.llm.html_extraction import extract_main_text, merge_outlines, node_paths, outline_pages
 from tests.llm.corpus import documents, picked
 from tests.support import assert_same_rows
 
@@ -68,5 +74,102 @@ def test_markup_sets_aside_what_changes_with_every_page_and_odd_rows_get_their_o
     assert_same_rows(actual, [(*case, "extra") for case in cases])
 
 
+TITLE, LEAD, BODY, NOISE = "A title", sentence(1), " ".join(map(sentence, range(2, 8))), sentence(9)
+STORY, WHOLE = f"<p>{LEAD}</p><p>{BODY}</p>", f"{TITLE} {LEAD} {BODY}"
+MENU = "<a href=/>Home</a> <a href=/about>About us</a>"
+LONE_PAGES = {
+    "topic in a class": (f"<div>{MENU}</div><article class='post tag-social-media'><h2>{TITLE}</h2>{STORY}", WHOLE),
+    "longer comments": (
+        f"<div class='post has-comments'><h1>{TITLE}</h1>{STORY}</div><div id=comments><p>{NOISE * 40}</div>",
+        WHOLE,
+    ),
+    "a name that the prose overrules": (f"<h1>{TITLE}</h1><div class=comment>{STORY}</div><div>{MENU}</div>", WHOLE),
+    "a page within a form": (f"<form><nav>{MENU}</nav><div><h1>{TITLE}</h1>{STORY}</div><footer>{NOISE}</form>", WHOLE),
+    "parts with telling names": (
+        f"<article><h1>{TITLE}</h1>{STORY}<section id=related-work><p>Earlier.</section>"
+        "<h2 id=market-share>Share</h2><ul><li><a href=/1>Cited one</a><li><a href=/2>Cited two</a></ul>"
+        f"<div class=related-posts>{NOISE}</div><div class=ad-leaderboard>{NOISE}</div></article>",
+        f"{WHOLE} Earlier. Share Cited one Cited two",
+    ),
+    "header and unnamed comments in main": (
+        f"<main><header><h1>Site</h1><p>Its motto</header><div class=a><h2>{TITLE}</h2>{STORY}</div>"
+        f"<div class=b>{f'<div class=c><p>{NOISE}</div>' * 20}</div></main>",
+        WHOLE,
+    ),
+    "story directly in main": (
+        f"<main><header>Site</header><h1>{TITLE}</h1>{STORY}<div><h3>2 responses</h3><p>{NOISE}</div></main>",
+        WHOLE,
+    ),
+    "sections without an article": (
+        f"<div>{NOISE}</div><div><header><h1>{TITLE}</h1></header><section>{LEAD}</section><section>{BODY}</section>"
+        f"<table><tr><th>Price<td>3</table></div><div>{NOISE}</div>",
+        f"{WHOLE} Price 3",
+    ),
+    "paragraphs without a title": (f"<div>{MENU}</div><div class=p>{LEAD}</div><div class=p>{BODY}", f"{LEAD} {BODY}"),
+    "a table for layout": (f"<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{STORY}<td>{NOISE}</table>", WHOLE),
+    "an empty article": (f"<div class=ad>{NOISE}</div><article></article><footer>{NOISE}</footer>", ""),
+    "the first of equals": (f"<article>{LEAD}</article><article>{NOISE}</article>", LEAD),
+}
+
+
+@pytest.mark.parametrize("name", LONE_PAGES)
+def test_a_lone_page_gives_its_whole_article_and_nothing_else(name):
+    html, expected = LONE_PAGES[name]
+    page = Page(html)
+    assert main_text(page, [Figures()] * len(page.nodes), 0.15) == expected
+
+
+def sites() -> list[tuple[str, str, str]]:
+    """``host, html, article`` for three hosts, on none of which markup alone finds the article."""
+    pages = []
+    for n in range(5):
+        story, terms = f"{sentence(n)} {sentence(n + 50)}", " ".join(map(sentence, range(-20, 0)))
+        lead = f"Revenue rose {n + 3} percent to {100 + n} million."
+        prices = f"<table><tr><th>Item<th>Price<tr><td>Tea<td>{n}.50</table>"
+        parts = f"<h1>Report {n}</h1><p class=lead>{lead}</p><p>{story}</p>{prices}<p class=q>{sentence(-30)}</p>"
+        pages.append(("figures.example", f"<article>{parts}", f"Report {n} {lead} {story} Item Price Tea {n}.50"))
+        short = story if n else "Brief."
+        boxes = [MENU, sentence(n + 70)[:20], short, f"{terms} Page {n}."]
+        pages.append(("plain.example", "".join(f"<div>{box}</div>" for box in boxes), short))
+        misnamed = f"<article><p>{sentence(-40) * 3}</article><div class=x><h2>Day {n}</h2><p>{story}</div>"
+        pages.append(("misleading.example", misnamed, f"Day {n} {story}"))
+    return pages
+
+
+def test_the_tree_finds_articles_that_markup_does_not_and_keeps_text_whose_figures_change(spark):
+    rows = [(at, f"//{host}/", html) for at, (host, html, _) in enumerate(sites())]
+    rows += [(100 + at, None, html) for at, _, html in rows]
+    texts = dict(picked(extract_main_text(documents(spark, rows, PAGES)), "page_id", "text"))
+    for at, (_, _, article) in enumerate(sites()):
+        assert texts[at] == article != texts[100 + at]
+
+
+def test_the_entropies_equal_a_plain_computation(spark, monkeypatch):
+    monkeypatch.setattr(style_tree, "CHARS_PER_SLOT", 100)
+    monkeypatch.setattr(style_tree, "FAN_OUT", 3)
+    generator, pages, merged = random.Random(1), [page[:2] for page in sites()], defaultdict(list)
+    for n in range(30):
+        words = " ".join(generator.choices("a B c d e f g h".split(), range(1, 9), k=generator.randrange(1, 30)))
+        pages.append(("varied.example", f"<div><p>{words} {n}</p>{'<ul><li>x</ul>' * (n % 3 == 0)}</div>"))
+    for host, html in pages:
+        page = Page(html)
+        for number, path in enumerate(node_paths(page, host)):
+            text = " ".join(text for owner, text in page.blocks if owner == number)
+            merged[path].append((tuple(page.nodes[number].style), Counter(re.findall("[a-z0-9]+", text.lower()))))
+
+    def entropy(counts: list[int], base: int) -> float:
+        return -sum(count / sum(counts) * math.log(count / sum(counts), base) for count in counts if count)
+
+    rows = [(at, f"//{host}/", html) for at, (host, html) in enumerate(pages + pages[:7])]
+    tree = merge_outlines(settle(outline_pages(documents(spark, rows, PAGES).repartition(4))))
+    found = {node: figures for node, *figures in picked(tree, "node", "n_styles", "presentation", "content")}
+    assert found.keys() == merged.keys()
+    for path, seen in merged.items():
+        styles, totals = Counter(style for style, _ in seen), sum((bag for _, bag in seen), Counter())
+        spread = sum(n * entropy([bag[word] for _, bag in seen], len(seen)) for word, n in totals.items())
+        plain = [len(styles), entropy(list(styles.values()), len(seen)), 1 - spread / max(totals.total(), 1)]
+        assert found[path] == pytest.approx(plain, abs=1e-4)
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []
