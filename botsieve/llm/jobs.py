@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.decontamination import mark_contamination
 from botsieve.llm.exact_dedup import mark_exact_duplicates, squeeze_blanks
+from botsieve.llm.factorization import Machine
 from botsieve.llm.frames import text_of
 from botsieve.llm.html_extraction import extract_main_text
 from botsieve.llm.license_scan import find_licenses
@@ -19,7 +20,7 @@ from botsieve.llm.sharding import assign_shards
 from botsieve.llm.substring_dedup import remove_repeated_spans
 from botsieve.llm.token_files import ids_crc32, read_token_files, write_token_files
 from botsieve.llm.tokens import token_pieces
-from botsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from botsieve.llm.toxicity import score_toxicity, train_toxicity_model
 from botsieve.session import work_folder
 from botsieve.sources.tables import table_path
 
@@ -37,7 +38,7 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> Machine:
     """Train on those of ``docs`` that the folder has labels for and that are not held out."""
     return train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
 

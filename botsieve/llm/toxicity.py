@@ -1,193 +1,105 @@
-"""A toxicity classifier: a factorization machine (Rendle, 2010) over hashed terms.
+"""A toxicity classifier: a factorization machine over hashed terms.
 
-Besides a weight, every term has a short vector, and two terms in one text add the dot product of their vectors to its
-score. So an insult next to a group's name can count although each is harmless alone, which no sum of weights can say.
+An insult next to a group's name can count although each is harmless alone, which no sum of weights can say.
 
-Terms are lower-cased words and their beginnings, which stand for stems in any language. A term counts once however
-often it occurs, so a few abusive words are not diluted by a long text.
+Terms are lower-cased words and their beginnings, which stand for stems in any language, hashed into a space of fixed
+size. A term counts once, and gives one further term if it occurs again, so a few abusive words are not diluted by a
+long text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.llm.factorization import Fitting, Machine, fit, sigmoid
 from botsieve.llm.frames import settle
-from botsieve.llm.words import LETTERS_AND_DIGITS, Words, look_up, run_starts, text_slices
+from botsieve.llm.words import LETTERS_AND_DIGITS, Words, offsets_of, run_starts, text_slices
 
 STEM_BYTES = (4, 6)
+HASH_BITS = 26
 
-_ROWS_AT_ONCE = 256
-_COUNTING_BYTES = 4 << 20
+# Flipping these bits of a term gives the term for its repetition.
+_AGAIN = 0x2AAAAAA
+_FITTED = "shard BIGINT, bias DOUBLE, terms ARRAY<BIGINT>, weights ARRAY<DOUBLE>, vectors ARRAY<DOUBLE>"
+_UNTRAINED = Machine(-np.log(2), np.empty(0, np.int64), np.empty(0), np.empty((0, 0)))
 
 
 @dataclass(frozen=True)
-class Training:
-    """How a model is fitted. It sees at most ``max_rows`` labelled rows, each as ``max_terms`` bits.
+class Training(Fitting):
+    """How a model is trained. It sees at most ``max_rows`` labelled rows, chosen by a hash, with all their terms.
 
-    The rows are chosen by a hash of their id. The terms are those most clearly tied to a label, by a likelihood-ratio
-    statistic of at least ``min_evidence`` (10.8 arises by chance once in a thousand).
+    Tasks fit one machine to each shard of about ``terms_per_shard`` terms, and the model is their average.
     """
 
     max_rows: int = 50_000
-    max_terms: int = 2048
-    min_evidence: float = 10.8
-    factors: int = 8
-    steps: int = 1500
-    learning_rate: float = 0.05
-    dropout: float = 0.3
-    weight_penalty: float = 4.0
-    factor_penalty: float = 10.0
+    terms_per_shard: int = 4_000_000
 
 
-def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
+def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each text, one text after another, and how many each has."""
     words = Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
-    return words, [words.hashes(size).view(np.int64) for size in (None, *STEM_BYTES)]
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint64) << HASH_BITS, words.counts)
+    held = np.sort(np.concatenate([owners | words.hashes(size) >> (64 - HASH_BITS) for size in (None, *STEM_BYTES)]))
+    held = np.sort(np.concatenate([held[run_starts(held)], held[1:][held[1:] == held[:-1]] ^ _AGAIN]))
+    held = held[run_starts(held)].view(np.int64)
+    return (held % (1 << HASH_BITS)).astype(np.int32), np.bincount(held >> HASH_BITS, minlength=len(texts))
 
 
-def _presence(terms: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Which of the sorted ``terms`` each text holds, as matrices of a bounded number of rows."""
-    for part in text_slices(texts):
-        for start in range(0, len(part), 8 * _ROWS_AT_ONCE):
-            words, kinds = _terms(part[start : start + 8 * _ROWS_AT_ONCE])
-            present = np.zeros((len(words.counts), len(terms)), bool)
-            for hashes in kinds:
-                places, columns = look_up(terms, hashes)
-                present[words.owners(places), columns] = True
-            yield present
+def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``example, label, terms``, where ``example`` is a hash of a row's id and text."""
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("example"), "text")
+    labelled = texts.drop("text").distinct().join(known, "doc_id").drop("doc_id")
+    chosen = settle(labelled.orderBy("example", "label").limit(max_rows))
 
+    @F.arrow_udf("array<int>")
+    def terms_of(some: pa.Array) -> pa.Array:
+        rows = map(hashed_terms, text_slices(some))
+        return pa.concat_arrays([pa.ListArray.from_arrays(offsets_of(lengths), terms) for terms, lengths in rows])
 
-def _logits(present: np.ndarray, bias: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    pairwise = np.square(present @ factors).sum(axis=1) - present @ np.square(factors).sum(axis=1)
-    return bias + present @ weights + pairwise / 2
+    return texts.join(F.broadcast(chosen), "example").select("example", "label", terms_of("text").alias("terms"))
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The hashes of the chosen terms, sorted, and the machine's parameters for them."""
-
-    terms: np.ndarray
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
-
-    def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts get that of a text without known terms."""
-
-        @F.arrow_udf("double")
-        def probability(texts: pa.Array) -> pa.Array:
-            parts = (present.astype(np.float64) for present in _presence(self.terms, texts))
-            logits = [_logits(present, self.bias, self.weights, self.factors) for present in parts]
-            return pa.array(_sigmoid(np.concatenate([[], *logits])))
-
-        return probability(text)
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each label hold each term, combined within a few megabytes of text."""
-    for batch in batches:
-        for label in (0, 1):
-            for texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label)), _COUNTING_BYTES):
-                words, kinds = _terms(texts)
-                by_word = np.stack(kinds, axis=1)
-                held = (np.sort(by_word[start:end], axis=None) for start, end in zip(words.first, words.first[1:]))
-                terms, counts = np.unique(np.concatenate([row[run_starts(row)] for row in held]), return_counts=True)
-                yield pa.record_batch([terms, counts * (1 - label), counts * label], ["term", "clean", "toxic"])
-
-
-def _choose_terms(sample: DataFrame, training: Training) -> np.ndarray:
-    n_rows, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-
-    def fit(hits: Column, misses: Column) -> Column:
-        """The log-likelihood of so many hits and misses at their own rate."""
-        return sum(F.when(n > 0, n * F.log(n / (hits + misses))).otherwise(0.0) for n in (hits, misses))
-
-    counts = sample.mapInArrow(_count_terms, "term BIGINT, clean BIGINT, toxic BIGINT").groupBy("term")
-    toxic, clean, all_toxic, all_clean = F.sum("toxic"), F.sum("clean"), F.lit(n_toxic), F.lit(n_rows - n_toxic)
-    evidence = 2 * (fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(all_toxic, all_clean))
-    telling = counts.agg(evidence.alias("evidence")).where(F.col("evidence") >= training.min_evidence)
-    best = telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
-    return np.sort(best.toArrow()["term"].to_numpy())
-
-
-def _log_ratios(bits: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """The logarithm of how much likelier a toxic text is to hold each term than a clean one."""
-    held = [np.unpackbits(bits[labels == label], axis=1, count=n_terms).sum(axis=0) for label in (0, 1)]
-    clean, toxic = ((held[label] + (labels == label).mean()) / ((labels == label).sum() + 1) for label in (0, 1))
-    return np.log(toxic / clean)
-
-
-def _fit(terms: np.ndarray, bits: np.ndarray, labels: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise log loss by Adam, with terms hidden at random so that none leans on those that it usually comes with.
-
-    The more one-sided a term is, the less its weight is held back, as in Wang and Manning's NBSVM (2012).
-    """
-    random = np.random.default_rng(0)
-    bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)])
-    weights, factors = np.zeros(len(terms)), random.normal(0, 0.02, (len(terms), training.factors))
-    if not len(terms):
-        return ToxicityModel(terms, bias, weights, factors)
-    restraint = training.weight_penalty / (np.square(_log_ratios(bits, labels, len(terms))) + 0.01)
-    parameters = [bias, weights, factors]
-    moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-    for step in range(1, training.steps + 1):
-        rows = random.integers(len(labels), size=_ROWS_AT_ONCE)
-        present = np.unpackbits(bits[rows], axis=1, count=len(terms))
-        present = (present & (random.random(present.shape, np.float32) >= training.dropout)).astype(np.float64)
-        errors = (_sigmoid(_logits(present, *parameters)) - labels[rows]) / len(rows)
-        by_term = errors @ present
-        pairwise = present.T @ (errors[:, None] * (present @ factors)) - by_term[:, None] * factors
-        gradients = [
-            errors.sum(keepdims=True),
-            by_term + restraint * weights / len(labels),
-            pairwise + training.factor_penalty * factors / len(labels),
-        ]
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
-        for values, gradient, (mean, square) in zip(parameters, gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient * gradient - square)
-            values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel(terms, bias, weights, factors)
-
-
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Machine:
     """Fit a model to the texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    Null ids and labels are left out. An id with both labels counts as toxic, and every row with a labelled id is an
-    example. Other columns are ignored. Without examples, every text scores one third.
+    Null ids and labels are left out. An id with both labels counts as toxic, and every distinct row with a labelled id
+    is an example. Other columns are ignored. Without examples, every text scores one third.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    chosen = settle(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    terms = _choose_terms(sample, training)
+    examples = settle(_examples(docs, labels, training.max_rows).distinct())
+    n_shards = (examples.agg(F.sum(F.size("terms"))).first()[0] or 0) // training.terms_per_shard + 1
 
-    @F.arrow_udf("binary")
-    def term_bits(texts: pa.Array) -> pa.Array:
-        rows = [row.tobytes() for present in _presence(terms, texts) for row in np.packbits(present, axis=1)]
-        return pa.array(rows, pa.binary())
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        rows = shard.sort_by("example")
+        terms, lengths = pc.list_flatten(rows["terms"]).to_numpy(), pc.list_value_length(rows["terms"]).to_numpy()
+        machine = fit(terms, lengths, rows["label"].to_numpy(), training)
+        values = {**vars(machine), "vectors": machine.vectors.ravel()}
+        return pa.table({"shard": rows["shard"][:1], **{name: [value] for name, value in values.items()}})
 
-    encoded = sample.select(F.xxhash64("text").alias("order"), "label", term_bits("text").alias("bits"))
-    examples = encoded.orderBy("order", "label").limit(training.max_rows).toArrow()
-    bits = np.frombuffer(b"".join(examples["bits"].to_pylist()), np.uint8).reshape(len(examples), -(-len(terms) // 8))
-    return _fit(terms, bits, examples["label"].to_numpy(), training)
+    dealt = examples.withColumn("shard", F.pmod("example", F.lit(n_shards))).repartitionByRange(n_shards, "shard")
+    machines = []
+    for _, bias, terms, weights, vectors in sorted(dealt.groupBy("shard").applyInArrow(fit_shard, _FITTED).collect()):
+        shaped = np.reshape(vectors, (len(terms), training.factors))
+        machines.append(Machine(bias, np.array(terms, np.int64), np.array(weights), shaped))
+    return Machine.average(machines or [_UNTRAINED])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, and ``predicted``, which is 1 from ``threshold`` on and 0 below it.
+def score_toxicity(docs: DataFrame, model: Machine, threshold: float = 0.5) -> DataFrame:
+    """Add ``score``, the probability that a text is toxic, and ``predicted``: 1 from ``threshold`` on, and 0 below it.
 
     Only the text counts, read whole, so null ids and repeated rows need no care; null and empty texts score as texts
     without known terms. Columns with the added names are replaced, all others pass through, and no rows give no rows.
     """
-    scored = docs.withColumn("score", model.score("text"))
+
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        return pa.array(sigmoid(np.concatenate([model.logits(*hashed_terms(part)) for part in text_slices(texts)])))
+
+    scored = docs.withColumn("score", probability("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import random
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from botsieve.llm.toxicity import Training, score_toxicity, train_toxicity_model
+from botsieve.llm.factorization import FULL_PAIR_TERMS, Machine
+from botsieve.llm.toxicity import Training, hashed_terms, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, odd_documents, picked, prose
 
 LABELS = "doc_id BIGINT, toxic INT"
 
 
-def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
-    """Each insult is toxic only beside its own group, so no sum of weights separates the labels."""
-    generator = random.Random(1)
-    pairs = [(generator.choice(["vile", "foul", ""]), generator.choice(["elves", "orcs", ""])) for _ in range(2500)]
+@pytest.mark.parametrize("neither, best_sum", [([""], 0.92), ([], 0.6)])
+def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark, neither, best_sum):
+    """Each insult is toxic only beside its own group. If every text has both, no single term says anything."""
+    choose = random.Random(1).choice
+    pairs = [(choose(["vile", "foul", *neither]), choose(["elves", "orcs", *neither])) for _ in range(2500)]
     rows = [(at, f"{prose(at, 15, 200)} {insult} {group}") for at, (insult, group) in enumerate(pairs)]
     truth = [int(pair in [("vile", "elves"), ("foul", "orcs")]) for pair in pairs]
     docs, labels = documents(spark, rows), documents(spark, list(enumerate(truth))[:2000], LABELS)
@@ -24,8 +30,27 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
         scored = score_toxicity(docs.where("doc_id >= 2000"), train_toxicity_model(docs, labels, training))
         return sum(predicted == truth[at] for at, predicted in picked(scored, "doc_id", "predicted")) / 500
 
-    assert accuracy(Training()) > 0.99
-    assert accuracy(Training(factors=0)) < 0.92
+    assert accuracy(Training()) > 0.99 and accuracy(Training(terms_per_shard=12_000)) > 0.99
+    assert accuracy(Training(factors=0)) < best_sum
+
+
+def test_scores_equal_the_plain_sum_over_terms_and_pairs(spark):
+    texts = [prose(length, length, 150) for length in (0, 1, 2, 30, 200)]
+    draw, known = np.random.default_rng(1).normal, np.unique(hashed_terms(pa.array(texts))[0]).astype(np.int64)
+    machines = [
+        Machine(draw(), terms, draw(0, 0.2, len(terms)), draw(0, 0.1, (len(terms), 3)))
+        for terms in (known[::2], known[::3])
+    ]
+
+    def plain_logit(machine: Machine, text: str) -> float:
+        held = hashed_terms(pa.array([text]))[0].tolist()
+        places = [at for at, term in enumerate(machine.terms) if term in held]
+        pairs = sum(machine.vectors[a] @ machine.vectors[b] for a, b in combinations(places, 2))
+        return machine.bias + sum(machine.weights[places]) + pairs * FULL_PAIR_TERMS / max(len(held), FULL_PAIR_TERMS)
+
+    scored = score_toxicity(documents(spark, enumerate(texts)), Machine.average(machines))
+    expected = [1 / (1 + math.exp(-sum(plain_logit(machine, text) for machine in machines) / 2)) for text in texts]
+    assert [score for _, score in sorted(picked(scored, "doc_id", "score"))] == pytest.approx(expected)
 
 
 def test_odd_rows_and_labels(spark):
