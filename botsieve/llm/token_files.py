@@ -35,7 +35,7 @@ _INDEX = "file INT, first_doc_id BIGINT, last_doc_id BIGINT, n_documents BIGINT,
 
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 250
-_MAX_CACHED_WORDS = 1_500_000
+_MAX_CACHED_WORDS = 900_000
 
 # Steps of a tokenizer that treat a word alike whatever stands beside it, and splits that drop all white space.
 _WORDWISE_NORMALIZERS = (
@@ -56,7 +56,7 @@ _BLANK_DROPPING_SPLITS = (
 class OrcLayout:
     """A file holds the ids of about ``text_bytes_per_file`` of text. Stripes and row groups divide it further."""
 
-    text_bytes_per_file: int = 128 << 20
+    text_bytes_per_file: int = 64 << 20
     stripe_bytes: int = 16 << 20
     rows_per_group: int = 1000
     false_positive_rate: float = 0.01
@@ -170,6 +170,7 @@ def write_token_files(
                 lists = pa.ListArray.from_arrays(first, ids)
                 yield pa.record_batch({"doc_id": rows["doc_id"], "file": rows["file"], **columns, "ids": lists})
                 done, written = done + len(texts), written + len(ids)
+            pa.default_memory_pool().release_unused()
 
     _sorted_texts(docs, layout).mapInArrow(tokenize, _TOKENS).write.options(**layout.options).orc(f"{path}/tokens")
     files = spark.read.schema(_TOKENS).orc(f"{path}/tokens").groupBy("file")
