@@ -2,7 +2,8 @@
 
 Of the short runs of words inside every window, the one with the least hash is kept as a fingerprint. The choice
 depends on the window's words alone, so a window that a document shares with a benchmark item yields the same
-fingerprint in both. Fingerprints are joined by their words, and each hit is extended over the words around it.
+fingerprint in both. Fingerprints are joined, and each hit is extended to the windows around it, which are compared word
+for word. The items that share a window count as one list, so a common prompt does not multiply its hits.
 """
 
 from __future__ import annotations
@@ -11,46 +12,37 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.llm.frames import attach, row_key, settle
+from botsieve.functions.identifiers import text_key
+from botsieve.llm.frames import attach_rare, row_key, settle
 from botsieve.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, run_starts, sliding_minimum, text_slices
 from botsieve.operators.joins import skew_join
 
 FILTER_BITS = 1 << 26
 
-_PRINTED = (
-    "n_words BIGINT, prints ARRAY<STRUCT<"
-    "width: INT, gram: STRING, bit: BIGINT, place: BIGINT, before: ARRAY<STRING>, after: ARRAY<STRING>>>"
-)
+_PRINTS = "ARRAY<STRUCT<gram: BIGINT, width: INT, start: BIGINT, words: ARRAY<STRING>>>"
 _PRINT = pa.struct(
-    [
-        ("width", pa.int32()),
-        ("gram", pa.string()),
-        ("bit", pa.int64()),
-        ("place", pa.int64()),
-        ("before", pa.list_(pa.string())),
-        ("after", pa.list_(pa.string())),
-    ]
+    [("gram", pa.int64()), ("width", pa.int32()), ("start", pa.int64()), ("words", pa.list_(pa.string()))]
 )
 
 
-def _gram_words(width: int) -> int:
-    return (width + 1) // 2
-
+def winnow(hashes: np.ndarray, windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fingerprints of the windows that start at ``windows``, each with the first and the number of its windows.
 
-def winnow(hashes: np.ndarray, windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the fingerprints of the windows that start at ``windows``. Ties go to the leftmost."""
-    grams = gram_hashes(hashes, _gram_words(width))
+    Ties go to the leftmost run of words.
+    """
+    gram_words = (width + 1) // 2
+    grams = gram_hashes(hashes, gram_words)
     ranked = grams & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
-    places = sliding_minimum(ranked, width - _gram_words(width) + 1)[windows].astype(np.uint32).astype(np.int64)
-    places = places[run_starts(places)]
-    return places, grams[places]
+    places = sliding_minimum(ranked, width - gram_words + 1)[windows].astype(np.uint32)
+    first = run_starts(places)
+    return grams[places[first]].view(np.int64), windows[first], np.diff(first, append=len(places))
 
 
 def _fingerprint(texts: pa.Array, widths: Sequence[int], window: int, wanted: np.ndarray | None) -> pa.Array:
-    """Each text's number of words, and its fingerprints with the words around them, nearest first.
+    """Each text's fingerprints, with the ``words`` from ``start`` on that make up the windows which chose them.
 
     Benchmark items have no ``wanted`` filter and use the one width that fits them; documents are tried at all widths.
     """
@@ -60,66 +52,73 @@ def _fingerprint(texts: pa.Array, widths: Sequence[int], window: int, wanted: np
         windows = words.windows(width)
         if wanted is None:
             windows = windows[np.minimum(words.counts[words.owners(windows)], window) == width]
-        places, grams = winnow(hashes, windows, width)
-        bits = (grams % np.uint64(FILTER_BITS)).view(np.int64)
+        found = np.stack(winnow(hashes, windows, width))
         if wanted is not None:
-            passed = wanted[bits >> 6] >> (bits & 63) & 1 == 1
-            places, bits = places[passed], bits[passed]
-        size = _gram_words(width)
-        for place, bit, owner in zip(places.tolist(), bits.tolist(), words.owners(places).tolist()):
-            first, end = int(words.first[owner]), int(words.first[owner + 1])
-            before = words.span(max(first, place - width + size), place)[::-1]
-            after = words.span(place + size, min(end, place + width))
-            prints[owner].append((width, b" ".join(words.span(place, place + size)), bit, place - first, before, after))
-    columns = [pa.array(words.counts), pa.array(prints, pa.list_(_PRINT))]
-    return pa.StructArray.from_arrays(columns, ["n_words", "prints"])
-
-
-def _benchmark_prints(benchmark: DataFrame, window: int) -> DataFrame:
-    @F.arrow_udf(_PRINTED)
+            bits = found[0] & (FILTER_BITS - 1)
+            found = found[:, wanted[bits >> 6] >> (bits & 63) & 1 == 1]
+        for (gram, start, n_windows), owner in zip(found.T.tolist(), words.owners(found[1]).tolist()):
+            covered = words.span(start, start + n_windows + width - 1)
+            prints[owner].append((gram, width, start - int(words.first[owner]), covered))
+    return pa.array(prints, pa.list_(_PRINT))
+
+
+def _extended(prints: DataFrame, owner: str) -> DataFrame:
+    """``gram, width, start, passage`` after the column ``owner``, for each window of each fingerprint."""
+    shifted = prints.selectExpr("*", "explode(sequence(0, size(words) - width)) AS shift")
+    passage = "array_join(slice(words, shift + 1, width), ' ') AS passage"
+    return shifted.selectExpr(owner, "gram", "width", "start + shift AS start", passage)
+
+
+def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """``gram, width, passage, items, holders`` for each distinct window. ``holders`` is a digest of its ``items``."""
+
+    @F.arrow_udf(_PRINTS)
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_fingerprint(part, range(1, window + 1), window, None) for part in text_slices(texts)])
 
-    return (
-        benchmark.select("item_id", fingerprint("text").alias("found"))
-        .selectExpr("item_id", "inline(found.prints)")
-        .selectExpr("item_id", "width", "gram", "bit", "before AS item_before", "after AS item_after")
-        .distinct()
-    )
+    prints = benchmark.select("item_id", fingerprint("text").alias("prints")).selectExpr("item_id", "inline(prints)")
+    windows = _extended(prints, "item_id").groupBy("gram", "width", "passage")
+    listed = windows.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return listed.withColumn("holders", text_key(F.to_json("items")))
 
 
-def _document_prints(docs: DataFrame, item_prints: DataFrame, window: int) -> DataFrame:
-    """``key, n_words, prints``. A filter of ``FILTER_BITS`` bits, whatever the benchmark's size, drops most misses."""
-    widths = sorted(row.width for row in item_prints.select("width").distinct().collect())
-    set_bits = item_prints.groupBy(F.expr("bit div 64 AS slot")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-    slots, values = (column.to_numpy() for column in set_bits.toArrow().columns)
+def _document_prints(docs: DataFrame, known: DataFrame, window: int) -> DataFrame:
+    """``key`` and each fingerprint. A filter of ``FILTER_BITS`` bits, at any size of benchmark, drops most misses."""
+    widths = sorted(row.width for row in known.select("width").distinct().collect())
+    slot, bit = F.expr(f"pmod(gram, {FILTER_BITS}) div 64"), F.expr("bit_or(shiftleft(1L, int(pmod(gram, 64))))")
+    slots, values = (column.to_numpy() for column in known.groupBy(slot).agg(bit).toArrow().columns)
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
     bitmap[slots] = values
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    @F.arrow_udf(_PRINTED)
+    @F.arrow_udf(_PRINTS)
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_fingerprint(part, widths, window, wanted.value) for part in text_slices(texts)])
 
-    return docs.select(row_key().alias("key"), fingerprint("text").alias("found")).select("key", "found.*")
-
+    return docs.select(row_key().alias("key"), fingerprint("text").alias("prints")).selectExpr("key", "inline(prints)")
 
-def _agreeing(left: str, right: str) -> str:
-    """SQL for how many leading words two lists share."""
-    return f"array_position(concat(zip_with({left}, {right}, (a, b) -> a = b IS TRUE), array(false)), false) - 1"
 
+def _merged_spans(hits: DataFrame) -> DataFrame:
+    """``key, n_hit, hit_spans``: each document's overlapping or touching hits united, in one sweep over them."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return (
+        hits.withColumn("opens", F.col("start") > reach)
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy("key", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("key")
+        .agg(F.expr("sum(end - start) AS n_hit"), spans.alias("hit_spans"))
+    )
 
-def _merged(spans: Column) -> Column:
-    """Overlapping or touching ``start, end`` ranges united, in order."""
-    ordered = F.sort_array(spans)
 
-    def add(united: Column, span: Column) -> Column:
-        last = F.try_element_at(united, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        extended = F.array_append(F.slice(united, 1, F.size(united) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(united, span))
+def _count_words(text: str) -> Column:
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([Words(part, LETTERS_AND_DIGITS).counts for part in text_slices(texts)]))
 
-    return F.aggregate(ordered, F.array().cast("array<struct<start: bigint, end: bigint>>"), add)
+    return count(text)
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -135,31 +134,19 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    item_prints = settle(_benchmark_prints(benchmark, window))
-    printed = settle(_document_prints(docs, item_prints, window))
-    hits = skew_join(printed.select("key", F.inline("prints")), item_prints.drop("bit"), ["width", "gram"]).selectExpr(
-        "key",
-        "item_id",
-        "width",
-        f"place - ({_agreeing('before', 'item_before')}) AS start",
-        f"place + (width + 1) div 2 + ({_agreeing('after', 'item_after')}) AS end",
-    )
-    found = (
-        hits.where("end - start >= width")
-        .groupBy("key")
-        .agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"), F.collect_set("item_id").alias("items"))
-    )
-    findings = (
-        printed.select("key", "n_words")
-        .distinct()
-        .join(found, "key", "left")
-        .selectExpr(
-            "key",
-            "n_words",
-            "coalesce(aggregate(spans, 0L, (total, span) -> total + span.end - span.start), 0) AS n_hit",
-            "coalesce(spans, array()) AS hit_spans",
-            "coalesce(sort_array(items), array()) AS item_ids",
-            "spans IS NOT NULL AS contaminated",
-        )
+    known = settle(_benchmark_windows(benchmark, window))
+    shared = skew_join(_document_prints(docs, known, window), known.select("gram").distinct(), ["gram"])
+    matched = skew_join(_extended(shared, "key"), known.select("gram", "passage", "holders"), ["gram", "passage"])
+    hits = settle(matched.selectExpr("key", "start", "start + width AS end", "holders").distinct())
+    item_lists = known.select("holders", "items").distinct()
+    lists = skew_join(hits.select("key", "holders").distinct(), item_lists, ["holders"])
+    items = lists.groupBy("key").agg(F.expr("sort_array(array_distinct(flatten(collect_list(items)))) AS item_ids"))
+    marked = attach_rare(docs, row_key(), settle(_merged_spans(hits).join(items, "key")))
+    return marked.withColumns(
+        {
+            "n_words": _count_words("text"),
+            "n_hit": F.coalesce("n_hit", F.lit(0)),
+            **{name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")},
+            "contaminated": F.col("n_hit").isNotNull(),
+        }
     )
-    return attach(docs, row_key(), findings)
