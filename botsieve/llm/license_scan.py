@@ -5,10 +5,12 @@ order is aligned, and the gaps between them are aligned the same way; there, com
 share of the template that ends up aligned is its coverage.
 
 Few words are unique in a long text, so passages are first located by the word triples that they share with a template.
+A licence that another one merely mentions is not reported, because the passage belongs to the longer match.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -23,6 +25,8 @@ from botsieve.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, look_up,
 
 SEED_WORDS = 3
 
+_SPDX_TAG = re.compile(rb"SPDX-License-Identifier:([ \t(]*[\w.+-]+(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+[\w.+-]+)*)")
+_SPDX_NAME = re.compile(rb"\b(?:AND|OR|WITH[ \t(]+[\w.+-]+)\b(?!-)|([A-Za-z0-9](?:[\w.+-]*[A-Za-z0-9+])?)")
 _MATCHES = "array<struct<license: string, start: bigint, end: bigint, coverage: double>>"
 _MATCH = pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("coverage", pa.float64())])
 
@@ -75,11 +79,15 @@ class _Wording:
         if len(hashes) < SEED_WORDS:
             raise ValueError(f"A template needs at least {SEED_WORDS} words")
         self.license, self.words, self.telling = template.license, hashes.tolist(), set(telling.tolist())
-        self.seeds, self.seed_places = np.unique(gram_hashes(hashes, SEED_WORDS), return_index=True)
+        seeds, places, counts = np.unique(gram_hashes(hashes, SEED_WORDS), return_index=True, return_counts=True)
+        # A triple that the template repeats does not say where in the template it is.
+        self.seeds, self.seed_places = seeds[counts == counts.min()], places[counts == counts.min()]
 
     def passages(self, places: np.ndarray, grams: np.ndarray, words: Words, min_coverage: float) -> Iterator[tuple]:
         """``text, start, end`` wherever enough seeds agree on about where the template would start."""
         found, seeds = look_up(self.seeds, grams)
+        if not len(found):
+            return
         owners, origins = words.owners(places[found]), places[found] - self.seed_places[seeds]
         slack = max(1, round(len(self.words) * (1 - min_coverage)))
         needed = max(1, (len(self.seeds) - SEED_WORDS * slack) // 2)
@@ -94,21 +102,29 @@ class _Wording:
 
 
 def _without_overlaps(matches: list[tuple]) -> list[tuple]:
-    """Where templates compete for a passage, the one with the most aligned words over its misses wins."""
+    """Where templates compete for most of a passage, the one with the most aligned words over its misses wins."""
     chosen, taken = [], set()
     for _, license, start, end, coverage in sorted(matches):
-        if taken.isdisjoint(range(start, end)):
+        if 2 * len(taken.intersection(range(start, end))) < end - start:
             taken.update(range(start, end))
             chosen.append((license, start, end, coverage))
     return sorted(chosen, key=lambda match: match[1])
 
 
+def _declared(words: Words, owner: int) -> Iterator[tuple]:
+    """A match for each identifier in a text's SPDX tags, ranked before any other. Exceptions are not licences."""
+    for tag in _SPDX_TAG.finditer(words.raw, words.text_starts[owner], words.text_starts[owner + 1] - 1):
+        for name in _SPDX_NAME.finditer(words.raw, *tag.span(1)):
+            if name[1]:
+                yield -np.inf, name[1].decode(), *(np.searchsorted(words.starts, name.span()) - words.first[owner]), 1.0
+
+
 def _scan(texts: pa.Array, wordings: Sequence[_Wording], all_seeds: np.ndarray, min_coverage: float) -> list[list]:
     words = Words(texts, LETTERS_AND_DIGITS)
     hashes, starts = words.hashes(), words.windows(SEED_WORDS)
     grams = gram_hashes(hashes, SEED_WORDS)[starts]
     seeded, _ = look_up(all_seeds, grams)
-    matches = [[] for _ in range(len(texts))]
+    matches = [list(_declared(words, owner)) for owner in range(len(texts))]
     for wording in wordings:
         for owner, start, end in wording.passages(starts[seeded], grams[seeded], words, min_coverage):
             aligned = patience_align(hashes[start:end].tolist(), wording.words)
@@ -124,7 +140,8 @@ def _scan(texts: pa.Array, wordings: Sequence[_Wording], all_seeds: np.ndarray,
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """Add ``licenses``: ``license, start, end, coverage`` for each passage that covers enough of a template, in order.
 
-    Case and punctuation are ignored, and ``start, end`` is a range of words.
+    Case and punctuation are ignored, and ``start, end`` is a range of words. Each identifier in an SPDX tag is a match
+    too, as it is written. ``templates_in`` loads further licences from a folder.
 
     Null and empty texts have no matches, and texts of any length are searched whole. Of templates that fit a passage
     equally well, the first by name wins. Only the text counts, so null ids and repeated rows need no care. A column

@@ -1,8 +1,13 @@
-"""The standard wording of common licences and of the notices that point to them."""
+"""The standard wording of common licences and of the notices that point to them.
+
+The long licences lie in the folder ``licenses``, as their stewards publish them.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 
 @dataclass(frozen=True)
@@ -17,6 +22,13 @@ class Template:
     telling: str = ""
 
 
+def templates_in(folder: Traversable) -> list[Template]:
+    """A template for each ``<identifier>.txt`` in a folder. Appendices are left out, as they often are in copies."""
+    files = sorted((file for file in folder.iterdir() if file.name.endswith(".txt")), key=lambda file: file.name)
+    terms = (file.read_text(encoding="utf-8").partition("END OF TERMS AND CONDITIONS")[0] for file in files)
+    return [Template(file.name.removesuffix(".txt"), text) for file, text in zip(files, terms)]
+
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -29,6 +41,8 @@ conditions and the following disclaimer. Redistributions in binary form must rep
 list of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
+_BSD_OPENINGS = ("", "All rights reserved.")
+
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
 
@@ -50,8 +64,10 @@ publish, use, compile, sell, or distribute this software, either in source code
 purpose, commercial or non-commercial, and by any means."""
 
 _GNU_LICENSES = [
+    ("GPL-1.0", "General", "1"),
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"),
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
@@ -69,26 +85,25 @@ _CREATIVE_COMMONS = {
 TEMPLATES = (
     Template("MIT", _MIT),
     Template("MIT", "under the MIT License", "MIT"),
-    Template("BSD-2-Clause", _BSD),
-    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
+    *(Template("BSD-2-Clause", f"{opening} {_BSD}", opening) for opening in _BSD_OPENINGS),
+    *(Template("BSD-3-Clause", f"{start} {_BSD} {_BSD_THIRD_CLAUSE}", f"{start} endorse") for start in _BSD_OPENINGS),
     Template("ISC", _ISC),
     Template("Apache-2.0", _APACHE, "Apache"),
-    Template("Apache-2.0", "under the Apache License, Version 2.0", "Apache 2"),
+    Template("Apache-2.0", "under the Apache License, Version 2.0", "under Apache 2"),
     Template("MPL-2.0", _MOZILLA, "Mozilla"),
     Template("Unlicense", _UNLICENSE),
     Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(
-        Template(license, wording.format(name=name, version=version), f"GNU {name} {version}")
+        Template(license, wording.format(name=name, version=version), f"under GNU {name} {version}")
         for license, name, version in _GNU_LICENSES
         for wording in (_GNU, "under the GNU {name} Public License, version {version}")
     ),
     *(
-        Template(f"CC-{code}-4.0", wording, telling)
+        Template(f"CC-{code}-{version}", wording, wording)
         for code, name in _CREATIVE_COMMONS.items()
-        for wording, telling in [
-            (f"under CC {code} 4.0", f"CC {code} 4"),
-            (f"Creative Commons {name} 4.0 International License", f"{name} 4"),
-        ]
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+        for wording in (f"CC {code} {version}", f"Creative Commons {name} {version}")
     ),
+    *templates_in(resources.files(__package__) / "licenses"),
 )

@@ -162,3 +162,23 @@ def hard_negatives(rows: list[tuple], anchor_step: int, scale: int = 256) -> lis
             hard = [row for row in scored if row[2] != own_label and 30 * best <= 100 * row[0] <= 90 * best]
             result += [(anchor_id, positive_id, rank, row[1], best, row[0]) for rank, row in enumerate(hard[:10], 1)]
     return result
+
+
+def patience(text: list, template: list) -> list[tuple[int, int]]:
+    """Patience alignment by recursion, with a quadratic search for the longest chain of anchors."""
+
+    def align(ours: range, theirs: range) -> list[tuple[int, int]]:
+        if ours and theirs and theirs.start > 0 and text[ours[0]] == template[theirs[0]]:
+            return [(ours[0], theirs[0]), *align(ours[1:], theirs[1:])]
+        if ours and theirs and theirs.stop < len(template) and text[ours[-1]] == template[theirs[-1]]:
+            return [*align(ours[:-1], theirs[:-1]), (ours[-1], theirs[-1])]
+        equal = [(a, b) for a in ours for b in theirs if text[a] == template[b]]
+        chains = [[]]
+        for a, b in (pair for pair in equal if sum(text[other] == text[pair[0]] for other, _ in equal) == 1):
+            chains.append([*max((c for c in reversed(chains) if not c or c[-1][1] < b), key=len), (a, b)])
+        anchors = max(reversed(chains), key=len)
+        bounds = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)] if anchors else []
+        gaps = [align(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in pairwise(bounds)]
+        return sorted([*anchors, *(pair for gap in gaps for pair in gap)])
+
+    return align(range(len(text)), range(len(template)))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+import time
+from collections import defaultdict
+from importlib import resources
+
 import pytest
 
 from botsieve.llm.decontamination import mark_contamination
 from botsieve.llm.license_scan import find_licenses, longest_increasing, patience_align
-from botsieve.llm.license_templates import TEMPLATES
+from botsieve.llm.license_templates import TEMPLATES, Template
 from botsieve.llm.secret_scan import find_secrets
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_documents, picked, prose
@@ -30,6 +35,17 @@ def test_every_shared_window_is_found(spark, vocabulary):
     assert all(row[4] == (row[2] > 0) for row in found)
 
 
+def test_many_hits_in_one_document_and_a_prompt_that_many_items_share_take_linear_time(spark):
+    prompt = prose(1, 14)
+    items = [(-1, "needle"), *((at, f"{prompt} {prose(at + 10, 12)}") for at in range(3_000))]
+    rows = [(1, "needle x " * 40_000), (2, f"{prompt} and so on " * 2_000), (3, items[7][1]), (4, "clean")]
+    docs, benchmark, started = documents(spark, rows), documents(spark, items, ITEMS), time.monotonic()
+    found = picked(mark_contamination(docs, benchmark), "doc_id", "n_words", "n_hit", "item_ids", "hit_spans")
+    assert time.monotonic() - started < 45
+    assert_same_rows([(*row[:3], tuple(row[3])) for row in found], brute_force.contamination(rows, items))
+    assert {row[0]: len(row[4]) for row in found} == {1: 40_000, 2: 2_000, 3: 1, 4: 0}
+
+
 def test_without_items_nothing_is_contaminated(spark):
     marked = mark_contamination(documents(spark, [(1, "a b")]), documents(spark, [], ITEMS))
     assert picked(marked, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
@@ -41,6 +57,44 @@ def test_anchors_keep_their_order_and_gaps_are_aligned_in_turn():
     assert patience_align(text, template) == [(1, 0), (2, 1), (4, 3), (6, 5), (7, 6)]
 
 
+def test_alignment_equals_a_plain_recursive_one():
+    for seed in range(200):
+        template = prose(seed, 40, 5 + seed % 30).split()
+        text = [*prose(-seed, 4, 30).split(), *edited(" ".join(template[20:] + template), seed, 8).split()[seed % 25 :]]
+        assert patience_align(text, template) == brute_force.patience(text, template)
+
+
+def test_whole_licences_are_named_once_also_when_edited_shortened_or_side_by_side(spark):
+    files = (resources.files("botsieve.llm") / "licenses").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+    cases = [(text, {name}) for name, text in texts.items()]
+    for name, text in texts.items():
+        terms = text.partition("END OF TERMS")[0]
+        cases.append((f"{prose(1, 300)} {edited(terms, 1, len(terms.split()) // 25)} {prose(2, 300)}", {name}))
+    relatives = ("GPL-2.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "GPL-3.0", "GPL-3.0", "MPL-2.0")
+    cases += [(" ".join(texts[name] for name in relatives), set(relatives)), (texts["MPL-2.0"][:4_000], set())]
+    found = dict(picked(find_licenses(documents(spark, enumerate(text for text, _ in cases))), "doc_id", "licenses"))
+    assert [{match["license"] for match in found[at]} for at in range(len(cases))] == [names for _, names in cases]
+    assert len(texts) > 10
+
+
+def test_tags_and_short_names_are_read_and_ties_go_to_the_first_name(spark):
+    texts = [
+        "é // SPDX-License-Identifier: MIT.",
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR CC-BY-4.0\nOR more",
+        "Photo: CC BY-SA 3.0, SPDX-License-Identifier:",
+        "Twin terms of use",
+    ]
+    twins = [Template(name, texts[-1]) for name in ("Twin-B", "Twin-A")]
+    found = picked(find_licenses(documents(spark, enumerate(texts)), [*TEMPLATES, *twins]), "doc_id", "licenses")
+    assert [[tuple(match.values())[:3] for match in matches] for _, matches in sorted(found)] == [
+        [("MIT", 4, 5)],
+        [("GPL-2.0+", 3, 6), ("CC-BY-4.0", 11, 15)],
+        [("CC-BY-SA-3.0", 1, 6)],
+        [("Twin-A", 0, 4)],
+    ]
+
+
 def test_every_template_is_told_from_its_relatives(spark):
     rows = [(at, f"{prose(at, 40)} the of\n{one.text.upper()}\n{prose(at, 9)}") for at, one in enumerate(TEMPLATES)]
     found = picked(find_licenses(documents(spark, rows)), "doc_id", "licenses")
@@ -92,6 +146,20 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert judged(40) == [("assign", "weak", 1, 1), ("assign", "example", 1, 1)]
 
 
+def test_owners_and_repositories_are_counted_as_by_plain_sets(spark):
+    generator, rows, holders = random.Random(1), [], defaultdict(set)
+    for at in range(300):
+        values = [f"made-up-{int(generator.paretovariate(0.7))}" for _ in range(generator.randrange(4))]
+        owner, repository = generator.choice([None, *"abcdefgh"]), generator.choice([None, *"wxyz"])
+        rows += [(at, " ".join(f"secret={value}" for value in values), repository, owner)] * generator.choice([1, 1, 2])
+        for value in values:
+            holders[value].add((owner, repository))
+    for text, spans in picked(find_secrets(documents(spark, rows, HELD)), "text", "secrets"):
+        held = [holders[word.removeprefix("secret=")] for word in text.split()]
+        expected = [(len({owner for owner, _ in pairs}), len(pairs)) for pairs in held]
+        assert [(span["n_owners"], span["n_repositories"]) for span in spans] == expected
+
+
 def test_no_rows_give_no_rows(spark):
     nothing = documents(spark, [], HELD)
     assert mark_contamination(nothing, documents(spark, [(1, "a")], ITEMS)).collect() == []
