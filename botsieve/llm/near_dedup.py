@@ -5,6 +5,10 @@ reaches the threshold. A group is a connected component of these links.
 
 Shingles that only one document holds can only lower its similarities. They are folded into a single feature of their
 joint weight, which changes no similarity, and a document in which they weigh too much is known to be alone.
+
+The members of a bucket are compared with one pivot, not with each other. Those that it does not link are compared
+further only where a prefix filter (Xiao et al., 2008) shows that they can reach the threshold. Pages that share a
+bucket only through their site's template have no rare shingle in common, and so cost nothing more.
 """
 
 from __future__ import annotations
@@ -81,7 +85,10 @@ def _distinct_shingles(width: int, documents: pa.Table) -> np.ndarray:
 
 
 def _weigh(rule: NearDuplicateRule, n_documents: int, block: int, documents: pa.Table, shared: pa.Table) -> pa.Table:
-    """The vectors of the documents that share enough weight with the rest of the corpus to have a partner."""
+    """The vectors of the documents that share enough weight with the rest of the corpus to have a partner.
+
+    A vector packs its features, their weights and their rarities. That of the private feature is above all others.
+    """
     shingles, first = _shingles(documents, rule.shingle_words)
     _, known, frequencies = receive(shared, 2)
     found, places = look_up(known, shingles)
@@ -95,13 +102,17 @@ def _weigh(rule: NearDuplicateRule, n_documents: int, block: int, documents: pa.
         own = slice(first[number], first[number + 1])
         features, private = shingles[own].copy(), is_private[own]
         features[private] = features[private.argmax()]
-        features, repeats = np.unique(features, return_inverse=True)
-        vectors.append(pack(features, np.bincount(repeats, weights[own])))
+        features, firsts, repeats = np.unique(features, return_index=True, return_inverse=True)
+        vectors.append(pack(features, np.bincount(repeats, weights[own]), (weights[own] + private)[firsts]))
     rarity = (totals / np.diff(first))[candidates]
     key = documents["key"].take(candidates).cast(_KEY)
     return pa.table({"key": key, "vector": pa.array(vectors, pa.binary()), "rarity": rarity})
 
 
+def _weighted(vector: bytes) -> np.ndarray:
+    return unpack(vector, 3)[:2]
+
+
 def weighted_samples(features: np.ndarray, weights: np.ndarray, n_samples: int) -> np.ndarray:
     """Draw consistent weighted samples, as hashes. Two vectors agree in each with their weighted Jaccard similarity."""
     salts, columns = mix(np.arange(1, n_samples + 1, dtype=np.uint64)), np.arange(n_samples)
@@ -124,7 +135,7 @@ def weighted_samples(features: np.ndarray, weights: np.ndarray, n_samples: int)
 def _buckets(rule: NearDuplicateRule, vectors: pa.Array) -> pa.Array:
     """One bucket per band. Each sample is drawn with a salt of its own, so different bands do not meet."""
     n_samples = rule.bands * rule.samples_per_band
-    samples = np.array([weighted_samples(*unpack(vector, 2), n_samples) for vector in vectors.to_pylist()], np.uint64)
+    samples = np.array([weighted_samples(*_weighted(vector), n_samples) for vector in vectors.to_pylist()], np.uint64)
     buckets = samples.reshape(-1, rule.samples_per_band).sum(axis=1).view(np.int64)
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * rule.bands, buckets)
 
@@ -142,7 +153,7 @@ def _links_to_pivots(members: DataFrame, nodes: DataFrame, threshold: float) ->
     @F.arrow_udf("double")
     def similarity(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         pairs = zip(lefts.to_pylist(), rights.to_pylist())
-        return pa.array([weighted_jaccard(unpack(left, 2), unpack(right, 2)) for left, right in pairs], pa.float64())
+        return pa.array([weighted_jaccard(_weighted(left), _weighted(right)) for left, right in pairs], pa.float64())
 
     pairs = members.where("node != pivot").select("node", "pivot").distinct()
     pivots = nodes.select(F.col("node").alias("pivot"), F.col("vector").alias("pivot_vector"))
@@ -152,18 +163,22 @@ def _links_to_pivots(members: DataFrame, nodes: DataFrame, threshold: float) ->
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    """Compare a tile's probes with its targets, and return just enough links to connect the groups that match."""
-    vectors = [unpack(vector, 2) for vector in tile["vector"].to_pylist()]
+    """Compare a tile's probes with its targets, and return just enough links to connect the groups that match.
+
+    A pair that shares an earlier band has been compared there.
+    """
+    vectors = [_weighted(vector) for vector in tile["vector"].to_pylist()]
     sizes = np.array([vector.shape[1] for vector in vectors])
     first = offsets_of(sizes)
     features, weights = np.hstack(vectors)
     features = np.unique(features, return_inverse=True)[1]
     totals = np.add.reduceat(weights, first[:-1])
     groups, waiting = tile["group"].to_numpy().copy(), tile["is_target"].to_numpy().copy()
+    earlier = np.array(tile["buckets"].to_pylist())[:, : tile["band"][0].as_py()]
     probe_weights, links = np.zeros(features.max() + 1, np.int64), []
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
         waiting[probe] = False
-        others = np.flatnonzero(waiting & (groups != groups[probe]))
+        others = np.flatnonzero(waiting & (groups != groups[probe]) & (earlier != earlier[probe]).all(axis=1))
         own, theirs = slice(first[probe], first[probe + 1]), ranges(first[others], sizes[others])
         probe_weights[features[own]] = weights[own]
         common = np.add.reduceat(
@@ -182,14 +197,59 @@ def _with_group(rows: DataFrame, roots: DataFrame, node: str, group: str) -> Dat
     return joined.withColumn(group, F.coalesce("parent", node)).drop("parent")
 
 
+def prefix_of(vector: np.ndarray, threshold: float) -> np.ndarray:
+    """The features that can be the rarest one which a vector has in common with a similar vector.
+
+    Returns them with the vector's total weight, and the greatest total that such a partner can have. The two share at
+    most what is left from that feature on, and need ``threshold / (1 + threshold)`` of the sum of their totals.
+    """
+    features, weights, rarities = vector[:, np.argsort(-vector[2], kind="stable")]
+    total = weights.sum()
+    reach = ((total - offsets_of(weights)[:-1]) * (1 + threshold) / threshold - total).astype(np.int64) + 1
+    is_possible = (reach >= threshold * total) & (rarities <= WEIGHT_UNIT)
+    return np.stack([features, np.full_like(features, total), reach])[:, is_possible]
+
+
+def _circles(suspects: DataFrame, threshold: float) -> DataFrame | None:
+    """``node, circle`` for those of ``node, group, vector`` that may be linked to another group; None if none may.
+
+    Two nodes that are similar always end up in one circle.
+    """
+
+    @F.arrow_udf("array<struct<feature: bigint, total: bigint, reach: bigint>>")
+    def prefixes(vectors: pa.Array) -> pa.Array:
+        found = [prefix_of(unpack(vector, 3), threshold) for vector in vectors.to_pylist()]
+        values = pa.StructArray.from_arrays(list(np.hstack(found)), ["feature", "total", "reach"])
+        return pa.ListArray.from_arrays(offsets_of([prefix.shape[1] for prefix in found]), values)
+
+    listed = settle(suspects.select("node", "group", prefixes("vector").alias("prefix")))
+    entries = listed.select("node", "group", F.inline("prefix"))
+    # The lighter of two partners must reach the other's total, and so its own.
+    lightest = entries.where("reach >= total").groupBy("feature").agg(F.min("total").alias("lightest"))
+    viable = skew_join(entries, lightest, ["feature"]).where("reach >= lightest")
+    hubs = viable.groupBy("feature").agg(F.min("node").alias("parent"), F.expr("min(group) < max(group) AS is_mixed"))
+    spokes = skew_join(viable, hubs.where("is_mixed"), ["feature"])
+    edges = settle(spokes.selectExpr("node AS child", "parent").distinct())
+    if edges.isEmpty():
+        return None
+    roots = connected_components(edges.where("child > parent"))
+    return _with_group(edges.selectExpr("child AS node").distinct(), roots, "node", "circle")
+
+
 def _remaining_links(members: DataFrame, nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """The links that the pivots missed: those of strays, the members that did not end up in their pivot's group.
 
-    A bucket's strays and its other members are cut into slices of bounded size. Each slice of strays meets itself
-    and every later slice in a tile, so the work is spread and a bucket without strays costs nothing.
+    A bucket is divided by the circles of its members, and those without a circle are left out. What remains is cut into
+    slices of bounded size. Each slice of strays meets itself and every later slice in a tile.
     """
     others = _with_group(members.where("node != pivot"), roots, "node", "group")
     others = _with_group(others, roots, "pivot", "pivot_group").withColumn("is_stray", F.expr("group != pivot_group"))
+    mixed = others.groupBy("bucket").agg(F.expr("min(group) < max(group) AS is_mixed")).where("is_mixed")
+    others = settle(skew_join(others, mixed, ["bucket"]))
+    circles = _circles(others.select("node", "group").distinct().join(nodes, "node"), threshold)
+    if circles is None:
+        return roots.limit(0)
+    others = others.join(circles, "node").withColumn("bucket", F.xxhash64("bucket", "circle"))
     slices = others.groupBy("bucket").agg(
         F.expr(f"ceil(sum(if(is_stray, n_bytes, 0)) / {TILE_BYTES}) AS n_stray_slices"),
         F.expr(f"ceil(sum(if(is_stray, 0, n_bytes)) / {TILE_BYTES}) AS n_other_slices"),
@@ -203,17 +263,18 @@ def _remaining_links(members: DataFrame, nodes: DataFrame, roots: DataFrame, thr
     seats = sliced.withColumn("partner", F.explode(partners)).select(
         "node",
         "group",
+        "band",
         F.xxhash64("bucket", F.least("slice", "partner"), F.greatest("slice", "partner")).alias("tile"),
         F.expr("slice <= partner AS is_probe"),
         F.expr("slice >= partner AS is_target"),
     )
-    tiles = seats.join(nodes.select("node", "vector"), "node").groupBy("tile")
+    tiles = seats.join(nodes.select("node", "vector", "buckets"), "node").groupBy("tile")
     return tiles.applyInArrow(lambda tile: _link_tile(threshold, tile), "child BIGINT, parent BIGINT")
 
 
 def _components(nodes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """``child, parent`` from each linked node to the least node of its group."""
-    banded = nodes.select("node", "rarity", F.length("vector").alias("n_bytes"), F.explode("buckets").alias("bucket"))
+    banded = nodes.selectExpr("node", "rarity", "length(vector) AS n_bytes", "posexplode(buckets) AS (band, bucket)")
     # The member with the commonest shingles is the likeliest original, to which the others are closest.
     pivots = banded.groupBy("bucket").agg(
         F.min(F.struct("rarity", "node"))["node"].alias("pivot"), F.count("*").alias("n_members")
