@@ -2,8 +2,9 @@
 
 Every window of words is an edge from its first ``window - 1`` words to its last. An edge that an earlier document
 also holds is named by its source coordinate, the place where it first occurs. A document that repeats a passage walks
-along such edges, so the walks are compacted, cut where the graph branches, and each resulting path is spelled out
-once at its source. An occurrence is removed only if its words equal that spelling.
+along such edges. Blocks list their repeated edges, a few to a row, and joins on the nodes between them build the walks
+and cut them where the graph branches. Each resulting path is spelled out once at its source, and an occurrence is
+removed only if its words equal that spelling.
 
 Most windows occur once. They are sifted out first by their minimiser, the least hash among their half-length runs of
 words: equal windows have equal minimisers, so the sieve loses no repeat.
@@ -17,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.llm.blocks import KEY_BITS, MESSAGES, Blocks, Post, receive, short_keys
@@ -25,7 +26,9 @@ from botsieve.llm.frames import settle
 from botsieve.llm.words import BETWEEN_BLANKS, Words, gram_hashes, look_up, mix, run_starts, sliding_minimum
 from botsieve.operators.joins import skew_join
 
-_WALK_COLUMNS = ["block", "start", "n_edges", "source_id", "source_block", "source_start"]
+EDGES_PER_ROW = 16
+
+_EDGE_COLUMNS = ["block", "document", "start", "n_edges", "source_id", "source_block", "source_start"]
 _PATH_KEY = ["source_block", "source_start", "n_edges"]
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source_id", pa.int64())])
 _RESULT = (
@@ -89,8 +92,8 @@ def _name_edges(post: Post, bucket: int, announced: pa.Table) -> pa.Table:
     return post.send(bucket, blocks[repeats], edges[repeats], ids[source], blocks[source], starts[source])
 
 
-def _compact_walks(window: int, block: int, documents: pa.Table, named: pa.Table) -> pa.Table:
-    """Merge consecutive repeated edges whose sources are consecutive too."""
+def _repeated_edges(window: int, per_row: int, block: int, documents: pa.Table, named: pa.Table) -> pa.Table:
+    """A block's repeated edges. A row stands for up to ``per_row`` that follow each other here and at their source."""
     words, starts = _windows(documents, window)
     _, known, *sources = receive(named, 4)
     found, places = look_up(known, _edges(words.hashes(), starts, window))
@@ -98,29 +101,46 @@ def _compact_walks(window: int, block: int, documents: pa.Table, named: pa.Table
     starts = starts[found[is_later]]
     source_ids, source_blocks, source_starts = (column[places[is_later]] for column in sources)
     steady = [starts - np.arange(len(starts)), source_starts - starts, source_blocks, source_ids, words.owners(starts)]
-    heads = np.unique(np.concatenate([run_starts(values) for values in steady]))
+    heads = np.unique(np.concatenate([run_starts(values) for values in (*steady, source_starts // per_row)]))
     columns = [
         np.full(len(heads), block),
+        words.owners(starts[heads]),
         starts[heads],
         np.diff([*heads, len(starts)]),
         source_ids[heads],
         source_blocks[heads],
         source_starts[heads],
     ]
-    return pa.table(dict(zip(_WALK_COLUMNS, columns)))
+    return pa.table(dict(zip(_EDGE_COLUMNS, columns)))
+
+
+def _junctions(edges: DataFrame) -> DataFrame:
+    """Join the edges that end at a node with those that start there, and contract the nodes inside a walk.
+
+    Returns ``block, start`` of the other nodes, with the source of the walk that is ``left`` or ``entered`` there.
+    """
 
+    def ends(name: str, step: Column) -> DataFrame:
+        source = F.struct("source_block", "source_id", (F.col("source_start") + step).alias("node"))
+        return edges.select("block", "document", (F.col("start") + step).alias("start"), source.alias(name))
 
-def _cut_at_branches(walks: DataFrame) -> DataFrame:
+    nodes = ends("left", F.col("n_edges")).join(ends("entered", F.lit(0)), ["block", "document", "start"], "full")
+    return nodes.where(~F.col("left").eqNullSafe(F.col("entered")))
+
+
+def _walks(junctions: DataFrame) -> DataFrame:
+    """``block, start, n_edges`` and the source of each walk, which runs from where it is entered to the next node."""
+    end = F.lead("start").over(Window.partitionBy("block", "document").orderBy("start"))
+    source = "entered.source_block", "entered.source_id", "entered.node AS source_start"
+    measured = junctions.withColumn("n_edges", end - F.col("start"))
+    return measured.where("entered IS NOT NULL").selectExpr("block", "start", "n_edges", *source)
+
+
+def _cut_at_branches(walks: DataFrame, junctions: DataFrame) -> DataFrame:
     """Cut walks into nonbranching paths. The graph branches wherever one walk leads straight into another."""
     source = ["source_block", "source_id"]
-    leaving = walks.select(
-        "block",
-        (F.col("start") + F.col("n_edges")).alias("start"),
-        F.struct(*source, (F.col("source_start") + F.col("n_edges")).alias("node")).alias("left"),
-    )
-    entering = walks.select("block", "start", F.struct(*source, F.col("source_start").alias("node")).alias("entered"))
     branches = (
-        leaving.join(entering, ["block", "start"])
+        junctions.where("left IS NOT NULL AND entered IS NOT NULL")
         .select(F.inline(F.array("left", "entered")))
         .groupBy(*source)
         .agg(F.sort_array(F.collect_set("node")).alias("nodes"))
@@ -195,8 +215,10 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     sieve = blocks.shared_keys(partial(_sieve_keys, window))
     announced = blocks.visit(sieve, partial(_announce_edges, window, blocks.post), MESSAGES)
     named = blocks.answer(announced, 4, partial(_name_edges, blocks.post))
-    walk_schema = ", ".join(f"{name} BIGINT" for name in _WALK_COLUMNS)
-    occurrences = _cut_at_branches(settle(blocks.visit(named, partial(_compact_walks, window), walk_schema)))
+    edge_schema = ", ".join(f"{name} BIGINT" for name in _EDGE_COLUMNS)
+    edges = settle(blocks.visit(named, partial(_repeated_edges, window, EDGES_PER_ROW), edge_schema))
+    junctions = settle(_junctions(edges))
+    occurrences = _cut_at_branches(_walks(junctions), junctions)
 
     paths = occurrences.select(*_PATH_KEY).distinct().withColumn("receiver", F.col("source_block"))
     path_schema = "source_block BIGINT, source_start BIGINT, n_edges BIGINT, spelling BINARY"

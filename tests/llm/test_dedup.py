@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from botsieve.llm import blocks, near_dedup
+from botsieve.llm import blocks, near_dedup, substring_dedup
 from botsieve.llm.blocks import Blocks, pack, unpack
 from botsieve.llm.exact_dedup import BASE, PRIMES, fingerprints, mark_exact_duplicates
 from botsieve.llm.near_dedup import NearDuplicateRule, mark_near_duplicates, weighted_jaccard, weighted_samples
@@ -69,6 +70,29 @@ def test_near_duplicate_groups_are_those_of_comparing_all_pairs(spark, monkeypat
     assert_same_rows(picked(mark_near_duplicates(documents(spark, rows)), *MARKS), expected)
 
 
+def test_the_prefix_filter_passes_every_similar_pair():
+    generator, vectors = np.random.default_rng(2), []
+    for _ in range(150):
+        features = np.flatnonzero(generator.random(14) < 0.85)
+        rarities = 1_000 - 37 * (features * 5 % 7)
+        vectors.append(np.stack([features, rarities * generator.choice([1] * 9 + [2], len(features)), rarities]))
+    prefixes = [{row[0]: row[1:] for row in near_dedup.prefix_of(vector, 0.8).T.tolist()} for vector in vectors]
+    similar = [(a, b) for a, b in combinations(range(150), 2) if weighted_jaccard(vectors[a], vectors[b]) >= 0.8]
+    assert len(similar) > 200
+    for left, right in ((prefixes[a], prefixes[b]) for a, b in similar):
+        assert any(left[at][1] >= right[at][0] and right[at][1] >= left[at][0] for at in left.keys() & right.keys())
+
+
+def test_pages_that_share_only_a_template_are_never_compared_with_each_other(spark, monkeypatch):
+    def refuse(threshold: float, tile) -> None:
+        raise AssertionError("A bucket's members were compared pair by pair")
+
+    monkeypatch.setattr(near_dedup, "_link_tile", refuse)
+    rows = [(at, f"{prose(1, 200)} {prose(10 + at // 2, 20)} own{at}") for at in range(1_000)]
+    expected = brute_force.survivors(rows, [at // 2 for at, _ in rows])
+    assert_same_rows(picked(mark_near_duplicates(documents(spark, rows)), *MARKS), expected)
+
+
 def test_a_rule_without_weight_for_common_shingles_is_refused():
     with pytest.raises(ValueError):
         NearDuplicateRule(idf_floor=0)
@@ -96,6 +120,13 @@ def test_spans_are_cut_where_the_graph_branches_and_name_their_source(spark):
     assert cleaned[4].text == "keep\n\n\tthis"
 
 
+def test_joins_contract_single_edges_into_one_path(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "EDGES_PER_ROW", 1)
+    rows = [(1, prose(1, 700)), (2, f"before {prose(1, 600)} after")]
+    spans = dict(picked(remove_repeated_spans(documents(spark, rows)), "doc_id", "spans"))
+    assert spans == {1: [], 2: [{"start": 1, "end": 601, "source_id": 1}]}
+
+
 @pytest.fixture
 def flooded(monkeypatch) -> list[tuple]:
     """Rows of which a third are one row, and a further sixth have neither id nor text."""
