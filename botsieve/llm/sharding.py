@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botsieve.llm.frames import unused_name
+from botsieve.llm.frames import settle, unused_name
+from botsieve.operators.joins import lookup_join
 
 MAX_RING_NODES = 1 << 20
 ROWS_PER_CELL = 500_000
@@ -66,6 +67,22 @@ def _arc_pieces(positions: Sequence[int], sector_bits: int) -> list[tuple[int, i
     return [(high >> sector_bits, low, high, arc) for low, high, arc in zip(lows, highs, arcs)]
 
 
+def _split_floods(in_cells: DataFrame, rows_per_cell: int) -> DataFrame:
+    """Give the rows of a draw that would fill a cell by itself several cells of their own, after the one they are in.
+
+    Nothing tells such rows apart, so they are numbered where they lie, and stored so that the numbers hold.
+    """
+    counts = in_cells.groupBy("arc", "draw").agg(F.count("*").alias("weight")).where(F.col("weight") > rows_per_cell)
+    floods = settle(counts.withColumn("n_lots", F.ceil(F.col("weight") / rows_per_cell)))
+    if floods.isEmpty():
+        return in_cells
+    tagged = lookup_join(in_cells, floods, ["arc", "draw"], "left")
+    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_lots")
+    flooded = settle(tagged.where("n_lots IS NOT NULL").withColumns({"flood": F.col("draw"), "lot": lot}))
+    others = tagged.where("n_lots IS NULL").withColumns({"flood": F.lit(-1.0), "lot": F.lit(0)})
+    return others.unionByName(flooded).withColumn("cell", F.struct("cell", "flood", "lot"))
+
+
 def assign_shards(
     rows: DataFrame,
     n_shards: int,
@@ -76,8 +93,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, with row counts at most one apart, and ``slot``, which runs from 0 without gaps in each shard.
 
-    With one more shard, little more than that shard's share of the rows moves. The input is read three times, so it
-    must be the same each time.
+    With one more shard, little more than that shard's share of the rows moves. The input is read several times, so
+    it must be the same each time.
 
     A null key is a key like any other. Rows with one key start at one node and overflow like any others, in an order
     set by the ``tie_break`` columns; repeated rows take separate slots. Texts are only hashed, so null, empty and long
@@ -99,6 +116,8 @@ def assign_shards(
     # A crowded arc is ranked in cells of bounded size, which follow each other in the order of the draws.
     cuts = _small_table(spark, [(arc, -(-load // rows_per_cell)) for arc, load in loads.items()], "arc n_cells")
     in_cells = on_arcs.join(cuts, "arc").withColumn("cell", F.floor(F.col("draw") * F.col("n_cells")))
+    if max(loads.values(), default=0) > rows_per_cell:
+        in_cells = _split_floods(in_cells, rows_per_cell)
     before = F.sum("count").over(Window.partitionBy("arc").orderBy("cell")) - F.col("count")
     cells = in_cells.groupBy("arc", "cell").count().select("arc", "cell", before.alias("before"))
     rank = F.col("before") + F.row_number().over(Window.partitionBy("arc", "cell").orderBy("draw")) - 1

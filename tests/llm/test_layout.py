@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from botsieve.llm.packing import assemble_sequences, best_fit, pack_pieces
-from botsieve.llm.sharding import assign_shards, plan_overflow, write_shards
+from botsieve.llm.sharding import assign_shards, build_ring, plan_overflow, write_shards
 from botsieve.llm.tokens import Encoder, token_pieces
+from botsieve.session import session_options
 from tests.llm.corpus import documents, odd_documents, picked, prose
 from tests.support import assert_same_rows
 
@@ -36,6 +37,31 @@ def test_shards_are_level_and_slots_gapless_with_a_hot_key(spark, tmp_path):
     assert "Python" not in sharded._jdf.queryExecution().executedPlan().toString()
 
 
+def test_shards_are_those_of_walking_round_the_ring_key_by_key(spark):
+    rows = documents(spark, [(at % 700 if at % 3 else 7, f"text {at}") for at in range(1_003)])
+    hashes = (F.shiftrightunsigned(F.xxhash64(*values), 1) for values in (["doc_id"], ["doc_id", "text", F.lit(1)]))
+    placed = picked(assign_shards(rows, 5, virtual_nodes=4), *hashes, "shard")
+    ring, quotas, expected = build_ring(5, 4), [201, 201, 201, 200, 200], []
+    homes = [next((at for at, (end, _) in enumerate(ring) if position <= end), 0) for position, *_ in placed]
+    waiting = sorted((home, draw, position) for home, (position, draw, _) in zip(homes, placed))
+    for hops in range(len(ring)):
+        for home, draw, position in list(waiting):
+            if quotas[shard := ring[(home + hops) % len(ring)][1]]:
+                quotas[shard] -= 1
+                expected.append((position, draw, shard))
+                waiting.remove((home, draw, position))
+    assert_same_rows(placed, expected)
+
+
+def test_a_flood_of_one_row_is_ranked_in_several_tasks(spark):
+    rows = documents(spark, [(7, "same")] * 5_000 + [(at, "other") for at in range(1_000)]).repartition(4)
+    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_options(spark, options):
+        placed = picked(assign_shards(rows, 6, rows_per_cell=100), "shard", "slot", "text", F.spark_partition_id())
+    assert_same_rows([row[:2] for row in placed], [(shard, slot) for shard in range(6) for slot in range(1_000)])
+    assert max(Counter(task for *_, text, task in placed if text == "same").values()) < 2_000
+
+
 def test_one_more_shard_moves_few_rows(spark):
     rows = spark.range(60_000).selectExpr("id AS doc_id", "'' AS text")
     before, after = (dict(picked(assign_shards(rows, n_shards), "doc_id", "shard")) for n_shards in (24, 25))
@@ -59,6 +85,16 @@ def test_best_fit_takes_the_fullest_bin_with_room():
     assert best_fit([6, 8, 2, 4, 1], 10) == [[0, 3], [1, 2], [4]]
 
 
+def test_one_group_is_packed_as_by_trying_every_bin(spark):
+    sizes, bins = random.Random(3).choices(range(1, 101), k=400), []
+    for size in sorted(sizes, reverse=True):
+        if not (roomy := [held for held in bins if sum(held) + size <= 100]):
+            bins.append([])
+        max(roomy or bins[-1:], key=sum).append(size)
+    packed = pack_pieces(documents(spark, zip(sizes), "length INT"), 100).groupBy("sequence_id").sum("length")
+    assert_same_rows(picked(packed, "sum(length)"), [(sum(held),) for held in bins])
+
+
 def test_levels_pack_almost_as_tightly_as_the_total_allows(spark):
     generator = random.Random(2)
     rows = [(generator.randrange(1, 101),) for _ in range(4000)] + [(None,), (0,)]
