@@ -20,11 +20,17 @@ from botsieve.llm.near_dedup import mark_near_duplicates
 from botsieve.llm.packing import pack_pieces
 from botsieve.llm.toxicity import score_toxicity
 from botsieve.session import work_folder
-from botsieve.sources.tables import write_table
+from botsieve.sources.tables import table_path
+from botsieve.stores.files import Folder, draft_name
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the labelled documents finds toxic. Ids play no part in a score."""
+    """Drop what a model trained on the labelled documents finds toxic, a score of exactly one half included.
+
+    Ids play no part in a score, so equal texts and repeated rows all stay or all go.
+    """
     model = fit_toxicity(spark, docs, sf_dir)
     return keep_where(docs, lambda rows: score_toxicity(rows, model), F.col("predicted") == 0)
 
@@ -40,13 +46,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of the benchmark, whatever its id."""
+    """Drop every row that holds a passage of the benchmark, whatever its id. Repeated rows all stay or all go."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return keep_where(docs, lambda rows: mark_contamination(rows, benchmark), ~F.col("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every row's token ids in pieces, each with its sequence and offset. Other columns are dropped."""
+    """Return every row's token ids in pieces, each with its sequence and offset. Other columns are dropped.
+
+    Repeated rows and rows that share an id are packed separately, and pieces of equal length in their input order.
+    """
     return pack_pieces(tokenize(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -59,10 +68,26 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files."""
+    paths = [table_path(sf_dir, name) for name in INPUT_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written under ``output``, or the shared folder, and reread."""
-    folder = work_folder(spark, output, "corpus")
+    """Apply the stages to ``documents``. Each result is written under ``output``, or the shared folder, and reread.
+
+    Given the same ``output`` again, a run skips the stages that have finished. It refuses input that has changed.
+    """
+    folder = Folder(spark, work_folder(spark, output, "corpus"))
+    if output:
+        folder.pin("input", f"the result of input {_input_digest(spark, sf_dir)}")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if not folder.exists(name):
+            draft = draft_name()
+            stage(spark, docs, sf_dir).write.parquet(folder / draft)
+            folder.rename(draft, name)
+        docs = spark.read.parquet(folder / name)
     return docs

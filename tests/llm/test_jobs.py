@@ -91,16 +91,23 @@ def write_corpus(spark, folder, rows: list[tuple]) -> str:
     return str(folder)
 
 
-def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, tmp_path, tokenizer_file):
+def test_each_stage_of_the_pipeline_drops_its_own_cases_and_runs_once(spark, tmp_path, tokenizer_file, monkeypatch):
     rows = [(at, prose(at, 150) + " dunce" * (at % 4 == 3)) for at in range(80)]
     rows += [(100, prose(0, 150)), (101, edited(prose(1, 150), 1, 1)), (102, f"{prose(102, 99)} {prose(500, 12)}")]
     folder = write_corpus(spark, tmp_path, rows + odd_documents())
+    *filters, packing = stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*filters, ("packing", lambda *_: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, folder, str(tmp_path / "stages"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, lambda *_: 1 / 0) for name, _ in filters), packing])
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "stages"))
+    with pytest.raises(ValueError, match="created as"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "changed", rows), str(tmp_path / "stages"))
 
     docs = spark.read.parquet(table_path(folder, "documents"))
     left = [doc_id for doc_id, _ in rows + odd_documents()]
     dropped = [range(3, 80, 4), [100, 901, 903, 906, None, None], [101, 902], [102]]
-    for (name, _), gone in zip(corpus_pipeline.STAGES, dropped):
+    for (name, _), gone in zip(stages, dropped):
         for doc_id in gone:
             left.remove(doc_id)
         kept = spark.read.parquet(str(tmp_path / "stages" / name))
