@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.llm.frames import mark_survivors, row_key, settle, text_of
-from botsieve.operators.joins import skew_join
+from botsieve.operators.joins import screen, skew_join
 
 CHUNK_BYTES = 1 << 16
 BASE = 1_000_000_007
@@ -82,7 +82,7 @@ def _with_leaders(prints: DataFrame) -> DataFrame:
 
 def _differing(docs: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:
     """The keys of suspects with a chunk that is not their leader's. No task holds more than single chunks."""
-    texts = docs.select(row_key().alias("key"), text_of().alias("text"))
+    texts, _ = screen(docs.select(row_key().alias("key"), text_of().alias("text")), suspects, ["key"])
     chunks = settle(_chunks(texts.join(suspects.select("key", "leader"), "key"), chunk_bytes))
     originals = chunks.where("key = leader").select("leader", "number", F.col("chunk").alias("original")).distinct()
     compared = skew_join(chunks.where("key != leader"), originals, ["leader", "number"])

@@ -76,15 +76,14 @@ def mark_survivors(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """
     key, found = unused_name(docs, "row_key"), unused_name(docs, "found")
     is_contested = F.expr("key = leader AND n_rows > 1").alias("is_contested")
-    details, group = F.struct("leader", "group_size", is_contested), F.col(found)
-    findings = settle(groups.select(F.col("key").alias(key), details.alias(found)))
-    first_key = F.coalesce(group["leader"], key)
+    details, group = F.struct("leader", "group_size", F.expr("key = leader AS leads"), is_contested), F.col(found)
+    findings = settle(groups.select("key", details.alias(found)))
     marks = {
-        "keep_id": first_key["id"],
+        "keep_id": F.coalesce(group["leader"], key)["id"],
         "group_size": F.coalesce(group["group_size"], F.lit(1).cast("long")),
-        "kept": first_key == F.col(key),
+        "kept": F.coalesce(group["leads"], F.lit(True)),
     }
-    marked = docs.withColumn(key, row_key()).join(findings, key, "left").withColumns(marks)
+    marked = attach_rare(docs.withColumn(key, row_key()), F.col(key), findings).withColumns(marks)
     if not findings.where(group["is_contested"]).isEmpty():
         decided = marked.where(group.isNull() | ~group["is_contested"])
         marked = decided.unionByName(_keep_one_copy(marked.where(group["is_contested"]), key))

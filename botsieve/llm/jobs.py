@@ -122,9 +122,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts are equal but for white space, and say which one stays."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    marked = mark_exact_duplicates(docs.withColumn("text_sha256", F.sha2(squeeze_blanks(text_of()), 256)))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    marked = mark_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    digest = F.sha2(squeeze_blanks(text_of()), 256)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
