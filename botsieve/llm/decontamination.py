@@ -76,7 +76,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_fingerprint(part, range(1, window + 1), window, None) for part in text_slices(texts)])
 
-    prints = benchmark.select("item_id", fingerprint("text").alias("prints")).selectExpr("item_id", "inline(prints)")
+    prints = benchmark.select("item_id", F.inline(fingerprint("text")))
     windows = _extended(prints, "item_id").groupBy("gram", "width", "passage")
     listed = windows.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     return listed.withColumn("holders", text_key(F.to_json("items")))
@@ -95,7 +95,7 @@ def _document_prints(docs: DataFrame, known: DataFrame, window: int) -> DataFram
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_fingerprint(part, widths, window, wanted.value) for part in text_slices(texts)])
 
-    return docs.select(row_key().alias("key"), fingerprint("text").alias("prints")).selectExpr("key", "inline(prints)")
+    return docs.select(row_key().alias("key"), F.inline(fingerprint("text")))
 
 
 def _merged_spans(hits: DataFrame) -> DataFrame:

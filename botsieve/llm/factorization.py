@@ -129,7 +129,8 @@ def fit(terms: np.ndarray, lengths: np.ndarray, labels: np.ndarray, fitting: Fit
     columns, first = np.searchsorted(seen, terms).astype(np.int32), offsets_of(lengths)
     random, share = np.random.default_rng(0), (labels.sum() + 1) / (len(labels) + 3)
     leaning = _one_sidedness(columns, np.repeat(labels == 1, lengths), share, len(seen))
-    weights = _Averaged(np.zeros((len(seen), 1)), fitting.weight_rate, _WEIGHT_INERTIA, fitting.weight_penalty / leaning)
+    zeros = np.zeros((len(seen), 1))
+    weights = _Averaged(zeros, fitting.weight_rate, _WEIGHT_INERTIA, fitting.weight_penalty / leaning)
     scattered = _INITIAL_SPREAD * random.standard_normal((len(seen), fitting.factors), np.float32)
     vectors = _Averaged(scattered, fitting.factor_rate, _FACTOR_INERTIA, np.full(len(seen), fitting.factor_penalty))
     bias, bias_squares, size = np.log(share / (1 - share)), 1.0, min(_ROWS_PER_STEP, len(labels))

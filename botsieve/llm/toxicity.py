@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.factorization import Fitting, Machine, fit, sigmoid
 from botsieve.llm.frames import settle
-from botsieve.llm.words import LETTERS_AND_DIGITS, Words, offsets_of, run_starts, text_slices
+from botsieve.llm.words import LETTERS_AND_DIGITS, Words, offsets_of, release_memory, run_starts, text_slices
 
 STEM_BYTES = (4, 6)
 HASH_BITS = 26
@@ -79,6 +79,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
         rows = shard.sort_by("example")
         terms, lengths = pc.list_flatten(rows["terms"]).to_numpy(), pc.list_value_length(rows["terms"]).to_numpy()
         machine = fit(terms, lengths, rows["label"].to_numpy(), training)
+        release_memory()
         values = {**vars(machine), "vectors": machine.vectors.ravel()}
         return pa.table({"shard": rows["shard"][:1], **{name: [value] for name, value in values.items()}})
 

@@ -83,6 +83,12 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
     return (texts[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak otherwise."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class Words:
     """The words of some texts, numbered straight through. A null text has none.
 
