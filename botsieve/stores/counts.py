@@ -20,7 +20,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 class ClickCounts:
-    """The counts of the job with a ``checkpoint``. Each batch appends what it adds: one narrow row for a whole flood."""
+    """The counts of the job with a ``checkpoint``. Each batch appends what it adds, one narrow row per second."""
 
     _SCHEMA = "ip STRING, event_time BIGINT, clicks BIGINT, last_arrival BIGINT"
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsieve.functions.epoch import LONG_MIN, MICROS
+from botsieve.functions.epoch import LONG_MAX, LONG_MIN, MICROS
 from botsieve.operators.decoding import decode_records, is_acceptable, with_event_id
 from botsieve.operators.history import HISTORY_KEY
 from botsieve.operators.registry import last_bot_activity, recent_bot_clicks
@@ -27,7 +27,14 @@ from botsieve.stores.files import Folder
 from botsieve.stores.history import HistoryStore
 from botsieve.stores.registry import RegistryStore
 from botsieve.streaming.labelling import Labeller
-from botsieve.streaming.runtime import Prepare, StreamSettings, fan_out, pin_sight, refuse_foreign_stores
+from botsieve.streaming.runtime import (
+    Prepare,
+    StreamSettings,
+    fan_out,
+    is_new_checkpoint,
+    pin_sight,
+    refuse_foreign_stores,
+)
 
 log = logging.getLogger(__name__)
 
@@ -70,14 +77,20 @@ def _start(
     on_labelled: Callable[[Labelled], None],
     checkpoint: str,
     settings: StreamSettings,
+    latest: int,
 ) -> StreamingQuery:
+    """Label a stream into a history. No earlier run has seen a row that arrived after the microsecond ``latest``."""
     labeller = Labeller(history, ClickCounts(rows.sparkSession, checkpoint), rule)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        received, rejected, clock = batch.selectExpr("count(*)", "count_if(NOT is_accepted)", "max(arrived)").first()
+        nonlocal latest
+        measures = "count(*)", "count_if(NOT is_accepted)", "min(arrived)", "max(arrived)"
+        received, rejected, first, last = batch.selectExpr(*measures).first()
         if received:
-            written = labeller.label(batch.where("is_accepted").drop("is_accepted"), batch_id)
-            on_labelled(Labelled(batch_id, received, rejected, clock, *written))
+            clicks = batch.where("is_accepted").drop("is_accepted")
+            doubted = clicks.where(F.col("arrived") <= latest) if first <= latest else None
+            latest = max(latest, last)
+            on_labelled(Labelled(batch_id, received, rejected, latest, *labeller.label(clicks, batch_id, doubted)))
 
     return fan_out(rows, [write], checkpoint, settings, prepare)
 
@@ -106,19 +119,17 @@ def start_detection(
     refuse_foreign_stores(rows.sparkSession, checkpoint, history.has_batches or registry.has_batches)
     pin_sight(rows.sparkSession, checkpoint, rule.before, rule.after)
     reports = Folder(rows.sparkSession, f"{checkpoint}/reports")
-    clock = max((json.loads(reports.read_text(name))["clock"] for name in reports.names()[-1:]), default=LONG_MIN)
+    latest = max((json.loads(reports.read_text(name))["clock"] for name in reports.names()[-1:]), default=LONG_MIN)
 
     def list_bots(done: Labelled) -> None:
-        nonlocal clock
-        clock = max(clock, done.clock_micros)
-        as_of = F.timestamp_micros(F.lit(int(time.time() * MICROS) if wall_clock else clock))
+        as_of = F.timestamp_micros(F.lit(int(time.time() * MICROS) if wall_clock else done.clock_micros))
         bots = last_bot_activity(recent_bot_clicks(done.gained, as_of, registry.ttl_s))
         registry.upsert(bots, done.batch_id, as_of)
         report = BatchReport(done.batch_id, done.received, done.rejected, done.history_rows, bots.count())
-        reports.write_once(f"{done.batch_id:010d}.json", json.dumps({**asdict(report), "clock": clock}))
+        reports.write_once(f"{done.batch_id:010d}.json", json.dumps({**asdict(report), "clock": done.clock_micros}))
         log.info("%s", report)
 
-    return _start(rows, prepare, history, rule, list_bots, checkpoint, settings)
+    return _start(rows, prepare, history, rule, list_bots, checkpoint, settings, latest)
 
 
 def start_detector(
@@ -163,4 +174,5 @@ def start_labelling(
     def report(done: Labelled) -> None:
         log.info("Batch %d: %d clicks, %d rejected", done.batch_id, done.received, done.rejected)
 
-    return _start(events, judge, history, rule, report, checkpoint, settings)
+    latest = LONG_MIN if is_new_checkpoint(events.sparkSession, checkpoint) else LONG_MAX
+    return _start(events, judge, history, rule, report, checkpoint, settings, latest)

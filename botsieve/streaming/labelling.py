@@ -33,13 +33,19 @@ class Labeller:
     counts: ClickCounts
     rule: Rule
 
-    def label(self, clicks: DataFrame, batch_id: int) -> tuple[int, DataFrame]:
+    def label(self, clicks: DataFrame, batch_id: int, doubted: DataFrame | None) -> tuple[int, DataFrame]:
         """Upsert distinct clicks, each with when it ``arrived``, and the stored clicks that they make bot clicks.
 
-        Returns how many rows that is, and the seconds that gained a bot click.
+        ``doubted`` are those of the clicks that may have come before, if any. Returns how many rows were written, and
+        the seconds that gained a bot click.
         """
         is_first = self.counts.table.newest(before=batch_id) is None
-        counted = self._first_counts(clicks, batch_id) if is_first else self._further_counts(clicks, batch_id)
+        unseen = clicks if doubted is None or is_first else self._unseen(clicks, doubted, batch_id)
+        counted = self.counts.add(count_arrivals(unseen), batch_id).withColumn("clicks_before", F.lit(0))
+        if not is_first:
+            reach = self.rule.before + self.rule.after
+            known = self.counts.read(Lookup.around(counted, reach, reach), before=batch_id)
+            counted = counted.unionByName(known.withColumn("clicks_before", F.col("clicks")))
         seconds = compute_once(self._bot_seconds(counted))
         labels = skew_join(clicks, seconds.select(*SECOND_KEY, "is_bot"), SECOND_KEY, "left").fillna({"is_bot": False})
         turned = seconds.where("clicks_before > 0 AND NOT was_bot")
@@ -55,19 +61,15 @@ class Labeller:
             labels = labels.unionByName(promoted.select(*shared).distinct(), allowMissingColumns=True)
         return self.history.upsert(labels, batch_id), seconds.where("clicks > clicks_before OR NOT was_bot")
 
-    def _first_counts(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        return self.counts.add(count_arrivals(clicks), batch_id).withColumn("clicks_before", F.lit(0))
+    def _unseen(self, clicks: DataFrame, doubted: DataFrame, batch_id: int) -> DataFrame:
+        """``clicks`` without those of the ``doubted`` ones that an earlier batch has stored.
 
-    def _further_counts(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of ``ip, event_time, clicks, clicks_before`` that add up to the counts within the batch's reach."""
-        added, reach = compute_once(count_arrivals(clicks)), self.rule.before + self.rule.after
-        known = compute_once(self.counts.read(Lookup.around(added, reach, reach), before=batch_id))
-        # A record that comes again keeps its arrival, so it cannot be later than all those counted in its second.
-        overlap = added.drop("last_arrival").join(known, [*SECOND_KEY]).where("first_arrival <= last_arrival")
-        if doubtful := Lookup.around(overlap):
-            added = count_arrivals(clicks.join(self.history.clicks_in(doubtful), [*HISTORY_KEY], "left_anti"))
-        new = self.counts.add(added, batch_id).withColumn("clicks_before", F.lit(0))
-        return new.unionByName(known.withColumn("clicks_before", F.col("clicks")))
+        A record that comes again keeps its arrival, so it cannot be later than all those counted in its second.
+        """
+        sent = compute_once(count_arrivals(doubted).drop("last_arrival"))
+        known = self.counts.read(Lookup.around(sent), before=batch_id)
+        overlap = Lookup.around(sent.join(known, [*SECOND_KEY]).where("first_arrival <= last_arrival"))
+        return clicks.join(self.history.clicks_in(overlap), [*HISTORY_KEY], "left_anti") if overlap else clicks
 
     def _bot_seconds(self, counted: DataFrame) -> DataFrame:
         """The bot seconds among some counts, each with its totals and whether it ``was_bot`` without the batch."""

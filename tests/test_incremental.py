@@ -60,7 +60,7 @@ def test_the_detector_reads_stored_clicks_only_to_promote_and_to_drop_repeats(sp
     play([topic], [start_detector(topic.stream.drop("read_at"), history, registry, checkpoint, settings=SETTINGS)])
 
     assert dict(rows_of(history.read().groupBy("is_bot").count())) == {True: 21, False: CROWD}
-    assert [found for of_clicks, _, found in lookups if not of_clicks] == [1, 2, 3, 4, 5]
+    assert [found for of_clicks, _, found in lookups if not of_clicks] == [1, 2, 3, 4, 5, 0]
     assert [found for of_clicks, _, found in lookups if of_clicks] == [19, 40]
     assert max(decoded for _, decoded, _ in lookups) < 3 * ROWS_PER_PAGE
 
