@@ -12,9 +12,11 @@ and encoded once, and no id crosses a shuffle. The index is written last: withou
 from __future__ import annotations
 
 import json
+import string
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,18 +28,18 @@ from tokenizers import Tokenizer
 
 from botsieve.llm.frames import text_of
 from botsieve.llm.tokens import Encoder
-from botsieve.llm.words import offsets_of, ranges, text_slices
+from botsieve.llm.words import offsets_of, ranges, release_memory, text_slices
 from botsieve.operators.joins import lookup_join
 from botsieve.operators.running import running, total
 
 _TOKENS = "doc_id BIGINT, file INT, offset BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
 _INDEX = "file INT, first_doc_id BIGINT, last_doc_id BIGINT, n_documents BIGINT, n_tokens BIGINT, start BIGINT"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 250
-_MAX_CACHED_WORDS = 900_000
+_MAX_CACHED_WORDS = 600_000
 
-# Steps of a tokenizer that treat a word alike whatever stands beside it, and splits that drop all white space.
+# Steps of a tokenizer that treat a word alike whatever stands beside it, and splits into words and punctuation.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -47,7 +49,6 @@ _WORDWISE_NORMALIZERS = (
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BLANK_DROPPING_SPLITS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
 
@@ -83,10 +84,21 @@ def _drops_blanks(definition: dict) -> bool:
         all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]) if step)
         and first_split in _BLANK_DROPPING_SPLITS
         and all(step["type"] == "ByteLevel" for step in later_splits)
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(set(token["content"]).isdisjoint(f".,{string.whitespace}") for token in definition["added_tokens"])
     )
 
 
+def _with_loose_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between a small ASCII letter and a stop or comma, where the tokenizer splits anyway."""
+    texts = texts.cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data, bounds = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    buffers = bounds + np.searchsorted(marks, bounds), np.insert(data, marks, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
 class WordEncoder:
     """Runs a tokenizer that drops white space once for each distinct word, which is several times faster."""
 
@@ -94,35 +106,46 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.large_string())
-        self.ids, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.known: dict[str, bytes] = {}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends_word[[at for token, at in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _encode_words(self, words: list[str], are_plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and where each word's ids end.
+
+        A plain word has at least one token that ends a word. If none has more, the costly offsets are not needed.
+        """
+        if are_plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "u4")
+            if len(ends := np.flatnonzero(self.ends_word[ids]) + 1) == len(words):
+                return ids, ends
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = [start for start, _ in encoded.offsets]
+        return np.array(encoded.ids, "u4"), np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words]))
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words a few hundred at a time, and give each token to the word in which it starts."""
-        ids, counts = [self.ids], [self.counts]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ends = np.cumsum([len(word) + 1 for word in some])
-            owners = np.searchsorted(ends, [start for start, _ in encoded.offsets], side="right")
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(owners, minlength=len(some)))
-        self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
+        for are_plain in (True, False):
+            alike = [word for word in words if word.isalpha() == are_plain]
+            for first in range(0, len(alike), _WORDS_PER_CALL):
+                some = alike[first : first + _WORDS_PER_CALL]
+                ids, ends = self._encode_words(some, are_plain)
+                data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.known.update(zip(some, [data[start:end] for start, end in pairwise(bounds)]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, one after another, and where each text's ids start."""
-        if len(self.words) > _MAX_CACHED_WORDS or len(self.ids) > 16 * _MAX_CACHED_WORDS:
-            self._forget()
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.large_string())), len(self.words)
-        coded = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        self.words = coded.dictionary
-        self._learn(self.words[n_known:].to_pylist())
-        numbers = coded.indices.to_numpy()[n_known:]
-        counts = self.counts[numbers]
-        return self.ids[ranges(offsets_of(self.counts)[numbers], counts)], offsets_of(counts)[split.offsets.to_numpy()]
+        if len(self.known) > _MAX_CACHED_WORDS:
+            # The words that were met first are mostly the frequent ones.
+            self.known = dict(islice(self.known.items(), _MAX_CACHED_WORDS * 3 // 4))
+        split = pc.ascii_split_whitespace(_with_loose_punctuation(texts))
+        coded = split.flatten().dictionary_encode()
+        words, numbers = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self._learn([word for word in words if word not in self.known])
+        spelled = [self.known[word] for word in words]
+        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // 4
+        ids = np.frombuffer(b"".join(spelled), np.uint32)[ranges(offsets_of(sizes)[numbers], sizes[numbers])]
+        return ids, offsets_of(sizes[numbers])[split.offsets.to_numpy()]
 
 
 def encoder_for(definition: str) -> Encoder | WordEncoder:
@@ -170,7 +193,8 @@ def write_token_files(
                 lists = pa.ListArray.from_arrays(first, ids)
                 yield pa.record_batch({"doc_id": rows["doc_id"], "file": rows["file"], **columns, "ids": lists})
                 done, written = done + len(texts), written + len(ids)
-            pa.default_memory_pool().release_unused()
+        del encoder
+        release_memory()
 
     _sorted_texts(docs, layout).mapInArrow(tokenize, _TOKENS).write.options(**layout.options).orc(f"{path}/tokens")
     files = spark.read.schema(_TOKENS).orc(f"{path}/tokens").groupBy("file")
