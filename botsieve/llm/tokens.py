@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -90,8 +91,9 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
-        n_known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
+        # NumPy can reuse what the system's allocator frees, while Arrow's own would keep it.
+        n_known, pool = len(self.words), pa.system_memory_pool()
+        coded = pc.dictionary_encode(pa.concat_arrays([self.words, words], pool), memory_pool=pool)
         self.words = coded.dictionary
         if len(self.words) > n_known:
             self._learn(self.words[n_known:])
