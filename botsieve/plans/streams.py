@@ -329,9 +329,14 @@ def stream_clicks_while_listed(
     """Match clicks with the stream of registry writes, to find those that came while their address was listed.
 
     Returns ``event_id, ip, received_at`` with ``written_at`` and ``last_bot_activity`` of the latest live write.
+    Rows that come long after their time are matched against the captured tables, so they are not lost.
     """
+
+    def archive(session: SparkSession) -> tuple[DataFrame, DataFrame]:
+        return read_table(session, data_dir, "click_events"), read_table(session, data_dir, "registry_writes")
+
     run = Run.of(spark, data_dir, "click_events", output, slices)
     writes = replay_table(spark, data_dir, "registry_writes", f"{run.folder}/registry_writes", cuts=run.replay.cuts)
-    matches = ListedClicks(spark, run.folder, ttl_minutes * MINUTE)
+    matches = ListedClicks(spark, run.folder, ttl_minutes * MINUTE, archive)
     play([run.replay, writes], [matches.start(run.replay.stream, writes.stream, run.checkpoint, run.settings)])
     return matches.read()

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators.bans import ban_timeline, check_bans
+from botsieve.operators.joins import screen
 from botsieve.operators.registry import TTL_S, clicks_while_listed
 from botsieve.session import compute_once, cut_lineage
+from botsieve.stores.commits import Span
 from botsieve.stores.files import Folder
 from botsieve.stores.keyed import KeyedTable
 from botsieve.stores.table import BatchTable, unchanged
 from botsieve.streaming.runtime import StreamSettings, fan_out
 
-log = logging.getLogger(__name__)
+# Reads the stored clicks and the stored registry writes, which hold at least what the two streams have delivered.
+Archive = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 
 
 class BanFilter:
@@ -55,6 +58,15 @@ class BanFilter:
         return self.passed.read().unionByName(self.blocked.read()).drop("second")
 
 
+def _within(rows: DataFrame, instant: str, spans: Sequence[Span], end: int) -> DataFrame:
+    """The rows whose ``instant`` is in one of the spans and before the second ``end``. The filter reaches the scan."""
+    tests = (
+        f"{instant} >= timestamp_seconds({first}) AND {instant} < timestamp_seconds({min(last + 1, end)})"
+        for first, last in spans
+    )
+    return rows.where(" OR ".join(tests) or "false")
+
+
 class ListedClicks:
     """Clicks that arrived while a registry write for their address was alive, each with the latest such write.
 
@@ -62,7 +74,10 @@ class ListedClicks:
     as-of lookup instead. Both streams are appended to tables, of which a batch reads only the times that its own rows
     can reach, so its work is the same however far one stream runs ahead. A click is matched at once, and again if a
     better write comes. Rows are forgotten when both streams have passed them by ``disorder_s``, also those that
-    were pending at a restart. Each stream must therefore keep its own order to within that time.
+    were pending at a restart.
+
+    A batch that lags further takes the forgotten rows that it can reach from an ``archive``, so no lag changes the
+    result. Without one it stops the job rather than miss a match, and the job can be resumed with an archive.
     """
 
     _CLICKS = "event_id STRING, ip STRING, received_at TIMESTAMP, second BIGINT"
@@ -72,12 +87,12 @@ class ListedClicks:
         " second BIGINT"
     )
 
-    def __init__(self, spark: SparkSession, path: str, ttl_s: int = TTL_S) -> None:
+    def __init__(self, spark: SparkSession, path: str, ttl_s: int = TTL_S, archive: Archive | None = None) -> None:
         Folder(spark, path).pin("lifetime", f"a lifetime of {ttl_s} s")
         self._matches = KeyedTable(spark, f"{path}/matches", self._MATCHES, key=["event_id"], time_column="second")
         self.clicks = BatchTable(spark, f"{path}/pending-clicks", self._CLICKS, time_column="second")
         self.writes = BatchTable(spark, f"{path}/pending-writes", self._WRITES, time_column="second")
-        self._ttl_s = ttl_s
+        self._ttl_s, self._archive = ttl_s, archive
 
     def start(
         self, events: DataFrame, writes: DataFrame, checkpoint: str, settings: StreamSettings = StreamSettings()
@@ -99,13 +114,20 @@ class ListedClicks:
         self.writes.append(batch.where(~is_click), batch_id, None if passed is None else passed - self._ttl_s)
 
         new = batch.groupBy(is_click).agg(F.min("second"), F.max("second")).collect()
-        if passed is not None and any(first < passed for _, first, _ in new):
-            log.warning("Batch %d is over %d s out of order, and may miss matches", batch_id, settings.disorder_s)
         relisted = [(first, last + self._ttl_s) for of_clicks, first, last in new if not of_clicks]
         reached = [*relisted, *((first, last) for of_clicks, first, last in new if of_clicks)]
         earlier = self.clicks.read(before=batch_id, spans=relisted)
         clicks = batch.where(is_click).select(*earlier.columns).unionByName(earlier).drop("second")
-        writes = self.writes.read(spans=[(first - self._ttl_s, last) for first, last in reached]).drop("second")
+        alive = [(first - self._ttl_s, last) for first, last in reached]
+        writes = self.writes.read(spans=alive).drop("second")
+        if passed is not None and any(first < passed for first, _ in reached):
+            if self._archive is None:
+                raise ValueError(f"Batch {batch_id} lags by over {settings.disorder_s} s; resume with an archive")
+            stored_clicks, stored_writes = self._archive(batch.sparkSession)
+            old_clicks = _within(stored_clicks, "received_at", relisted, passed).select(*clicks.columns)
+            old_writes = _within(stored_writes, "written_at", alive, passed - self._ttl_s).select(*writes.columns)
+            clicks = clicks.unionByName(screen(old_clicks, batch.where(~is_click), ["ip"])[0]).distinct()
+            writes = writes.unionByName(old_writes)
         matches = clicks_while_listed(clicks, writes, self._ttl_s)
         self._matches.upsert(matches.withColumn("second", F.unix_seconds("received_at")), batch_id)
 

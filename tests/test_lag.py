@@ -19,6 +19,7 @@ LAG_PROOF = [
     "stream_burst_labels",
     "stream_bot_detection",
     "stream_bot_registry",
+    "stream_clicks_while_listed",
 ]
 
 

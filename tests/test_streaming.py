@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -292,6 +293,32 @@ def test_rows_that_were_pending_at_a_restart_are_forgotten_too(spark, tmp_path):
     assert [table.read().count() for table in (matches, matches.clicks, matches.writes)] == [5, 2, 2]
 
 
+@pytest.mark.parametrize("lagging", ["click", "write"])
+def test_a_lagging_row_meets_its_forgotten_partner_in_the_archive(spark, tmp_path, lagging):
+    clicked = [(str(when), "click", "a", START, "url", at(when)) for when in (100, 7_000, 7_010)]
+    written = [("a", at(when), 1, at(when)) for when in (50, 7_000, 7_010)]
+    stored = frame(spark, clicked, SCHEMAS["click_events"]), frame(spark, written, SCHEMAS["registry_writes"])
+    clicks = replay(stored[0], "received_at", tmp_path / "clicks", [100, 7_000])
+    writes = replay(stored[1], "written_at", tmp_path / "writes", [100, 7_000])
+    late, punctual = (clicks, writes) if lagging == "click" else (writes, clicks)
+
+    def resume(archive=None) -> list[tuple]:
+        matches = ListedClicks(spark, str(tmp_path / "matches"), archive=archive)
+        play([], [matches.start(clicks.stream, writes.stream, str(tmp_path / "checkpoint"), SETTINGS)])
+        return sorted(rows_of(matches.read().selectExpr("event_id", f"unix_seconds(written_at) - {START}")))
+
+    punctual.release(0)
+    for number in (1, 2):
+        clicks.release(number)
+        writes.release(number)
+        matched = resume()
+    assert matched == [("7000", 7_000), ("7010", 7_010)]
+    late.release(0)
+    with pytest.raises(StreamingQueryException, match="resume with an archive"):
+        resume()
+    assert resume(lambda session: stored) == [("100", 50), *matched]
+
+
 def test_the_restart_drill_repeats_a_middle_batch_and_stores_it_once(spark, awkward, tmp_path, caplog):
     with caplog.at_level("INFO", logger="botsieve"):
         summary = streams.stream_detection_restart(spark, awkward, output=str(tmp_path))
