@@ -116,7 +116,8 @@ class BatchTable:
         if hours:
             times = rows.select(self._time_column)
             times = times if touching is None else times.unionByName(touching.select(self._time_column))
-            reopened |= {hour for (hour,) in times.select(self._hour()).distinct().collect() if hour in hours}
+            stored = times.where(self._hour().isin(list(hours))).select(self._hour()).distinct()
+            reopened |= {hour for (hour,) in stored.collect()}
         rows = rows.unionByName(self._read([hours[hour] for hour in reopened]))
         self._write(revise(self._merge(rows)), *self.log.next_revision(), "hours", until)
 
