@@ -17,45 +17,67 @@ from botsieve.operators.joins import skew_join
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of candidate: the ``group`` that ends a match of ``pattern``, if it has ``min_length`` characters."""
+    """A kind of candidate: a ``value`` of at least ``min_length`` characters that follows a ``lead``.
+
+    These patterns may not capture. One that opens with alternatives is slow, so it can have a ``hint``: a quicker
+    pattern that every such candidate contains.
+    """
 
     kind: str
-    pattern: str
-    group: int = 0
+    value: str
+    lead: str = ""
     min_length: int = 0
+    hint: str = ""
 
 
 # Reported wherever they occur, with the corpus's verdict.
 BASE_SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Shape(
+        "assign",
+        r"[A-Za-z0-9+/_.=-]+",
+        lead=r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""",
+        min_length=8,
+        hint=r"""[:=] *+["']?[A-Za-z0-9+/_.=-]{8}""",
+    ),
     Shape("access", r"AKIA[A-Z0-9]{12,}"),
     Shape("hex", r"[0-9a-f]{32,}"),
 )
 # Reported only where the corpus says that they are live.
 EXTRA_SHAPES = (
-    Shape("vendor", r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,}"),
-    Shape("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\r\n]{32,})", 1),
+    Shape(
+        "vendor",
+        r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{16,}",
+        hint=r"[A_-][\w-]{16}",
+    ),
+    Shape("pem", r"[A-Za-z0-9+/=\r\n]{32,}", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*"),
     Shape("opaque", r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*[A-Z])(?=[\w+/-]*[a-z])(?=[\w+/-]*\d)[\w+/-]++"),
 )
 SHAPES = BASE_SHAPES + EXTRA_SHAPES
 
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxxxx|12345678"
 _MIN_DISTINCT_CHARACTERS = 7
+# Control characters that no shape matches.
+_OPEN, _CLOSE = "\x01", "\x02"
 
 
 def _matches(text: Column, rank: int, shape: Shape) -> Column:
-    """Every match of a shape, too short or not, with how many characters its end lies beyond the one before."""
-    whole, value = (F.regexp_extract_all(text, F.lit(shape.pattern), group) for group in (0, shape.group))
-    parts = F.arrays_zip(whole.alias("whole"), value.alias("value"), F.split(text, shape.pattern).alias("gap"))
+    """Every match of a shape, too short or not, with how many characters its end lies beyond the one before.
+
+    One pass of the pattern brackets the values, and the text is cut after each. Any closing mark of the text's own is
+    first made an opening one, which keeps the length and is harmless, since only the last one of a piece counts.
+    """
+    plain = F.replace(text, F.lit(_CLOSE), F.lit(_OPEN))
+    bracketed = F.regexp_replace(plain, f"({shape.lead})({shape.value})", f"$1{_OPEN}$2{_CLOSE}")
+    pieces = F.filter(F.split(F.concat(bracketed, F.lit(_OPEN)), _CLOSE), lambda piece: ~piece.endswith(_OPEN))
 
-    def describe(part: Column, number: Column) -> Column:
-        advance = F.length(part["gap"]) + F.length(part["whole"])
+    def describe(piece: Column, number: Column) -> Column:
+        advance, value = F.length(piece) - 1, F.substring_index(piece, _OPEN, -1)
         return F.struct(
-            F.lit(rank).alias("rank"), number.alias("number"), advance.alias("advance"), part["value"].alias("value")
+            F.lit(rank).alias("rank"), number.alias("number"), advance.alias("advance"), value.alias("value")
         )
 
-    described = F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), describe)
-    return F.when(text.rlike(shape.pattern), described).otherwise(F.array())
+    may_match = text.rlike(shape.hint or shape.lead + shape.value)
+    return F.when(may_match, F.transform(pieces, describe)).otherwise(F.array())
 
 
 def _sightings(docs: DataFrame, repository: str, owner: str) -> DataFrame:

@@ -131,6 +131,30 @@ def test_base_secrets_against_plain_regular_expressions(spark):
     assert_same_rows(actual, [(doc_id, *brute_force.base_secrets(text)) for doc_id, text in rows])
 
 
+def test_control_characters_and_adjacent_matches_do_not_shift_spans(spark):
+    generator = random.Random(2)
+    parts = [*"\x00\x01\x02\\😀 ", "$1", "token=", "Secret: '", "madeup12", "AKIA" + "Q7" * 6, "ab" * 16]
+    rows = [(at, "".join(generator.choices(parts, k=generator.randrange(30)))) for at in range(300)]
+    found = picked(find_secrets(documents(spark, [(*row, None, None) for row in rows], HELD)), "text", "secrets")
+    for text, spans in found:
+        base = [(span["kind"], span["start"], span["end"]) for span in spans if span["kind"] != "opaque"]
+        assert base == brute_force.base_secrets(text)
+
+
+def test_a_span_leaves_out_what_announces_its_value(spark):
+    body, token = "madeupkeybodyforthetest" * 2, "glpat-madeupforthetest"
+    text = f"é -----BEGIN TEST PRIVATE KEY-----\n{body}-----END {token}"
+    [(spans,)] = picked(find_secrets(documents(spark, [(1, text, "repo", "owner")], HELD)), "secrets")
+    assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == [("pem", body), ("vendor", token)]
+
+
+def test_every_vendor_prefix_is_found_by_itself(spark):
+    prefixes = ["ghp_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "rk_live_", "AIza"]
+    rows = [(at, f"{prefix}madeupforthetest", "repo", "owner") for at, prefix in enumerate(prefixes)]
+    for text, spans in picked(find_secrets(documents(spark, rows, HELD)), "text", "secrets"):
+        assert [(span["kind"], span["start"], span["end"]) for span in spans] == [("vendor", 0, len(text))]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, private = "Zq8Lm2Vx9Kp4Tn7Rw3Yb6Hc1", "Gh5Jk8Mn2Pq4Rs7Tv9Wx3Yz6"
     rows = [(at, f"secret: tutorial99 {copied}", f"repo{at}", f"owner{at}") for at in range(3)]
