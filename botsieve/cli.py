@@ -7,7 +7,6 @@ import inspect
 import logging
 import time
 import typing
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,12 +128,17 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    history, cutoff = ClickHistory.open(spark, args.history), int(time.time()) - args.retention_s
-    expire_clicks(history, cutoff)
-    tables = [history.table]
-    if args.checkpoint:
-        tables.append(ClickCounts(spark, args.checkpoint).table)
-        tables[-1].expire(cutoff, uuid.uuid4().hex)
+    if not args.history and not args.checkpoint:
+        raise SystemExit("expire: name a --history, a --checkpoint or both")
+    cutoff, tables = int(time.time()) - args.retention_s, []
+    if args.history:
+        history = ClickHistory.open(spark, args.history)
+        expire_clicks(history, cutoff)
+        tables.append(history.table)
+    for checkpoint in args.checkpoint:
+        counts = ClickCounts(spark, checkpoint)
+        counts.expire(cutoff)
+        tables.append(counts.table)
     for table in tables:
         for path in table.obsolete_paths():
             print(path)
@@ -240,9 +244,9 @@ def build_parser() -> argparse.ArgumentParser:
     expire = add_command("expire", _expire, "Replace old clicks by daily totals, and print the paths no longer needed.")
     audit = add_command("audit", _audit, "List the topic's clicks that a history lacks or has labelled wrongly.")
     for upkeep in (compact, expire, audit):
-        upkeep.add_argument("--history", required=True, help="the folder of the click history")
+        upkeep.add_argument("--history", required=upkeep is not expire, help="the folder of the click history")
     expire.add_argument("--retention-s", type=int, required=True, help="keep the clicks of so many seconds before now")
-    expire.add_argument("--checkpoint", help="the detector's checkpoint, whose counts then expire with the clicks")
+    expire.add_argument("--checkpoint", action="append", default=[], help="of a stopped job whose counts are to expire")
     _add_data_arguments(audit)
     _add_rule_arguments(audit)
     for name, job in jobs().items():

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.functions.epoch import LONG_MIN, MINUTE
 from botsieve.operators.timeline import SECOND_KEY, clicks_per_second
+from botsieve.stores.files import Folder
 from botsieve.stores.lookup import Lookup
 from botsieve.stores.table import BatchTable
 
@@ -26,6 +31,16 @@ class ClickCounts:
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
         self.table = BatchTable(spark, f"{checkpoint}/counts", self._SCHEMA, "event_time", _add_up, SECOND_KEY)
+        self._checkpoint = Folder(spark, checkpoint)
+
+    @property
+    def complete_from(self) -> int:
+        """The first second whose counts have not expired."""
+        return max((commit.horizon for commit in self.table.log.commits if commit.kind == "expiry"), default=LONG_MIN)
+
+    def pin_sight(self, before: int, after: int) -> None:
+        """Refuse to resume the counts with a rule that looks further or less far than the first."""
+        self._checkpoint.pin("sight", f"counts for a rule that sees {before} s back, {after} s ahead")
 
     def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
         """Append a batch's counts and return them. For a repeated batch, these are the counts of its first attempt."""
@@ -35,3 +50,20 @@ class ClickCounts:
     def read(self, lookup: Lookup, before: int) -> DataFrame:
         """What the batches ``before`` one added to the wanted minutes. A second has up to one row per batch."""
         return lookup.select(self.table.read(before, spans=lookup.spans))
+
+    def expire(self, cutoff: int) -> None:
+        """Drop the counts of a stopped job that no click from the epoch second ``cutoff`` on can need.
+
+        Such a click is judged by whole minutes and by what its rule sees on either side, so that much stays. So does
+        all that an unfinished batch needs in order to be repeated. Nothing is rewritten or deleted: folders that have
+        wholly expired appear in the table's ``obsolete_paths``.
+        """
+        if not self.table.has_batches:
+            return
+        last = self.table.log.find(self.table.last_batch_id, 0)
+        if last.rows and not self._checkpoint.exists(f"commits/{last.batch_id}"):
+            cutoff = min(cutoff, last.oldest)
+        before, after = map(int, re.findall(r"\d+", self._checkpoint.read_text("sight")))
+        first_needed = (cutoff - after) // MINUTE * MINUTE - before
+        if first_needed > self.complete_from:
+            self.table.expire(first_needed, uuid.uuid4().hex)

@@ -54,6 +54,8 @@ def expire_clicks(history: ClickHistory, cutoff: int, feed: DataFrame | None = N
     name = uuid.uuid4().hex
     totals.write.parquet(f"{history.path}/totals/{name}")
     history.table.expire(cutoff, name)
+    history.table.compact()
+    history.table.log.release()
 
 
 def retention_report(history: ClickHistory) -> DataFrame:

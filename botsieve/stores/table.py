@@ -93,10 +93,8 @@ class BatchTable:
         return self._write(rows, *self.log.next_revision(), "snapshot")
 
     def expire(self, cutoff: int, name: str) -> None:
-        """Drop the rows before ``cutoff`` in one commit of that ``name``, and rewrite the folders that straddle it."""
+        """Drop the rows before ``cutoff`` in one commit of that ``name``. Straddling folders await a compaction."""
         self.log.add(Commit(*self.log.next_revision(), "expiry", name, 0, None, None, cutoff))
-        self.compact()
-        self.log.release()
 
     def compact(self, touching: DataFrame | None = None, revise: Merge = unchanged, until: int | None = None) -> None:
         """Merge the batches with the hours that they, or ``touching``, have times in, and ``revise`` those rows.

@@ -27,7 +27,7 @@ from botsieve.operators.rules import Rule
 from botsieve.operators.timeline import BLOCK_COLUMNS, SECOND_KEY, own_rows
 from botsieve.stores.counts import ClickCounts, count_arrivals
 from botsieve.stores.lookup import Lookup, with_minutes
-from botsieve.streaming.runtime import StreamSettings, fan_out, pin_sight, with_lateness
+from botsieve.streaming.runtime import StreamSettings, fan_out, with_lateness
 
 log = logging.getLogger(__name__)
 
@@ -133,10 +133,11 @@ def watch_counters(
 ) -> StreamingQuery:
     """Keep ``minute_counters`` over a stream of clicks with ``received_at``, and report the ``Changes`` of each batch.
 
-    What the stored counters mean depends on how far they look, so that cannot change for a ``checkpoint``.
+    What the stored counters mean depends on how far they look, so that cannot change for a ``checkpoint``. A batch that
+    would need expired counts stops the job before it writes anything, since its recount would be too low.
     """
-    pin_sight(events.sparkSession, checkpoint, before, after)
     counts = ClickCounts(events.sparkSession, checkpoint)
+    counts.pin_sight(before, after)
     dated = with_lateness(events, "received_at", settings)
     counters = minute_counters(dated.where("is_accepted"), before, after)
     arrivals = dated.select(*SECOND_KEY, "received_at", "is_accepted")
@@ -148,17 +149,20 @@ def watch_counters(
         ).first()
         if clock is None:
             return
+        first_reached = None if earliest is None else (earliest - after) // MINUTE
+        oldest = None if earliest is None else first_reached * MINUTE
+        # Every row that a click reaches is in the batch, unless it was evicted, and the oldest rows go first.
+        reaches_evicted = first_reached != first_held
+        if reaches_evicted and oldest - before < counts.complete_from:
+            raise ValueError(f"Batch {batch_id} has a click at second {earliest}, whose counts have expired")
         clicks = batch.where("is_accepted").withColumn("arrived", F.unix_micros("received_at"))
         added = counts.add(count_arrivals(clicks), batch_id)
         changed = batch.where("minute IS NOT NULL").select(*counters.columns)
-        first_reached = None if earliest is None else (earliest - after) // MINUTE
-        # Every row that a click reaches is in the batch, unless it was evicted, and the oldest rows go first.
-        if first_reached != first_held:
+        if reaches_evicted:
             log.info("Batch %d reaches evicted minutes, which are counted again", batch_id)
             reached = with_minutes(added, after, before).select("ip", "minute")
             evicted = reached if first_held is None else reached.where(F.col("minute") < first_held)
             changed = changed.unionByName(recount(counts, evicted, before, after, batch_id))
-        oldest = None if earliest is None else first_reached * MINUTE
         on_changes(Changes(batch_id, added, changed, oldest, clock, open_s))
 
     return fan_out(arrivals.unionByName(counters, allowMissingColumns=True), [report], checkpoint, settings)

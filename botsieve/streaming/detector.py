@@ -27,14 +27,7 @@ from botsieve.stores.files import Folder
 from botsieve.stores.history import HistoryStore
 from botsieve.stores.registry import RegistryStore
 from botsieve.streaming.labelling import Labeller
-from botsieve.streaming.runtime import (
-    Prepare,
-    StreamSettings,
-    fan_out,
-    is_new_checkpoint,
-    pin_sight,
-    refuse_foreign_stores,
-)
+from botsieve.streaming.runtime import Prepare, StreamSettings, fan_out, is_new_checkpoint, refuse_foreign_stores
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +74,7 @@ def _start(
 ) -> StreamingQuery:
     """Label a stream into a history. No earlier run has seen a row that arrived after the microsecond ``latest``."""
     labeller = Labeller(history, ClickCounts(rows.sparkSession, checkpoint), rule)
+    labeller.counts.pin_sight(rule.before, rule.after)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal latest
@@ -117,7 +111,6 @@ def start_detection(
     the ``wall_clock``.
     """
     refuse_foreign_stores(rows.sparkSession, checkpoint, history.has_batches or registry.has_batches)
-    pin_sight(rows.sparkSession, checkpoint, rule.before, rule.after)
     reports = Folder(rows.sparkSession, f"{checkpoint}/reports")
     latest = max((json.loads(reports.read_text(name))["clock"] for name in reports.names()[-1:]), default=LONG_MIN)
 
@@ -166,7 +159,6 @@ def start_labelling(
 ) -> StreamingQuery:
     """Label a stream of decoded clicks, which have ``event_id`` and ``received_at``, into a history by either rule."""
     refuse_foreign_stores(events.sparkSession, checkpoint, history.has_batches)
-    pin_sight(events.sparkSession, checkpoint, rule.before, rule.after)
 
     def judge(batch: DataFrame, batch_id: int) -> DataFrame:
         return _judged(batch, "received_at", (), settings.lateness_s)

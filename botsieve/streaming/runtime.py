@@ -65,11 +65,6 @@ def with_lateness(rows: DataFrame, arrival: str, settings: StreamSettings) -> Da
     )
 
 
-def pin_sight(spark: SparkSession, checkpoint: str, before: int, after: int) -> None:
-    """Refuse to resume the counts under ``checkpoint`` with a rule that looks further or less far than the first."""
-    Folder(spark, checkpoint).pin("sight", f"counts for a rule that sees {before} s back, {after} s ahead")
-
-
 def is_new_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
     """Whether no batch has been logged under ``checkpoint`` yet. Half-written temporary files do not count."""
     folder = Folder(spark, checkpoint)

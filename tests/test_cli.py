@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from types import SimpleNamespace
+
 import pytest
 
 from botsieve.cli import build_parser
@@ -17,7 +20,7 @@ def run(spark, command: str) -> None:
     args.handler(spark, args)
 
 
-def test_a_live_run_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_path, capsys):
+def test_a_live_run_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_path, capsys, monkeypatch):
     stream = f"--topic-folder {tmp_path}/topic --once --checkpoint {tmp_path}"
     stores = f"--history {tmp_path}/history --registry {tmp_path}/registry"
     detect = f"detect {stream}/detector {stores} --state-partitions 2"
@@ -40,6 +43,8 @@ def test_a_live_run_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_pat
     assert [row.ip for row in listed.collect()] == [history.where("is_bot").first().ip]
     assert f"{tmp_path}/history/data/" in capsys.readouterr().out
 
+    # Two minutes on, no later click can reach these counts.
+    monkeypatch.setattr("botsieve.cli.time", SimpleNamespace(time=lambda: time.time() + 120))
     run(spark, f"expire --history {tmp_path}/history --checkpoint {tmp_path}/detector --retention-s 0")
     expired = ClickHistory.open(spark, f"{tmp_path}/history")
     assert expired.read().isEmpty() and ClickCounts(spark, f"{tmp_path}/detector").table.read().isEmpty()
@@ -56,6 +61,11 @@ def test_the_detector_needs_a_topic_and_both_stores():
         build_parser().parse_args("detect --checkpoint c --topic-folder t --history h".split())
 
 
+def test_an_expiry_needs_something_to_expire(spark):
+    with pytest.raises(SystemExit, match="--history"):
+        run(spark, "expire --retention-s 0")
+
+
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path, monkeypatch):
     assert work_folder(spark, None, "job").startswith(shared_folder(spark))
     assert work_folder(spark, None, "job") != work_folder(spark, None, "job")

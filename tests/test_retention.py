@@ -1,19 +1,27 @@
-"""Expiring old clicks from the history, in steps and with interruptions."""
+"""Expiring old clicks from the history and old counts from a checkpoint, in steps and with interruptions."""
 
 from __future__ import annotations
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from botsieve.operators.rules import WindowRule
 from botsieve.plans import stores, stores_sql
+from botsieve.sources.replay import Replay
 from botsieve.stores.files import Folder
 from botsieve.stores.history import HISTORY_COLUMNS, ClickHistory
 from botsieve.stores.retention import expire_clicks, retention_report
-from tests.support import assert_matches_sql, frame, rows_of
+from botsieve.streaming.activity import HotWindowAlerts
+from botsieve.streaming.detector import start_labelling
+from tests.support import START, assert_matches_sql, frame, rows_of
+from tests.test_cli import run
 from tests.test_jobs_against_sql import failing_call
+from tests.test_streaming import SETTINGS, lagging_clicks
 
 
 def clicks(spark, *rows: tuple[int, bool]):
@@ -25,6 +33,34 @@ def times_on_disk(folder: Path) -> set[int]:
     return {time for file in files for time in pq.ParquetFile(file).read(["event_time"])["event_time"].to_pylist()}
 
 
+def clear(paths: list[str]) -> None:
+    for path in map(Path, paths):
+        (Path.unlink if path.is_file() else shutil.rmtree)(path)
+
+
+def deliver(source: Replay, query, *numbers: int) -> None:
+    """Let a job finish what it was doing, give it some further batches and stop it."""
+    try:
+        query.processAllAvailable()
+        for number in numbers:
+            source.release(number)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+@pytest.fixture
+def expire(spark, monkeypatch, capsys):
+    """Runs the ``expire`` command with a cutoff so many seconds after ``START``, and clears the paths it prints."""
+
+    def expire_and_clear(targets: str, cutoff: int) -> None:
+        monkeypatch.setattr("botsieve.cli.time", SimpleNamespace(time=lambda: START + cutoff))
+        run(spark, f"expire {targets} --retention-s 0")
+        clear(capsys.readouterr().out.splitlines())
+
+    return expire_and_clear
+
+
 def test_expiry_is_strict_counts_the_merged_verdict_and_leaves_later_hours_alone(spark, tmp_path):
     history = ClickHistory(spark, str(tmp_path))
     history.upsert(clicks(spark, (-1, True), (10, False), (4_999, False), (5_000, True), (90_000, False)), 0)
@@ -50,8 +86,7 @@ def test_an_interrupted_expiry_loses_nothing_and_counts_nothing_twice(spark, tmp
         expire_clicks(history, cutoff)
     assert {10, 20, 30} <= times_on_disk(tmp_path), "files of earlier runs are only listed"
 
-    for path in map(Path, history.table.obsolete_paths()):
-        (Path.unlink if path.is_file() else shutil.rmtree)(path)
+    clear(history.table.obsolete_paths())
     assert rows_of(retention_report(ClickHistory.open(spark, str(tmp_path)))) == [("a", 0, 3, 2, 1, 0)]
     assert times_on_disk(tmp_path) == {900}
 
@@ -62,3 +97,42 @@ def test_expiring_a_given_history_in_steps_equals_expiring_it_at_once(spark, awk
         report = stores.history_retention(spark, awkward, history=str(tmp_path), retention_s=retention_s)
     assert_matches_sql(report, stores_sql.HISTORY_RETENTION.replace("- 86400 FROM", "- 2500 FROM"), awkward)
     assert not report.where("expired_bot_clicks > 0 AND kept_bot_clicks > 0").isEmpty()
+
+
+def labelling(spark, source: Replay, folder: Path):
+    history = ClickHistory(spark, f"{folder}/history")
+    return start_labelling(source.stream, history, f"{folder}/checkpoint", WindowRule(), SETTINGS)
+
+
+def bot_clicks(spark, folder: Path) -> int:
+    return ClickHistory.open(spark, f"{folder}/history").read().where("is_bot").count()
+
+
+def test_a_lagging_click_just_after_the_cutoff_is_judged_with_the_counts_before_it(spark, tmp_path, expire):
+    source = lagging_clicks(spark, tmp_path, "1@0", "19@4995 1@9000", "1@5003")
+    deliver(source, labelling(spark, source, tmp_path), 0, 1)
+    expire(f"--history {tmp_path}/history --checkpoint {tmp_path}/checkpoint", 5_000)
+    deliver(source, labelling(spark, source, tmp_path), 2)
+    assert bot_clicks(spark, tmp_path) == 1
+    assert START not in times_on_disk(tmp_path / "checkpoint/counts")
+
+
+def test_a_batch_that_was_cut_off_can_be_repeated_after_an_expiry(spark, tmp_path, monkeypatch, expire):
+    source = lagging_clicks(spark, tmp_path, "1@0 19@9000", "1@9005")
+    deliver(source, labelling(spark, source, tmp_path), 0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="injected failure"):
+        patch.setattr(Folder, "touch", failing_call(Folder.touch, 2))
+        deliver(source, labelling(spark, source, tmp_path), 1)
+    expire(f"--history {tmp_path}/history --checkpoint {tmp_path}/checkpoint", 5_000)
+    deliver(source, labelling(spark, source, tmp_path))
+    assert bot_clicks(spark, tmp_path) == 20
+
+
+def test_a_live_table_recounts_up_to_the_cutoff_and_stops_rather_than_miscount(spark, tmp_path, expire):
+    source = lagging_clicks(spark, tmp_path, "19@0 19@4975 1@9000", "1@9001", "1@4984", "1@5")
+    alerts, checkpoint = HotWindowAlerts(spark, f"{tmp_path}/alerts"), f"{tmp_path}/checkpoint"
+    deliver(source, alerts.start(source.stream, checkpoint, SETTINGS), 0, 1)
+    expire(f"--checkpoint {checkpoint}", 4_984)
+    with pytest.raises(StreamingQueryException, match="Batch 3 .* counts have expired"):
+        deliver(source, alerts.start(source.stream, checkpoint, SETTINGS), 2, 3)
+    assert rows_of(alerts.read()) == [("a", START + 4_975, START + 4_985, 20)]
