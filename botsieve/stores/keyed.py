@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.operators.joins import screen
 from botsieve.operators.running import chain_fragments
 from botsieve.session import compute_once
 from botsieve.stores.lookup import Lookup
 from botsieve.stores.table import BatchTable
 
+# A batch reads one folder for each batch since the last sweep, and Spark lists up to 32 without starting a job.
+BATCHES_PER_SWEEP = 30
+
 
 class KeyedTable:
     """Rows with a unique ``key``, of which the latest batch's version counts. A key must keep its time."""
@@ -39,11 +43,20 @@ class KeyedTable:
         return latest.select(*self.key, "_values.*")
 
 
+def _with_clock(spans: DataFrame, clock: int) -> DataFrame:
+    """A row without an address carries the clock even when there is no span."""
+    return spans.unionByName(spans.sparkSession.range(0, 1, 1, 1), True).withColumn("clock", F.lit(clock))
+
+
 class SpanTable:
     """Stretches of activity per address, which later rows can extend or unite.
 
-    The open spans are replaced by every batch, and settled ones are appended. If a lagging source reaches a settled
-    span, the same batch appends it again with negated counts and chains it anew. No superseded span is ever read.
+    A batch looks up the spans that its own rows can join and chains them anew. It appends the result, and the spans
+    that this replaces with negated counts, so it shuffles and writes nothing of other addresses. Versions are added up
+    when they are read, and no superseded span is ever seen.
+
+    One batch in ``BATCHES_PER_SWEEP`` adds up the open spans for good. It moves those that are out of reach to the
+    settled ones, where only a lagging source has to look.
     """
 
     COUNTS = ("click_count", "bot_clicks")
@@ -54,7 +67,7 @@ class SpanTable:
     def __init__(self, spark: SparkSession, path: str, max_gap_s: int) -> None:
         self.max_gap_s = max_gap_s
         self._settled = BatchTable(spark, f"{path}/settled", self._SCHEMA, "last_time", self._net, ["ip"])
-        self._open = BatchTable(spark, f"{path}/open", f"{self._SCHEMA}, clock BIGINT", "clock")
+        self._open = BatchTable(spark, f"{path}/open", f"{self._SCHEMA}, clock BIGINT", "clock", order=["ip"])
 
     @property
     def clock(self) -> int | None:
@@ -62,38 +75,48 @@ class SpanTable:
         return self._open.newest()
 
     def extend(self, fragments: DataFrame, since: int | None, batch_id: int, clock: int, open_s: int) -> None:
-        """Add fragments, none before the second ``since``, and settle the spans that are out of reach.
+        """Add fragments, none before the second ``since``. Repeating a batch changes nothing.
 
         Punctual fragments are at most ``open_s`` before the ``clock``. A lagging batch does not set the clock back.
         """
-        clock = max(clock, self._open.newest(before=batch_id) or clock)
-        known = self._open.read(before=batch_id).where("ip IS NOT NULL").drop("clock")
-        retracted = known.limit(0)
-        last_settled = self._settled.newest(before=batch_id)
-        if since is not None and last_settled is not None and since <= last_settled + self.max_gap_s:
+        last_clock = self._open.newest(before=batch_id)
+        clock, replaced = max(clock, last_clock or clock), fragments.limit(0)
+        if last_clock is not None and since is not None:
             fragments = compute_once(fragments)
-            lagging = fragments.where(F.col("first_time") <= last_settled + self.max_gap_s)
-            reopened = compute_once(self._settled_near(lagging, since, batch_id))
-            known = known.unionByName(reopened)
-            retracted = reopened.withColumns({name: -F.col(name) for name in self.COUNTS})
-        spans = compute_once(chain_fragments(fragments.unionByName(known), self.max_gap_s, self.COUNTS))
-        is_settled = F.col("last_time") + self.max_gap_s < clock - open_s
-        self._settled.append(spans.where(is_settled).unionByName(retracted), batch_id)
-        # A row without an address carries the clock even when no span is open.
-        still_open = spans.where(~is_settled).unionByName(spans.sparkSession.range(0, 1, 1, 1), True)
-        self._open.replace(still_open.withColumn("clock", F.lit(clock)), batch_id)
+            replaced = compute_once(self._near(fragments, since, batch_id))
+        spans = chain_fragments(fragments.unionByName(replaced), self.max_gap_s, self.COUNTS)
+        changes = spans.unionByName(replaced.withColumns({name: -F.col(name) for name in self.COUNTS}))
+        if (batch_id + 1) % BATCHES_PER_SWEEP:
+            self._open.append(_with_clock(changes, clock), batch_id)
+        else:
+            self._sweep(changes, batch_id, clock, open_s)
 
     def read(self) -> DataFrame:
         """``ip, first_time, last_time, click_count, bot_clicks`` as of the last finished batch."""
-        complete = self._open.last_batch_id
+        complete, recent = self._open.last_batch_id, self._unsettled()
         settled = self._settled.read_merged(before=0 if complete is None else complete + 1)
-        return self._standing(settled.unionByName(self._open.read().drop("clock")))
+        revised, untouched = screen(settled, recent, self._KEY)
+        return self._standing(self._net(recent.unionByName(revised)).unionByName(untouched))
+
+    def _sweep(self, changes: DataFrame, batch_id: int, clock: int, open_s: int) -> None:
+        # What the previous sweep replaced goes only now, so that a slow reader has had time to finish with it.
+        self._open.log.release()
+        versions = compute_once(self._standing(self._net(changes.unionByName(self._unsettled(batch_id)))))
+        is_settled = F.col("last_time") + self.max_gap_s < clock - open_s
+        self._settled.append(versions.where(is_settled), batch_id)
+        self._open.replace(_with_clock(versions.where(~is_settled), clock), batch_id)
+
+    def _unsettled(self, before: int | None = None) -> DataFrame:
+        return self._open.read(before).where("ip IS NOT NULL").drop("clock")
 
-    def _settled_near(self, fragments: DataFrame, since: int, batch_id: int) -> DataFrame:
+    def _near(self, fragments: DataFrame, since: int, batch_id: int) -> DataFrame:
+        """The spans of earlier batches that come within a gap of the stretch that their address's fragments cover."""
         reach = fragments.groupBy("ip").agg(
             (F.min("first_time") - self.max_gap_s).alias("low"), (F.max("last_time") + self.max_gap_s).alias("high")
         )
-        versions = Lookup.of(reach.select("ip")).select(self._settled.read(batch_id, since - self.max_gap_s))
+        earliest = since - self.max_gap_s
+        recent = self._unsettled(batch_id).where(F.col("last_time") >= earliest)
+        versions = Lookup.of(reach.select("ip")).select(recent.unionByName(self._settled.read(batch_id, earliest)))
         near = reach.join(versions, "ip").where("last_time >= low AND first_time <= high")
         return self._standing(self._net(near))
 
@@ -101,4 +124,5 @@ class SpanTable:
         return versions.groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in self.COUNTS))
 
     def _standing(self, spans: DataFrame) -> DataFrame:
-        return spans.where(" OR ".join(f"{name} > 0" for name in self.COUNTS))
+        """The sums of versions that have not cancelled out."""
+        return spans.where(" OR ".join(f"{name} != 0" for name in self.COUNTS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 
 import pytest
@@ -12,14 +13,15 @@ from botsieve.operators import joins
 from botsieve.sources.replay import play
 from botsieve.sources.tables import SCHEMAS
 from botsieve.sources.topics import KafkaTopic
-from botsieve.stores import lookup
+from botsieve.stores import keyed, lookup
 from botsieve.stores.history import ClickHistory
+from botsieve.stores.keyed import SpanTable
 from botsieve.stores.lookup import Lookup
 from botsieve.stores.registry import BotRegistry
 from botsieve.stores.table import ROWS_PER_PAGE, BatchTable
 from botsieve.streaming.detector import start_detector
 from botsieve.streaming.feed import VerdictFeed
-from tests.support import START, assert_matches_sql, at, decoded_rows, frame, rows_of
+from tests.support import START, assert_matches_sql, assert_same_rows, at, decoded_rows, frame, rows_of
 from tests.test_jobs_against_sql import JOBS, STREAM_SQL
 from tests.test_streaming import SETTINGS, replay
 
@@ -75,6 +77,45 @@ def test_the_feed_reads_back_only_the_addresses_of_its_batch(spark, tmp_path, lo
     assert max(decoded for _, decoded, _ in lookups) < 2 * ROWS_PER_PAGE
 
 
+def extend(spark, spans: SpanTable, clicks: list[tuple[str, int]], batch_id: int) -> None:
+    """Add ``ip, time`` pairs as one batch. Those at even times are bot clicks."""
+    schema = "ip STRING, first_time BIGINT, last_time BIGINT, click_count BIGINT, bot_clicks BIGINT"
+    fragments = frame(spark, [(ip, time, time, 1, 1 - time % 2) for ip, time in clicks], schema)
+    times = [time for _, time in clicks]
+    spans.extend(fragments, min(times), batch_id, max(times), open_s=10)
+
+
+def chained(clicks: list[tuple[str, int]], max_gap_s: int) -> list[tuple]:
+    spans = []
+    for ip, time in sorted(clicks):
+        goes_on = spans and spans[-1][0] == ip and time - spans[-1][2] <= max_gap_s
+        _, first, _, count, bots = spans.pop() if goes_on else (ip, time, time, 0, 0)
+        spans.append((ip, first, time, count + 1, bots + 1 - time % 2))
+    return spans
+
+
+def test_a_batch_neither_decodes_nor_rewrites_the_open_spans_of_other_addresses(spark, tmp_path, lookups):
+    spans = SpanTable(spark, str(tmp_path), max_gap_s=30)
+    extend(spark, spans, [(ip, START) for _, ip, batch in crowded_clicks() if batch == 0], 0)
+    extend(spark, spans, [("address 20000b", START + 1)], 1)
+    [(_, decoded, found)], [written] = lookups, tmp_path.glob("open/data/0000000001-*")
+    assert found == 1 and decoded < 2 * ROWS_PER_PAGE
+    assert_same_rows(rows_of(spark.read.parquet(str(written)).select("click_count").dropna()), [(-1,), (2,)])
+    assert dict(rows_of(spans.read().groupBy("click_count").count())) == {1: CROWD, 2: 1}
+
+
+def test_spans_equal_plain_chaining_across_sweeps_lags_and_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BATCHES_PER_SWEEP", 2)
+    spans, draw, clicks = SpanTable(spark, str(tmp_path), max_gap_s=5), random.Random(0), []
+    for batch_id, (first, last) in enumerate([(0, 60), (50, 120), (0, 130), (0, 40), (0, 200)]):
+        batch = [(f"address {draw.randrange(12)}", START + draw.randrange(first, last)) for _ in range(100)]
+        clicks += batch
+        for _ in range(2 if batch_id in (2, 3) else 1):
+            extend(spark, spans, batch, batch_id)
+        assert_same_rows(rows_of(SpanTable(spark, str(tmp_path), max_gap_s=5).read()), chained(clicks, 5))
+    assert not list(tmp_path.glob("open/data/0000000000-*"))
+
+
 def test_too_many_keys_for_a_broadcast_are_screened_for_before_the_shuffle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     table = BatchTable(spark, str(tmp_path), "ip STRING, event_time BIGINT", "event_time")

@@ -113,6 +113,7 @@ def test_stream_job_resumes_after_a_crash(spark, awkward, tmp_path, monkeypatch,
 def test_stream_job_when_cached_partitions_are_lost(spark, awkward, monkeypatch, name):
     """With nothing cached, every use of a batch computes it again from the state, as after losing an executor."""
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    monkeypatch.setattr("botsieve.stores.keyed.BATCHES_PER_SWEEP", 2)
     assert_matches_sql(JOBS[name](spark, awkward), STREAM_SQL[name], awkward)
 
 

@@ -48,6 +48,7 @@ def test_a_lagging_source_gives_the_result_of_a_fresh_run(after_lagging_batches,
 
 @pytest.mark.parametrize("name, commit", [("stream_visits", 3), ("stream_bot_detection", 2)])
 def test_a_lagging_batch_may_break_between_its_commits(spark, punctual, awkward, tmp_path, monkeypatch, name, commit):
+    monkeypatch.setattr("botsieve.stores.keyed.BATCHES_PER_SWEEP", 1)
     JOBS[name](spark, punctual, output=str(tmp_path), slices=2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="injected failure"):
         patch.setattr(Folder, "touch", failing_call(Folder.touch, commit))

@@ -146,6 +146,7 @@ def test_compaction_repair_and_lookups_touch_only_their_own_hours(spark, tmp_pat
     ],
 )
 def test_streams_compact_their_tables_as_they_run(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("botsieve.stores.keyed.BATCHES_PER_SWEEP", 1)
     monkeypatch.setattr("botsieve.stores.table.BATCHES_PER_COMPACTION", 2)
     result = getattr(streams, name)(spark, awkward, output=str(tmp_path), slices=4)
     assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward)

@@ -151,6 +151,7 @@ def test_clicks_behind_evicted_counters_are_counted_with_the_evicted_ones(spark,
 
 
 def test_a_lagging_click_reopens_and_unites_settled_visits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("botsieve.stores.keyed.BATCHES_PER_SWEEP", 1)
     monkeypatch.setattr("botsieve.stores.table.BATCHES_PER_COMPACTION", 1)
     clicks = lagging_clicks(spark, tmp_path, "19@0 1@3000 1@9000 1@20000", "1@1500", "1@9")
     visits = Visits(spark, str(tmp_path / "visits"))
