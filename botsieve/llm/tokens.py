@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from botsieve.llm.frames import text_of
-from botsieve.llm.words import offsets_of, ranges, text_slices
+from botsieve.llm.words import offsets_of, ranges, release_memory, text_slices
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 2_000
-_MAX_CACHED_WORDS = 600_000
+_FADING = 0.95
+_MAX_CACHED_WORDS = 200_000
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -34,7 +35,7 @@ def _splits_at_spaces(definition: dict) -> bool:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives, but runs a byte-level tokenizer only once for each distinct word."""
+    """Gives the ids that the tokenizer gives, but runs a byte-level tokenizer only on words that are not cached."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -50,15 +51,21 @@ class Encoder:
         for token in parsed["added_tokens"]:
             self.starts_word[token["content"].encode()[0]] = False
             self.token_bytes[token["id"]] = len(token["content"].encode())
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.large_string())
+        self.words, self.uses = pa.array([], pa.large_string()), np.empty(0)
         self.ids, self.first = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def _forget_rare_words(self) -> None:
+        """Keep the most used words. Old uses fade, so the cache follows a change of language or source."""
+        kept = np.argpartition(-self.uses, _MAX_CACHED_WORDS)[:_MAX_CACHED_WORDS]
+        counts = np.diff(self.first)[kept]
+        self.ids, self.first = self.ids[ranges(self.first[kept], counts)], offsets_of(counts)
+        self.words = pc.take(self.words, kept, memory_pool=pa.system_memory_pool())
+        self.uses = _FADING * self.uses[kept]
+
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One text at a time: a batch would hold all its encodings at once, and start threads beside Spark's tasks."""
-        encoded = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
+        """One text at a time, without offsets: a larger batch would hold all its encodings and use several cores."""
+        batches = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        encoded = [np.array(encoding.ids, np.uint32) for (encoding,) in batches]
         return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
     def _learn(self, words: pa.Array) -> None:
@@ -79,7 +86,7 @@ class Encoder:
         if not self.by_words:
             return self._encode_whole(texts.to_pylist())
         if len(self.words) > _MAX_CACHED_WORDS:
-            self._forget()
+            self._forget_rare_words()
         parts = texts.cast(pa.large_binary()).to_pylist()
         data = b"".join(parts)
         raw, text_starts = np.frombuffer(data, np.uint8), offsets_of(np.fromiter(map(len, parts), np.int64))
@@ -98,6 +105,7 @@ class Encoder:
         if len(self.words) > n_known:
             self._learn(self.words[n_known:])
         numbers = coded.indices.to_numpy()[n_known:]
+        self.uses = np.pad(self.uses, (0, len(self.words) - n_known)) + np.bincount(numbers, minlength=len(self.words))
         counts = np.diff(self.first)[numbers]
         return self.ids[ranges(self.first[numbers], counts)], offsets_of(counts)[np.searchsorted(cuts, text_starts)]
 
@@ -138,6 +146,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 1024, e
                 ended = np.insert(ids, first[1:], end_id)
                 yield _cut(batch["doc_id"].slice(done, len(texts)), ended, first + np.arange(len(first)), max_tokens)
                 done += len(texts)
+        del encoder
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     return texts.mapInArrow(tokenize, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")

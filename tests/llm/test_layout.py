@@ -81,6 +81,18 @@ def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer_file, name):
         assert [ids[start:end].tolist() for start, end in zip(first, first[1:])] == expected
 
 
+def test_a_full_word_cache_keeps_the_frequent_words_and_changes_no_id(tokenizer_file, monkeypatch):
+    monkeypatch.setattr("botsieve.llm.tokens._MAX_CACHED_WORDS", 50)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encoder = Encoder(tokenizer.to_str())
+    for seed in range(20):
+        texts = [prose(seed, 300), "", f"é {prose(seed + 1, 40)}" + " again" * 20 * (seed < 15)]
+        ids, first = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in zip(first, first[1:])] == expected
+    assert " again" in encoder.words.to_pylist() and len(encoder.words) < 400
+
+
 def test_best_fit_takes_the_fullest_bin_with_room():
     assert best_fit([6, 8, 2, 4, 1], 10) == [[0, 3], [1, 2], [4]]
 
