@@ -18,6 +18,8 @@ from botsieve.llm.words import offsets_of, ranges, release_memory, text_slices
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
+# The usual split ends a run of letters at each of these, so a word is cached once, whichever of them follows it.
+_MARKS = b".,:;!?\n"
 _SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 2_000
 _FADING = 0.95
@@ -48,7 +50,9 @@ class Encoder:
             self.token_bytes[number] = len(token)
         self.starts_word = np.arange(256) > 0x20
         self.starts_word[list(_WIDE_BLANK_LEADS)] = False
+        self.is_mark = np.isin(np.arange(256), list(_MARKS))
         for token in parsed["added_tokens"]:
+            self.is_mark[list(token["content"].encode())] = False
             self.starts_word[token["content"].encode()[0]] = False
             self.token_bytes[token["id"]] = len(token["content"].encode())
         self.words, self.uses = pa.array([], pa.large_string()), np.empty(0)
@@ -94,7 +98,9 @@ class Encoder:
         is_cut = np.zeros(len(raw) + 1, bool)
         is_cut[spaces[self.starts_word[raw[spaces + 1]]]] = True
         is_cut[np.maximum(text_starts - 1, 0)] = False
-        is_cut[text_starts] = True
+        marks = 1 + np.flatnonzero(self.is_mark[raw[1:]])
+        lowered = raw[marks - 1] | 0x20
+        is_cut[text_starts] = is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 

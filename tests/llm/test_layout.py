@@ -72,7 +72,7 @@ def test_one_more_shard_moves_few_rows(spark):
 def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer_file, name):
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer_file), name))
     encoder, generator = Encoder(tokenizer.to_str()), random.Random(1)
-    parts = [*"    \n\t\x1c\x85  　aé😀1.<'", "'s", "the", " of", "<|endoftext|>", "€", "\r\n"]
+    parts = [*"    \n\t\x1c\x85  　aé😀1.<'", "'s", "the", " of", "<|endoftext|>", "€", "\r\n", *"Z,:;!?"]
     for _ in range(30):
         lengths = generator.choices(range(25), k=generator.randrange(1, 200))
         texts = ["".join(generator.choices(parts, k=length)) for length in lengths]
