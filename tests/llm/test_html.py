@@ -7,10 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from botsieve.llm import style_tree
 from botsieve.llm.article import Figures, main_text
+from botsieve.llm.blocks import Post, unpack
 from botsieve.llm.dom import Page
 from botsieve.llm.frames import settle
 from botsieve.llm.html_extraction import extract_main_text, merge_outlines, node_paths, outline_pages
@@ -171,5 +173,14 @@ def test_the_entropies_equal_a_plain_computation(spark, monkeypatch):
         assert found[path] == pytest.approx(plain, abs=1e-4)
 
 
+def test_the_words_of_one_large_task_are_shared_out_over_all_relays():
+    post, loads = Post(70, 64), Counter()
+    texts = [" ".join(map(sentence, range(at, at + 20))) for at in range(200)]
+    batches = [pa.record_batch({"node": [5], "text": [text], "n_slots": [70], "task": [0]}) for text in texts]
+    for sent in style_tree._count_words(post, iter(batches)):
+        loads.update({message["receiver"]: unpack(message["packed"], 6).shape[1] for message in sent.to_pylist()})
+    assert max(loads.values()) < 2.5 * loads.total() / post.size
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []
