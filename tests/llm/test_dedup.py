@@ -70,6 +70,15 @@ def test_near_duplicate_groups_are_those_of_comparing_all_pairs(spark, monkeypat
     assert_same_rows(picked(mark_near_duplicates(documents(spark, rows)), *MARKS), expected)
 
 
+def test_near_duplicates_are_the_same_through_relays_whose_way_out_is_stored(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_OUT", 7)
+    rows = [(at, edited(prose(at // 2, 200), at, at % 2)) for at in range(40)]
+    shared = Blocks.deal(documents(spark, rows)).shared_keys(lambda block: np.arange(3))
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = brute_force.survivors(rows, brute_force.near_groups(rows))
+    assert_same_rows(picked(mark_near_duplicates(documents(spark, rows)), *MARKS), expected)
+
+
 def test_the_prefix_filter_passes_every_similar_pair():
     generator, vectors = np.random.default_rng(2), []
     for _ in range(150):
