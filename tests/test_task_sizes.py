@@ -40,3 +40,14 @@ def after_expansion(rows) -> str:
 def test_contested_labels_do_not_group_the_members_of_every_window(spark, awkward):
     plan = plan_of(detection.contested_click_labels(spark, awkward))
     assert "collect_list" not in plan.partition("Generate posexplode")[0] and plan.count("Exchange hashpart") == 2
+
+
+def test_members_are_shuffled_once_to_enough_tasks_and_every_part_has_the_whole_count(spark, times, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
+    members = windows.window_click_members(click_frame(spark, times), clicks_per_part=1)
+    assert plan_of(members).count("Exchange hashpart") == 1 and members.rdd.getNumPartitions() > 90
+    expected, held = window_counts(times, WindowRule()), Counter()
+    for row in members.collect():
+        assert row.click_count == expected[row.ip, row.window_start]
+        held[row.ip, row.window_start] += len(row.members)
+    assert held == expected
