@@ -51,3 +51,10 @@ def test_members_are_shuffled_once_to_enough_tasks_and_every_part_has_the_whole_
         assert row.click_count == expected[row.ip, row.window_start]
         held[row.ip, row.window_start] += len(row.members)
     assert held == expected
+
+
+@pytest.mark.parametrize("rule", RULES, ids=str)
+def test_window_counts_are_exact_without_holding_a_row_per_window(spark, times, rule):
+    counts = windows.window_click_counts(click_frame(spark, times), rule).drop("window_end")
+    assert "Aggregate" not in after_expansion(counts) and "Sort" not in after_expansion(counts)
+    assert_same_rows(rows_of(counts), [(*window, count) for window, count in window_counts(times, rule).items()])
