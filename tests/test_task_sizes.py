@@ -58,3 +58,9 @@ def test_window_counts_are_exact_without_holding_a_row_per_window(spark, times,
     counts = windows.window_click_counts(click_frame(spark, times), rule).drop("window_end")
     assert "Aggregate" not in after_expansion(counts) and "Sort" not in after_expansion(counts)
     assert_same_rows(rows_of(counts), [(*window, count) for window, count in window_counts(times, rule).items()])
+
+
+def test_quantiles_fold_the_windows_straight_into_their_histogram(spark, times):
+    steps = plan_of(sketches.window_count_quantiles(click_frame(spark, times))).splitlines()
+    groupings = [step for step in steps if "Aggregate" in step]
+    assert groupings and not any("block" in step for step in groupings)
