@@ -64,3 +64,10 @@ def test_quantiles_fold_the_windows_straight_into_their_histogram(spark, times):
     steps = plan_of(sketches.window_count_quantiles(click_frame(spark, times))).splitlines()
     groupings = [step for step in steps if "Aggregate" in step]
     assert groupings and not any("block" in step for step in groupings)
+
+
+def test_suspicion_spreads_without_broadcasts_however_the_neighbours_are_divided(spark, awkward, monkeypatch):
+    monkeypatch.setattr(botnets, "NEIGHBOURS_PER_ROW", 2)
+    scores = networks.suspicion_propagation(spark, awkward)
+    assert assert_matches_sql(scores, networks_sql.SUSPICION_PROPAGATION, awkward)
+    assert "Broadcast" not in plan_of(scores)
