@@ -71,3 +71,16 @@ def test_suspicion_spreads_without_broadcasts_however_the_neighbours_are_divided
     scores = networks.suspicion_propagation(spark, awkward)
     assert assert_matches_sql(scores, networks_sql.SUSPICION_PROPAGATION, awkward)
     assert "Broadcast" not in plan_of(scores)
+
+
+def test_rules_of_all_slides_share_one_sort(spark, times):
+    rules = {f"rule_{number}": rule for number, rule in enumerate(RULES)}
+    judged = judge_seconds(clicks_per_second(click_frame(spark, times)), **rules).drop("clicks")
+    assert plan_of(judged).count("Sort [") == 1
+    counts = {rule: window_counts(times, rule) for rule in RULES}
+    expected = [
+        (ip, time, *(any(counts[r][ip, time - back] >= r.threshold for back in range(r.window_s)) for r in RULES))
+        for ip in times
+        for time in set(times[ip])
+    ]
+    assert_same_rows(rows_of(judged), expected)
