@@ -11,7 +11,7 @@ from botsieve.operators.decoding import is_acceptable
 from botsieve.operators.rules import WindowRule
 from botsieve.operators.updates import verdict_updates
 from botsieve.operators.windows import resolve_click_labels
-from botsieve.session import compute_once
+from botsieve.session import compute_once, session_options, task_count
 from botsieve.stores.lookup import Lookup
 from botsieve.stores.table import BatchTable
 from botsieve.streaming.runtime import StreamSettings, fan_out
@@ -21,10 +21,20 @@ _CLICK_COLUMNS = ("event_id", "ip", "event_time")
 
 def _merge_updates(updates: DataFrame) -> DataFrame:
     """One row for each click and round, however many batches shared the round."""
-    sent = resolve_click_labels(updates.drop("is_first"))
+    dealt = updates.repartition(task_count(updates.sparkSession, updates.count()), "round_start", *_CLICK_COLUMNS)
+    sent = resolve_click_labels(dealt.drop("is_first"))
     return sent.withColumn("is_first", F.col("round_start") == F.col("arrival_round"))
 
 
+def _shuffle_options(members: DataFrame) -> dict[str, str]:
+    """Settings under which a large batch takes more tasks instead of larger ones. Each sorts its rows three times."""
+    spark = members.sparkSession
+    n_tasks = task_count(spark, members.count())
+    if n_tasks == spark.sparkContext.defaultParallelism:
+        return {}
+    return {"spark.sql.shuffle.partitions": str(n_tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
 class VerdictFeed:
     """The feed and its job. Updates go out per round of ``round_s`` seconds of arrival, whatever the batches are.
 
@@ -58,7 +68,8 @@ class VerdictFeed:
         known = compute_once(changed.select(sent.where("is_first").select(*clicks.columns)))
         members = clicks.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         is_first = F.col("is_new") & (F.col("round_start") == F.col("arrival_round"))
-        self._table.append(verdict_updates(members, self._rule).withColumn("is_first", is_first), batch_id)
+        with session_options(members.sparkSession, _shuffle_options(members)):
+            self._table.append(verdict_updates(members, self._rule).withColumn("is_first", is_first), batch_id)
 
     def read(self) -> DataFrame:
         """``round_start, event_id, ip, event_time, is_bot``. A round that batches split is put together again."""
