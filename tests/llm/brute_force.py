@@ -84,15 +84,15 @@ def contamination(rows: Rows, items: Rows, window: int = 10) -> list[tuple]:
     return result
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    """``kind, start, end`` by start, then by kind."""
+def base_secrets(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
+    """``kind, start, end`` of the values, or of the ``whole`` matches, by start and then by kind."""
     shapes = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
         ("access", r"AKIA[A-Z0-9]+", 0, 16),
         ("hex", r"[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

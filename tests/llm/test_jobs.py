@@ -65,7 +65,8 @@ def test_exact_and_near_duplicates(spark):
 
 def test_secret_and_license_reports(spark):
     rows = table("documents", "doc_id", "text")
-    spans = [(doc_id, ",".join(":".join(map(str, s)) for s in brute_force.base_secrets(text))) for doc_id, text in rows]
+    found = [(doc_id, brute_force.base_secrets(text, whole=True)) for doc_id, text in rows]
+    spans = [(doc_id, ",".join(":".join(map(str, s)) for s in matches)) for doc_id, matches in found]
     expected = [(doc_id, listed.count("assign"), listed.count("hex"), sha256(listed)) for doc_id, listed in spans]
     report = jobs.secret_report(spark, data_set("sf0.01"))
     assert_same_rows(picked(report, "doc_id", "n_assign", "n_hex", "base_sha256"), expected)
@@ -74,6 +75,16 @@ def test_secret_and_license_reports(spark):
     assert_same_rows(picked(jobs.license_report(spark, data_set("sf0.01")).where("n_matches > 0"), "doc_id"), licensed)
 
 
+def test_the_secret_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, f"😀\x01 Token = '{'ab' * 16}' passwd:short\x02secret=madeup12", "web"), (2, None, None)]
+    held = arrow_table(rows, "doc_id BIGINT, text STRING, source STRING")
+    pq.write_table(held, table_path(str(tmp_path), "documents"))
+    listed = "assign:3:44,hex:12:44,assign:59:74"
+    report = picked(jobs.secret_report(spark, str(tmp_path)), "doc_id", "n_assign", "spans", "base_sha256")
+    assert_same_rows(report, [(1, 2, listed, sha256(listed)), (2, 0, "", sha256(""))])
+
+
 def test_shards_and_sequences_hold_every_document(spark, tokenizer_file):
     sizes = [(doc_id, len(text.encode()) + 8) for doc_id, text in table("documents", "doc_id", "text")]
     assert_same_rows(picked(jobs.shard_assignment(spark, data_set("sf0.01")), "doc_id", "size"), sizes)
