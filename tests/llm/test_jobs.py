@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from botsieve.llm import jobs
+from botsieve.session import session_options
 from botsieve.sources.tables import table_path
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_documents, picked, prose
@@ -129,3 +130,24 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases_and_runs_once(spark, tmp
 
 def test_the_pipeline_on_no_documents(spark, tmp_path, tokenizer_file):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup", "decontamination", "packing"])
+def test_findings_are_stored_in_few_files_however_wide_the_shuffles(spark, tmp_path, tokenizer_file, monkeypatch, name):
+    rows = [(0, prose(0, 150)), (1, prose(0, 150)), (2, edited(prose(0, 150), 1, 1)), (3, prose(500, 12))]
+    docs, stored, cores = documents(spark, rows), [], spark.sparkContext.defaultParallelism
+    folder, checkpoint = write_corpus(spark, tmp_path, rows), type(docs).checkpoint
+
+    def noting_files(unsaved):
+        saved = checkpoint(unsaved)
+        stored.append((saved.schema.simpleString(), saved.rdd.getNumPartitions()))
+        return saved
+
+    monkeypatch.setattr(type(docs), "checkpoint", noting_files)
+    wide = {"spark.sql.shuffle.partitions": str(cores + 3), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_options(spark, wide):
+        kept = picked(dict(corpus_pipeline.STAGES)[name](spark, docs, folder), "doc_id")
+    left = {"exact_dedup": [0, 2, 3], "near_dedup": [0, 3], "decontamination": [0, 1, 2], "packing": [0, 1, 2, 3]}
+    assert_same_rows(kept, [(doc_id,) for doc_id in left[name]])
+    narrow = [n_files for schema, n_files in stored if not re.search("string|binary|prefix", schema)]
+    assert narrow and max(narrow) <= cores
