@@ -102,3 +102,18 @@ def test_rules_of_all_slides_share_one_sort(spark, times):
         for time in set(times[ip])
     ]
     assert_same_rows(rows_of(judged), expected)
+
+
+def in_the_scan(rows) -> str:
+    """The part of a plan that runs before any shuffle, in tasks as large as the input splits."""
+    return plan_of(rows).rpartition("Exchange")[2]
+
+
+def test_more_clicks_make_more_tasks_for_their_window_counts(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    clicks = spark.range(0, 900, 1, 7).selectExpr("string(id % 2) AS ip", "4090 + id % 2 * id % 13 AS event_time")
+    counts = windows.window_click_counts(clicks).drop("window_end")
+    assert "Aggregate" not in in_the_scan(sketches.window_count_quantiles(clicks))
+    assert counts.rdd.getNumPartitions() > 90
+    times = {"0": [4_090] * 450, "1": [4_090 + number % 13 for number in range(1, 900, 2)]}
+    assert_same_rows(rows_of(counts), [(*window, n) for window, n in window_counts(times, WindowRule()).items()])
