@@ -117,3 +117,25 @@ def test_more_clicks_make_more_tasks_for_their_window_counts(spark, monkeypatch)
     assert counts.rdd.getNumPartitions() > 90
     times = {"0": [4_090] * 450, "1": [4_090 + number % 13 for number in range(1, 900, 2)]}
     assert_same_rows(rows_of(counts), [(*window, n) for window, n in window_counts(times, WindowRule()).items()])
+
+
+def test_more_clicks_make_more_tasks_for_finding_the_crowded_windows(spark, monkeypatch):
+    searches, join = [], windows.lookup_join
+
+    def noting_search(clicks, crowded, *rest):
+        searches.append((in_the_scan(crowded), crowded.rdd.getNumPartitions()))
+        return join(clicks, crowded, *rest)
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(windows, "lookup_join", noting_search)
+    columns = "id AS event_id", "string(id div 900) AS ip", "4094 + id % 3 AS event_time"
+    clicks = spark.range(0, 900, 1, 7).selectExpr(*columns)
+    rows = windows.window_click_members(clicks, clicks_per_part=299).collect()
+    ((scan, n_tasks),) = searches
+    assert "Aggregate" not in scan and n_tasks > 90
+    expected, held = window_counts({"0": [4_094, 4_095, 4_096] * 300}, WindowRule()), Counter()
+    for row in rows:
+        assert row.click_count == expected[row.ip, row.window_start]
+        held[row.ip, row.window_start] += len(row.members)
+    assert held == expected
+    assert_same_rows([(row.window_start, row.part) for row in rows], [(s, p) for _, s in expected for p in (0, 1)])
